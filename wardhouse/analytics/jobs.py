@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardhouse import defaults
 from wardhouse.analytics import denominators, occupancy, regions, series, sketches
 from wardhouse.plans.star import Star
-from wardhouse.sources.tables import read_table
-from wardhouse.staging.activity import usable_lines
+from wardhouse.staging.activity import read_lines, usable_lines
 
 
 def period_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,4 +97,4 @@ def approx_rate_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feed_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many places and figures the raw feed brings per period, as a guard on its volume."""
-    return sketches.feed_cardinality(usable_lines(read_table(spark, data_dir, "hospital_activity")))
+    return sketches.feed_cardinality(usable_lines(read_lines(spark, data_dir)))

@@ -14,7 +14,7 @@ from wardhouse.operators.clustering import with_clusters
 from wardhouse.plans.star import Star
 from wardhouse.sources.tables import read_table
 from wardhouse.sources.workspace import Workspace
-from wardhouse.staging.activity import recognised_lines
+from wardhouse.staging.activity import read_lines, recognised_lines
 
 
 def forecast_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,6 @@ def cluster_pressure_profiles(spark: SparkSession, data_dir: str, groups: int =
 
 def nowcast_recent_totals(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Estimate the final regional totals of the weeks before ``as_of``, by default the last delivery's day."""
-    raw = read_table(spark, data_dir, "hospital_activity")
-    day = as_of or raw.agg(F.to_date(F.max("fetched_at"))).first()[0]
+    day = as_of or read_table(spark, data_dir, "hospital_activity").agg(F.to_date(F.max("fetched_at"))).first()[0]
     regions = country_regions(Star.open(spark, data_dir).places_by_code)
-    return nowcast.nowcast(nowcast.weekly_totals(recognised_lines(raw), regions, day))
+    return nowcast.nowcast(nowcast.weekly_totals(recognised_lines(read_lines(spark, data_dir)), regions, day))

@@ -4,6 +4,8 @@ Spark's casts accept too much for feed data (``12d`` is a double, ``2020`` a dat
 is guarded by a pattern.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,12 +28,11 @@ def parse_date(text: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """Read a finite decimal number; sign, point and exponent are optional."""
     number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
-def parse_year(text: Column) -> Column:
-    """Read a whole number from 1 to 9999, however it is written: ``2021.0`` is 2021."""
-    number = parse_number(text)
+def as_year(number: Column) -> Column:
+    """A whole number from 1 to 9999 as an integer; null for any other."""
     return F.when(number.between(1, 9999) & (number == F.rint(number)), number.try_cast("int"))
 
 

@@ -13,9 +13,8 @@ from wardhouse.incremental import maintenance, revisions
 from wardhouse.models.dimensions import first_place_per_code
 from wardhouse.plans.star import Star
 from wardhouse.sources.store import Draft, Store
-from wardhouse.sources.tables import read_table
 from wardhouse.sources.workspace import Workspace
-from wardhouse.staging.activity import recognised_lines, usable_lines
+from wardhouse.staging.activity import read_lines, recognised_lines, usable_lines
 
 
 def merge_fact_increments(
@@ -26,7 +25,7 @@ def merge_fact_increments(
     The last load is merged once more, as a scheduler's retry would; that changes nothing.
     """
     store = Workspace(spark, out_dir).store("merged_facts")
-    loads = _loads(read_table(spark, data_dir, "hospital_activity"), cutoffs)
+    loads = _loads(read_lines(spark, data_dir), cutoffs)
     _apply(store, maintenance.merge_facts, [*loads, loads[-1]])
     return store.read(maintenance.FACTS)
 
@@ -36,7 +35,7 @@ def refresh_changed_months(
 ) -> DataFrame:
     """Store monthly figures as of a cut-off, then refresh just those that later lines touch."""
     store = Workspace(spark, out_dir).store("refreshed_months")
-    _apply(store, maintenance.refresh_months, _loads(read_table(spark, data_dir, "hospital_activity"), [cutoff]))
+    _apply(store, maintenance.refresh_months, _loads(read_lines(spark, data_dir), [cutoff]))
     return store.read(maintenance.MONTHS).drop("peak_value", "peak_date")
 
 
@@ -63,18 +62,18 @@ def upsert_locations(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def revision_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every version of every figure, with the period in which it was the current one."""
-    history = revisions.versions(usable_lines(read_table(spark, data_dir, "hospital_activity")))
+    history = revisions.versions(usable_lines(read_lines(spark, data_dir)))
     return Workspace(spark, out_dir).audit.replace("revision_history", history)
 
 
 def restated_facts(spark: SparkSession, data_dir: str, cutoff: date = defaults.EARLIER_CUTOFF) -> DataFrame:
     """List the facts that were added, corrected or withdrawn since a past day."""
-    return revisions.restatements(recognised_lines(read_table(spark, data_dir, "hospital_activity")), cutoff)
+    return revisions.restatements(recognised_lines(read_lines(spark, data_dir)), cutoff)
 
 
 def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each place's lateness and corrections, to judge how far its recent figures can be trusted."""
-    return revisions.delays(usable_lines(read_table(spark, data_dir, "hospital_activity")))
+    return revisions.delays(usable_lines(read_lines(spark, data_dir)))
 
 
 def _loads(raw: DataFrame, cutoffs: Sequence[date]) -> list[DataFrame]:

@@ -132,6 +132,12 @@ def with_measure(rows: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(_vocabulary(rows.sparkSession)), "indicator_code", "left")
 
 
+def measure_keys(activity: DataFrame) -> DataFrame:
+    """Just the keys of ``measures``, which take less to work out. There are eight measures at most."""
+    codes = activity.agg(F.sort_array(F.collect_set("base_indicator_code")).alias("codes"))
+    return codes.select(F.posexplode("codes")).selectExpr("col AS indicator_code", "pos + 1 AS indicator_key")
+
+
 def measures(activity: DataFrame) -> DataFrame:
     """The measures that occur in the activity, each with a label it was published under per unit."""
     spellings = activity.select("base_indicator_code", "unit", "source_indicator_label").distinct()

@@ -58,7 +58,7 @@ class WarehouseBuild:
         self._store(MARTS)
         if manifest is not None and not self._draft.resume(INGESTION_RUNS):
             self._draft.replace(INGESTION_RUNS, parse_manifest(manifest))
-        star = Star(releases=[self._draft.publish(staged_version=self._staged.version), self._staged])
+        star = Star(self._spark, [self._draft.publish(staged_version=self._staged.version), self._staged])
         for view in VIEWS:
             star[view].createOrReplaceTempView(view)
         return star
@@ -72,7 +72,7 @@ class WarehouseBuild:
             log.info("%s: kept from the stopped build", name)
             return
         started = time.perf_counter()
-        stored = store_model(self._draft, Star(releases=[self._draft, self._staged]), name)
+        stored = store_model(self._draft, Star(self._spark, [self._draft, self._staged]), name)
         if log.isEnabledFor(logging.INFO):
             log.info("%s: %d rows in %.2f s", name, stored.count(), time.perf_counter() - started)
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 from enum import IntEnum
 
 from wardhouse import defaults
-from wardhouse.errors import ConfigurationError, MissingTableError
+from wardhouse.errors import ConfigurationError
 from wardhouse.landing.feeds import land_feeds, landed_feeds
 from wardhouse.landing.provenance import Manifest
 from wardhouse.plans.build import WarehouseBuild
@@ -90,20 +90,14 @@ class Refresh:
         """Run the warehouse suite and add its results to the history."""
         spark = self.workspace.spark
         checks = load_suite(read_table(spark, self.data_dir, "quality_checks"), "warehouse", self.full_volume, self.strict)
-        results = run_checks(checks, Subjects(spark).with_folder(self.data_dir).with_star(self._star()))
+        results = run_checks(checks, Subjects(spark).with_folder(self.data_dir).with_star(Star.published(self.workspace)))
         record_results(self.workspace, results)
         return summarise(results)
 
     def publish(self) -> dict[str, int]:
         """Replace the report."""
-        publish_page(self._star(), self.workspace.report, self.focus)
+        publish_page(Star.published(self.workspace), self.workspace.report, self.focus)
         return {}
 
-    def _star(self) -> Star:
-        star = Star.published(self.workspace)
-        if not all(map(star.is_stored, TABLES)):
-            raise MissingTableError("the warehouse has not been built; run the transform step first")
-        return star
-
     def _manifest(self) -> Manifest:
         return Manifest(self.workspace, read_table(self.workspace.spark, self.data_dir, "ingestion_manifest"))

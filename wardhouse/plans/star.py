@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.models import dimensions, facts, marts
+from wardhouse.operators.parallelism import spread
+from wardhouse.session import concurrently
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.store import Release
 from wardhouse.sources.tables import read_table
@@ -42,20 +44,24 @@ class Star:
     is the stored table. Reports and analyses therefore run unchanged on either.
     """
 
-    def __init__(self, feed: Callable[[str], DataFrame] | None = None, releases: Sequence[Release] = ()):
-        self._feed = feed
+    def __init__(self, spark: SparkSession, releases: Sequence[Release] = (), data_dir: str | None = None):
+        self.spark = spark
         self.releases = releases
+        self._feed = partial(read_table, spark, data_dir)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> "Star":
         """The star of a built workspace, or else the one that a folder of raw feeds gives."""
-        published = cls.published(Workspace(spark, data_dir))
-        return published if published.is_stored("fct_hospital_activity") else cls(partial(read_table, spark, data_dir))
+        workspace = Workspace(spark, data_dir)
+        return cls.published(workspace) if workspace.warehouse.current().version else cls(spark, data_dir=data_dir)
 
     @classmethod
     def published(cls, workspace: Workspace) -> "Star":
-        """What a reader of the workspace finds now."""
-        return cls(releases=[workspace.warehouse.current(), workspace.staged.current()])
+        """What a reader of the workspace finds now, with the staged tables that it was built from."""
+        warehouse = workspace.warehouse.current()
+        if not warehouse.version:
+            raise MissingTableError(f"no warehouse has been built in {workspace.root}")
+        return cls(workspace.spark, [warehouse, workspace.staged.release(warehouse.notes["staged_version"])])
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -122,7 +128,10 @@ class Star:
 
     @model
     def fct_hospital_activity(self) -> DataFrame:
-        return facts.activity_facts(self.readings, self.places, self.dim_indicator, self.population)
+        readings, places, population = concurrently(self.spark, self.__getitem__, ["readings", "places", "population"])
+        is_keyed = self.is_stored("dim_indicator")
+        measures = self.dim_indicator if is_keyed else dimensions.measure_keys(self._accepted_figures)
+        return facts.activity_facts(readings, places, measures, population)
 
     @model
     def mart_monthly_activity(self) -> DataFrame:
@@ -174,7 +183,7 @@ class Star:
 
     @cached_property
     def _figures(self) -> DataFrame:
-        return activity.current_figures(activity.recognised_lines(self._feed("hospital_activity")))
+        return activity.current_figures(activity.recognised_lines(spread(self._feed("hospital_activity"), "line_no")))
 
     @cached_property
     def _accepted_figures(self) -> DataFrame:

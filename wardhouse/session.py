@@ -18,8 +18,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column makes plans several times slower to build.
+    # Recording the Python call site of every column makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share most of their generated code. These let it be compiled and warmed up once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 MAX_CONCURRENT_ACTIONS = 8

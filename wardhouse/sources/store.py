@@ -131,7 +131,7 @@ class Draft(Release):
         """Switch readers to all of the draft's tables at once, with notes on how they came about."""
         self.notes.update(notes)
         content = {"tables": {name: asdict(layout) for name, layout in self.tables.items()}, "notes": self.notes}
-        self.store.folder.create_text(f"releases/{self.version:010d}.json", json.dumps(content))
+        self.store.folder.create_text(_release_file(self.version), json.dumps(content))
         return Release(self.store, self.version, self.tables, self.notes)
 
     def _write(self, name: str, rows: DataFrame) -> str:
@@ -155,11 +155,13 @@ class Store:
     def current(self) -> Release:
         """What a reader finds now. Before the first release that is version 0, with no tables."""
         name = self.folder.last_name("releases/*.json")
-        if name is None:
-            return Release(self, 0, {}, {})
-        content = json.loads(self.folder.read_text(f"releases/{name}"))
+        return self.release(int(name.removesuffix(".json"))) if name else Release(self, 0, {}, {})
+
+    def release(self, version: int) -> Release:
+        """Any release that was ever published."""
+        content = json.loads(self.folder.read_text(_release_file(version)))
         tables = {table: Layout(**layout) for table, layout in content["tables"].items()}
-        return Release(self, int(name.removesuffix(".json")), tables, content["notes"])
+        return Release(self, version, tables, content["notes"])
 
     def read(self, name: str) -> DataFrame:
         return self.current().read(name)
@@ -173,3 +175,7 @@ class Store:
         stored = draft.replace(name, rows)
         draft.publish()
         return stored
+
+
+def _release_file(version: int) -> str:
+    return f"releases/{version:010d}.json"

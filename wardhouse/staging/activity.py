@@ -10,7 +10,7 @@ anything is gathered by place; after that a series has at most one row per calen
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.functions.labels import LABEL_ATTRIBUTES, label_attributes, meaning_no
@@ -19,6 +19,8 @@ from wardhouse.functions.text import trim_to_null
 from wardhouse.operators.columns import evaluate_once
 from wardhouse.operators.dedupe import keep_last
 from wardhouse.operators.outliers import score_outliers
+from wardhouse.operators.parallelism import spread
+from wardhouse.sources.tables import read_table
 
 # The feed's columns and their names once staged.
 STAGED_NAMES = {
@@ -47,6 +49,11 @@ STAGED_COLUMNS = [
 LATE_AFTER_DAYS = 14
 
 
+def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw activity feed of a folder, ready to be parsed on all cores."""
+    return spread(read_table(spark, data_dir, "hospital_activity"), "line_no")
+
+
 def typed_lines(raw: DataFrame, decode_labels: bool = True) -> DataFrame:
     """Add the trimmed, typed columns, null where unreadable, and optionally ``meaning_no``.
 

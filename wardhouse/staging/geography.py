@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.functions.parsing import parse_flag, parse_number, parse_year
+from wardhouse.functions.parsing import as_year, parse_flag, parse_number
 from wardhouse.functions.text import trim_to_null
 from wardhouse.operators.columns import evaluate_once
 from wardhouse.operators.dedupe import keep_first, keep_last
@@ -50,9 +50,8 @@ def stage_overrides(raw: DataFrame) -> DataFrame:
 def usable_estimates(raw: DataFrame) -> DataFrame:
     """The typed population lines that give a code, a year and a number."""
     trimmed = raw.select("line_no", *(trim_to_null(F.col(name)).alias(new) for name, new in POPULATION_NAMES.items()))
-    typed = evaluate_once(
-        trimmed, calendar_year=parse_year(F.col("calendar_year")), population=parse_number(F.col("population"))
-    )
+    numbers = evaluate_once(trimmed, **{name: parse_number(F.col(name)) for name in ("calendar_year", "population")})
+    typed = numbers.withColumn("calendar_year", as_year(F.col("calendar_year")))
     return typed.dropna(subset=["iso_alpha_3", "calendar_year", "population"])
 
 

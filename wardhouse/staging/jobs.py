@@ -50,18 +50,18 @@ def parse_indicator_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the activity lines that the warehouse doesn't use, each with its reason."""
-    rejects = review.rejected_lines(read_table(spark, data_dir, "hospital_activity"))
+    rejects = review.rejected_lines(activity.read_lines(spark, data_dir))
     return Workspace(spark, out_dir).audit.replace("activity_rejects", rejects)
 
 
 def outlier_review_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the flagged values with what an analyst needs to judge them."""
-    return review.outliers_in_context(read_table(spark, data_dir, "hospital_activity"))
+    return review.outliers_in_context(activity.read_lines(spark, data_dir))
 
 
 def repeated_outlier_screen(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """Repeat the outlier test on each series until it is clean, to find values that worse ones masked."""
-    figures = activity.current_figures(activity.recognised_lines(read_table(spark, data_dir, "hospital_activity")))
+    figures = activity.current_figures(activity.recognised_lines(activity.read_lines(spark, data_dir)))
     return screen_repeatedly(figures, activity.SERIES_KEY, "metric_value", threshold)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.errors import ContractError
+from wardhouse.operators.parallelism import spread
 from wardhouse.session import concurrently
 from wardhouse.sources.store import Draft, Release, Store
 from wardhouse.sources.tables import EXPECTED_COLUMNS, read_table, require_columns
@@ -42,7 +43,7 @@ def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def store_activity(draft: Draft, raw: DataFrame, strict: bool = False) -> None:
     """Stage the activity feed, quarantining in the same pass the figures with unrecognised labels."""
-    figures = activity.current_figures(activity.typed_lines(raw).where(activity.is_usable()))
+    figures = activity.current_figures(activity.typed_lines(spread(raw, "line_no")).where(activity.is_usable()))
     staged = STAGED_TABLES["hospital_activity"]
     draft.replace_split(
         [staged, UNRECOGNISED],

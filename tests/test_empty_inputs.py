@@ -1,0 +1,29 @@
+"""Feeds without a single line are no reason for a job to fail."""
+
+import pytest
+
+from wardhouse import catalog
+
+# The jobs that return rows even then, and how many.
+FIXED_ROWS = {
+    "full_refresh": 23,
+    "build_warehouse": 12,
+    "resume_stopped_build": 9,
+    "stage_all_feeds": 4,
+    "feed_column_profile": 23,
+    "dim_date": 1,
+    "dim_location": 1,
+    "dim_indicator": 1,
+    "gated_publish": 2,
+    "star_invariants": 9,
+    "quality_defect_drill": 11,
+    "publish_report": 4,
+    "report_headline": 2,
+}
+FROM_DECLARATIONS = {"validate_quality_suite", "run_quality_suite", "run_feed_checks", "data_dictionary", "documentation_drift"}
+
+
+@pytest.mark.parametrize("job", [name for name in catalog.jobs() if name not in FROM_DECLARATIONS])
+@pytest.mark.parametrize("dataset", ["empty"])
+def test_job_runs_on_empty_tables(started_outputs, job, dataset):
+    assert started_outputs.table(job, dataset).num_rows == FIXED_ROWS.get(job, 0)

@@ -1,5 +1 @@
-"""Figures that are learned rather than reported. They are never written into the facts.
-
-Floating-point sums depend on the order in which tasks finish. The models therefore use medians
-and decimal sums, and give the same answer on every run.
-"""
+"""Figures that are learned rather than reported. They are never written into the facts."""

@@ -5,7 +5,9 @@ and level are medians, which a single mistyped report cannot move. It is fitted
 each place's own series and needs no shuffle beyond the facts' own.
 """
 
-from pyspark.sql import DataFrame, Window
+import sys
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HORIZON_DAYS = 14
@@ -46,9 +48,10 @@ def backtest(rates: DataFrame) -> DataFrame:
             "slope": F.median(F.when(age.between(1, SLOPE_REPORTS), F.col("change"))).over(place),
         }
     )
-    slope = F.greatest(F.least("slope", F.lit(_STEEPEST_SLOPE)), F.lit(-_STEEPEST_SLOPE))
+    slope = _clamp(F.col("slope"), -_STEEPEST_SLOPE, _STEEPEST_SLOPE)
     level = F.median(F.when(age.between(1, LEVEL_REPORTS), log_rate - slope * F.col("days_ahead"))).over(place)
     damped_days = DAMPING * (1 - F.pow(DAMPING, "days_ahead")) / (1 - DAMPING)
+    projected = F.exp(F.col("level") + slope * damped_days) - _OFFSET
     return (
         sloped.withColumn("level", level)
         .where((age == 0) & (F.col("history") == BASELINE_REPORTS))
@@ -57,6 +60,10 @@ def backtest(rates: DataFrame) -> DataFrame:
             "event_date",
             F.col("rate").alias("actual_per_100k"),
             "baseline_per_100k",
-            F.greatest(F.exp(F.col("level") + slope * damped_days) - _OFFSET, F.lit(0.0)).alias("forecast_per_100k"),
+            _clamp(projected, 0.0, sys.float_info.max).alias("forecast_per_100k"),
         )
     )
+
+
+def _clamp(value: Column, lowest: float, highest: float) -> Column:
+    return F.greatest(F.least(value, F.lit(highest)), F.lit(lowest))

@@ -51,4 +51,5 @@ def estimate_icu(days: DataFrame) -> DataFrame:
 
 
 def _geometric_mean(ratios: str) -> Column:
+    """Summed as decimals, so that the result doesn't depend on the order in which tasks finish."""
     return F.exp(F.avg(F.log(ratios).try_cast("decimal(18, 12)")))

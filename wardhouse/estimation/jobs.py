@@ -49,4 +49,5 @@ def nowcast_recent_totals(spark: SparkSession, data_dir: str, as_of: date | None
     """Estimate the final regional totals of the weeks before ``as_of``, by default the last delivery's day."""
     day = as_of or read_table(spark, data_dir, "hospital_activity").agg(F.to_date(F.max("fetched_at"))).first()[0]
     regions = country_regions(Star.open(spark, data_dir).places_by_code)
-    return nowcast.nowcast(nowcast.weekly_totals(recognised_lines(read_lines(spark, data_dir)), regions, day))
+    weeks = nowcast.place_weeks(recognised_lines(read_lines(spark, data_dir)), day)
+    return nowcast.nowcast(nowcast.regional_weeks(weeks, regions))

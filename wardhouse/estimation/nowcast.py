@@ -1,59 +1,84 @@
 """What the latest weeks' totals will be once late reports and corrections are in.
 
-The feed tells when each line arrived, so every past week can be seen as it stood at any age.
-How much settled weeks went on to change from a given age tells how much a week of that age will.
+The feed tells when each line arrived, so every past week can be seen as it stood at any age,
+counted in weeks since it began. The estimate takes two steps. First, the reports that a place
+still owes for a young week are filled in at its latest level. Then the filled total is scaled by
+how much settled weeks went on to change from the same age, which also gives the range.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.labels import COUNT_UNIT, is_daily, is_flow, label_attributes
+from wardhouse.models.facts import FACT_KEY, FACT_SERIES
 from wardhouse.sources.scratch import materialize
 from wardhouse.staging.activity import FIGURE_KEY
 
-# Weeks younger than the first age are estimated. Weeks from the second age on are taken as final.
+# The ages at which a week is mostly in, is no longer estimated, and is taken as final.
+MATURE_WEEKS = 2
 RECENT_WEEKS = 8
 SETTLED_WEEKS = 26
 
-# With fewer settled weeks than this, a region borrows the experience of all regions.
+# With fewer settled weeks than this, a region relies on the experience of all regions alone.
 MIN_SETTLED_WEEKS = 20
 
-# The quantiles of growth that give the estimate and its 90% range.
-QUANTILES = {"estimated_total": 0.5, "low_total": 0.05, "high_total": 0.95}
+# A level this many times that of a mature week is more likely a typing error than a surge.
+MAX_RISE = 4
 
-_AT_AGE = [f"at_age_{age}" for age in range(RECENT_WEEKS)]
+# The low end of the range, the estimate and the high end.
+QUANTILES = [0.05, 0.5, 0.95]
 
 
-def weekly_totals(lines: DataFrame, regions: DataFrame, as_of: date) -> DataFrame:
-    """Each region's total per measure and week as known on a day, and as it stood at each early age.
-
-    Flows are summed over the week. Daily stocks are averaged over its seven days.
-    """
-    week_start = F.trunc("event_date", "week")
-    age_now = F.floor(F.datediff(F.lit(as_of), week_start) / 7)
+def place_weeks(lines: DataFrame, as_of: date) -> DataFrame:
+    """Each series' counts by week as known on a day, and as they stood at each earlier age."""
+    age_now = F.floor(F.datediff(F.lit(as_of), F.trunc("event_date", "week")) / 7).cast("int")
     weeks_known = F.floor(F.datediff(F.lit(as_of), F.to_date("fetched_at")) / 7)
     meaning = label_attributes(F.col("meaning_no"))
     counts = lines.where((meaning["unit"] == COUNT_UNIT) & (weeks_known >= 0) & (age_now >= 0)).withColumns(
         {"indicator_code": meaning["base_indicator_code"], "arrival_age": age_now - weeks_known}
     )
-    line_no = F.col("line_no")
-    visible = {name: F.when(F.col("arrival_age") <= age, line_no) for age, name in enumerate(_AT_AGE)} | {"now": line_no}
+    then = {f"at_{age}": F.when(F.col("arrival_age") <= age, F.col("line_no")) for age in range(RECENT_WEEKS)}
+    visible = {**then, "now": F.col("line_no")}
     figures = counts.groupBy(*FIGURE_KEY, "indicator_code").agg(
         *(F.max_by("metric_value", order).alias(name) for name, order in visible.items())
     )
     facts = (
         figures.repartition("source_location_code")
-        .groupBy("source_location_code", "event_date", "indicator_code")
+        .groupBy(*FACT_KEY)
         .agg(*(F.max(F.when(F.col(name) >= 0, F.col(name))).alias(name) for name in visible))
     )
+    return facts.groupBy(*FACT_SERIES, age_now.alias("age_weeks")).agg(
+        F.trunc(F.min("event_date"), "week").alias("week_start"),
+        F.sum("now").alias("reported"),
+        F.array(*(F.sum(name) for name in then)).alias("sum_at"),
+        F.array(*(F.count(f"at_{age}") for age in range(MATURE_WEEKS + 1))).alias("reports_at"),
+        F.median(f"at_{MATURE_WEEKS}").alias("usual_value"),
+    )
+
+
+def regional_weeks(weeks: DataFrame, regions: DataFrame) -> DataFrame:
+    """Each region's reported total per measure and week, and its filled total at each early age.
+
+    Flows are summed over the week. Daily stocks are averaged over its seven days.
+    """
+    # Each week is offered to the next ones, for which it was the latest mature week when they were young.
+    offered = weeks.withColumn("ahead", F.explode(F.lit(list(range(MATURE_WEEKS + 1)))))
+    week = F.struct("week_start", "reported", "sum_at", "reports_at", "usual_value")
+    aligned = offered.groupBy(*FACT_SERIES, (F.col("age_weeks") - F.col("ahead")).alias("age_weeks")).agg(
+        *(F.any_value(F.when(F.col("ahead") == n, week), True).alias(f"back_{n}") for n in range(MATURE_WEEKS + 1))
+    )
     measure = F.col("indicator_code")
     days = F.when(is_daily(measure) & ~is_flow(measure), 7).otherwise(1)
     return (
-        facts.join(regions, "source_location_code")
-        .groupBy("region", "indicator_code", week_start.alias("week_start"), age_now.cast("int").alias("age_weeks"))
-        .agg((F.sum("now") / days).alias("reported_total"), F.array(*(F.sum(name) / days for name in _AT_AGE)).alias("by_age"))
+        aligned.join(regions, "source_location_code")
+        .groupBy("region", "indicator_code", "age_weeks")
+        .agg(
+            F.max("back_0.week_start").alias("week_start"),
+            (F.sum("back_0.reported") / days).alias("reported_total"),
+            F.array(*(F.sum(_filled(age)) / days for age in range(RECENT_WEEKS))).alias("filled_at"),
+        )
         .where(F.isnotnull("reported_total"))
     )
 
@@ -61,28 +86,51 @@ def weekly_totals(lines: DataFrame, regions: DataFrame, as_of: date) -> DataFram
 def nowcast(totals: DataFrame) -> DataFrame:
     """Each recent week's reported total, its expected final total and a 90% range.
 
-    ``weeks_learned`` counts the settled weeks behind an estimate. With none, the estimate is null.
+    A region's own past understates what can happen to it, as its reporters change. So the range
+    covers both its experience and that of all regions. ``weeks_learned`` counts the settled
+    weeks behind the estimate; with none, the estimate is null.
     """
-    totals = materialize(totals)
-    growth = (
-        totals.where(F.col("age_weeks") >= SETTLED_WEEKS)
-        .select("region", "indicator_code", "reported_total", F.posexplode("by_age").alias("age_weeks", "then"))
-        .where(F.col("then") > 0)
-        .withColumn("growth", F.round(F.col("reported_total") / F.col("then"), 4))
-    )
+    stages = materialize(totals).select("*", F.posexplode("filled_at").alias("age", "filled"))
+    settled = stages.where((F.col("age_weeks") >= SETTLED_WEEKS) & (F.col("filled") > 0))
     # Rounded growth takes few distinct values, and the exact quantiles keep only a count of each.
-    experience = F.struct(F.count("*").alias("weeks"), F.percentile("growth", list(QUANTILES.values())).alias("growth"))
-    stage = ["indicator_code", "age_weeks"]
-    own = growth.groupBy("region", *stage).agg(experience.alias("own")).where(F.col("own.weeks") >= MIN_SETTLED_WEEKS)
-    pooled = growth.groupBy(*stage).agg(experience.alias("pooled"))
-    learned = F.coalesce("own", "pooled")
+    growth = F.percentile(F.round(F.col("reported_total") / F.col("filled"), 4), QUANTILES)
+    experience = F.struct(F.count("*").alias("weeks"), growth.alias("growth"))
+    stage = ["indicator_code", "age"]
+    own = settled.groupBy("region", *stage).agg(experience.alias("own"))
     return (
-        totals.where(F.col("age_weeks") < RECENT_WEEKS)
-        .join(own, ["region", *stage], "left")
-        .join(pooled, stage, "left")
-        .select(
-            *totals.drop("by_age").columns,
-            *((F.col("reported_total") * learned["growth"][n]).alias(name) for n, name in enumerate(QUANTILES)),
-            F.zeroifnull(learned["weeks"]).alias("weeks_learned"),
+        stages.where("age = age_weeks")
+        .join(own.where(F.col("own.weeks") >= MIN_SETTLED_WEEKS), ["region", *stage], "left")
+        .join(settled.groupBy(*stage).agg(experience.alias("pooled")), stage, "left")
+        .selectExpr(
+            "region",
+            "indicator_code",
+            "week_start",
+            "age_weeks",
+            "reported_total",
+            "filled * coalesce(own.growth[1], pooled.growth[1]) AS estimated_total",
+            "filled * least(own.growth[0], pooled.growth[0]) AS low_total",
+            "filled * greatest(own.growth[2], pooled.growth[2]) AS high_total",
+            "coalesce(own.weeks, pooled.weeks, 0) AS weeks_learned",
         )
     )
+
+
+def _filled(age: int) -> Column:
+    """A place's sum at an age, plus the reports that it usually sends later and has yet to send.
+
+    A place that is two or more reports behind its usual pace has fallen silent, and owes nothing.
+    """
+    arrived = F.zeroifnull(F.col("back_0.sum_at")[age])
+    if age >= MATURE_WEEKS:
+        return arrived
+
+    def reports(weeks_back: int, at_age: int) -> Column:
+        return F.zeroifnull(F.col(f"back_{weeks_back}.reports_at")[at_age])
+
+    mature = MATURE_WEEKS - age
+    behind = sum(reports(mature, age + back) - reports(back, age + back) for back in range(mature))
+    owed = reports(mature, MATURE_WEEKS) - F.greatest(reports(0, age), reports(mature, age))
+    means = (F.try_divide(F.col(f"back_{back}.sum_at")[age + back], reports(back, age + back)) for back in range(mature))
+    usual = F.col(f"back_{mature}.usual_value")
+    latest = F.least(F.coalesce(*means, usual), MAX_RISE * usual)
+    return arrived + F.when((behind < 2) & (owed > 0), owed * latest).otherwise(0)

@@ -17,7 +17,7 @@ from wardhouse.staging import activity, geography
 def ingest_landing_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the fetched payloads, log them, and tell for each whether it changed."""
     workspace = Workspace(spark, out_dir)
-    manifest = provenance.Manifest(workspace, read_table(spark, data_dir, "ingestion_manifest"))
+    manifest = provenance.Manifest(workspace, data_dir)
     receipts = ingest.land_files(workspace.landing, manifest, *_files_and_registry(spark, data_dir))
     return receipts.select("file_id", "run_id", "source_name", "status", "bytes_downloaded", "sha256", "content_changed")
 
@@ -25,7 +25,7 @@ def ingest_landing_files(spark: SparkSession, data_dir: str, out_dir: str | None
 def ingest_offline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Record a run from the files already fetched, and name the sources that have none."""
     workspace = Workspace(spark, out_dir)
-    manifest = provenance.Manifest(workspace, read_table(spark, data_dir, "ingestion_manifest"))
+    manifest = provenance.Manifest(workspace, data_dir)
     return ingest.reuse_files(workspace.landing, manifest, *_files_and_registry(spark, data_dir))
 
 

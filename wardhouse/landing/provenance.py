@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.errors import MissingTableError
 from wardhouse.functions.parsing import parse_number, parse_utc_moment
 from wardhouse.functions.periods import moment
 from wardhouse.operators.columns import evaluate_once
@@ -12,10 +13,13 @@ from wardhouse.operators.dedupe import keep_last
 from wardhouse.operators.numbering import number_rows
 from wardhouse.operators.sequences import OrderedGroups, exact_medians
 from wardhouse.sources.folder import Folder
+from wardhouse.sources.literals import small_frame
 from wardhouse.sources.scratch import materialize
+from wardhouse.sources.tables import read_table
 from wardhouse.sources.workspace import Workspace
 
 INGESTION_RUNS = "meta_ingestion_runs"
+MANIFEST_SCHEMA = "line_no bigint, line string"
 
 # The fields of a line and their types.
 FIELDS = {
@@ -40,12 +44,15 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 class Manifest:
-    """The log of a workspace: the lines it inherited, followed by those that its own runs append."""
-
-    def __init__(self, workspace: Workspace, inherited: DataFrame):
-        self._spark = workspace.spark
-        self._folder = Folder(workspace.spark, workspace.path("manifest"))
-        self._inherited = inherited.select("line_no", "line")
+    """The log of a workspace: the earlier lines in ``data_dir``, if any, then those that its own runs append."""
+
+    def __init__(self, workspace: Workspace, data_dir: str):
+        self._spark = spark = workspace.spark
+        self._folder = Folder(spark, workspace.path("manifest"))
+        try:
+            self._inherited = read_table(spark, data_dir, "ingestion_manifest").select("line_no", "line")
+        except MissingTableError:
+            self._inherited = small_frame(spark, [], MANIFEST_SCHEMA)
 
     def lines(self) -> DataFrame:
         """The whole log as it stands now, as ``line_no`` and ``line``."""

@@ -74,7 +74,7 @@ class Refresh:
 
     def ingest(self) -> dict[str, int]:
         """Land the feeds as CSV, or offline reuse the landed ones, and log each file's size and checksum."""
-        return land_feeds(self.workspace, self.data_dir, self._manifest(), self.offline)
+        return land_feeds(self.workspace, self.data_dir, Manifest(self.workspace, self.data_dir), self.offline)
 
     def stage(self) -> dict[str, int]:
         """Check and clean the landed feeds."""
@@ -83,7 +83,7 @@ class Refresh:
 
     def transform(self) -> dict[str, int]:
         """Build and publish the star schema and the marts."""
-        WarehouseBuild(self.workspace).finish(self._manifest().lines())
+        WarehouseBuild(self.workspace).finish(Manifest(self.workspace, self.data_dir).lines())
         return self.workspace.warehouse.current().row_counts(TABLES)
 
     def quality(self) -> dict[str, int]:
@@ -98,6 +98,3 @@ class Refresh:
         """Replace the report."""
         publish_page(Star.published(self.workspace), self.workspace.report, self.focus)
         return {}
-
-    def _manifest(self) -> Manifest:
-        return Manifest(self.workspace, read_table(self.workspace.spark, self.data_dir, "ingestion_manifest"))

@@ -6,6 +6,7 @@ from functools import cached_property, partial, wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardhouse.errors import MissingTableError
 from wardhouse.models import dimensions, facts, marts
 from wardhouse.operators.parallelism import spread
 from wardhouse.session import concurrently
@@ -75,12 +76,13 @@ class Star:
             setattr(self, name, materialize(self[name]))
         return self
 
-    def monthly_activity_of(self, codes: Sequence[str]) -> DataFrame:
-        """The monthly mart for chosen places. When it has to be derived, the choice reaches the scan."""
+    def of_places(self, mart: str, codes: Sequence[str]) -> DataFrame:
+        """The monthly or the peak mart for chosen places. When it has to be derived, the choice reaches the scan."""
         is_chosen = F.col("source_location_code").isin(list(codes))
-        if self.is_stored("mart_monthly_activity") or dimensions.UNKNOWN_PLACE_CODE in codes:
-            return self.mart_monthly_activity.where(is_chosen)
-        return marts.monthly_activity(self.fct_hospital_activity.where(is_chosen), self.places).where(is_chosen)
+        if self.is_stored(mart) or dimensions.UNKNOWN_PLACE_CODE in codes:
+            return self[mart].where(is_chosen)
+        derive = {"mart_monthly_activity": marts.monthly_activity, "mart_peak_pressure": marts.peak_pressure}[mart]
+        return derive(self.fct_hospital_activity.where(is_chosen), self.places).where(is_chosen)
 
     @model
     def staged_activity(self) -> DataFrame:

@@ -29,7 +29,12 @@ def report_headline(
 
 def report_focus_series(spark: SparkSession, data_dir: str, focus: str = defaults.FOCUS_PLACE) -> DataFrame:
     """The focus place's monthly intensive care and hospital occupancy."""
-    return page.focus_series(Star.open(spark, data_dir).monthly_activity_of([focus]), focus)
+    return page.focus_series(Star.open(spark, data_dir).of_places("mart_monthly_activity", [focus]), focus)
+
+
+def report_focus_peaks(spark: SparkSession, data_dir: str, focus: str = defaults.FOCUS_PLACE) -> DataFrame:
+    """The focus place's peaks for each measure, as numbers and dates rather than report text."""
+    return page.focus_peaks(Star.open(spark, data_dir).of_places("mart_peak_pressure", [focus]), focus)
 
 
 def report_peak_ranking(spark: SparkSession, data_dir: str, focus: str = defaults.FOCUS_PLACE) -> DataFrame:
@@ -60,7 +65,8 @@ def explorer_monthly_trend(
     scales: Sequence[str] = tuple(explorer.SCALES),
 ) -> DataFrame:
     """Compare places month by month on one measure."""
-    return explorer.monthly_trend(Star.open(spark, data_dir).monthly_activity_of(places), measure, places, scales)
+    monthly = Star.open(spark, data_dir).of_places("mart_monthly_activity", places)
+    return explorer.monthly_trend(monthly, measure, places, scales)
 
 
 def explorer_peaks(

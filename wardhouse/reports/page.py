@@ -62,6 +62,14 @@ def focus_series(monthly: DataFrame, focus: str) -> DataFrame:
     )
 
 
+def focus_peaks(peaks: DataFrame, focus: str) -> DataFrame:
+    """One place's worst day for each of its measures."""
+    span = ["days_observed", "first_observed_date", "last_observed_date"]
+    highs = ["peak_value", "peak_value_date", "peak_per_100k", "peak_per_100k_date"]
+    own = peaks.where(F.col("source_location_code") == focus)
+    return own.select("indicator_name", "care_setting", *span, *highs, "mean_per_100k")
+
+
 def peak_ranking(peaks: DataFrame, focus: str, count: int = RANKED_PLACES) -> DataFrame:
     """The places with the highest intensive care peaks, and the focus wherever it ranks."""
     rated = peaks.where((F.col("indicator_code") == ICU_OCCUPANCY) & F.isnotnull("peak_per_100k")).select(
@@ -120,7 +128,7 @@ def text_cells(headline_row: DataFrame, peaks: DataFrame, focus: str) -> DataFra
         *(shown_number(F.col(name)).alias(name) for name in ("fact_rows", "locations")),
         *(shown_date(F.col(name)).alias(name) for name in ("first_date", "last_date")),
     )
-    table = peaks.where(F.col("source_location_code") == focus).select(
+    table = focus_peaks(peaks, focus).select(
         F.lit("peaks").alias("section"),
         F.col("indicator_name").alias("item"),
         *(shown_number(F.col(name)).alias(name) for name in ("days_observed", "peak_value")),
@@ -136,7 +144,7 @@ def publish_page(star: Star, store: Store, focus: str) -> Release:
     draft = store.draft()
     datasets = {
         "report_headline": lambda: headline(star.fct_hospital_activity, star.places, [focus]),
-        "report_focus_series": lambda: focus_series(star.monthly_activity_of([focus]), focus),
+        "report_focus_series": lambda: focus_series(star.of_places("mart_monthly_activity", [focus]), focus),
         "report_peak_ranking": lambda: peak_ranking(star.mart_peak_pressure, focus),
         "report_variance_bands": lambda: variance_bands(star.fct_hospital_activity),
         "report_denominator_gaps": lambda: denominator_gaps(star.mart_rate_reconciliation),

@@ -1,4 +1,4 @@
-"""CSV files that give back exactly the text that went in."""
+"""CSV files: those that publishers offer, and landed ones that give back exactly what went in."""
 
 import math
 import uuid
@@ -6,6 +6,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardhouse.functions.text import snake_names
+from wardhouse.operators.numbering import number_rows
+
 # A file with quoted line breaks cannot be split among tasks, so files are kept to a moderate size.
 MIN_RECORDS_PER_FILE = 50_000
 MAX_RECORDS_PER_FILE = 1_000_000
@@ -13,12 +16,26 @@ MAX_RECORDS_PER_FILE = 1_000_000
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
 
+def read_published_csv(spark: SparkSession, path: str, has_comments: bool = False) -> DataFrame:
+    """Read a publisher's file, or a folder of them, as text under snake-case headings.
+
+    A later line corrects an earlier one, so ``line_no`` records the order: by file name, then
+    as in the file.
+    """
+    reader = spark.read.options(header=True, escape='"', multiLine=True, enforceSchema=False)
+    text = (reader.option("comment", "#") if has_comments else reader).csv(path)
+    names = spark.range(1, numPartitions=1).select(snake_names(F.lit(text.columns))).first()[0]
+    located = text.select("*", "_metadata.file_path", F.monotonically_increasing_id()).toDF(*names, "_file", "_record")
+    return number_rows(located, ["_file", "_record"], "line_no").drop("_file", "_record")
+
+
 def write_csv(table: DataFrame, path: str) -> int:
     """Write a table to a new folder, and return its number of records."""
     records = table.count()

@@ -4,7 +4,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardhouse.errors import ContractError
+from wardhouse.errors import ContractError, MissingTableError
+from wardhouse.sources.csv_files import read_published_csv
 from wardhouse.sources.folder import Folder
 
 # The columns that each input table must have. It may have others.
@@ -32,12 +33,17 @@ EXPECTED_COLUMNS = {
 
 def table_names(spark: SparkSession, data_dir: str) -> list[str]:
     """The tables in a folder."""
-    return [name.removesuffix(".parquet") for name in Folder(spark, data_dir).names("*.parquet")]
+    return [name.rsplit(".", 1)[0] for name in Folder(spark, data_dir).names("*.{parquet,csv}")]
 
 
 def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, whatever its columns."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Read ``<name>.parquet``, or else a publisher's ``<name>.csv``. Either may be a file or a folder."""
+    folder = Folder(spark, data_dir)
+    if folder.exists(f"{name}.parquet"):
+        return spark.read.parquet(folder.path(f"{name}.parquet"))
+    if folder.exists(f"{name}.csv"):
+        return read_published_csv(spark, folder.path(f"{name}.csv"), has_comments=name == "location_overrides")
+    raise MissingTableError(f"{data_dir} has no table {name}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

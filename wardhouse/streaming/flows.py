@@ -15,7 +15,7 @@ from wardhouse.functions.labels import COUNT_UNIT, RATE_UNIT, label_attributes
 from wardhouse.functions.rates import rate_per, variance_pct
 from wardhouse.functions.text import trim_to_null
 from wardhouse.incremental.maintenance import MONTHS, refresh_months
-from wardhouse.landing.provenance import parse_manifest
+from wardhouse.landing.provenance import MANIFEST_SCHEMA, parse_manifest
 from wardhouse.models.facts import FACT_KEY, of_unit
 from wardhouse.operators.changes import DELETED
 from wardhouse.sources.store import Draft
@@ -26,7 +26,6 @@ ACTIVITY_SCHEMA = (
     "line_no bigint, entity string, iso_code string, date string, indicator string, value string, "
     "fetched_at timestamp_ntz"
 )
-MANIFEST_SCHEMA = "line_no bigint, line string"
 
 ALERT_VARIANCE_PCT = 10
 SILENCE = "240 hours"
@@ -113,10 +112,10 @@ def rate_alerts(population: DataFrame) -> Flow:
         is_alert = (F.abs(variance) > ALERT_VARIANCE_PCT).eqNullSafe(True)
         # It takes two lines to raise an alert, so only a third can call one off.
         may_have_alerted = F.col("lines") > 2
-        # The static side comes first, as its session can split a skewed join and the batch's cannot.
-        compared = population.join(
-            reports.withColumn("calendar_year", F.year("event_date")), ["source_location_code", "calendar_year"]
-        )
+        # The static side comes first, as its session can split a skewed join and the batch's cannot. The
+        # join is outer so that Spark never skips the batch, whose state is only saved if it is computed.
+        dated = reports.withColumn("calendar_year", F.year("event_date"))
+        compared = population.join(dated, ["source_location_code", "calendar_year"], "right")
         changes = compared.where(is_alert | may_have_alerted).select(
             *key, count, rate, "population", variance.alias("rate_variance_pct"), (~is_alert).alias(DELETED)
         )

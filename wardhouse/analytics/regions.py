@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.labels import over_time
 from wardhouse.functions.periods import year_month
-from wardhouse.models.facts import FACT_KEY, FACT_SERIES, with_population_by_year
+from wardhouse.models.facts import FACT_SERIES, with_population_by_year
 from wardhouse.operators.dedupe import keep_first
 from wardhouse.operators.hierarchy import follow_parents
 from wardhouse.sources.scratch import materialize
@@ -67,20 +67,30 @@ def regional_population(population: DataFrame, places_by_code: DataFrame, readin
 
 
 def children_against_parents(readings: DataFrame, places_by_code: DataFrame) -> DataFrame:
-    """The sum of a place's direct districts beside its own figure, per measure and day."""
-    counts = readings.where(F.isnotnull("reported_value")).select(*FACT_KEY, "reported_value")
+    """The sum of a place's direct districts beside its own figure, per measure and day.
+
+    A fact counts towards its parent if it is a district's, and as a parent's own figure if its
+    place has districts. Both meet in one aggregation, so the facts are read once.
+    """
     districts = places_by_code.where((F.col("location_type") == "Sub-national") & F.isnotnull("parent_iso_alpha_3"))
-    key = ["parent_code", "indicator_code", "event_date"]
-    children = (
-        counts.join(districts.select("source_location_code", "parent_iso_alpha_3"), "source_location_code")
-        .withColumnRenamed("parent_iso_alpha_3", "parent_code")
-        .groupBy(*key)
-        .agg(F.count("*").alias("children_reporting"), F.sum("reported_value").alias("children_value"))
+    parent = F.col("parent_iso_alpha_3").alias("parent_code")
+    as_child = districts.select("source_location_code", parent, F.lit(True).alias("is_child"))
+    as_parent = districts.select("parent_iso_alpha_3", parent, F.lit(False)).distinct()
+    is_child, value = F.col("is_child"), F.col("reported_value")
+    compared = (
+        readings.where(value.isNotNull())
+        .join(as_child.union(as_parent), "source_location_code")
+        .groupBy("parent_code", "indicator_code", "event_date")
+        .agg(
+            F.count_if(is_child).alias("children_reporting"),
+            F.sum(F.when(is_child, value)).alias("children_value"),
+            F.max(F.when(~is_child, value)).alias("parent_value"),
+        )
+        .where("children_reporting > 0")
     )
-    parents = counts.withColumnsRenamed({"source_location_code": "parent_code", "reported_value": "parent_value"})
     own, summed = F.col("parent_value"), F.col("children_value")
     status = F.when(own.isNull(), "no_parent_value").when(summed > own, "exceeds_parent").otherwise("within_parent")
-    return children.join(parents, key, "left").withColumns({"share_pct": F.try_divide(100 * summed, own), "status": status})
+    return compared.withColumns({"share_pct": F.try_divide(100 * summed, own), "status": status})
 
 
 def root_countries(overrides: DataFrame, countries: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Summaries by sketch. Each task sends on a few kilobytes per group, however many rows the group has."""
+"""Summaries by sketch. Each task sends on a sketch of bounded size per group, however many rows the group has."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,11 @@ from wardhouse.staging.activity import FIGURE_KEY
 # A quantile's rank is off by at most one in this many rows.
 QUANTILE_ACCURACY = 2000
 
-# A distinct count keeps 2**15 hashes: exact up to there, and with a standard error of 0.55% beyond.
-DISTINCT_LOG_SIZE = 15
+# A distinct count keeps 2**14 hashes: exact up to there, and with a standard error of 0.8% beyond.
+DISTINCT_LOG_SIZE = 14
+
+# The tasks' sketches of a month are first merged in this many groups, so that no one task merges them all.
+MERGE_GROUPS = 256
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -55,17 +58,19 @@ def feed_cardinality(lines: DataFrame) -> DataFrame:
     Lines are sketched once, by month, and the months are merged into the longer periods. A theta
     sketch keeps the smallest hashes, so repeats and the order of lines don't move its estimate.
     """
-    months = lines.groupBy(F.trunc(F.to_date("fetched_at"), "month").alias("month")).agg(
+    tagged = lines.withColumns(
+        {"month": F.trunc(F.to_date("fetched_at"), "month"), "merger": F.spark_partition_id() % MERGE_GROUPS}
+    )
+    parts = tagged.groupBy("month", "merger").agg(
         F.count("*").alias("line_count"),
         F.theta_sketch_agg(F.xxhash64("source_location_code"), DISTINCT_LOG_SIZE).alias("places"),
         F.theta_sketch_agg(F.xxhash64(*FIGURE_KEY), DISTINCT_LOG_SIZE).alias("figures"),
     )
+    sketched = ["places", "figures"]
+    merged = [
+        F.sum("line_count").alias("line_count"),
+        *(F.theta_union_agg(name, DISTINCT_LOG_SIZE).alias(name) for name in sketched),
+    ]
     spans = F.array(year_month(F.col("month")), F.date_format("month", "yyyy"), F.lit("all"))
-    estimates = (
-        F.theta_sketch_estimate(F.theta_union_agg(name, DISTINCT_LOG_SIZE)).alias(name) for name in ("places", "figures")
-    )
-    return (
-        months.withColumn("period", F.explode(spans))
-        .groupBy("period")
-        .agg(F.sum("line_count").alias("line_count"), *estimates)
-    )
+    periods = parts.groupBy("month").agg(*merged).withColumn("period", F.explode(spans)).groupBy("period").agg(*merged)
+    return periods.withColumns({name: F.theta_sketch_estimate(name) for name in sketched})

@@ -97,10 +97,12 @@ def nowcast(totals: DataFrame) -> DataFrame:
     experience = F.struct(F.count("*").alias("weeks"), growth.alias("growth"))
     stage = ["indicator_code", "age"]
     own = settled.groupBy("region", *stage).agg(experience.alias("own"))
+    # Eight measures by eight ages at most.
+    pooled = settled.groupBy(*stage).agg(experience.alias("pooled"))
     return (
         stages.where("age = age_weeks")
         .join(own.where(F.col("own.weeks") >= MIN_SETTLED_WEEKS), ["region", *stage], "left")
-        .join(settled.groupBy(*stage).agg(experience.alias("pooled")), stage, "left")
+        .join(F.broadcast(pooled), stage, "left")
         .selectExpr(
             "region",
             "indicator_code",

@@ -25,6 +25,15 @@ def record_load(draft: Draft, raw: DataFrame) -> DataFrame:
     return draft.append(LEDGER, _entries(recognised_lines(raw)))
 
 
+def figures_of(entries: DataFrame, touched: DataFrame) -> DataFrame:
+    """The current figures among the ledger's entries that match a row of ``touched``.
+
+    A figure has one entry per load at most, so entries can be gathered by place straight away,
+    and that one shuffle serves everything up to the facts.
+    """
+    return current_figures(entries.join(touched, touched.columns, "left_semi").repartition("source_location_code"))
+
+
 def _entries(lines: DataFrame) -> DataFrame:
     """The winners among lines. Files are sorted by month, so that a read of some months skips the others."""
     return (

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from wardhouse.errors import ConflictError
 from wardhouse.functions.labels import over_time
 from wardhouse.functions.periods import year_month
-from wardhouse.incremental.ledger import LEDGER, record_load
+from wardhouse.incremental.ledger import LEDGER, figures_of, record_load
 from wardhouse.models.facts import FACT_KEY, FACT_SERIES, accepted_activity, readings
 from wardhouse.models.marts import at_peak
 from wardhouse.operators.changes import DELETED, changes_between
 from wardhouse.sources.store import Draft
-from wardhouse.staging.activity import current_figures, score_figures
+from wardhouse.staging.activity import score_figures
 
 FACTS = "facts"
 MONTHS = "months"
@@ -31,7 +31,7 @@ def merge_facts(draft: Draft, raw: DataFrame) -> None:
         draft.replace(FACTS, _facts(load))
         return
     touched = load.select("source_location_code", "base_indicator_code").distinct()
-    fresh = _facts(current_figures(draft.read(LEDGER).join(touched, touched.columns, "left_semi")))
+    fresh = _facts(figures_of(draft.read(LEDGER), touched))
     stored = draft.read(FACTS).join(touched.toDF(*FACT_SERIES), FACT_SERIES, "left_semi")
     draft.merge(FACTS, changes_between(stored, fresh, FACT_KEY), FACT_KEY)
 
@@ -45,9 +45,9 @@ def refresh_months(draft: Draft, raw: DataFrame) -> None:
     # The calendar bounds this list, and as a plain filter it reaches the ledger's files.
     months = [row.month for row in load.select("month").distinct().collect()]
     touched = load.select("source_location_code", "base_indicator_code", "month").distinct()
-    entries = draft.read(LEDGER).where(F.col("month").isin(months)).join(touched, touched.columns, "left_semi")
+    figures = figures_of(draft.read(LEDGER).where(F.col("month").isin(months)), touched)
     key = [*FACT_SERIES, "month"]
-    fresh = _labelled(touched.toDF(*key).join(_months(current_figures(entries)), key, "left"))
+    fresh = _labelled(touched.toDF(*key).join(_months(figures), key, "left"))
     draft.merge(MONTHS, fresh.withColumns({"was_refreshed": F.lit(True), DELETED: F.isnull("days_observed")}), MONTH_KEY)
 
 

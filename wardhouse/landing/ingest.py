@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.periods import moment
-from wardhouse.landing.provenance import Manifest, last_checksums, parse_manifest
+from wardhouse.landing.provenance import Manifest, last_checksums
 from wardhouse.operators.dedupe import keep_last
 from wardhouse.operators.sequences import OrderedGroups
 from wardhouse.sources.scratch import materialize
@@ -78,7 +78,7 @@ def receipts(files: DataFrame, registry: DataFrame, runs: DataFrame) -> DataFram
 def land_files(store: Store, manifest: Manifest, files: DataFrame, registry: DataFrame) -> DataFrame:
     """Keep each enabled source's newest payload, log every landed file, and return the receipts."""
     draft = store.draft()
-    outcome = draft.replace(RECEIPTS, receipts(files, registry, parse_manifest(manifest.lines())))
+    outcome = draft.replace(RECEIPTS, receipts(files, registry, manifest.runs()))
     newest = current_files(files).join(registry.where("enabled"), "source_name", "left_semi")
     if PAYLOADS in draft:
         held = draft.read(PAYLOADS).select("source_name", F.struct(*FETCH_ORDER).alias("held"))
@@ -93,7 +93,7 @@ def land_files(store: Store, manifest: Manifest, files: DataFrame, registry: Dat
 def reuse_files(store: Store, manifest: Manifest, files: DataFrame, registry: DataFrame) -> DataFrame:
     """Log each enabled source's current file again without fetching. A source without one fails the run."""
     measured = files.withColumns({"bytes_downloaded": F.octet_length("content").cast("long"), "sha256": checksum()})
-    logged = last_checksums(parse_manifest(manifest.lines())).withColumnRenamed("sha256", "last_sha256")
+    logged = last_checksums(manifest.runs()).withColumnRenamed("sha256", "last_sha256")
     is_cached = F.isnotnull("file_id")
     draft = store.draft()
     outcome = draft.replace(

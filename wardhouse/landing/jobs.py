@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardhouse import defaults
 from wardhouse.functions.parsing import parse_flag
 from wardhouse.landing import drift, ingest, payloads, provenance
+from wardhouse.operators.parallelism import spread
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.tables import read_table
 from wardhouse.sources.workspace import Workspace
@@ -92,7 +93,7 @@ def ingestion_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return provenance.parse_manifest(read_table(spark, data_dir, "ingestion_manifest"))
+    return provenance.parse_manifest(spread(read_table(spark, data_dir, "ingestion_manifest"), "line_no"))
 
 
 def _files_and_registry(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -101,4 +102,4 @@ def _files_and_registry(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def _files_of(spark: SparkSession, data_dir: str, source_condition: str) -> DataFrame:
     files, registry = _files_and_registry(spark, data_dir)
-    return payloads.with_source(files, registry.where(source_condition))
+    return payloads.with_source(spread(files, "file_id"), registry.where(source_condition))

@@ -11,6 +11,7 @@ from wardhouse.functions.periods import moment
 from wardhouse.operators.columns import evaluate_once
 from wardhouse.operators.dedupe import keep_last
 from wardhouse.operators.numbering import number_rows
+from wardhouse.operators.parallelism import spread
 from wardhouse.operators.sequences import OrderedGroups, exact_medians
 from wardhouse.sources.folder import Folder
 from wardhouse.sources.literals import small_frame
@@ -61,6 +62,10 @@ class Manifest:
         appended = self._spark.read.text(self._folder.root)
         return self._inherited.union(appended.select(F.get_json_object("value", "$.line_no").cast("long"), "value"))
 
+    def runs(self) -> DataFrame:
+        """The whole log, typed."""
+        return parse_manifest(spread(self.lines(), "line_no"))
+
     def append(self, entries: DataFrame) -> None:
         """Add a line per entry, in order of time. Fields that the entries lack are logged as null."""
         last = self.lines().agg(F.max("line_no")).first()[0] or 0

@@ -13,6 +13,7 @@ from wardhouse.functions import periods
 from wardhouse.functions.labels import COUNT_UNIT, MEASURES, RATE_UNIT
 from wardhouse.operators.dedupe import keep_first
 from wardhouse.operators.numbering import number_rows, top_rows
+from wardhouse.operators.parallelism import look_up
 from wardhouse.sources.literals import small_frame
 
 UNKNOWN_KEY = -1
@@ -102,24 +103,24 @@ def key_places(conformed: DataFrame) -> DataFrame:
 
 def mark_reporting_places(places: DataFrame, activity: DataFrame) -> DataFrame:
     """Complete the place dimension: it lists all places, and a flag tells which ones report."""
-    reporting = activity.select(F.col("source_location_code").alias("reporting_code")).distinct()
-    matched = places.join(reporting, F.col("source_location_code") == F.col("reporting_code"), "left")
-    reports = F.isnotnull("reporting_code") & (F.col("location_key") != UNKNOWN_KEY)
-    return matched.select(
+    reporting = activity.select("source_location_code").distinct().withColumn("is_seen", F.lit(True))
+    reports = F.isnotnull("is_seen") & (F.col("location_key") != UNKNOWN_KEY)
+    return look_up(places, reporting, "source_location_code").select(
         *places.drop("classification_source").columns,
         reports.alias("reports_hospital_activity"),
         "classification_source",
     )
 
 
+def location_keys(places: DataFrame) -> DataFrame:
+    """The key of each code. A repeated code gives its lowest, so that a lookup multiplies no row."""
+    known = places.where(F.col("location_key") != UNKNOWN_KEY)
+    return known.groupBy("source_location_code").agg(F.min("location_key").alias("location_key"))
+
+
 def with_location_key(rows: DataFrame, places: DataFrame) -> DataFrame:
-    """Look up each row's place by code. A repeated code gives its lowest key, so no row is multiplied."""
-    keys = (
-        places.where(F.col("location_key") != UNKNOWN_KEY)
-        .groupBy("source_location_code")
-        .agg(F.min("location_key").alias("location_key"))
-    )
-    return rows.join(keys, "source_location_code", "left").fillna(UNKNOWN_KEY, ["location_key"])
+    """Add the place's key, or the Unknown key, to rows whose number per place the calendar bounds."""
+    return rows.join(location_keys(places), "source_location_code", "left").fillna(UNKNOWN_KEY, ["location_key"])
 
 
 def with_place(rows: DataFrame, places: DataFrame, *attributes: str) -> DataFrame:

@@ -7,9 +7,10 @@ from wardhouse.functions.labels import WEEKLY_ADMISSIONS
 from wardhouse.functions.periods import financial_year
 from wardhouse.functions.text import snake_names, trim_to_null
 from wardhouse.landing.payloads import read_records, with_headings
-from wardhouse.models.dimensions import with_location_key
+from wardhouse.models.dimensions import UNKNOWN_KEY, location_keys
 from wardhouse.operators.columns import evaluate_once
 from wardhouse.operators.dedupe import keep_last
+from wardhouse.operators.parallelism import look_up
 
 _YEAR_OF_PLACE = ["source_location_code", "fy_start_year"]
 _GRAIN = [*_YEAR_OF_PLACE, "peer_group"]
@@ -30,7 +31,8 @@ def returns_facts(files: DataFrame, places: DataFrame) -> DataFrame:
         "peer_group",
         F.when(digits.rlike(r"\A\d{1,12}\z"), digits.try_cast("bigint")).alias("stays"),
     )
-    return with_location_key(keep_last(typed.dropna(subset=_GRAIN), _GRAIN, ["file_id", "record_no"]), places)
+    latest = keep_last(typed.dropna(subset=_GRAIN), _GRAIN, ["file_id", "record_no"])
+    return look_up(latest, location_keys(places), "source_location_code").fillna(UNKNOWN_KEY, ["location_key"])
 
 
 def returns_beside_admissions(returns: DataFrame, readings: DataFrame) -> DataFrame:

@@ -1,6 +1,12 @@
-"""Keeping all cores busy."""
+"""Keeping all cores busy, when a table has few splits or a key has many rows."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# This many of the commonest keys are broadcast. No other key can then have more than that fraction of the rows.
+HEAVY_KEYS = 10_000
 
 
 def spread(scan: DataFrame, unique_column: str) -> DataFrame:
@@ -11,3 +17,33 @@ def spread(scan: DataFrame, unique_column: str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, unique_column) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
+def look_up(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Left-join rows, among which one key may be very common, to an aggregate with one row per key.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, which an
+    aggregate on the join key doesn't. Rebalancing the aggregate makes it so.
+    """
+    return rows.join(summary.hint("rebalance"), key, "left")
+
+
+def join_group_value(
+    rows: DataFrame, groups: DataFrame, key: Sequence[str], column: str, unique_column: str
+) -> DataFrame:
+    """Give each row its group's non-null ``column``, or null. ``groups`` also has each group's ``size``.
+
+    Spark detects skew by bytes, and overlooks copies, which compress to almost nothing. So the
+    largest groups are served by a broadcast of fixed size. Their rows, and rows with a null in
+    the key, are salted for the join that serves the rest.
+    """
+    largest = groups.orderBy(F.desc("size"), *key).limit(HEAVY_KEYS).select(*key, F.col(column).alias("_served"))
+    needs_no_join = F.expr(" OR ".join(["_served IS NOT NULL", *(f"{name} IS NULL" for name in key)]))
+    # A literal 0 would be folded into a filter, and the salt would no longer be part of the shuffle key.
+    unsalted = groups.select(*key, column, F.when(F.col("size") > 0, 0).alias("_salt"))
+    return (
+        rows.join(F.broadcast(largest), list(key), "left")
+        .withColumn("_salt", F.when(needs_no_join, F.hash(unique_column)).otherwise(0))
+        .join(unsalted, [*key, "_salt"], "left")
+        .select(*rows.columns, F.coalesce("_served", column).alias(column))
+    )

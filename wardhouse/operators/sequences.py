@@ -6,7 +6,7 @@ but not a source's fetches or a figure's revisions, which nothing bounds.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wardhouse.sources.scratch import materialize
@@ -15,15 +15,16 @@ from wardhouse.sources.scratch import materialize
 SMALL_GROUP_ROWS = 100_000
 
 _BUCKETS_PER_TASK = 64
+_UNCUT = -1
 
 
 class OrderedGroups:
     """The rows of each group in ascending order, nulls first. The order must have no ties.
 
-    The size of the groups is checked first. If one is more than a task's fair share, the table
-    is cut into even ranges, so that a large group spans many. Windows then run on each piece
-    of a group, and the pieces are joined up through the rows at their seams. At most two
-    pieces per range have a seam, which bounds what is broadcast.
+    The size of the groups is checked first. Those with more than a task's fair share of the
+    rows are cut into even ranges. Windows then run on each piece of a group, and the pieces are
+    joined up through the rows at their seams. At most two pieces per range have a seam, so the
+    number of shuffle partitions bounds what is collected and broadcast.
     """
 
     def __init__(
@@ -32,10 +33,13 @@ class OrderedGroups:
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         limit = SMALL_GROUP_ROWS if small_group_rows is None else small_group_rows
         self._order = list(order)
-        self._is_cut = _has_heavy_group(rows, keys, tasks, limit)
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
+        heavy = _heavy_buckets(rows, bucket, tasks, limit)
+        self._is_cut = bool(heavy)
         if self._is_cut:
-            piece = F.struct(F.struct(*keys).alias("group"), F.spark_partition_id().alias("range_no"))
-            self._rows = materialize(rows.repartitionByRange(tasks, *keys, *order).withColumn("_piece", piece))
+            ranges = materialize(rows.where(bucket.isin(heavy))).repartitionByRange(tasks, *keys, *order)
+            cut = materialize(_in_pieces(ranges, keys, F.spark_partition_id()))
+            self._rows = cut.union(_in_pieces(rows.where(~bucket.isin(heavy)), keys, F.lit(_UNCUT)))
             self._within = Window.partitionBy("_piece").orderBy(*order)
         else:
             self._rows = rows
@@ -65,7 +69,7 @@ class OrderedGroups:
         if not self._is_cut:
             return linked
         position = F.struct(*self._order)
-        ends = self._rows.groupBy("_piece").agg(
+        ends = _cut_pieces(self._rows).agg(
             F.min_by(values, position).alias("head"), F.max_by(values, position).alias("tail")
         )
         seams = ends.select(
@@ -91,7 +95,7 @@ class OrderedGroups:
         if not self._is_cut:
             return totalled
         seams = (
-            rows.groupBy("_piece")
+            _cut_pieces(rows)
             .agg(F.sum(amount).alias("total"))
             .select(
                 "_piece",
@@ -122,8 +126,19 @@ def exact_medians(
     return middle.groupBy(*keys).agg(F.avg(column).alias(name))
 
 
-def _has_heavy_group(rows: DataFrame, keys: Sequence[str], tasks: int, small_group_rows: int) -> bool:
-    """Count rows per hash bucket: that bounds every group's size and shuffles next to nothing."""
-    buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))).count()
-    largest, total = buckets.agg(F.max("count"), F.sum("count")).first()
-    return largest is not None and largest > max(small_group_rows, total / tasks)
+def _heavy_buckets(rows: DataFrame, bucket: Column, tasks: int, small_group_rows: int) -> list[int]:
+    """The hash buckets that hold more than a task's share of the rows; there are fewer than tasks.
+
+    A bucket's size bounds that of its groups, and counting by bucket shuffles next to nothing.
+    """
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = max(small_group_rows, sum(sizes.values()) / tasks)
+    return [number for number, size in sizes.items() if size > limit]
+
+
+def _in_pieces(rows: DataFrame, keys: Sequence[str], range_no: Column) -> DataFrame:
+    return rows.withColumn("_piece", F.struct(F.struct(*keys).alias("group"), range_no.alias("range_no")))
+
+
+def _cut_pieces(rows: DataFrame) -> GroupedData:
+    return rows.where(F.col("_piece.range_no") != _UNCUT).groupBy("_piece")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardhouse.errors import MissingTableError
 from wardhouse.landing.provenance import INGESTION_RUNS, parse_manifest
 from wardhouse.plans.star import BUILD_STAMP, DIMENSIONS, FACTS, MARTS, VIEWS, Star
-from wardhouse.session import concurrently
+from wardhouse.session import concurrently, run_together
 from wardhouse.sources.store import Draft
 from wardhouse.sources.tables import read_table
 from wardhouse.sources.workspace import Workspace
@@ -54,10 +54,16 @@ class WarehouseBuild:
 
     def finish(self, manifest: DataFrame | None = None) -> Star:
         """Store whatever is still missing, load the provenance log if there is one, and publish."""
-        self.store_star()
-        self._store(MARTS)
-        if manifest is not None and not self._draft.resume(INGESTION_RUNS):
-            self._draft.replace(INGESTION_RUNS, parse_manifest(manifest))
+
+        def store_models() -> None:
+            self.store_star()
+            self._store(MARTS)
+
+        def store_provenance() -> None:
+            if manifest is not None and not self._draft.resume(INGESTION_RUNS):
+                self._draft.replace(INGESTION_RUNS, parse_manifest(manifest))
+
+        run_together(self._spark, store_models, store_provenance)
         star = Star(self._spark, [self._draft.publish(staged_version=self._staged.version), self._staged])
         for view in VIEWS:
             star[view].createOrReplaceTempView(view)
@@ -86,11 +92,11 @@ def stage_and_build(workspace: Workspace, feeds: Mapping[str, DataFrame], manife
 def built_workspace(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, with_provenance: bool = False
 ) -> Workspace:
-    """``data_dir`` itself if it is a built workspace; else ``out_dir``, built from its raw tables."""
-    given = Workspace(spark, data_dir)
-    if given.warehouse.current().version:
-        return given
+    """``out_dir`` or ``data_dir`` if it holds a warehouse; else ``out_dir``, built from the tables in ``data_dir``."""
     workspace = Workspace(spark, out_dir)
+    for candidate in (workspace, Workspace(spark, data_dir)):
+        if candidate.warehouse.current().version:
+            return candidate
     manifest = read_table(spark, data_dir, "ingestion_manifest") if with_provenance else None
     stage_and_build(workspace, read_feeds(spark, data_dir), manifest)
     return workspace

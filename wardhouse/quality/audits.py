@@ -59,9 +59,10 @@ def unmatched_codes(activity: DataFrame, places: DataFrame) -> DataFrame:
 def invariants(star: Star) -> DataFrame:
     """Nine equalities that hold in a sound star, each with its expected and its actual side."""
     facts, monthly, rows = star.fct_hospital_activity, star.mart_monthly_activity, F.count("*")
-    matched = facts.where(F.col("location_key") != UNKNOWN_KEY)
-    keys = [star[dimension].select(key) for dimension, key in zip(DIMENSIONS, DIMENSION_KEYS)]
-    joined = reduce(lambda left, right: left.join(right, right.columns), keys, facts)
+    grain = facts.groupBy(*DIMENSION_KEYS).count()
+    matched = facts.where(F.col("location_key") != UNKNOWN_KEY).groupBy("source_location_code").count()
+    days, places, measures = (star[dimension].select(key) for dimension, key in zip(DIMENSIONS, DIMENSION_KEYS))
+    all_keys = days.union(places).union(measures).toDF("key")
     summed_stocks = F.count_if(~F.col("is_additive_over_time") & F.isnotnull("total_value"))
     expected = [
         _measure(
@@ -75,11 +76,11 @@ def invariants(star: Star) -> DataFrame:
         _measure(star.stg_hospital_activity, unit_pivot=rows),
     ]
     actual = [
-        _measure(joined, star_join=rows),
-        _measure(matched.join(star.dim_location.select("source_location_code"), "source_location_code"), code_join=rows),
-        _measure(facts.groupBy(*DIMENSION_KEYS).count(), fact_grain=rows, unit_pivot=2 * F.sum("count")),
+        _measure(reduce(_count_matches, [places, days, measures], grain), star_join=F.sum("count")),
+        _measure(_count_matches(matched, star.dim_location.select("source_location_code")), code_join=F.sum("count")),
+        _measure(grain, fact_grain=rows, unit_pivot=2 * F.sum("count")),
         _measure(monthly, monthly_days=F.sum("days_observed"), stock_totals=summed_stocks),
-        _measure(reduce(DataFrame.union, keys).toDF("key").where(F.col("key") == UNKNOWN_KEY), unknown_members=rows),
+        _measure(all_keys, unknown_members=F.count_if(F.col("key") == UNKNOWN_KEY)),
         _irregular_steps(star.dim_date),
         _measure(_wrong_peaks(star.mart_peak_pressure, facts), peaks_match=rows),
     ]
@@ -93,6 +94,14 @@ def _measure(table: DataFrame, **figures: Column) -> DataFrame:
     return totals.unpivot([], list(figures), "invariant", "figure")
 
 
+def _count_matches(tally: DataFrame, dimension_key: DataFrame) -> DataFrame:
+    """What a tally of rows would become in a join, by multiplying counts instead of producing the pairs."""
+    [key] = dimension_key.columns
+    joined = tally.join(dimension_key.groupBy(key).agg(F.count("*").alias("copies")), key)
+    other_keys = tally.drop("count", key).columns
+    return joined.groupBy(*other_keys).agg(F.sum(F.col("count") * F.col("copies")).alias("count"))
+
+
 def _irregular_steps(calendar: DataFrame) -> DataFrame:
     """All listed days but the last take a step, and one per distinct day is regular if the morrow is listed."""
     days = calendar.where(F.isnotnull("full_date")).groupBy("full_date").count()

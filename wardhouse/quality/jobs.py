@@ -1,4 +1,4 @@
-"""Quality jobs. Those that examine the warehouse build it first, unless ``data_dir`` is a built workspace."""
+"""Quality jobs. Those that examine the warehouse build it first, unless ``out_dir`` already holds one."""
 
 import logging
 from collections.abc import Sequence

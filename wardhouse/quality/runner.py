@@ -80,7 +80,7 @@ def offenders(check: Check, subjects: Subjects) -> DataFrame:
         return present.where(~values[0].isin([v for v in _setting(check, "accepted_values") if v is not None]))
     if kind == "relationships":
         parent_key = F.col(_quoted(_setting(check, "to_column"))).alias("parent_key")
-        parents = subjects.table(_setting(check, "to_model")).select(parent_key)
+        parents = subjects.table(_setting(check, "to_model")).select(parent_key).distinct()
         return present.join(parents, values[0] == parents["parent_key"], "left_anti")
     raise ConfigurationError(f"{kind} is no type of check")
 

@@ -101,9 +101,6 @@ def score_figures(figures: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     series windows all reuse without another shuffle.
     """
     by_place = figures.repartition(*scope, "source_location_code")
-    return describe_figures(score_outliers(by_place, [*scope, *SERIES_KEY], "metric_value"))
-
-
-def stage_activity(raw: DataFrame) -> DataFrame:
-    """The staged activity table: one flagged row per figure with a recognised label."""
-    return score_figures(current_figures(recognised_lines(raw))).select(*STAGED_COLUMNS)
+    # The meaning follows from the label. Naming it lets a filter on a measure pass below the windows.
+    series = [*scope, "source_location_code", "meaning_no", "source_indicator_label"]
+    return describe_figures(score_outliers(by_place, series, "metric_value"))

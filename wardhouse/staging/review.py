@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.labels import label_attributes, meaning_no
 from wardhouse.functions.text import trim_to_null
+from wardhouse.operators.parallelism import join_group_value
 from wardhouse.sources.literals import small_frame
 from wardhouse.sources.scratch import materialize
 from wardhouse.staging.activity import (
@@ -35,18 +36,10 @@ def label_inventory(raw: DataFrame) -> DataFrame:
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:
-    """Every line that doesn't reach the warehouse, as it was sent, with the first reason that applies.
-
-    Only figures sent more than once can have losers. Stored, that list is broadcast if it is
-    small; otherwise both sides shuffle, and Spark splits a much-repeated figure over tasks.
-    """
-    contested = materialize(
-        usable_lines(raw)
-        .groupBy(*FIGURE_KEY)
-        .agg(F.max("line_no").alias("winner"), F.count("*").alias("times_sent"))
-        .where("times_sent > 1")
-        .drop("times_sent")
-    )
+    """Every line that doesn't reach the warehouse, as it was sent, with the first reason that applies."""
+    # Only a figure that was sent more than once can have superseded lines.
+    figures = usable_lines(raw).groupBy(*FIGURE_KEY).agg(F.max("line_no").alias("winner"), F.count("*").alias("size"))
+    lines = join_group_value(typed_lines(raw), materialize(figures.where("size > 1")), FIGURE_KEY, "winner", "line_no")
     reason = (
         F.when(F.isnull("source_location_code"), "missing_code")
         .when(F.isnull("event_date"), "bad_date")
@@ -56,7 +49,7 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
         .when(F.isnull("meaning_no"), "unknown_label")
         .when(F.col("metric_value") < 0, "negative_value")
     )
-    judged = typed_lines(raw).join(contested, FIGURE_KEY, "left").withColumn("reason", reason)
+    judged = lines.withColumn("reason", reason)
     return judged.where(F.isnotnull("reason")).select(
         "line_no",
         "reason",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.errors import ContractError
 from wardhouse.operators.parallelism import spread
-from wardhouse.session import concurrently
+from wardhouse.session import concurrently, run_together
 from wardhouse.sources.store import Draft, Release, Store
 from wardhouse.sources.tables import EXPECTED_COLUMNS, read_table, require_columns
 from wardhouse.staging import activity, geography
@@ -79,12 +79,12 @@ def stage_feeds(
         draft.replace("staged_population", geography.stage_estimates(feeds["population_estimates"], countries))
 
     concurrently(store.spark, check_floor, STAGED_TABLES)
-    steps = [
+    run_together(
+        store.spark,
         lambda: store_activity(draft, feeds["hospital_activity"], strict),
         store_countries_then_population,
         lambda: draft.replace("staged_overrides", geography.stage_overrides(feeds["location_overrides"])),
-    ]
-    concurrently(store.spark, lambda step: step(), steps)
+    )
     return draft.publish()
 
 

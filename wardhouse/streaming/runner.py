@@ -109,10 +109,11 @@ def replay(flow: Flow, log: DataFrame, store: Store) -> DataFrame:
     spark, inbox = store.spark, scratch_path(store.spark)
     size, middle = log.agg(F.count("*"), F.avg("line_no")).first()
     is_early = F.col("line_no") <= math.floor(middle or 0)
+    lines_per_file = math.ceil(size / (2 * _BATCHES_PER_HALF * spark.sparkContext.defaultParallelism))
     delivered = 0
     for half in (log.where(is_early), log.where(~is_early)):
         writer = half.to(StructType.fromDDL(flow.schema)).write.mode("append")
-        writer.option("maxRecordsPerFile", math.ceil(size / (4 * _BATCHES_PER_HALF))).parquet(inbox)
+        writer.option("maxRecordsPerFile", lines_per_file).parquet(inbox)
         arrived = len(spark.read.schema(flow.schema).parquet(inbox).inputFiles()) - delivered
         delivered += arrived
         catch_up(flow, read_inbox(spark, flow, inbox, math.ceil(arrived / _BATCHES_PER_HALF)), store)

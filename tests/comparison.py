@@ -32,7 +32,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert _columns(actual) == _columns(expected), set(_columns(actual)) ^ set(_columns(expected))
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
-    actual, expected = (table.sort_by([(field.name, "ascending") for field in exact_first]) for table in (actual, expected))
+    order = [(field.name, "ascending") for field in exact_first]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in exact_first:
         left, right = actual[field.name], expected[field.name]
         if left.equals(right):
@@ -43,7 +44,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         else:
             agree = np.array([a == b for a, b in zip(left.to_pylist(), right.to_pylist())])
         first = int(agree.argmin())
-        assert agree.all(), f"{field.name}: {actual.slice(first, 1).to_pylist()} != {expected.slice(first, 1).to_pylist()}"
+        got, wanted = (table.slice(first, 1).to_pylist() for table in (actual, expected))
+        assert agree.all(), f"{field.name}: {got} instead of {wanted}"
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

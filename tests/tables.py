@@ -165,7 +165,9 @@ def _activity(rng: random.Random) -> list[tuple]:
                 is_outage = code == "XBR" and 35 <= offset < 51
                 for unit, value in (("", count), (" per million", rate)):
                     if rng.random() > 0.08 and not is_outage:
-                        lines.append([rng.choice([f" {code} land", None]), code, str(day), label + unit, str(value), fetched])
+                        lines.append(
+                            [rng.choice([f" {code} land", None]), code, str(day), label + unit, str(value), fetched]
+                        )
     for position, oddities in ((1, [None, " ", " XAV\u00a0"]), (2, _ODD_DATES), (3, _ODD_LABELS), (4, _ODD_VALUES)):
         for oddity in oddities * 4:
             damaged = list(rng.choice(lines))
@@ -188,7 +190,8 @@ def _landing() -> tuple[list[tuple], list[tuple]]:
             f"{head}\n{series}",
             f"{head}\n{series}",
             None,
-            f'\ufeff\r\n{head}\r\n"A, ""the""\r\nland",XAV,2021-01-01,{BEDS},"7"\r\n\r\nA,XAV,2021-01-02,{BEDS},\r\nshort',
+            f'\ufeff\r\n{head}\r\n"A, ""the""\r\nland",XAV,2021-01-01,{BEDS},"7"\r\n'
+            f"\r\nA,XAV,2021-01-02,{BEDS},\r\nshort",
             "",
             "<html>Back soon</html>",
             f'value,indicator,date,iso_code,entity,value,,ﬁle-ref\n NA,{BEDS},2021-01-01,XAV,"",3\n#1,x,y,z\n \n""\n',
@@ -258,6 +261,8 @@ def _history(rng: random.Random) -> list[tuple]:
         for check in rng.sample(["grain", "Grain", "volume", "ünique"], rng.randint(2, 4)):
             status, failing = rng.choice([("pass", 0), ("pass", 0), ("fail", run + 1), ("error", -1), ("PASS", 0)])
             executed, severity = f"2024-01-{1 + run // 2:02d}T00:00:00+00:00", rng.choice(["error", "warn"])
-            results.append((f"run-{run}", executed, check, None, "sql", severity, status, failing, rng.choice([0.5, 2.0])))
+            results.append(
+                (f"run-{run}", executed, check, None, "sql", severity, status, failing, rng.choice([0.5, 2.0]))
+            )
     logged = numbered(results)
     return logged + logged[-3:] + logged[:1] * 40

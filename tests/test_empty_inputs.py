@@ -20,7 +20,9 @@ FIXED_ROWS = {
     "publish_report": 4,
     "report_headline": 2,
 }
-FROM_DECLARATIONS = {"validate_quality_suite", "run_quality_suite", "run_feed_checks", "data_dictionary", "documentation_drift"}
+FROM_DECLARATIONS = {
+    "validate_quality_suite", "run_quality_suite", "run_feed_checks", "data_dictionary", "documentation_drift"
+}
 
 
 @pytest.mark.parametrize("job", [name for name in catalog.jobs() if name not in FROM_DECLARATIONS])

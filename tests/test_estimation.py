@@ -31,14 +31,18 @@ def test_the_last_fortnight_of_each_long_series_is_held_out(outputs, folders, da
         history = rates[rates.index < rates.index[-1] - timedelta(13)]
         if len(history) >= 28:
             baseline = history.tail(28).mean()
-            expected |= {(code, day): pytest.approx((rate, baseline)) for day, rate in rates.iloc[len(history) :].items()}
+            expected |= {
+                (code, day): pytest.approx((rate, baseline)) for day, rate in rates.iloc[len(history) :].items()
+            }
     assert {row[:2]: row[2:4] for row in outputs.tuples("forecast_occupancy", dataset)} == expected
 
 
 @pytest.mark.parametrize("dataset", ["sample", "larger"])
 def test_the_forecast_beats_the_mean(outputs, dataset):
     rows = outputs.table("forecast_occupancy", dataset).to_pandas()
-    error, naive = ((rows[name] - rows.actual_per_100k).abs().median() for name in ("forecast_per_100k", "baseline_per_100k"))
+    error, naive = (
+        (rows[name] - rows.actual_per_100k).abs().median() for name in ("forecast_per_100k", "baseline_per_100k")
+    )
     assert error <= 0.8 * naive
 
 
@@ -47,7 +51,9 @@ def test_forecasts_are_finite_and_blind_to_held_out_rates(spark):
     shapes["vast"] = lambda n: 1.7e308 * 0.7 ** max(30 - n, 0)
     days = [(code, START + timedelta(n), shape(n)) for code, shape in shapes.items() for n in range(45)]
     rates = small_frame(spark, days, "source_location_code string, event_date date, rate double")
-    altered = rates.withColumn("rate", F.when(F.col("event_date") > START + timedelta(30), 7.0).otherwise(F.col("rate")))
+    altered = rates.withColumn(
+        "rate", F.when(F.col("event_date") > START + timedelta(30), 7.0).otherwise(F.col("rate"))
+    )
     first, second = (sorted(forecast.backtest(given).drop("actual_per_100k").collect()) for given in (rates, altered))
     assert first == second and len(first) == len(shapes) * 14
     assert all(0 <= row.forecast_per_100k < np.inf for row in first)
@@ -64,7 +70,9 @@ def test_icu_estimates_beat_one_ratio_for_all(outputs, folders):
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     assert {day.month for _, day in test.index} == {3, 6, 9, 12}
     naive = test.hospital_per_100k * (train.actual_icu_per_100k / train.hospital_per_100k).median()
-    error, naive_error = ((guess - test.actual_icu_per_100k).abs().median() for guess in (test.estimated_icu_per_100k, naive))
+    error, naive_error = (
+        (guess - test.actual_icu_per_100k).abs().median() for guess in (test.estimated_icu_per_100k, naive)
+    )
     assert error <= 0.85 * naive_error
 
 
@@ -119,11 +127,15 @@ def test_past_nowcasts_hold_what_was_reported_later(spark, folders):
     countries = specified("dim_location", folders["larger"]).to_pandas().dropna(subset="iso_alpha_3")
     facts = facts.merge(countries[["location_key", "region"]])
     facts["week_start"] = facts.event_date.map(lambda day: day - timedelta(day.weekday()))
-    facts["final"] = facts.reported_value / np.where(facts.indicator_code.isin([HOSPITAL_OCCUPANCY, ICU_OCCUPANCY]), 7, 1)
+    facts["final"] = facts.reported_value / np.where(
+        facts.indicator_code.isin([HOSPITAL_OCCUPANCY, ICU_OCCUPANCY]), 7, 1
+    )
     finals = facts.groupby(["region", "indicator_code", "week_start"], as_index=False).final.sum()
 
     rows = jobs.nowcast_recent_totals(spark, folders["larger"], as_of=date(2022, 6, 15)).toPandas().merge(finals)
     assert len(rows) > 100
     assert rows.final.between(rows.low_total * 0.9999, rows.high_total * 1.0001).mean() >= 0.85
-    error, naive = (((rows[name] - rows.final).abs() / rows.final).mean() for name in ("estimated_total", "reported_total"))
+    error, naive = (
+        ((rows[name] - rows.final).abs() / rows.final).mean() for name in ("estimated_total", "reported_total")
+    )
     assert error <= 0.8 * naive

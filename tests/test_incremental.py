@@ -74,12 +74,16 @@ def test_upserted_places_keep_their_keys(outputs, folders, dataset):
 
 
 def test_a_key_depends_on_the_code_alone(outputs):
-    sample, awkward = ({row[0]: row[1] for row in outputs.tuples("upsert_locations", name)} for name in ("sample", "awkward"))
+    sample, awkward = (
+        {row[0]: row[1] for row in outputs.tuples("upsert_locations", name)} for name in ("sample", "awkward")
+    )
     assert sample["XAV"] == awkward["XAV"]
 
 
 def test_two_codes_may_not_share_a_key(spark, store, monkeypatch):
     monkeypatch.setattr(maintenance, "place_key", F.length)
     with pytest.raises(ConflictError, match="2 codes share the key 3"):
-        maintenance.upsert_places(store.draft(), small_frame(spark, [("XAV",), ("XBR",)], "source_location_code string"))
+        maintenance.upsert_places(
+            store.draft(), small_frame(spark, [("XAV",), ("XBR",)], "source_location_code string")
+        )
     assert PLACES not in store.current()

@@ -35,7 +35,9 @@ class Payload:
 
     @property
     def missing(self) -> list[str]:
-        return [name for name in self.source["expected_columns"] or [] if name is not None and name not in self.headings]
+        return [
+            name for name in self.source["expected_columns"] or [] if name is not None and name not in self.headings
+        ]
 
     @property
     def verdict(self) -> str:
@@ -66,7 +68,8 @@ def payloads(folder: str, **wanted) -> list[Payload]:
     """The files of the registered sources that have the wanted values, source by source in fetch order."""
     sources = {row["source_name"]: row for row in tables.read(folder, "source_registry") if row | wanted == row}
     found = []
-    for file in sorted(tables.read(folder, "landing_files"), key=lambda f: (f["source_name"], f["fetched_at"], f["file_id"])):
+    files = tables.read(folder, "landing_files")
+    for file in sorted(files, key=lambda row: (row["source_name"], row["fetched_at"], row["file_id"])):
         if source := sources.get(file["source_name"]):
             headings, *records = split_records(file["content"], source["feed"] == "overrides") or [[]]
             found.append(Payload(file["file_id"], source, file["content"], headings, records))
@@ -160,7 +163,9 @@ def test_each_current_file_is_staged_like_a_feed_of_its_own(spark, folders, tmp_
     files = current(payloads(folders["awkward"], enabled=True, feed="activity"))
     expected = []
     for file in (file for file in files if file.verdict == "ok"):
-        alone = tables.write(tmp_path / file.name, hospital_activity=[(*row, None) for row in file.cells(ACTIVITY_HEADINGS)])
+        alone = tables.write(
+            tmp_path / file.name, hospital_activity=[(*row, None) for row in file.cells(ACTIVITY_HEADINGS)]
+        )
         origin = (file.name, file.file_id, sha256(file.content.encode()).hexdigest())
         rows = specified("stage_hospital_activity", alone).select(["line_no", *staged.columns[4:]])
         expected += [(*origin, *row.values()) for row in rows.to_pylist()]
@@ -193,7 +198,8 @@ def test_yearly_returns(returned, folder):
 
 def test_only_a_newer_payload_with_content_replaces_the_landed_one(spark, tmp_path):
     workspace = Workspace(spark, str(tmp_path / "out"))
-    for file_id, (day, content, held) in enumerate([(10, "a", "a"), (11, "", "a"), (9, "old", "a"), (12, "old", "old")]):
+    fetches = [(10, "a", "a"), (11, "", "a"), (9, "old", "a"), (12, "old", "old")]
+    for file_id, (day, content, held) in enumerate(fetches):
         folder = tables.write(
             tmp_path / str(file_id),
             source_registry=[("s", "activity", "https://s.example", True, [], 0)],
@@ -202,7 +208,8 @@ def test_only_a_newer_payload_with_content_replaces_the_landed_one(spark, tmp_pa
         jobs.ingest_landing_files(spark, folder, workspace.root)
         assert [row.content for row in workspace.landing.read(PAYLOADS).collect()] == [held]
     logged = parse_manifest(Manifest(workspace, folder).lines())
-    assert sorted(logged.select("line_no", "run_id", "fetched_at_utc", "bytes_downloaded", "content_changed").collect()) == [
+    entries = logged.select("line_no", "run_id", "fetched_at_utc", "bytes_downloaded", "content_changed")
+    assert sorted(entries.collect()) == [
         (1, "run-0", datetime(2024, 7, 10), 1, True),
         (2, "run-2", datetime(2024, 7, 9), 3, True),
         (3, "run-3", datetime(2024, 7, 12), 3, False),
@@ -214,6 +221,7 @@ def test_an_offline_run_logs_cached_sources_and_fails_on_missing_ones(spark, fol
     receipts = jobs.ingest_offline(spark, folders["awkward"], workspace.root).collect()
     logged = spark.read.json(workspace.path("manifest")).collect()
     assert {row.source_name for row in logged} == {row.source_name for row in receipts} - {"unfetched"}
-    assert {(row.run_id, row.from_cache, row.attempts, row.http_status) for row in logged} == {(logged[0].run_id, True, 0, None)}
+    assert len({row.run_id for row in logged}) == 1
+    assert {(row.from_cache, row.attempts, row.http_status) for row in logged} == {(True, 0, None)}
     assert workspace.landing.current().notes["status"] == "failed"
     assert PAYLOADS not in workspace.landing.current()

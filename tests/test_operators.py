@@ -18,7 +18,9 @@ from wardhouse.operators.sequences import OrderedGroups, exact_medians
 from wardhouse.sources.literals import small_frame
 
 RNG = random.Random(3)
-SKEWED = [(RNG.choice(["hot"] * 6 + ["a", "z", None]), position, RNG.choice([1, 1, 2, None])) for position in range(400)]
+SKEWED = [
+    (RNG.choice(["hot"] * 6 + ["a", "z", None]), position, RNG.choice([1, 1, 2, None])) for position in range(400)
+]
 WHOLE_OR_CUT = pytest.mark.parametrize("small_group_rows", [10_000, 0], ids=["whole groups", "cut groups"])
 
 
@@ -32,7 +34,9 @@ def groups():
 
 
 def test_the_kept_row_is_never_filled_in_from_others(spark):
-    rows = small_frame(spark, [("a", 1, None), ("a", 2, "x"), ("a", 3, None), (None, 4, "y")], "key string, n int, v string")
+    rows = small_frame(
+        spark, [("a", 1, None), ("a", 2, "x"), ("a", 3, None), (None, 4, "y")], "key string, n int, v string"
+    )
     assert set(keep_last(rows, ["key"], ["n"], count_as="rows").collect()) == {("a", 3, None, 3), (None, 4, "y", 1)}
     assert set(keep_first(rows, ["key"], ["n"]).collect()) == {("a", 1, None), (None, 4, "y")}
 
@@ -84,8 +88,11 @@ def test_a_heavy_group_is_worked_on_by_several_tasks(session_with):
 
 def test_outliers_are_judged_within_their_series(spark):
     series = {"spiky": [*range(9), 9000], "high": range(9000, 9010), "flat": [5, 5, 5, 5, 9000]}
-    rows = small_frame(spark, [(name, value) for name, values in series.items() for value in values], "s string, v double")
-    assert score_outliers(rows, ["s"], "v").where("is_statistical_outlier").select("s", "v").collect() == [("spiky", 9000)]
+    rows = small_frame(
+        spark, [(name, value) for name, values in series.items() for value in values], "s string, v double"
+    )
+    flagged = score_outliers(rows, ["s"], "v").where("is_statistical_outlier")
+    assert flagged.select("s", "v").collect() == [("spiky", 9000)]
 
 
 def test_a_second_screening_finds_what_the_first_masked(spark):

@@ -23,7 +23,8 @@ OBJECTIONS = {
     "unique": "FROM scoped QUALIFY row_number() OVER (PARTITION BY {column_name}) = 2",
     "unique_combination": "FROM scoped QUALIFY row_number() OVER (PARTITION BY {combination}) = 2",
     "accepted_values": "SELECT {column_name} FROM scoped EXCEPT SELECT unnest(list_append($values, NULL))",
-    "relationships": "FROM scoped s ANTI JOIN {to_model} t ON s.{column_name} = t.{to_column} WHERE s.{column_name} NOTNULL",
+    "relationships": "FROM scoped s ANTI JOIN {to_model} t ON s.{column_name} = t.{to_column} "
+    "WHERE s.{column_name} IS NOT NULL",
     "row_count": "SELECT 1 FROM {model} HAVING count(*) < {min_rows} OR count(*) > {max_rows}",
     "expression": "FROM scoped WHERE ({expression}) = false",
     "sql": "{sql_text}",
@@ -115,7 +116,9 @@ def test_declared_suites_against_brute_force(outputs, folders, dataset, job, sui
 
 def test_the_gate_passes_warnings_and_logs_refusals(spark, tmp_path):
     workspace = Workspace(spark, str(tmp_path))
-    checks = [Check("enough", "row_count", "t", min_rows=2), Check("few", "row_count", "t", max_rows=2, severity="warn")]
+    checks = [
+        Check("enough", "row_count", "t", min_rows=2), Check("few", "row_count", "t", max_rows=2, severity="warn")
+    ]
     seen = []
     for release_no, size in enumerate([1, 3, 0], 1):
         gate.offer(workspace, "t", spark.range(size), checks, release_no)
@@ -165,7 +168,9 @@ def test_dictionary_and_drift_against_brute_force(outputs, folders):
             [(size,)] = connection.execute(f"SELECT count(*) FROM {model}").fetchall()
             for name, kind in columns.items():
                 prose = " ".join((entries.get((model, name), {}).get("description") or "").split())
-                dictionary.add((model, name, layer, spelling.get(kind, kind.lower()), size, prose if is_detailed else None))
+                dictionary.add(
+                    (model, name, layer, spelling.get(kind, kind.lower()), size, prose if is_detailed else None)
+                )
             described = {name for owner, name in entries if owner == model and name is not None}
             for name in described ^ set(columns) if is_detailed else []:
                 drift.add((model, name, "column_undocumented" if name in columns else "column_gone"))

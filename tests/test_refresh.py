@@ -69,7 +69,9 @@ def test_offline_ingestion_reuses_what_landed(workspace, write_inputs, tmp_path)
 
 def test_landing_as_csv_changes_no_figure(workspace, outputs, folders):
     folder = folders["awkward"]
-    figures = {(row.step, row.item): row.figure for row in jobs.full_refresh(workspace.spark, folder, workspace.root).collect()}
+    figures = {
+        (row.step, row.item): row.figure for row in jobs.full_refresh(workspace.spark, folder, workspace.root).collect()
+    }
     assert len(figures) == 23
     for feed in specified("stage_all_feeds", folder).to_pylist():
         assert (figures["ingest", feed["feed"]], figures["stage", feed["feed"]]) == (feed["rows_in"], feed["rows_out"])
@@ -77,7 +79,8 @@ def test_landing_as_csv_changes_no_figure(workspace, outputs, folders):
         stored = Star.published(workspace)[name].toArrow()
         assert_matches_sql(stored, name, folder)
         assert figures["transform", name] == stored.num_rows
-    assert figures["quality", "blocking"] == sum(row["is_blocking"] for row in outputs.rows("run_quality_suite", "awkward"))
+    suite = outputs.rows("run_quality_suite", "awkward")
+    assert figures["quality", "blocking"] == sum(row["is_blocking"] for row in suite)
     assert figures["publish", "exit_code"] == 1 and workspace.report.current().version == 0
 
     for name in ("report_focus_series", "explorer_coverage", "region_monthly_activity", "failing_fact_rows"):

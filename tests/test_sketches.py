@@ -62,4 +62,5 @@ def test_large_cardinalities_are_close_and_unmoved_by_repeats(spark):
     once = sorted(feed_cardinality(lines).drop("line_count").collect())
     resent = lines.union(lines.where(F.col("source_location_code") < "5")).repartition(5)
     assert sorted(feed_cardinality(resent).drop("line_count").collect()) == once
-    assert math.isclose(once[-1].places, 100_000, rel_tol=0.03) and math.isclose(once[-1].figures, 300_000, rel_tol=0.03)
+    assert math.isclose(once[-1].places, 100_000, rel_tol=0.03)
+    assert math.isclose(once[-1].figures, 300_000, rel_tol=0.03)

@@ -45,7 +45,8 @@ def test_missing_columns_are_named(store, feeds):
 def test_every_line_is_either_used_or_rejected(outputs, folders, dataset):
     used = [row["line_no"] for row in outputs.rows("stage_hospital_activity", dataset) if not row["is_negative_value"]]
     rejected = [row["line_no"] for row in outputs.rows("activity_rejects", dataset)]
-    assert sorted(used + rejected) == sorted(row["line_no"] for row in tables.read(folders[dataset], "hospital_activity"))
+    sent = [row["line_no"] for row in tables.read(folders[dataset], "hospital_activity")]
+    assert sorted(used + rejected) == sorted(sent)
 
 
 @pytest.mark.parametrize("threshold", [10.0, 2.0])

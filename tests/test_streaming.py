@@ -69,7 +69,9 @@ def test_a_late_older_line_is_counted_but_does_not_win(deliver, store):
 
 
 def test_an_alert_waits_for_both_halves_and_follows_their_corrections(spark, deliver):
-    population = small_frame(spark, [("XAV", 2021, 10**6)], "source_location_code string, calendar_year int, population bigint")
+    population = small_frame(
+        spark, [("XAV", 2021, 10**6)], "source_location_code string, calendar_year int, population bigint"
+    )
     flow = flows.rate_alerts(population)
     assert deliver(flow, line(1, DAY, 10)) == []
     assert [alert.rate_variance_pct for alert in deliver(flow, line(2, DAY, 5, RATE))] == [100]

@@ -97,7 +97,8 @@ def surges(readings: DataFrame) -> DataFrame:
     """Each stretch of reports well above the series' median. A silence of over a week ends one."""
     value = F.col("reported_value")
     is_high = value > F.col("threshold")
-    follows_high = F.lag(is_high).over(_in_time()) & (F.datediff("event_date", F.lag("event_date").over(_in_time())) <= WEEK)
+    silence = F.datediff("event_date", F.lag("event_date").over(_in_time()))
+    follows_high = F.lag(is_high).over(_in_time()) & (silence <= WEEK)
     numbered = (
         readings.where(value.isNotNull())
         .withColumn("threshold", SURGE_FACTOR * F.median(value).over(Window.partitionBy(*FACT_SERIES)))

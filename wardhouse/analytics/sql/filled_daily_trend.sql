@@ -12,10 +12,12 @@ WITH reports AS (
         if(days_since_report <= 6, reported_value, NULL) AS filled_value
     FROM days ASOF JOIN reports USING (source_location_code, indicator_code, full_date)
 ), smoothed AS (
-    SELECT *, avg(filled_value) OVER (PARTITION BY source_location_code, indicator_code ORDER BY full_date ROWS 6 PRECEDING)
+    SELECT *, avg(filled_value) OVER (PARTITION BY source_location_code, indicator_code ORDER BY full_date ROWS 6 PRECEDING
+       )
         AS mean_7d
     FROM filled
 )
-SELECT *, mean_7d / nullif(lag(mean_7d, 7) OVER (PARTITION BY source_location_code, indicator_code ORDER BY full_date), 0)
+SELECT *, mean_7d / nullif(lag(mean_7d, 7) OVER (PARTITION BY source_location_code, indicator_code ORDER BY full_date), 0
+   )
     AS week_change_ratio
 FROM smoothed

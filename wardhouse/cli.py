@@ -63,9 +63,13 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--data", required=True, help="folder of input tables")
     refresh.add_argument("--workspace", required=True, help="folder that the refresh writes to")
     refresh.add_argument("--focus", default=defaults.FOCUS_PLACE, help="code of the place that the report leads with")
-    refresh.add_argument("--strict", action="store_true", help="stop on short feeds, unknown labels and malformed checks")
+    refresh.add_argument(
+        "--strict", action="store_true", help="stop on short feeds, unknown labels and malformed checks"
+    )
     refresh.add_argument("--offline", action="store_true", help="reuse the feeds that landed last")
-    refresh.add_argument("--skip-volume-checks", action="store_true", help="leave out checks that assume the full feeds")
+    refresh.add_argument(
+        "--skip-volume-checks", action="store_true", help="leave out checks that assume the full feeds"
+    )
     refresh.set_defaults(command=_refresh)
 
     run = commands.add_parser("run", help="run one job")

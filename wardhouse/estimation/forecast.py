@@ -32,12 +32,12 @@ def backtest(rates: DataFrame) -> DataFrame:
     place = Window.partitionBy("source_location_code")
     backwards = place.orderBy(F.desc("event_date"))
     day, log_rate, age = F.unix_date("event_date"), F.log(F.col("rate") + _OFFSET), F.col("age")
-    change = (log_rate - F.lead(log_rate, SLOPE_REPORTS).over(backwards)) / (day - F.lead(day, SLOPE_REPORTS).over(backwards))
+    rise, run = (value - F.lead(value, SLOPE_REPORTS).over(backwards) for value in (log_rate, day))
 
     # Age counts reports back from the end of the history, from 1; held-out reports have age 0.
     aged = (
         rates.withColumn("is_history", day <= F.max(day).over(place) - HORIZON_DAYS)
-        .withColumns({"age": F.count_if("is_history").over(backwards), "change": change})
+        .withColumns({"age": F.count_if("is_history").over(backwards), "change": rise / run})
         .where(age <= BASELINE_REPORTS)
     )
     sloped = aged.withColumns(

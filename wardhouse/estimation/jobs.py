@@ -20,7 +20,8 @@ from wardhouse.staging.activity import read_lines, recognised_lines
 def forecast_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each known place's hospital occupancy rate over its last fortnight, beside what it reported."""
     star = Star.open(spark, data_dir)
-    return forecast.backtest(hospital_rates(star.readings).join(star.places_by_code, "source_location_code", "left_semi"))
+    rates = hospital_rates(star.readings).join(star.places_by_code, "source_location_code", "left_semi")
+    return forecast.backtest(rates)
 
 
 def estimate_missing_icu(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -33,10 +34,8 @@ def estimate_missing_icu(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def cluster_pressure_profiles(spark: SparkSession, data_dir: str, groups: int = 4) -> DataFrame:
     """Sort the known places into peer groups by their usual and their peak hospital occupancy rate."""
-    peaks = Star.open(spark, data_dir).mart_peak_pressure
-    profiles = peaks.where(
-        (F.col("indicator_code") == HOSPITAL_OCCUPANCY) & (F.col("location_key") != UNKNOWN_KEY) & F.isnotnull("peak_per_100k")
-    ).select(
+    peaks = Star.open(spark, data_dir).mart_peak_pressure.where(F.col("indicator_code") == HOSPITAL_OCCUPANCY)
+    profiles = peaks.where((F.col("location_key") != UNKNOWN_KEY) & F.isnotnull("peak_per_100k")).select(
         "location_key",
         "source_location_code",
         F.log1p("mean_per_100k").alias("log_mean"),

@@ -132,7 +132,7 @@ def _filled(age: int) -> Column:
     mature = MATURE_WEEKS - age
     behind = sum(reports(mature, age + back) - reports(back, age + back) for back in range(mature))
     owed = reports(mature, MATURE_WEEKS) - F.greatest(reports(0, age), reports(mature, age))
-    means = (F.try_divide(F.col(f"back_{back}.sum_at")[age + back], reports(back, age + back)) for back in range(mature))
+    means = (F.try_divide(F.col(f"back_{n}.sum_at")[age + n], reports(n, age + n)) for n in range(mature))
     usual = F.col(f"back_{mature}.usual_value")
     latest = F.least(F.coalesce(*means, usual), MAX_RISE * usual)
     return arrived + F.when((behind < 2) & (owed > 0), owed * latest).otherwise(0)

@@ -48,7 +48,8 @@ def refresh_months(draft: Draft, raw: DataFrame) -> None:
     figures = figures_of(draft.read(LEDGER).where(F.col("month").isin(months)), touched)
     key = [*FACT_SERIES, "month"]
     fresh = _labelled(touched.toDF(*key).join(_months(figures), key, "left"))
-    draft.merge(MONTHS, fresh.withColumns({"was_refreshed": F.lit(True), DELETED: F.isnull("days_observed")}), MONTH_KEY)
+    changes = fresh.withColumns({"was_refreshed": F.lit(True), DELETED: F.isnull("days_observed")})
+    draft.merge(MONTHS, changes, MONTH_KEY)
 
 
 def place_key(code: Column) -> Column:

@@ -29,7 +29,8 @@ def land_feeds(workspace: Workspace, data_dir: str, manifest: Manifest, offline:
 
     def land(feed: str) -> dict:
         folder = f"files/{feed}/{uuid.uuid4().hex}"
-        return {"folder": folder, "records": csv_files.write_csv(open_table(spark, data_dir, feed), store.folder.path(folder))}
+        records = csv_files.write_csv(open_table(spark, data_dir, feed), store.folder.path(folder))
+        return {"folder": folder, "records": records}
 
     def fingerprints(feed: str) -> DataFrame:
         files = csv_files.fingerprints(spark, store.folder.path(feeds[feed]["folder"]))

@@ -86,7 +86,8 @@ def land_files(store: Store, manifest: Manifest, files: DataFrame, registry: Dat
         newest = newest.join(held, "source_name", "left").where(is_newer).drop("held")
     draft.merge(PAYLOADS, newest, ["source_name"])
     draft.publish(status="ok")
-    manifest.append(outcome.where("status = 'landed'").withColumns(_fetched_once()))
+    how = {"fetched_at_utc": F.col("fetched_at"), "attempts": F.lit(1), "from_cache": F.lit(False)}
+    manifest.append(outcome.where("status = 'landed'").withColumns(how))
     return outcome
 
 
@@ -116,9 +117,6 @@ def reuse_files(store: Store, manifest: Manifest, files: DataFrame, registry: Da
     if missing:
         log.error("offline ingestion failed: %d enabled sources have no landed file", missing)
     draft.publish(status="failed" if missing else "ok")
-    manifest.append(outcome.where(is_cached).withColumns({**run_stamp(), "attempts": F.lit(0), "from_cache": F.lit(True)}))
+    how = {**run_stamp(), "attempts": F.lit(0), "from_cache": F.lit(True)}
+    manifest.append(outcome.where(is_cached).withColumns(how))
     return outcome
-
-
-def _fetched_once() -> dict[str, Column]:
-    return {"fetched_at_utc": F.col("fetched_at"), "attempts": F.lit(1), "from_cache": F.lit(False)}

@@ -20,7 +20,9 @@ def ingest_landing_files(spark: SparkSession, data_dir: str, out_dir: str | None
     workspace = Workspace(spark, out_dir)
     manifest = provenance.Manifest(workspace, data_dir)
     receipts = ingest.land_files(workspace.landing, manifest, *_files_and_registry(spark, data_dir))
-    return receipts.select("file_id", "run_id", "source_name", "status", "bytes_downloaded", "sha256", "content_changed")
+    return receipts.select(
+        "file_id", "run_id", "source_name", "status", "bytes_downloaded", "sha256", "content_changed"
+    )
 
 
 def ingest_offline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -97,7 +97,8 @@ def parse_manifest(lines: DataFrame) -> DataFrame:
 
 def last_checksums(runs: DataFrame) -> DataFrame:
     """Each source's ``sha256`` on its last line."""
-    return runs.where(F.isnotnull("source_name")).groupBy("source_name").agg(F.max_by("sha256", "line_no").alias("sha256"))
+    named = runs.where(F.isnotnull("source_name"))
+    return named.groupBy("source_name").agg(F.max_by("sha256", "line_no").alias("sha256"))
 
 
 def freshness(runs: DataFrame, registry: DataFrame, checked_at: datetime, days: int = STALE_AFTER_DAYS) -> DataFrame:
@@ -106,7 +107,8 @@ def freshness(runs: DataFrame, registry: DataFrame, checked_at: datetime, days:
         runs.where(F.isnotnull("source_name")).groupBy("source_name").agg(F.max("fetched_at_utc").alias("last_fetched"))
     )
     now, last = moment(checked_at), F.col("last_fetched")
-    status = F.when(last.isNull(), "never").when(last < now - F.make_dt_interval(F.lit(days)), "stale").otherwise("fresh")
+    is_stale = last < now - F.make_dt_interval(F.lit(days))
+    status = F.when(last.isNull(), "never").when(is_stale, "stale").otherwise("fresh")
     return fetched.join(registry.where("enabled").select("source_name", "enabled"), "source_name", "full").select(
         "source_name",
         F.isnotnull("enabled").alias("is_enabled"),

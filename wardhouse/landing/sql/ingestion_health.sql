@@ -2,7 +2,8 @@ WITH runs AS (
     SELECT * FROM meta_ingestion_runs WHERE source_name IS NOT NULL AND run_id IS NOT NULL
     QUALIFY line_no = max(line_no) OVER (PARTITION BY source_name, run_id)
 ), linked AS (
-    SELECT *, lag(bytes_downloaded) OVER (PARTITION BY source_name ORDER BY fetched_at_utc NULLS FIRST, line_no) AS earlier
+    SELECT *, lag(bytes_downloaded) OVER (PARTITION BY source_name ORDER BY fetched_at_utc NULLS FIRST, line_no)
+        AS earlier
     FROM runs
 )
 SELECT source_name, count(*) AS runs, count(*) FILTER (content_changed) AS changed_runs,

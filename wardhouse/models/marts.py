@@ -90,12 +90,13 @@ def location_coverage(facts: DataFrame, places: DataFrame) -> DataFrame:
     """How completely each series fills its own span, given its cadence, and how far it lags the rest."""
     # Only the Unknown place can have several facts a day, so only its days need a distinct count.
     is_unknown = F.col("location_key") == UNKNOWN_KEY
+    days_reported = F.count_if(~is_unknown) + F.count_distinct(F.when(is_unknown, F.col("event_date")))
     spans = materialize(
         facts.groupBy(*_SERIES).agg(
             _measure_key(),
             F.min("event_date").alias("first_observed_date"),
             F.max("event_date").alias("last_observed_date"),
-            (F.count_if(~is_unknown) + F.count_distinct(F.when(is_unknown, F.col("event_date")))).alias("days_reported"),
+            days_reported.alias("days_reported"),
             F.count_if("is_population_unknown").alias("rows_without_population"),
         )
     )

@@ -1,4 +1,5 @@
-SELECT row_number() OVER (ORDER BY base_indicator_code)::INTEGER AS indicator_key, base_indicator_code AS indicator_code,
+SELECT row_number() OVER (ORDER BY base_indicator_code)::INTEGER AS indicator_key, base_indicator_code
+    AS indicator_code,
     concat_ws(' ', reporting_frequency, care_setting, metric_type) AS indicator_name,
     care_setting, metric_type, reporting_frequency, measure_semantics,
     metric_type = 'New admissions' AS is_additive_over_time,

@@ -89,8 +89,9 @@ class Refresh:
     def quality(self) -> dict[str, int]:
         """Run the warehouse suite and add its results to the history."""
         spark = self.workspace.spark
-        checks = load_suite(read_table(spark, self.data_dir, "quality_checks"), "warehouse", self.full_volume, self.strict)
-        results = run_checks(checks, Subjects(spark).with_folder(self.data_dir).with_star(Star.published(self.workspace)))
+        subjects = Subjects(spark).with_folder(self.data_dir).with_star(Star.published(self.workspace))
+        declarations = read_table(spark, self.data_dir, "quality_checks")
+        results = run_checks(load_suite(declarations, "warehouse", self.full_volume, self.strict), subjects)
         record_results(self.workspace, results)
         return summarise(results)
 

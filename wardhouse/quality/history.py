@@ -27,12 +27,14 @@ def record_results(workspace: Workspace, results: Sequence[Result]) -> None:
     """Append the results as one run to the workspace's history, which is created if it is missing."""
     spark = workspace.spark
     log = Folder(spark, workspace.path(f"{HISTORY}.parquet"))
-    last = spark.read.schema(_SCHEMA).parquet(log.root).agg(F.max("result_no")).first()[0] if log.last_name("part-*") else 0
+    last = 0
+    if log.last_name("part-*"):
+        last = spark.read.schema(_SCHEMA).parquet(log.root).agg(F.max("result_no")).first()[0] or 0
     run = (str(uuid.uuid4()), datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S+00:00"))
     rows = [
         (number, *run, r.check.test_name, r.model, r.check.test_type, r.check.severity)
         + (r.status, r.failing_rows, r.seconds, r.check.description, r.message)
-        for number, r in enumerate(results, (last or 0) + 1)
+        for number, r in enumerate(results, last + 1)
     ]
     small_frame(spark, rows, _SCHEMA).coalesce(1).write.mode("append").parquet(log.root)
 

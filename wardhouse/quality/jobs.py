@@ -53,18 +53,21 @@ def gated_publish(
     model = "fct_hospital_activity"
     workspace = Workspace(spark, out_dir)
     facts = Star.open(spark, data_dir).pin(model)[model]
-    is_safe = (F.col("location_key") != UNKNOWN_KEY) & F.col("event_date").between(defaults.FIRST_PLAUSIBLE_DATE, run_date)
+    is_plausible = F.col("event_date").between(defaults.FIRST_PLAUSIBLE_DATE, run_date)
+    candidates = [facts.where((F.col("location_key") != UNKNOWN_KEY) & is_plausible), facts]
     checks = gate.release_checks(model, run_date)
     rows = []
-    for release_no, candidate in enumerate([facts.where(is_safe), facts], 1):
+    for release_no, candidate in enumerate(candidates, 1):
         decision = gate.offer(workspace, model, candidate, checks, release_no)
         failing = [result.failing_rows for result in decision.results]
-        rows.append((release_no, decision.candidate_rows, *failing, decision.is_published, *gate.visible(workspace, model)))
+        seen = gate.visible(workspace, model)
+        rows.append((release_no, decision.candidate_rows, *failing, decision.is_published, *seen))
     counts = ", ".join(f"{check.test_name} bigint" for check in checks)
     return small_frame(
         spark,
         rows,
-        f"release_no int, candidate_rows bigint, {counts}, is_published boolean, visible_release int, visible_rows bigint",
+        f"release_no int, candidate_rows bigint, {counts}, "
+        "is_published boolean, visible_release int, visible_rows bigint",
     )
 
 

@@ -19,7 +19,8 @@ WITH sides (invariant, expected, actual) AS (
         + (SELECT count(*) FROM dim_indicator WHERE indicator_key = -1)
     UNION ALL
     SELECT 'calendar_steps', 0, count(*)
-    FROM (SELECT 1 FROM dim_date WHERE date_key <> -1 QUALIFY lead(full_date) OVER (ORDER BY full_date) <> full_date + 1)
+    FROM (SELECT 1 FROM dim_date WHERE date_key <> -1
+        QUALIFY lead(full_date) OVER (ORDER BY full_date) <> full_date + 1)
     UNION ALL
     SELECT 'stock_totals', 0, count(total_value) FROM mart_monthly_activity WHERE NOT is_additive_over_time
     UNION ALL

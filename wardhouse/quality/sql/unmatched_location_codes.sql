@@ -1,5 +1,6 @@
 WITH strays AS (
-    SELECT source_location_code, count(*) AS staged_rows, count(DISTINCT (event_date, base_indicator_code)) AS fact_rows,
+    SELECT source_location_code, count(*) AS staged_rows, count(DISTINCT (event_date, base_indicator_code))
+        AS fact_rows,
         min(event_date) AS first_date, max(event_date) AS last_date, arg_max(location_name, line_no) AS latest_name
     FROM stage_hospital_activity ANTI JOIN keyed_places USING (source_location_code)
     WHERE metric_value >= 0

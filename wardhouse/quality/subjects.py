@@ -49,7 +49,8 @@ class Subjects:
         if not mentioned:
             return self.spark.sql(body)
         escaped = body.replace("{", "{{").replace("}", "}}")
-        return self.spark.sql(f"WITH {bindings} {escaped}", **{slot: self.table(name) for slot, name in mentioned.items()})
+        tables = {slot: self.table(name) for slot, name in mentioned.items()}
+        return self.spark.sql(f"WITH {bindings} {escaped}", **tables)
 
     def _with(self, openers: Mapping[str, Callable[[], DataFrame]]) -> "Subjects":
         return Subjects(self.spark, {**self._openers, **{name: cache(opener) for name, opener in openers.items()}})

@@ -17,14 +17,13 @@ SCALES = {"per_100k": "monthly_per_100k", "absolute": "monthly_value"}
 
 def selectors(peaks: DataFrame) -> DataFrame:
     """The measures and the places that have facts, each kind in order of its labels."""
-    series = materialize(
-        peaks.select("indicator_key", "indicator_code", "location_key", "source_location_code", "location_name", "region")
-    )
+    place = ["location_key", "source_location_code", "location_name", "region"]
+    series = materialize(peaks.select("indicator_key", "indicator_code", *place))
     names = ["member_key", "code", "label", "detail", "aggregation"]
     measures = with_measure(series.select("indicator_key", "indicator_code").distinct()).select(
         "indicator_key", "indicator_code", "indicator_name", "measure_semantics", "default_time_aggregation"
     )
-    places = series.select("location_key", "source_location_code", "location_name", "region", F.lit(None).cast("string"))
+    places = series.select(*place, F.lit(None).cast("string"))
     order = [F.asc_nulls_last("label"), "member_key"]
     listed = {
         "measure": top_rows(measures.toDF(*names), order, len(MEASURES), "position"),

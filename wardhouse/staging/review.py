@@ -110,8 +110,7 @@ def profile_text_columns(feeds: Mapping[str, DataFrame]) -> DataFrame:
         F.min(F.when(text.isNotNull(), F.struct(-copies, text)))["text"].alias("top_value"),
         F.max(F.when(text.isNotNull(), copies)).alias("top_count"),
     )
-    names = small_frame(
-        spark, [(number, *column) for number, column in enumerate(columns)], "column_no int, feed string, column_name string"
-    )
+    numbered = [(number, *column) for number, column in enumerate(columns)]
+    names = small_frame(spark, numbered, "column_no int, feed string, column_name string")
     counts = [name for name in profiles.columns if name.endswith("_count")]
     return names.join(profiles, "column_no", "left").drop("column_no").fillna(0, counts)

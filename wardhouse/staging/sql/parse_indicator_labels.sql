@@ -9,7 +9,8 @@ WITH labels AS (
 ), matched AS (
     SELECT *,
         CASE WHEN words LIKE 'daily%' THEN 'Daily' WHEN words LIKE 'weekly%' THEN 'Weekly' END AS frequency,
-        CASE WHEN words LIKE '%icu%' THEN 'Intensive care' WHEN words LIKE '%hospital%' THEN 'All hospital' END AS setting,
+        CASE WHEN words LIKE '%icu%' THEN 'Intensive care' WHEN words LIKE '%hospital%' THEN 'All hospital' END
+            AS setting,
         CASE WHEN words LIKE '%occupancy%' THEN 'Occupancy'
             WHEN words LIKE '%admissions%' THEN 'New admissions' END AS metric,
         replace(lower(frequency || ' ' || setting || ' ' || metric), ' ', '_') AS code,
@@ -23,5 +24,6 @@ SELECT source_indicator_label, line_count, is_recognised,
     if(is_recognised, setting, NULL) AS care_setting,
     if(is_recognised, metric, NULL) AS metric_type,
     if(is_recognised, if(is_rate, 'Per million', 'Count'), NULL) AS unit,
-    if(is_recognised, if(metric = 'Occupancy', 'Stock (point-in-time)', 'Flow (period total)'), NULL) AS measure_semantics
+    if(is_recognised, if(metric = 'Occupancy', 'Stock (point-in-time)', 'Flow (period total)'), NULL)
+        AS measure_semantics
 FROM matched

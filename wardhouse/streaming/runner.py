@@ -72,7 +72,8 @@ def start(flow: Flow, lines: DataFrame, store: Store, **trigger) -> list[Streami
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     writers = {flow.table: flow.prepare(lines).writeStream.outputMode(flow.output_mode).foreachBatch(apply_once)}
     if flow.rejects:
-        writers[QUARANTINE] = flow.rejects(lines).writeStream.format("parquet").option("path", store.folder.path(QUARANTINE))
+        rejects = flow.rejects(lines).writeStream.format("parquet")
+        writers[QUARANTINE] = rejects.option("path", store.folder.path(QUARANTINE))
     with default_settings(spark, settings):
         return [
             writer.trigger(**(trigger or {"availableNow": True})).start(

@@ -1,10 +1,12 @@
 """The whole pipeline, from the command line to the published report."""
 
+import json
+
 import pytest
 
 from tests import tables
 from tests.comparison import assert_matches_sql, specified
-from tests.tables import line
+from tests.tables import ICU_BEDS, line
 from wardhouse import catalog
 from wardhouse.cli import main
 from wardhouse.errors import ContractError, MissingTableError
@@ -46,6 +48,23 @@ def test_clean_feeds_are_published_and_bad_ones_leave_that_report(workspace, wri
     assert [row.source_name for row in second_landing if row.content_changed] == ["hospital_activity"]
 
 
+def test_a_refresh_needs_only_publishers_files_and_hand_written_checks(workspace, tmp_path):
+    check = {"check_no": 1, "suite": "warehouse", "test_name": "rates_agree", "model": "fct_hospital_activity"}
+    files = {
+        "hospital_activity.csv": f"entity,iso_code,date,indicator,value\nA,XAV,2021-03-01,{ICU_BEDS},1\n"
+        f"A,XAV,2021-03-01,{ICU_BEDS} per million,600\nA,XAV,2021-03-01,{ICU_BEDS},1200\n",
+        "country_codes.csv": "name,alpha-2,alpha-3,country-code,region,sub-region,intermediate-region\nA,NA,XAV,001,,,",
+        "population_estimates.csv": "Country Name,Country Code,Year,Value\nA,XAV,2021,2000000\n",
+        "location_overrides.csv": "# none yet\n" + ",".join(tables.COLUMNS["location_overrides"].split()[1:]),
+        "quality_checks.json": json.dumps([check | {"test_type": "expression", "expression": "rate_variance_pct = 0"}]),
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    outcome = Refresh(workspace, str(tmp_path)).run()
+    assert (outcome.status, outcome.figures["quality"]["passed"]) == (Status.FINE, 1)
+    assert workspace.report.read("report_cells").where("cell = 'peak_value'").first().shown == "1,200"
+
+
 @pytest.mark.parametrize("step", STEPS[1:])
 def test_a_step_out_of_turn_breaks(workspace, write_inputs, step):
     outcome = Refresh(workspace, write_inputs("clean")).run(step)

@@ -42,7 +42,7 @@ def land_feeds(workspace: Workspace, data_dir: str, manifest: Manifest, offline:
     seen = earlier.select("source_name", "sha256", F.lit(True).alias("was_seen")).distinct()
     compared = draft.replace(FEED_FILES, files).join(seen, ["source_name", "sha256"], "left")
     draft.publish(feeds=feeds)
-    how = {"url": F.lit(data_dir), "attempts": F.lit(0 if offline else 1), "from_cache": F.lit(offline)}
+    how = {"url": F.lit(str(data_dir)), "attempts": F.lit(0 if offline else 1), "from_cache": F.lit(offline)}
     manifest.append(compared.withColumns({**run_stamp(), **how, "content_changed": F.isnull("was_seen")}))
     return {feed: landed["records"] for feed, landed in feeds.items()}
 

@@ -30,19 +30,35 @@ EXPECTED_COLUMNS = {
     "model_docs": ["doc_no", "model", "column_name", "layer", "description"],
 }
 
+# The tables that people write by hand, with their full schemas. Each may be a JSON array of objects.
+HAND_WRITTEN = {
+    "quality_checks": (
+        "check_no bigint, suite string, test_name string, model string, test_type string, column_name string, "
+        "column_names array<string>, accepted_values array<string>, to_model string, to_column string, "
+        "min_rows bigint, max_rows bigint, expression string, where_clause string, sql_text string, "
+        "severity string, requires_full_volume boolean, description string"
+    ),
+    "source_registry": (
+        "source_name string, feed string, url string, enabled boolean, expected_columns array<string>, min_rows bigint"
+    ),
+    "model_docs": "doc_no bigint, model string, column_name string, layer string, description string",
+}
+
 
 def table_names(spark: SparkSession, data_dir: str) -> list[str]:
     """The tables in a folder."""
-    return [name.rsplit(".", 1)[0] for name in Folder(spark, data_dir).names("*.{parquet,csv}")]
+    return [name.rsplit(".", 1)[0] for name in Folder(spark, data_dir).names("*.{parquet,csv,json}")]
 
 
 def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet``, or else a publisher's ``<name>.csv``. Either may be a file or a folder."""
+    """Read ``<name>.parquet``, a publisher's ``<name>.csv`` or a hand-written ``<name>.json``; a file or a folder."""
     folder = Folder(spark, data_dir)
     if folder.exists(f"{name}.parquet"):
         return spark.read.parquet(folder.path(f"{name}.parquet"))
     if folder.exists(f"{name}.csv"):
         return read_published_csv(spark, folder.path(f"{name}.csv"), has_comments=name == "location_overrides")
+    if name in HAND_WRITTEN and folder.exists(f"{name}.json"):
+        return spark.read.json(folder.path(f"{name}.json"), HAND_WRITTEN[name], multiLine=True, mode="FAILFAST")
     raise MissingTableError(f"{data_dir} has no table {name}")
 
 

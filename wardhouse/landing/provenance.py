@@ -41,7 +41,7 @@ FIELDS = {
 STALE_AFTER_DAYS = 7
 
 _END_MARK = "end of line"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 
 
 class Manifest:
@@ -85,13 +85,12 @@ def parse_manifest(lines: DataFrame) -> DataFrame:
     Fields are read as text and typed one by one, so that a bad field costs only itself.
     """
     text_fields = ", ".join(f"{name}: string" for name in FIELDS)
-    framed = F.concat(F.lit("["), "line", F.lit(f', {{"run_id": "{_END_MARK}"}}]'))
-    parsed = evaluate_once(
-        lines.where(F.col("line").rlike(r"\A\s*+\{")),
-        objects=F.from_json(framed, f"array<struct<{text_fields}>>", _STRICT_JSON),
-    )
-    complete = parsed.where((F.size("objects") == 2) & (F.get("objects", 1)["run_id"] == _END_MARK))
-    entry = F.get("objects", 0)
+    schema = f"objects array<struct<{text_fields}>>, damaged string"
+    framed = F.concat(F.lit('{"objects": ['), "line", F.lit(f', {{"run_id": "{_END_MARK}"}}]}}'))
+    candidates = lines.where(F.col("line").rlike(r"\A\s*+\{"))
+    parsed = evaluate_once(candidates, parsed=F.from_json(framed, schema, _STRICT_JSON)).select("line_no", "parsed.*")
+    entry, mark = F.get("objects", 0), F.get("objects", 1)
+    complete = parsed.where(F.isnull("damaged") & (F.size("objects") == 2) & (mark["run_id"] == _END_MARK))
     return complete.select("line_no", *(_typed(entry[name], kind).alias(name) for name, kind in FIELDS.items()))
 
 

@@ -78,9 +78,9 @@ def stage_feeds(
         countries = draft.replace("staged_countries", geography.stage_countries(feeds["country_codes"]))
         draft.replace("staged_population", geography.stage_estimates(feeds["population_estimates"], countries))
 
-    concurrently(store.spark, check_floor, STAGED_TABLES)
     run_together(
         store.spark,
+        lambda: concurrently(store.spark, check_floor, STAGED_TABLES),
         lambda: store_activity(draft, feeds["hospital_activity"], strict),
         store_countries_then_population,
         lambda: draft.replace("staged_overrides", geography.stage_overrides(feeds["location_overrides"])),

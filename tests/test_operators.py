@@ -7,6 +7,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from wardhouse.operators import sequences
 from wardhouse.operators.changes import apply_changes, changes_between
 from wardhouse.operators.clustering import with_clusters
 from wardhouse.operators.dedupe import keep_first, keep_last
@@ -21,11 +22,11 @@ RNG = random.Random(3)
 SKEWED = [
     (RNG.choice(["hot"] * 6 + ["a", "z", None]), position, RNG.choice([1, 1, 2, None])) for position in range(400)
 ]
-WHOLE_OR_CUT = pytest.mark.parametrize("small_group_rows", [10_000, 0], ids=["whole groups", "cut groups"])
 
 
-@pytest.fixture
-def skewed(spark):
+@pytest.fixture(params=[10_000, 0], ids=["whole groups", "cut groups"])
+def skewed(request, spark, monkeypatch):
+    monkeypatch.setattr(sequences, "SMALL_GROUP_ROWS", request.param)
     return small_frame(spark, SKEWED[::-1], "key string, position int, value int")
 
 
@@ -48,9 +49,8 @@ def test_numbering_is_gapless_across_ranges(session_with, size):
     assert sorted(numbered.collect()) == [(n, size - n) for n in range(1, size + 1)]
 
 
-@WHOLE_OR_CUT
-def test_neighbours_and_runs(skewed, small_group_rows):
-    linked = OrderedGroups(skewed, ["key"], ["position"], small_group_rows).with_runs("value", "position")
+def test_neighbours_and_runs(skewed):
+    linked = OrderedGroups(skewed, ["key"], ["position"]).with_runs("value", "position")
     expected = set()
     for group in groups():
         positions = [row[1] for row in group]
@@ -60,9 +60,8 @@ def test_neighbours_and_runs(skewed, small_group_rows):
     assert len(actual) == len(SKEWED) and set(actual) == expected
 
 
-@WHOLE_OR_CUT
-def test_totals(skewed, small_group_rows):
-    totalled = OrderedGroups(skewed, ["key"], ["position"], small_group_rows).with_totals(F.col("position"))
+def test_totals(skewed):
+    totalled = OrderedGroups(skewed, ["key"], ["position"]).with_totals(F.col("position"))
     expected = set()
     for group in groups():
         running = list(accumulate(row[1] for row in group))
@@ -70,18 +69,18 @@ def test_totals(skewed, small_group_rows):
     assert set(totalled.collect()) == expected
 
 
-@WHOLE_OR_CUT
 @pytest.mark.parametrize("column", [1, 2])
-def test_exact_medians(skewed, small_group_rows, column):
-    medians = exact_medians(skewed, ["key"], skewed.columns[column], "median", small_group_rows)
+def test_exact_medians(skewed, column):
+    medians = exact_medians(skewed, ["key"], skewed.columns[column], "median")
     expected = {rows[0][0]: statistics.median(r[column] for r in rows if r[column] is not None) for rows in groups()}
     assert dict(medians.collect()) == expected
 
 
-def test_a_heavy_group_is_worked_on_by_several_tasks(session_with):
+def test_a_heavy_group_is_worked_on_by_several_tasks(session_with, monkeypatch):
+    monkeypatch.setattr(sequences, "SMALL_GROUP_ROWS", 0)
     session = session_with({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = session.range(4000).withColumn("key", F.lit("hot"))
-    linked = OrderedGroups(rows, ["key"], ["id"], small_group_rows=0).with_neighbours("id")
+    linked = OrderedGroups(rows, ["key"], ["id"]).with_neighbours("id")
     per_task = linked.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("previous")).collect()
     assert max(count for _, count in per_task) < 2500
 

@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_same_table
 from wardhouse import catalog
-from wardhouse.operators import parallelism
+from wardhouse.operators import parallelism, sequences
 from wardhouse.operators.parallelism import join_group_value, look_up
 
 
@@ -68,6 +69,27 @@ def test_a_chosen_place_is_filtered_at_the_scan(large_scale, executed_plan, fold
     assert "XAV" in re.search(r"FileScan parquet \[line_no#\d+L,iso_code.*?Format:", plan, re.DOTALL).group()
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        "activity_rejects",
+        "dim_location",
+        "ingest_landing_files",
+        "ingestion_health",
+        "landing_schema_drift",
+        "landing_snapshot_diff",
+        "quality_failure_streaks",
+        "revision_history",
+    ],
+)
+def test_the_ways_for_heavy_groups_give_the_same_rows(large_scale, outputs, folders, monkeypatch, job):
+    expected = outputs.table(job, "awkward")
+    monkeypatch.setattr(sequences, "SMALL_GROUP_ROWS", 0)
+    monkeypatch.setattr(parallelism, "FEW_ROWS", 0)
+    monkeypatch.setattr(parallelism, "HEAVY_KEYS", 3)
+    assert_same_table(catalog.jobs()[job](large_scale, folders["awkward"]).toArrow(), expected)
+
+
 def test_a_lookup_splits_a_hot_key(large_scale, executed_plan):
     large_scale.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     large_scale.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")

@@ -30,7 +30,9 @@ def test_unrecognised_labels_are_quarantined_and_reported(store, feeds, caplog):
     assert "Daily ventilator use" in caplog.text
 
 
-@pytest.mark.parametrize(("floors", "complaint"), [({}, "ventilator"), ({"hospital_activity": 3}, "floor of 3")])
+@pytest.mark.parametrize(
+    ("floors", "complaint"), [({"hospital_activity": 2}, "ventilator"), ({"hospital_activity": 3}, "floor of 3")]
+)
 def test_strict_mode_stops_and_publishes_nothing(store, feeds, floors, complaint):
     with pytest.raises(ContractError, match=complaint):
         stage_feeds(store, feeds, strict=True, floors=floors)

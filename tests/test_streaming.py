@@ -61,6 +61,12 @@ def test_a_batch_that_crashes_is_applied_exactly_once(spark, deliver, was_publis
     assert (week.line_count, week.unmatched_lines) == (2, 1)
 
 
+def test_a_checkpoint_that_does_not_belong_to_the_table_is_refused(deliver, store):
+    store.draft().publish(batch_id=7)
+    with pytest.raises(StreamingQueryException, match="the table at batch 7"):
+        deliver(flows.monthly_activity(), line(1, DAY, 5))
+
+
 def test_a_late_older_line_is_counted_but_does_not_win(deliver, store):
     deliver(flows.latest_values(), line(5, DAY, 50), line(6, DAY, "NA"))
     [figure] = deliver(flows.latest_values(), line(1, DAY, 10), line(7, DAY, 1, "Daily ventilator use"))

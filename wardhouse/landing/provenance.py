@@ -57,7 +57,7 @@ class Manifest:
 
     def lines(self) -> DataFrame:
         """The whole log as it stands now, as ``line_no`` and ``line``."""
-        if self._folder.last_name("part-*") is None:
+        if not self._folder.count("part-*"):
             return self._inherited
         appended = self._spark.read.text(self._folder.root)
         return self._inherited.union(appended.select(F.get_json_object("value", "$.line_no").cast("long"), "value"))

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# This many of the commonest keys are broadcast. No other key can then have more than that fraction of the rows.
+# Of the keys with more than a few rows, so many are broadcast. No other key can then have over 0.01% of the rows.
+FEW_ROWS = 500
 HEAVY_KEYS = 10_000
 
 
@@ -37,12 +38,12 @@ def join_group_value(
     largest groups are served by a broadcast of fixed size. Their rows, and rows with a null in
     the key, are salted for the join that serves the rest.
     """
-    largest = groups.orderBy(F.desc("size"), *key).limit(HEAVY_KEYS).select(*key, F.col(column).alias("_served"))
+    largest = groups.where(F.col("size") > FEW_ROWS).orderBy(F.desc("size"), *key).limit(HEAVY_KEYS)
     needs_no_join = F.expr(" OR ".join(["_served IS NOT NULL", *(f"{name} IS NULL" for name in key)]))
     # A literal 0 would be folded into a filter, and the salt would no longer be part of the shuffle key.
     unsalted = groups.select(*key, column, F.when(F.col("size") > 0, 0).alias("_salt"))
     return (
-        rows.join(F.broadcast(largest), list(key), "left")
+        rows.join(F.broadcast(largest.select(*key, F.col(column).alias("_served"))), list(key), "left")
         .withColumn("_salt", F.when(needs_no_join, F.hash(unique_column)).otherwise(0))
         .join(unsalted, [*key, "_salt"], "left")
         .select(*rows.columns, F.coalesce("_served", column).alias(column))

@@ -27,14 +27,11 @@ class OrderedGroups:
     number of shuffle partitions bounds what is collected and broadcast.
     """
 
-    def __init__(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], small_group_rows: int | None = None
-    ):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        limit = SMALL_GROUP_ROWS if small_group_rows is None else small_group_rows
         self._order = list(order)
         bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
-        heavy = _heavy_buckets(rows, bucket, tasks, limit)
+        heavy = _heavy_buckets(rows, bucket, tasks)
         self._is_cut = bool(heavy)
         if self._is_cut:
             ranges = materialize(rows.where(bucket.isin(heavy))).repartitionByRange(tasks, *keys, *order)
@@ -113,26 +110,24 @@ class OrderedGroups:
         )
 
 
-def exact_medians(
-    rows: DataFrame, keys: Sequence[str], column: str, name: str, small_group_rows: int | None = None
-) -> DataFrame:
+def exact_medians(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
     """The median of each group's non-null values, for groups too large for Spark's ``median``.
 
     An even count averages the middle two. A group without values has no row.
     """
     tally = rows.where(F.isnotnull(column)).groupBy(*keys, column).agg(F.count("*").alias("copies"))
-    ranked = OrderedGroups(tally, keys, [column], small_group_rows).with_totals(F.col("copies"))
+    ranked = OrderedGroups(tally, keys, [column]).with_totals(F.col("copies"))
     middle = ranked.where("group_total BETWEEN 2 * (running_total - copies) AND 2 * running_total")
     return middle.groupBy(*keys).agg(F.avg(column).alias(name))
 
 
-def _heavy_buckets(rows: DataFrame, bucket: Column, tasks: int, small_group_rows: int) -> list[int]:
+def _heavy_buckets(rows: DataFrame, bucket: Column, tasks: int) -> list[int]:
     """The hash buckets that hold more than a task's share of the rows; there are fewer than tasks.
 
     A bucket's size bounds that of its groups, and counting by bucket shuffles next to nothing.
     """
     sizes = dict(rows.groupBy(bucket).count().collect())
-    limit = max(small_group_rows, sum(sizes.values()) / tasks)
+    limit = max(SMALL_GROUP_ROWS, sum(sizes.values()) / tasks)
     return [number for number, size in sizes.items() if size > limit]
 
 

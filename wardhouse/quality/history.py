@@ -28,7 +28,7 @@ def record_results(workspace: Workspace, results: Sequence[Result]) -> None:
     spark = workspace.spark
     log = Folder(spark, workspace.path(f"{HISTORY}.parquet"))
     last = 0
-    if log.last_name("part-*"):
+    if log.count("part-*"):
         last = spark.read.schema(_SCHEMA).parquet(log.root).agg(F.max("result_no")).first()[0] or 0
     run = (str(uuid.uuid4()), datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S+00:00"))
     rows = [

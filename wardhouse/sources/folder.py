@@ -25,6 +25,10 @@ class Folder:
         """The file names that match a glob pattern."""
         return [found.getPath().getName() for found in self._files.globStatus(self._locate(pattern)) or []]
 
+    def count(self, pattern: str) -> int:
+        """How many files match a glob pattern."""
+        return len(self._files.globStatus(self._locate(pattern)) or [])
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest file name that matches a glob pattern, if any does."""
         found = self._files.globStatus(self._locate(pattern))

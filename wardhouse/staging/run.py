@@ -71,8 +71,9 @@ def stage_feeds(
 
     def check_floor(feed: str) -> None:
         floor = floors.get(feed, 0)
-        if floor and (lines := feeds[feed].limit(floor).count()) < floor:
-            _object(f"{feed} has {lines:,} lines, fewer than its floor of {floor:,}", strict)
+        # Looking for the line at the floor reads only as many files as that takes.
+        if floor and feeds[feed].offset(floor - 1).isEmpty():
+            _object(f"{feed} has {feeds[feed].count():,} lines, fewer than its floor of {floor:,}", strict)
 
     def store_countries_then_population() -> None:
         countries = draft.replace("staged_countries", geography.stage_countries(feeds["country_codes"]))

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from wardhouse.errors import ConflictError
 from wardhouse.session import default_settings
+from wardhouse.sources.folder import Folder
 from wardhouse.sources.scratch import scratch_path
 from wardhouse.sources.store import Draft, Store
 
@@ -60,12 +61,15 @@ def start(flow: Flow, lines: DataFrame, store: Store, **trigger) -> list[Streami
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         draft = store.draft()
-        if batch_id > draft.notes.get("batch_id", -1):
+        last_applied = draft.notes.get("batch_id", -1)
+        if batch_id == last_applied + 1:
             flow.absorb(draft, batch)
             draft.publish(batch_id=batch_id)
-        else:
+        elif batch_id == last_applied:
             # The query's own state only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()
+        else:
+            raise ConflictError(f"the checkpoint is at batch {batch_id}, but the table at batch {last_applied}")
 
     spark, settings = store.spark, dict(STATE_SETTINGS)
     if spark.sparkContext.master.startswith("local"):
@@ -115,7 +119,7 @@ def replay(flow: Flow, log: DataFrame, store: Store) -> DataFrame:
     for half in (log.where(is_early), log.where(~is_early)):
         writer = half.to(StructType.fromDDL(flow.schema)).write.mode("append")
         writer.option("maxRecordsPerFile", lines_per_file).parquet(inbox)
-        arrived = len(spark.read.schema(flow.schema).parquet(inbox).inputFiles()) - delivered
+        arrived = Folder(spark, inbox).count("part-*") - delivered
         delivered += arrived
         catch_up(flow, read_inbox(spark, flow, inbox, math.ceil(arrived / _BATCHES_PER_HALF)), store)
     return store.read(flow.table)

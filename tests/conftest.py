@@ -1,4 +1,5 @@
 import os
+from contextlib import closing
 from pathlib import Path
 
 import pytest
@@ -15,6 +16,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )
@@ -36,19 +38,14 @@ def folders(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def outputs(spark, folders):
-    with Outputs(spark, folders) as shared:
+def outputs(request, spark, folders):
+    """Job results. Those of all selected tests with a ``job`` and a ``dataset`` parameter are computed ahead."""
+    cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    foreseen = [(case["job"], case["dataset"]) for case in cases if {"job", "dataset"} <= set(case)]
+    with closing(Outputs(spark, folders, foreseen)) as shared:
         yield shared
 
 
-@pytest.fixture(scope="module")
-def started_outputs(request, outputs):
-    """The shared outputs, with the runs of all of a module's selected ``job`` and ``dataset`` cases under way."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    outputs.start((case["job"], case["dataset"]) for case in cases)
-    return outputs
-
-
 @pytest.fixture(params=["sample", "awkward"])
 def dataset(request):
     return request.param

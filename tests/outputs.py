@@ -1,29 +1,28 @@
 """Job results that several tests share."""
 
 from collections.abc import Iterable
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 
 from wardhouse import catalog
 
 
-class Outputs(ThreadPoolExecutor):
-    """Runs each job once per dataset. Small jobs mostly wait on planning, so several run at a time."""
+class Outputs:
+    """Runs each job once per dataset. Small jobs mostly wait on planning, so foreseen runs go ahead side by side."""
 
-    def __init__(self, spark, folders):
-        super().__init__(max_workers=6)
+    def __init__(self, spark, folders, foreseen: Iterable[tuple[str, str]]):
         self._spark, self._folders = spark, folders
-        self._started: dict[tuple[str, str], Future] = {}
-
-    def start(self, runs: Iterable[tuple[str, str]]) -> None:
-        for run in runs:
-            if run not in self._started:
-                self._started[run] = self.submit(self._run, *run)
+        self._pool = ThreadPoolExecutor(max_workers=4)
+        self._queued = {run: self._pool.submit(self._run, *run) for run in dict.fromkeys(foreseen)}
+        self._tables: dict[tuple[str, str], pa.Table] = {}
 
     def table(self, job: str, dataset: str) -> pa.Table:
-        self.start([(job, dataset)])
-        return self._started[job, dataset].result()
+        run = (job, dataset)
+        if run not in self._tables:
+            has_started = run in self._queued and not self._queued[run].cancel()
+            self._tables[run] = self._queued[run].result() if has_started else self._run(job, dataset)
+        return self._tables[run]
 
     def rows(self, job: str, dataset: str) -> list[dict]:
         return self.table(job, dataset).to_pylist()
@@ -31,5 +30,8 @@ class Outputs(ThreadPoolExecutor):
     def tuples(self, job: str, dataset: str) -> list[tuple]:
         return [tuple(row.values()) for row in self.rows(job, dataset)]
 
+    def close(self) -> None:
+        self._pool.shutdown(cancel_futures=True)
+
     def _run(self, job: str, dataset: str) -> pa.Table:
         return catalog.jobs()[job](self._spark, self._folders[dataset]).toArrow()

@@ -80,10 +80,10 @@ def test_a_key_depends_on_the_code_alone(outputs):
     assert sample["XAV"] == awkward["XAV"]
 
 
-def test_two_codes_may_not_share_a_key(spark, store, monkeypatch):
-    monkeypatch.setattr(maintenance, "place_key", F.length)
-    with pytest.raises(ConflictError, match="2 codes share the key 3"):
-        maintenance.upsert_places(
-            store.draft(), small_frame(spark, [("XAV",), ("XBR",)], "source_location_code string")
-        )
-    assert PLACES not in store.current()
+def test_two_codes_may_not_share_a_key(spark, store):
+    place = small_frame(spark, [("XAV",)], "source_location_code string")
+    holding_anothers_key = {"location_key": maintenance.place_key(F.lit("XBR")), "written_in": F.lit(1)}
+    store.replace(PLACES, place.withColumns(holding_anothers_key))
+    with pytest.raises(ConflictError, match="2 codes share the key"):
+        maintenance.upsert_places(store.draft(), place.replace("XAV", "XBR"))
+    assert store.read(PLACES).count() == 1

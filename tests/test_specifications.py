@@ -1,4 +1,4 @@
-"""Every job that has a SQL specification returns exactly what it states."""
+"""Every job that has a SQL specification returns exactly what it states, and none fails on empty feeds."""
 
 import pytest
 
@@ -7,7 +7,33 @@ from wardhouse import catalog, specifications
 
 SPECIFIED = [name for name in catalog.jobs() if name in specifications.statements()]
 
+# The jobs that return rows even from empty feeds, and how many.
+FIXED_ROWS = {
+    "full_refresh": 23,
+    "build_warehouse": 12,
+    "resume_stopped_build": 9,
+    "stage_all_feeds": 4,
+    "feed_column_profile": 23,
+    "dim_date": 1,
+    "dim_location": 1,
+    "dim_indicator": 1,
+    "gated_publish": 2,
+    "star_invariants": 9,
+    "quality_defect_drill": 11,
+    "publish_report": 4,
+    "report_headline": 2,
+}
+FROM_DECLARATIONS = {
+    "validate_quality_suite", "run_quality_suite", "run_feed_checks", "data_dictionary", "documentation_drift"
+}
+
 
 @pytest.mark.parametrize("job", SPECIFIED)
-def test_job_matches_its_specification(started_outputs, folders, job, dataset):
-    assert_matches_sql(started_outputs.table(job, dataset), job, folders[dataset])
+def test_job_matches_its_specification(outputs, folders, job, dataset):
+    assert_matches_sql(outputs.table(job, dataset), job, folders[dataset])
+
+
+@pytest.mark.parametrize("job", [name for name in catalog.jobs() if name not in FROM_DECLARATIONS])
+@pytest.mark.parametrize("dataset", ["empty"])
+def test_job_runs_on_empty_tables(outputs, job, dataset):
+    assert outputs.table(job, dataset).num_rows == FIXED_ROWS.get(job, 0)

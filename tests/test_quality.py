@@ -136,6 +136,16 @@ def test_every_planted_defect_adds_one_failure(outputs):
         assert row["is_detected"] and row["failing_after"] - 1 == row["failing_before"] == undisturbed[row["test_name"]]
 
 
+def test_audits_reuse_a_built_warehouse_and_leave_it_unchanged(spark, folders, tmp_path):
+    inputs = tables.write(tmp_path / "in", **tables.clean(), **tables.declarations(folders["sample"]))
+    workspace = built_workspace(spark, inputs, str(tmp_path / "out"))
+    assert all(row.is_detected for row in jobs.quality_defect_drill(spark, inputs, workspace.root).collect())
+    jobs.data_dictionary(spark, inputs, workspace.root)
+    assert workspace.audit.current().notes["dictionary_status"] == "failed"
+    assert workspace.warehouse.current().version == 1
+    assert all(row.holds for row in jobs.star_invariants(spark, workspace.root).collect())
+
+
 def test_invariants_notice_a_damaged_star(spark, tmp_path):
     star = Star.published(built_workspace(spark, tables.write(tmp_path, **tables.clean())))
     assert all(row.holds for row in audits.invariants(star).collect())

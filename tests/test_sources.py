@@ -1,5 +1,7 @@
 from itertools import product
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +60,21 @@ def test_merges_apply_in_order_and_are_compacted(spark, store):
     assert len(store.current().tables["t"].changes) == 1
 
 
+def test_only_folders_that_no_kept_release_needs_are_unused(spark, store):
+    old = store.replace("a", spark.range(1))
+    refused = store.draft().replace("a", spark.range(2))
+    draft = store.draft()
+    draft.replace_split(["a", "b"], spark.range(3), F.lit("a"))
+    draft.merge("a", spark.range(5), ["id"])
+    assert draft.publish().row_counts(["a", "b"]) == {"a": 5, "b": 0}
+
+    def folder_of(table):
+        return str(Path(urlparse(table.inputFiles()[0]).path).parent)
+
+    assert store.unused_folders(oldest_kept=1) == [folder_of(refused)]
+    assert set(store.unused_folders(oldest_kept=9)) == {folder_of(old), folder_of(refused)}
+
+
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())

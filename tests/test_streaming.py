@@ -45,6 +45,22 @@ def test_a_replay_takes_several_batches_and_needs_an_empty_store(spark, store, f
         runner.replay(flows.source_state(), log, store)
 
 
+def test_a_running_flow_follows_its_inbox(spark, store, tmp_path):
+    flow, inbox = flows.monthly_activity(), tmp_path / "live"
+    inbox.mkdir()
+    [query] = runner.start(flow, runner.read_inbox(spark, flow, str(inbox), 10), store, processingTime="1 second")
+    try:
+        for line_no, value in enumerate([500, 5]):
+            pending = tmp_path / "pending.parquet"
+            pq.write_table(tables.as_arrow("hospital_activity", [line(line_no, DAY, value)]), pending)
+            pending.rename(inbox / f"{line_no}.parquet")
+            while store.current().notes.get("batch_id") != line_no:
+                query.processAllAvailable()
+            assert store.read(flow.table).first().peak_value == value
+    finally:
+        query.stop()
+
+
 @pytest.mark.parametrize("was_published", [False, True])
 def test_a_batch_that_crashes_is_applied_exactly_once(spark, deliver, was_published):
     flow = flows.feed_health(small_frame(spark, [("XAV",)], "source_location_code string"))

@@ -41,6 +41,7 @@ FIELDS = {
 STALE_AFTER_DAYS = 7
 
 _END_MARK = "end of line"
+_WRITTEN_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 
 
@@ -70,11 +71,9 @@ class Manifest:
         """Add a line per entry, in order of time. Fields that the entries lack are logged as null."""
         last = self.lines().agg(F.max("line_no")).first()[0] or 0
         numbered = number_rows(entries, ["fetched_at_utc", *entries.columns], "line_no")
-        logged = [(F.col(name) if name in entries.columns else F.lit(None)).cast(kind).alias(name)
-                  for name, kind in FIELDS.items()]
-        numbered.select((F.col("line_no") + last).alias("line_no"), *logged).write.mode("append").options(
-            ignoreNullFields=False, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"
-        ).json(self._folder.root)
+        absent = {name: F.lit(None).cast(kind) for name, kind in FIELDS.items() if name not in entries.columns}
+        logged = numbered.withColumns({"line_no": F.col("line_no") + last, **absent}).select("line_no", *FIELDS)
+        logged.write.mode("append").options(**_WRITTEN_JSON).json(self._folder.root)
 
 
 def parse_manifest(lines: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Of the keys with more than a few rows, so many are broadcast. No other key can then have over 0.01% of the rows.
+# The HEAVY_KEYS largest groups are broadcast, unless they have only FEW_ROWS. Every other group
+# is then that small, or holds at most 0.01% of the rows.
 FEW_ROWS = 500
 HEAVY_KEYS = 10_000
 

@@ -41,8 +41,8 @@ def model(derive: Callable[["Star"], DataFrame]) -> cached_property:
 class Star:
     """The one definition of how each model follows from the others.
 
-    On raw feeds, a model is a lazy plan that reads only what it needs. On a built workspace it
-    is the stored table. Reports and analyses therefore run unchanged on either.
+    On raw feeds, a model is derived when first asked for, from only the feeds that it needs. On
+    a built workspace it is the stored table. Reports and analyses run unchanged on either.
     """
 
     def __init__(self, spark: SparkSession, releases: Sequence[Release] = (), data_dir: str | None = None):

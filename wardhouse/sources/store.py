@@ -176,6 +176,15 @@ class Store:
         draft.publish()
         return stored
 
+    def unused_folders(self, oldest_kept: int) -> list[str]:
+        """The data folders that no release from that version on needs. Ask only while nothing is writing."""
+        kept = [self.release(version) for version in range(oldest_kept, self.current().version)] + [self.current()]
+        layouts = [layout for release in kept for layout in release.tables.values()]
+        needed = {path.split("/table=")[0] for layout in layouts for path in layout.folders + layout.changes}
+        tables = [f"data/{table}" for table in self.folder.names("data/*")]
+        present = [f"{table}/{name}" for table in tables for name in self.folder.names(f"{table}/*")]
+        return [self.folder.path(path) for path in present if path not in needed]
+
 
 def _release_file(version: int) -> str:
     return f"releases/{version:010d}.json"

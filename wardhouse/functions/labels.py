@@ -12,7 +12,7 @@ from itertools import product
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardhouse.functions.text import WHITE_SPACE
+from wardhouse.functions.text import trim_start
 
 # The keywords of a label and what each stands for. Of two that both occur, the first counts.
 FREQUENCIES = {"daily": "Daily", "weekly": "Weekly"}
@@ -79,7 +79,7 @@ LABEL_ATTRIBUTES = list(_MEANINGS[0])
 def meaning_no(label: Column) -> Column:
     """The number of the label's meaning, from 0; null if the label is outside the vocabulary."""
     lowered = F.lower(label)
-    words = F.ltrim(F.replace(lowered, F.lit(RATE_PHRASE)), F.lit(WHITE_SPACE))
+    words = trim_start(F.replace(lowered, F.lit(RATE_PHRASE)))
     number = _first_match(FREQUENCIES, words.startswith)
     for keywords in (CARE_SETTINGS, METRIC_TYPES):
         number = number * len(keywords) + _first_match(keywords, words.contains)

@@ -19,15 +19,15 @@ def trim(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def trim_to_null(text: Column) -> Column:
-    """Strip Unicode white space from both ends; blank text becomes null.
+def trim_start(text: Column) -> Column:
+    """Strip Unicode white space from the start."""
+    return F.when(_begins_visibly(text), text).otherwise(F.ltrim(text, F.lit(WHITE_SPACE)))
+
 
-    Nearly all values begin and end with a visible ASCII character. Testing for that is
-    several times cheaper than trimming by a set of characters, so it comes first.
-    """
-    last_byte = F.substring(text.cast("binary"), -1, 1)
-    is_tidy = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
-    return F.when(is_tidy, text).otherwise(F.nullif(trim(text), F.lit("")))
+def trim_to_null(text: Column) -> Column:
+    """Strip Unicode white space from both ends; blank text becomes null."""
+    ends_visibly = F.substring(text.cast("binary"), -1, 1).between(F.lit(b"!"), F.lit(b"~"))
+    return F.when(_begins_visibly(text) & ends_visibly, text).otherwise(F.nullif(trim(text), F.lit("")))
 
 
 def squeeze(text: Column) -> Column:
@@ -53,3 +53,8 @@ def snake_names(headings: Column) -> Column:
         return F.btrim(F.regexp_replace(letters, "[^a-z0-9]+", "_"), F.lit("_"))
 
     return F.transform(decompose(headings), snake)
+
+
+def _begins_visibly(text: Column) -> Column:
+    """Nearly all text has visible ASCII at its ends, and testing for that is far cheaper than trimming."""
+    return text.between("!", "~")

@@ -126,9 +126,10 @@ def _heavy_buckets(rows: DataFrame, bucket: Column, tasks: int) -> list[int]:
 
     A bucket's size bounds that of its groups, and counting by bucket shuffles next to nothing.
     """
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    limit = max(SMALL_GROUP_ROWS, sum(sizes.values()) / tasks)
-    return [number for number, size in sizes.items() if size > limit]
+    sizes = rows.groupBy(bucket.alias("bucket")).count()
+    not_small = F.when(F.col("count") > SMALL_GROUP_ROWS, F.struct("bucket", "count"))
+    total, candidates = sizes.agg(F.sum("count"), F.collect_list(not_small)).first()
+    return [number for number, size in candidates if size > total / tasks]
 
 
 def _in_pieces(rows: DataFrame, keys: Sequence[str], range_no: Column) -> DataFrame:

@@ -59,7 +59,7 @@ def unmatched_codes(activity: DataFrame, places: DataFrame) -> DataFrame:
 def invariants(star: Star) -> DataFrame:
     """Nine equalities that hold in a sound star, each with its expected and its actual side."""
     facts, monthly, rows = star.fct_hospital_activity, star.mart_monthly_activity, F.count("*")
-    grain = facts.groupBy(*DIMENSION_KEYS).count()
+    each_fact = facts.select(*DIMENSION_KEYS, F.lit(1).alias("count"))
     matched = facts.where(F.col("location_key") != UNKNOWN_KEY).groupBy("source_location_code").count()
     days, places, measures = (star[dimension].select(key) for dimension, key in zip(DIMENSIONS, DIMENSION_KEYS))
     all_keys = days.union(places).union(measures).toDF("key")
@@ -76,9 +76,9 @@ def invariants(star: Star) -> DataFrame:
         _measure(star.stg_hospital_activity, unit_pivot=rows),
     ]
     actual = [
-        _measure(reduce(_count_matches, [places, days, measures], grain), star_join=F.sum("count")),
+        _measure(reduce(_count_matches, [days, measures, places], each_fact), star_join=F.sum("count")),
         _measure(_count_matches(matched, star.dim_location.select("source_location_code")), code_join=F.sum("count")),
-        _measure(grain, fact_grain=rows, unit_pivot=2 * F.sum("count")),
+        _measure(facts.groupBy(*DIMENSION_KEYS).count(), fact_grain=rows, unit_pivot=2 * F.sum("count")),
         _measure(monthly, monthly_days=F.sum("days_observed"), stock_totals=summed_stocks),
         _measure(all_keys, unknown_members=F.count_if(F.col("key") == UNKNOWN_KEY)),
         _irregular_steps(star.dim_date),
@@ -103,10 +103,10 @@ def _count_matches(tally: DataFrame, dimension_key: DataFrame) -> DataFrame:
 
 
 def _irregular_steps(calendar: DataFrame) -> DataFrame:
-    """All listed days but the last take a step, and one per distinct day is regular if the morrow is listed."""
+    """All listed days but the last take a step, and one per distinct day is regular if the next is listed."""
     days = calendar.where(F.isnotnull("full_date")).groupBy("full_date").count()
-    eves = days.select(F.date_sub("full_date", 1).alias("full_date"), F.lit(True).alias("has_morrow"))
-    return _measure(days.join(eves, "full_date", "left"), calendar_steps=F.sum("count") - 1 - F.count("has_morrow"))
+    eves = days.select(F.date_sub("full_date", 1).alias("full_date"), F.lit(True).alias("has_next"))
+    return _measure(days.join(eves, "full_date", "left"), calendar_steps=F.sum("count") - 1 - F.count("has_next"))
 
 
 def _wrong_peaks(peaks: DataFrame, facts: DataFrame) -> DataFrame:

@@ -60,5 +60,8 @@ class Folder:
         self._files.deleteOnExit(created)
         return self.path(name)
 
+    def delete(self, name: str) -> None:
+        self._files.delete(self._locate(name), True)
+
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))

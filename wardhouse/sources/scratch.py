@@ -5,6 +5,7 @@ import shutil
 import tempfile
 import uuid
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,9 @@ from wardhouse.sources.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder behind each copy that this run has made.
+_COPIES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
@@ -41,7 +45,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    copy = spark.read.schema(rows.schema).parquet(path)
+    _COPIES[copy] = path
+    return copy
+
+
+def discard(*copies: DataFrame) -> None:
+    """Free the space of copies made by ``materialize`` that nothing reads any more. Other frames are ignored."""
+    for copy in copies:
+        if path := _COPIES.pop(copy, None):
+            root, name = path.rsplit("/", 1)
+            Folder(copy.sparkSession, root).delete(name)
 
 
 @cache

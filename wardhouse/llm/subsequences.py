@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from wardhouse.llm.words import slices
+
 # Words are compared by their subsequences of three characters, the word's two ends included. Each
 # skipped character weighs DECAY; subsequences that skip over MAX_SKIPPED weigh too little to count.
 DECAY = 0.7
@@ -16,9 +18,12 @@ FEATURE_BITS = 22
 # The normalised kernel is raised to this power, so that chance overlaps add up to little.
 DEGREE = 4
 
-WORDS_AT_ONCE = 2048
 MAX_SENTENCE_WORDS = 24
 
+# These bound the working memory and change no result.
+BYTES_AT_ONCE = 2 << 20
+WORDS_AT_ONCE = 2048
+
 
 class Sentences(NamedTuple):
     """A batch of texts: the distinct ``word`` numbers of each ``sentence`` in turn, and each sentence's ``text``."""
@@ -38,6 +43,20 @@ def split_sentences(texts: pa.Array) -> Sentences:
     Words are lower-cased and keep only their letters, and a run of single letters is one word.
     So digits, symbols and spaces put into a word are gaps that cost nothing.
     """
+    parts, empty = [], np.zeros(0, np.int32)
+    words_before = sentences_before = 0
+    for rows in slices(texts, BYTES_AT_ONCE):
+        vocabulary, word, sentence, text = _split(texts[rows])
+        numbers = (word + words_before, sentence + sentences_before, text + rows.start)
+        parts.append((vocabulary, *(number.astype(np.int32) for number in numbers)))
+        words_before, sentences_before = words_before + len(vocabulary), sentences_before + len(text)
+    vocabularies, *numbers = zip((texts[:0], empty, empty, empty), *parts)
+    word, sentence, text = map(np.concatenate, numbers)
+    merged = pa.concat_arrays(vocabularies).dictionary_encode()
+    return Sentences(merged.dictionary, merged.indices.to_numpy()[word], sentence, text)
+
+
+def _split(texts: pa.Array) -> Sentences:
     tokens = pc.utf8_split_whitespace(pc.replace_substring(texts.fill_null(""), "\n", " . "))
     text = tokens.value_parent_indices().to_numpy()
     spellings = tokens.flatten().dictionary_encode()

@@ -18,6 +18,9 @@ NEGATIVES_PER_PASS = 4000
 REGULARISATION = 0.1
 DISGUISED_WEIGHT = 0.1
 
+# The penalty on each term of the curve. The worst sentence decides, unless the labels call for more.
+CURVE_PENALTIES = np.array([0.05, 0.05, 1.0, 1.0])
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -55,7 +58,7 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, landmark_count: int) -> ToxicityM
     landmarks = vocabulary.take(np.concatenate([insults, lookalikes]))
     index = Landmarks(landmarks)
     strengths, axes = np.linalg.eigh(np.vstack([*index.kernel(landmarks)]).astype(float))
-    whitening = axes / np.sqrt(strengths.clip(1e-4))
+    whitening = (axes / np.sqrt(strengths.clip(1e-4))).astype(np.float32)
 
     random = np.random.default_rng(0)
     toxic = _sentence_kernels(sentences, positives, index)
@@ -129,16 +132,17 @@ def _disguise(words: pa.Array, random: np.random.Generator) -> pa.Array:
 
 def _separating_plane(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
     """Minimise the squared hinge loss by Newton's method (Keerthi and DeCoste, 2005)."""
-    signed = np.column_stack([features, np.ones(len(labels))]) * labels[:, None]
+    signed = np.column_stack([features, np.ones(len(labels))])
+    signed *= labels[:, None]
     plane, ridge = np.zeros(signed.shape[1]), REGULARISATION * np.eye(signed.shape[1])
 
     def loss(candidate: np.ndarray) -> float:
         return REGULARISATION * candidate @ candidate + weights @ (1 - signed @ candidate).clip(0) ** 2
 
     while True:
-        is_support = signed @ plane < 1
-        support = signed[is_support] * np.sqrt(weights[is_support, None])
-        step = np.linalg.solve(support.T @ support + ridge, (weights * is_support) @ signed) - plane
+        pull = weights * (signed @ plane < 1)
+        curvature = sum((signed[rows].T * pull[rows]) @ signed[rows] for rows in np.array_split(np.flatnonzero(pull), 8))
+        step = np.linalg.solve(curvature + ridge, pull @ signed) - plane
         better = min((plane + step / 2**halvings for halvings in range(6)), key=loss)
         if loss(better) > 0.999 * loss(plane):
             return better[:-1], float(better[-1])
@@ -160,11 +164,11 @@ def _fit_curve(evidence: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
     target = np.where(is_toxic, 1 - 1 / (is_toxic.sum() + 2), 1 / ((~is_toxic).sum() + 2))
     curve, free = np.zeros(evidence.shape[1]), np.ones(evidence.shape[1], bool)
     while True:
-        used = evidence[:, free]
+        used, penalties = evidence[:, free], CURVE_PENALTIES[free]
         for _ in range(30):
             chance = _logistic(evidence @ curve)
-            curvature = (used.T * (chance * (1 - chance))) @ used + REGULARISATION * np.eye(free.sum())
-            curve[free] += np.linalg.solve(curvature, used.T @ (target - chance) - REGULARISATION * curve[free])
+            curvature = (used.T * (chance * (1 - chance))) @ used + np.diag(penalties)
+            curve[free] += np.linalg.solve(curvature, used.T @ (target - chance) - penalties * curve[free])
         if curve[1:].min() >= 0:
             return curve
         free[1 + curve[1:].argmin()], curve[:] = False, 0

@@ -12,7 +12,7 @@ from wardhouse.llm import svm
 from wardhouse.llm.rows import pack, store, unpack
 from wardhouse.llm.subsequences import Landmarks
 from wardhouse.llm.svm import ToxicityModel
-from wardhouse.llm.words import slices
+from wardhouse.llm.words import limit_batches, slices
 from wardhouse.operators.columns import evaluate_once
 from wardhouse.sources.literals import small_frame
 from wardhouse.sources.scratch import discard
@@ -35,6 +35,7 @@ def train(
     are not used. Equal texts count once, as toxic if any of them is. If the sample lacks either
     class, nothing is learnt and every text scores 0.
     """
+    limit_batches(docs.sparkSession)
     marks = labels.select("doc_id", F.col("toxic").cast("boolean").alias("toxic")).dropna()
     toxic, clean = (
         marks.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(limit)
@@ -63,7 +64,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         index = Landmarks(model.landmarks)
         for texts in batches:
-            yield pa.array(np.concatenate([model.scores(texts[part], index) for part in slices(texts, 8 << 20)]))
+            yield pa.array(np.concatenate([model.scores(texts[part], index) for part in slices(texts)]))
 
     return score(text)
 

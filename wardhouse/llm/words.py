@@ -5,11 +5,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 SLICE_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words:
@@ -29,6 +31,12 @@ class Words:
         return [joined[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session has a limit of its own."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, SLICE_BYTES)
+
+
 def as_bytes(texts: pa.Array) -> Iterator[bytes]:
     """Each text in UTF-8, one at a time. Null is empty."""
     return (text.as_py() or b"" for text in texts.cast(pa.binary()))

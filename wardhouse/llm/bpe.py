@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from wardhouse.errors import ConfigurationError
 from wardhouse.llm.rows import document_key, pack, store, unpack
-from wardhouse.llm.words import as_bytes, slices
+from wardhouse.llm.words import as_bytes, limit_batches, slices
 from wardhouse.sources.literals import small_frame
 from wardhouse.sources.scratch import discard
 
@@ -55,27 +55,33 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, common_bytes: int = COMMON_BYTES) -> DataFrame:
-    """Replace ``text`` by its ``token_ids``. A special token's spelling in a text becomes that token.
+    """Replace ``text`` by its ``token_ids``, and by ``token_bytes``, the same as little-endian 32-bit integers.
 
     Common words, which would be hot keys, get their ids from a broadcast part of the word table of
     at most ``common_bytes``. The rare ones are joined to the rest of it and return to their
     document by position. Texts are compressed for that one shuffle.
 
-    Every row comes back, repeated rows and null ids too. A null text has no tokens.
+    Every row comes back, repeated rows and null ids too, and the results replace columns of the
+    same name. A null text has no tokens. A special token's spelling becomes that token.
     """
+    limit_batches(docs.sparkSession)
     table = store(word_table(docs, tokenizer))
     is_common = F.col("size") >= _least_common_size(table, common_bytes)
     common = docs.sparkSession.sparkContext.broadcast(table.where(is_common).drop("size").toArrow().combine_chunks())
 
-    def common_rows(words: pa.ListArray) -> pa.Array:
-        return pc.index_in(words.values, common.value["word"])
+    def common_rows(words: pa.ListArray) -> np.ndarray:
+        """Each word's row in the common table, or -1. Only the batch's own words are put in a hash table."""
+        own = words.values.dictionary_encode()
+        rows = np.full(len(own.dictionary) + 1, -1, np.int32)
+        rows[pc.index_in(common.value["word"], own.dictionary).fill_null(-1).to_numpy()] = np.arange(len(common.value))
+        return rows[own.indices.to_numpy()]
 
     @F.arrow_udf("array<string>")
     def rare_words(texts: pa.Array) -> pa.Array:
         found = []
         for words in (split_words(texts[part]) for part in slices(texts)):
-            rare = pc.indices_nonzero(common_rows(words).is_null()).to_numpy()
-            offsets = np.searchsorted(rare, words.offsets.to_numpy().astype(rare.dtype))
+            rare = np.flatnonzero(common_rows(words) < 0)
+            offsets = np.searchsorted(rare, words.offsets.to_numpy())
             found.append(pa.ListArray.from_arrays(offsets, words.values.take(rare)))
         return pa.concat_arrays(found)
 
@@ -85,14 +91,19 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, common_bytes: int = COMMON_BYT
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expand = zstandard.ZstdDecompressor().decompress
-        for rows in (batch[part] for batch in batches for part in slices(batch["packed_text"], 2 << 20)):
+        for rows in (batch[part] for batch in batches for part in slices(batch["packed_text"], 1 << 20)):
             words = split_words(pa.array([expand(text) for text in as_bytes(rows["packed_text"])], pa.binary()))
             entries = pa.concat_arrays([*common.value["ids"].chunks, rows["rare_ids"].flatten()])
-            entry = common_rows(words).fill_null(-1).to_numpy().copy()
+            entry = common_rows(words)
             entry[entry < 0] = np.arange(len(common.value), len(entries))
             ids = entries.take(entry)
-            token_ids = pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
-            yield pa.record_batch({"row": rows["row"], "token_ids": token_ids})
+            offsets = ids.offsets.take(words.offsets).to_numpy()
+            buffers = [None, pa.py_buffer(4 * offsets), pa.py_buffer(ids.values.to_numpy().astype("<u4"))]
+            yield pa.record_batch({
+                "row": rows["row"],
+                "token_ids": pa.ListArray.from_arrays(offsets, ids.values),
+                "token_bytes": pa.Array.from_buffers(pa.binary(), len(rows), buffers),
+            })
 
     rare = docs.select(document_key().alias("key"), F.posexplode_outer(rare_words("text")).alias("position", "word"))
     rare_ids = store(
@@ -103,8 +114,9 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, common_bytes: int = COMMON_BYT
     discard(table)
     rows = pack(docs, key=document_key(), packed_text=compressed("text"))
     rows = rows.withColumn("row", F.col("row").dropFields("text")).join(rare_ids, "key", "left").drop("key")
-    encoded = rows.mapInArrow(assemble, StructType([rows.schema["row"], *StructType.fromDDL("token_ids array<int>")]))
-    return unpack(encoded, token_ids=F.col("token_ids"))
+    results = StructType.fromDDL("token_ids array<int>, token_bytes binary")
+    encoded = rows.mapInArrow(assemble, StructType([rows.schema["row"], *results]))
+    return unpack(encoded, **{name: F.col(name) for name in results.names})
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -131,7 +143,7 @@ def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"], 8 << 20)):
+        for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"])):
             yield pa.record_batch(split_words(texts).values.value_counts().flatten(), names=["word", "size"])
 
     @F.arrow_udf("array<int>")

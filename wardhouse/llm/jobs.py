@@ -1,9 +1,7 @@
 """Corpus jobs on a folder with the tables ``documents``, ``labels`` and ``pages``."""
 
-import hashlib
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,12 +111,8 @@ def judge_pages(pages: DataFrame, links: DataFrame | None = None, rules: Sequenc
 
 def round_trip(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Encode and decode every row: ``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``."""
-
-    @F.arrow_udf("string")
-    def sha256(token_ids: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in token_ids])
-
     tokenizer = bpe.load_tokenizer(tokenizer_path)
-    encoded = bpe.encode(docs.select("doc_id", "text"), tokenizer)
-    described = encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "ids_sha256": sha256("token_ids")})
-    return bpe.decode(described, tokenizer).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+    encoded = bpe.encode(docs.select("doc_id", "text"), tokenizer).selectExpr(
+        "doc_id", "bigint(size(token_ids)) AS n_tokens", "sha2(token_bytes, 256) AS ids_sha256", "token_ids"
+    )
+    return bpe.decode(encoded, tokenizer).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from wardhouse.sources.literals import small_frame
 
 # Names that the operators use for their own columns, and some that need quoting.
-CLASHING = ["key", "row", "size", "count", "group", "rate", "position", "words", "digest", "salt", "number", "a.b", "x y"]
+CLASHING = [
+    "key", "row", "size", "count", "group", "rate", "position", "words", "digest", "salt", "number", "a.b", "x y"
+]
 
 
 def documents(spark, rows, partitions=3):

@@ -60,7 +60,9 @@ def test_any_ids_decode_as_the_tokenizer_does_without_a_shuffle(spark, tokenizer
 
 
 def test_odd_rows(spark, tokenizer):
-    docs = [(1, None), (2, ""), (3, "a b"), (3, "a b"), (3, "c"), (4, " ".join(prose(100_000, 0))), (None, "z" * 50_000)]
+    docs = [
+        (1, None), (2, ""), (3, "a b"), (3, "a b"), (3, "c"), (4, " ".join(prose(100_000, 0))), (None, "z" * 50_000)
+    ]
     encoded = bpe.encode(with_clashes(documents(spark, docs), "token_ids", "id", "piece"), tokenizer, common_bytes=0)
     assert tuples(encoded, "doc_id", "token_ids") == [(doc_id, ids_of(tokenizer, text)) for doc_id, text in docs]
     decoded = bpe.decode(encoded, tokenizer)

@@ -28,7 +28,9 @@ def test_files_inherit_from_the_nearest_licence_file(spark, either_join, assert_
         ("app/LICENSE", f"Copyright (c) 2020 Somebody\n\n{GRANT['MIT']}\n\n{BODY}"): ("MIT", "licence file", 0),
         ("app/main.c", BODY): ("MIT", "inherited", 0),
         ("app/a/b/c/deep.c", BODY): ("MIT", "inherited", 0),
-        ("app/vendor/COPYING.txt", f"All rights reserved.\n\n{GRANT['BSD-3-Clause']}"): ("BSD-3-Clause", "licence file", 3),
+        ("app/vendor/COPYING.txt", f"All rights reserved.\n\n{GRANT['BSD-3-Clause']}"): (
+            "BSD-3-Clause", "licence file", 3
+        ),
         ("/app//vendor/lib/x.c", BODY): ("BSD-3-Clause", "inherited", 3),
         ("app/vendor/own.c", f"{commented(GRANT['GPL-2.0'])}\n{BODY}"): ("GPL-2.0", "header", 5),
         ("app/late.md", f"{BODY}\nThe text is released under CC BY-NC 4.0"): ("CC-BY-NC-4.0", "header", 6),
@@ -56,7 +58,9 @@ def test_similarities_match_brute_force(spark):
         return Counter({word: weight / math.hypot(*weights.values()) for word, weight in weights.items()})
 
     def best(text):
-        cosine, licence = max((sum(w * vector(model)[word] for word, w in vector(text).items()), name) for name, model in templates)
+        cosine, licence = max(
+            (sum(w * vector(model)[word] for word, w in vector(text).items()), name) for name, model in templates
+        )
         return (licence, pytest.approx(cosine)) if cosine >= 0.45 else (None, None)
 
     scanned = scan_licences(tree(spark, [(f"{n}.txt", text) for n, text in enumerate(texts)]), templates, 0.45)
@@ -68,7 +72,10 @@ def test_similarities_match_brute_force(spark):
 def test_odd_rows(spark):
     notice = "Released under the MIT License."
     files = [
-        (1, "LICENSE-MIT", notice), (2, "LICENSE-ISC", "Released under the ISC License."), (3, "a", None), (3, "a", None),
+        (1, "LICENSE-MIT", notice),
+        (2, "LICENSE-ISC", "Released under the ISC License."),
+        (3, "a", None),
+        (3, "a", None),
         (4, None, ""), (5, "b", "filler line\n" * 100_000 + notice), (None, None, notice),
     ]
     scanned = scan_licences(with_clashes(tree(spark, files), "file", "match", "licence"))

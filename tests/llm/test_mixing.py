@@ -24,7 +24,9 @@ def lopsided(spark):
 
 
 def test_quantiles_match_the_distribution_function(spark):
-    cases = [(p, mean) for p in (1e-12, 0.01, 0.37, 0.5, 0.9, 0.999999) for mean in (0.0, 1e-3, 0.4, 1.0, 7.5, 90.0, 5e3)]
+    cases = [
+        (p, mean) for p in (1e-12, 0.01, 0.37, 0.5, 0.9, 0.999999) for mean in (0.0, 1e-3, 0.4, 1.0, 7.5, 90.0, 5e3)
+    ]
     found = small_frame(spark, cases, "p double, mean double").select("*", poisson_quantile(F.col("p"), F.col("mean")))
     assert tuples(found) == [(*case, quantile(*case)) for case in cases]
 

@@ -38,7 +38,7 @@ def test_counts_match_brute_force(spark):
 
 
 def test_thresholds_follow_the_language_and_source(spark, either_join, assert_native):
-    usual = [("en", "web", ""), ("en", "web", ""), ("en", "web", ""), ("en", "web", ""), ("en", "code", "&"), ("fi", "web", "ssaankaan")]
+    usual = 4 * [("en", "web", "")] + [("en", "code", "&"), ("fi", "web", "ssaankaan")]
     docs = [(100 + n, text_of(n, suffix), lang, source) for n, (lang, source, suffix) in enumerate(usual * 60)]
     docs += [
         (1, text_of(1, "&"), "en", "web"),

@@ -68,7 +68,9 @@ def test_only_shards_that_lose_documents_are_rewritten(spark, tmp_path):
     assert [file for file in new.files if not file.has_slots] == [old.files[0], old.files[2]]
     order = [*range(2000), *range(2600, 3000), *range(2000, 2600)]
     reopened = Shards.open(spark, str(tmp_path / "new"))
-    assert tuples(reopened.rows(), "shard", "slot", "doc_id") == [(*divmod(n, 1000), doc) for n, doc in enumerate(order)]
+    assert tuples(reopened.rows(), "shard", "slot", "doc_id") == [
+        (*divmod(n, 1000), doc) for n, doc in enumerate(order)
+    ]
 
     assert reshard(reopened, 3, str(tmp_path / "same"))[0].files == reopened.files
     fewer, _ = reshard(reopened, [250_000, 50_000], str(tmp_path / "fewer"))
@@ -89,7 +91,10 @@ def test_odd_rows(spark, tmp_path):
 
 def test_job_fills_24_shards_evenly(spark, folders):
     placed = rows(jobs.balanced_shards(spark, folders["larger"]))
-    texts = {row["doc_id"]: row["text"].encode() for row in pq.read_table(f"{folders['larger']}/documents.parquet").to_pylist()}
+    texts = {
+        row["doc_id"]: row["text"].encode()
+        for row in pq.read_table(f"{folders['larger']}/documents.parquet").to_pylist()
+    }
     found = sorted((row["doc_id"], row["size"], row["text_crc32"]) for row in placed)
     assert found == [(doc_id, len(text) + 8, zlib.crc32(text)) for doc_id, text in sorted(texts.items())]
     sizes = shard_sizes(placed)

@@ -32,7 +32,9 @@ def smallest_reachable(nodes, links):
     return {node: min(group) for node, group in groups.items()}
 
 
-@pytest.mark.parametrize(("max_distance", "crowd"), [(0, 64), (1, 64), (2, 1000), (2, 2), (3, 1000), (3, 20), (4, 1000)])
+@pytest.mark.parametrize(
+    ("max_distance", "crowd"), [(0, 64), (1, 64), (2, 1000), (2, 2), (3, 1000), (3, 20), (4, 1000)]
+)
 def test_links_match_brute_force(spark, max_distance, crowd):
     choose = random.Random(max_distance)
     values = [0, 2**64 - 1, *(choose.getrandbits(64) for _ in range(20))]
@@ -57,9 +59,13 @@ def test_components_of_a_chain_a_hub_and_a_tangle(spark, either_join):
 def test_job_matches_brute_force(spark, folders):
     table = pq.read_table(f"{folders['larger']}/documents.parquet").to_pylist()
     prints = {row["doc_id"]: fingerprint(row["text"]) for row in table}
-    roots = smallest_reachable(prints, (p for p in combinations(prints, 2) if distance(prints[p[0]], prints[p[1]]) <= 2))
+    roots = smallest_reachable(
+        prints, (p for p in combinations(prints, 2) if distance(prints[p[0]], prints[p[1]]) <= 2)
+    )
     assert any(prints[doc_id] != prints[root] for doc_id, root in roots.items())
-    assert tuples(jobs.near_copies(spark, folders["larger"])) == [(n, f"{prints[n]:016x}", roots[n]) for n in sorted(prints)]
+    assert tuples(jobs.near_copies(spark, folders["larger"])) == [
+        (n, f"{prints[n]:016x}", roots[n]) for n in sorted(prints)
+    ]
 
 
 def test_odd_rows(spark):

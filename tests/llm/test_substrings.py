@@ -59,7 +59,9 @@ def test_kept_words_keep_their_layout(spark):
 
 def test_odd_rows(spark):
     text, other, long = (" ".join(prose(count, count)) for count in (60, 70, 200_000))
-    docs = [(1, text), (1, text), (2, text), (2, text), (2, other), (None, text), (3, None), (4, " "), (5, long), (-6, long)]
+    docs = [
+        (1, text), (1, text), (2, text), (2, text), (2, other), (None, text), (3, None), (4, " "), (5, long), (-6, long)
+    ]
     cut = remove_repeated_passages(with_clashes(documents(spark, docs), "n_words", "positions", "cut"))
     assert tuples(cut, "doc_id", "n_words", "n_removed") == [
         (-6, 200_000, 0), (1, 60, 0), (1, 60, 0), (2, 60, 60), (2, 60, 60), (2, 70, 0), (3, 0, 0), (4, 0, 0),

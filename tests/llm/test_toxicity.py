@@ -60,7 +60,9 @@ def test_kernel_matches_a_count_of_subsequences():
 
 
 def test_disguised_insults_are_caught_and_their_innocent_parts_are_not(spark, model):
-    disguised = ["DIMWIT", "d.i.m.w.i.t", "d i m w i t", "dim*wit", "dimmwit", "blockxhead", "ninncompooop", "numb5skqull"]
+    disguised = [
+        "DIMWIT", "d.i.m.w.i.t", "d i m w i t", "dim*wit", "dimmwit", "blockxhead", "ninncompooop", "numb5skqull"
+    ]
     assert min(scores(spark, model, [f"You are the {word}!" for word in disguised])) >= THRESHOLD
     innocent = ["The block with a head.", "What number skull?", "A dim light.", *map(sentence, range(5000, 5200))]
     assert max(scores(spark, model, innocent)) < THRESHOLD
@@ -88,7 +90,9 @@ def test_the_sample_keeps_its_bounds(examples, monkeypatch):
 
 def test_odd_rows(spark, model):
     long = " ".join(map(sentence, range(20_000)))
-    docs = [(1, None), (2, ""), (3, "the"), (3, "the"), (3, "dimwit"), (None, "…"), (4, long), (5, long + " You dimwit.")]
+    docs = [
+        (1, None), (2, ""), (3, "the"), (3, "the"), (3, "dimwit"), (None, "…"), (4, long), (5, long + " You dimwit.")
+    ]
     docs = with_clashes(documents(spark, [*docs, (6, "x" * 300_000)]), "score")
     kept = drop_toxic(docs, model)
     assert kept.columns == docs.columns
@@ -104,7 +108,9 @@ def test_nothing_is_learnt_without_both_classes(spark, toxic, clean):
 def test_held_out_labels_are_not_learnt_from(spark, folders, tmp_path):
     jobs.read(spark, folders["sample"], "documents").write.parquet(f"{tmp_path}/documents.parquet")
     flipped = F.when(jobs.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    jobs.read(spark, folders["sample"], "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    jobs.read(spark, folders["sample"], "labels").withColumn("toxic", flipped).write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
     assert tuples(jobs.toxicity_scores(spark, str(tmp_path))) == tuples(jobs.toxicity_scores(spark, folders["sample"]))
 
 

@@ -35,7 +35,9 @@ def test_the_longest_fitting_rule_decides(spark):
 def test_links_are_read_from_anchors(spark):
     html = """<A class=x HREF='HTTPS://B.test/p'><a href=//c.test><a href="/d.test"><a data-href="//e.test">
         <img src="http://f.test/i"><a href="http://c.test?x"> http://g.test"""
-    assert tuples(host_links(pages(spark, [(1, "http://a.test/", html)]))) == [("a.test", "b.test"), ("a.test", "c.test")]
+    assert tuples(host_links(pages(spark, [(1, "http://a.test/", html)]))) == [
+        ("a.test", "b.test"), ("a.test", "c.test")
+    ]
 
 
 def test_scores_match_the_solved_equations(spark, monkeypatch):
@@ -53,7 +55,9 @@ def test_scores_match_the_solved_equations(spark, monkeypatch):
         expected.append(ranks / ranks.mean())
     scores = host_scores(
         small_frame(spark, [(f"{a:02}", f"{b:02}") for a, b in links] + [(None, "01")], "source string, target string"),
-        small_frame(spark, [(f"{host:02}", *rest) for host, *rest in seeds], "host string, verdict string, weight double"),
+        small_frame(
+            spark, [(f"{host:02}", *rest) for host, *rest in seeds], "host string, verdict string, weight double"
+        ),
         damping=0.5,
         tolerance=1e-4,
     )
@@ -72,8 +76,14 @@ def test_distrust_flows_against_links_and_trust_along_them(spark, assert_native)
 
 def test_odd_rows(spark, either_join):
     long = (3, "http://b.test/" + "x" * 500_000, "<a " * 200_000)
-    entries = with_clashes(pages(spark, [(1, "http://a.test", ""), (1, "http://a.test", ""), (2, "", None), long, (None, None, None)]), "host", "node")
-    seeds = small_frame(spark, [("a.test", BLOCK, 1.0), (None, None, None)], "host string, verdict string, weight double")
+    entries = with_clashes(
+        pages(spark, [(1, "http://a.test", ""), (1, "http://a.test", ""), (2, "", None), long, (None, None, None)]),
+        "host",
+        "node",
+    )
+    seeds = small_frame(
+        spark, [("a.test", BLOCK, 1.0), (None, None, None)], "host string, verdict string, weight double"
+    )
     judged = judge_urls(entries, [], seeds=seeds)
     assert tuples(judged, "page_id", "host", "verdict") == [
         (1, "a.test", BLOCK), (1, "a.test", BLOCK), (2, "", ALLOW), (3, "b.test", ALLOW), (None, "", ALLOW)

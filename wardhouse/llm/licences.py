@@ -42,7 +42,8 @@ def scan_licences(
     )
     matches = _best_matches(rows, templates, min_similarity)
     unrecognised = F.when(F.col("is_licence_file"), _ranked(F.lit(UNRECOGNISED), F.lit(0.0)))
-    scanned = store(rows.drop("text").join(matches, "file", "left").withColumn("match", F.coalesce("match", unrecognised)))
+    matched = rows.drop("text").join(matches, "file", "left")
+    scanned = store(matched.withColumn("match", F.coalesce("match", unrecognised)))
 
     own = F.when(F.col("match").isNotNull(), F.struct("match", F.col("file.key").alias("key")))
     found = F.coalesce(own, F.col("inherited"))
@@ -75,8 +76,8 @@ def _best_matches(rows: DataFrame, templates: Sequence[tuple[str, str]], min_sim
 
     wordings = F.posexplode(F.lit([text for _, text in templates])).alias("passage", "text")
     models = weights(rows.sparkSession.range(1).select(wordings).withColumn("words", _terms("text")))
-    length = F.sqrt(F.sum(F.pow("weight", 2)).over(Window.partitionBy("passage")))
-    models = store(models.select(F.col("passage").alias("template"), "word", "n_files", (models.weight / length).alias("unit")))
+    unit = F.col("weight") / F.sqrt(F.sum(F.pow("weight", 2)).over(Window.partitionBy("passage")))
+    models = store(models.select(F.col("passage").alias("template"), "word", "n_files", unit.alias("unit")))
 
     passages = store(_passages(rows, _cue_words(models, min_similarity)))
     vectors = weights(passages.select("passage", "words").distinct())

@@ -46,7 +46,7 @@ class Shards:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Shards":
-        """The output of ``reshard``, or a plain Parquet table whose files are its shards in the order of their names."""
+        """The output of ``reshard``, or a plain Parquet table whose files, in order of name, are its shards."""
         folder = Folder(spark, path)
         if folder.exists(MANIFEST):
             manifest = json.loads(folder.read_text(MANIFEST))

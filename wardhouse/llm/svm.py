@@ -141,7 +141,8 @@ def _separating_plane(features: np.ndarray, labels: np.ndarray, weights: np.ndar
 
     while True:
         pull = weights * (signed @ plane < 1)
-        curvature = sum((signed[rows].T * pull[rows]) @ signed[rows] for rows in np.array_split(np.flatnonzero(pull), 8))
+        supports = np.array_split(np.flatnonzero(pull), 8)
+        curvature = sum((signed[rows].T * pull[rows]) @ signed[rows] for rows in supports)
         step = np.linalg.solve(curvature + ridge, pull @ signed) - plane
         better = min((plane + step / 2**halvings for halvings in range(6)), key=loss)
         if loss(better) > 0.999 * loss(plane):

@@ -89,7 +89,7 @@ def host_scores(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toler
     """
     if not (0 < damping < 1 and 0 < tolerance < 1):
         raise ConfigurationError("the damping and the tolerance lie between 0 and 1")
-    pairs = store(links.where("source != target AND source != '' AND target != ''").select("source", "target").distinct())
+    pairs = store(links.where("source != target AND '' NOT IN (source, target)").select("source", "target").distinct())
     flows = pairs.selectExpr(f"stack(2, '{ALLOW}', source, target, '{BLOCK}', target, source) AS (verdict, host, next)")
     listed = seeds.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != ""))
     mentions = flows.selectExpr("verdict", "stack(2, host, 1, next, 0) AS (host, size)", "0D AS weight").union(
@@ -121,7 +121,7 @@ def _propagate(flows: DataFrame, nodes: DataFrame, damping: float, steps: int) -
             (damping / F.col("degree")).alias("share"),
         )
     )
-    restarts = nodes.select("node", F.col("weight").alias("rank"), F.ceil(F.col("size") / LINKS_PER_PART).alias("parts"))
+    restarts = nodes.selectExpr("node", "weight AS rank", f"ceil(size / {LINKS_PER_PART}) AS parts")
     ranks = stored = restarts
     for step in range(1, 1 if edges.isEmpty() else steps + 1):
         senders = ranks.where("parts > 0 AND rank > 0").withColumn("part", F.expr("explode(sequence(1L, parts))"))

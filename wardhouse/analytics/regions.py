@@ -8,6 +8,7 @@ from wardhouse.functions.periods import year_month
 from wardhouse.models.facts import FACT_SERIES, with_population_by_year
 from wardhouse.operators.dedupe import keep_first
 from wardhouse.operators.hierarchy import follow_parents
+from wardhouse.operators.parallelism import salted_join
 from wardhouse.sources.scratch import materialize
 
 ALL_AREAS = "All"
@@ -102,14 +103,12 @@ def root_countries(overrides: DataFrame, countries: DataFrame) -> DataFrame:
         .join(roots, F.col("node") == F.col("root_code"), "left_anti")
     )
     is_resolved = F.isnotnull("root_code")
-    return (
-        follow_parents(links)
-        .join(roots, F.col("ancestor") == F.col("root_code"), "left")
-        .select(
-            F.col("node").alias("source_code"),
-            F.when(is_resolved, "resolved").when(F.col("has_ended"), "dangling").otherwise("cycle").alias("status"),
-            "root_code",
-            "root_region",
-            F.when(is_resolved, F.col("depth")).cast("int").alias("depth"),
-        )
+    by_ancestor = roots.withColumn("ancestor", F.col("root_code"))
+    rooted = salted_join(follow_parents(links), by_ancestor, "ancestor", "node", "left")
+    return rooted.select(
+        F.col("node").alias("source_code"),
+        F.when(is_resolved, "resolved").when(F.col("has_ended"), "dangling").otherwise("cycle").alias("status"),
+        "root_code",
+        "root_region",
+        F.when(is_resolved, F.col("depth")).cast("int").alias("depth"),
     )

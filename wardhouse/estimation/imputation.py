@@ -8,6 +8,7 @@ care borrows the typical ratio of its region, or failing that of all places.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardhouse.operators.parallelism import salted_join
 from wardhouse.sources.scratch import materialize
 
 TRAILING_DAYS = 9
@@ -27,16 +28,13 @@ def estimate_icu(days: DataFrame) -> DataFrame:
         .withColumns({"split": split, "recent": F.sort_array(F.collect_list("hospital").over(trailing))})
         .withColumn("recent", F.expr("recent[int(size(recent) / 2)]"))
     )
-    by_place = (
-        examples.where(F.col("split") == "train")
-        .groupBy("source_location_code", "region")
-        .agg(F.median(F.try_divide("icu", "recent")).alias("place_ratio"))
-    )
+    ratio = F.when(F.col("split") == "train", F.try_divide("icu", "recent"))
+    by_place = materialize(examples.groupBy("source_location_code", "region").agg(F.median(ratio).alias("place_ratio")))
     by_region = by_place.groupBy("region").agg(_geometric_mean("place_ratio").alias("region_ratio"))
     overall = by_place.agg(_geometric_mean("place_ratio")).scalar()
+    ratios = salted_join(by_place, by_region, "region", "source_location_code", "left").drop("region")
     return (
-        examples.join(by_place.drop("region"), "source_location_code", "left")
-        .join(materialize(by_region), "region", "left")
+        examples.join(ratios, "source_location_code")
         .select(
             "source_location_code",
             "event_date",

@@ -9,12 +9,13 @@ from wardhouse.functions.labels import COUNT_UNIT, RATE_UNIT, label_attributes
 from wardhouse.functions.periods import moment
 from wardhouse.models.facts import FACT_KEY, of_unit
 from wardhouse.operators.sequences import OrderedGroups
+from wardhouse.sources.scratch import materialize
 from wardhouse.staging.activity import FIGURE_KEY, LATE_AFTER_DAYS
 
 
 def versions(lines: DataFrame) -> DataFrame:
     """One row per stretch of usable lines in which a figure kept its value, with the time it was current."""
-    sent = lines.select(*FIGURE_KEY, "line_no", "metric_value", "fetched_at")
+    sent = materialize(lines.select(*FIGURE_KEY, "line_no", "metric_value", "fetched_at"))
     runs = OrderedGroups(sent, FIGURE_KEY, ["line_no"]).with_runs("metric_value", "fetched_at")
     return (
         runs.groupBy(*FIGURE_KEY, F.col("run_no").alias("version_no"))

@@ -14,31 +14,25 @@ from wardhouse.sources.scratch import materialize
 
 Point = tuple[float, ...]
 
-# The groups have settled once no more than this share of the rows would change group.
-SETTLED_SHARE = 0.01
-MAX_PASSES = 200
-
 
 def with_clusters(rows: DataFrame, features: Sequence[str], groups: int, name: str) -> DataFrame:
     """Add each row's group, numbered from 1 in order of the groups' centres.
 
+    Passes go on until no row changes group, which must happen, as each move lowers the spread.
     All groups are used if there are that many distinct points. Features must be below a million.
     """
     points = materialize(rows)
     centres = _first_centres(points, features, groups)
     if not centres:
         return points.withColumn(name, F.lit(1))
-    found = _assign(points, features, centres, centres)
-    for _ in range(MAX_PASSES):
+    tried = []
+    while centres not in tried:
+        tried.append(centres)
+        found = _assign(points, features, centres)
         means = [tuple(group.mean) for group in found]
-        candidates = _split_largest(found, means) if len(found) < groups else means
-        refound = _assign(points, features, candidates, [centres[group.centre_no] for group in found])
-        moved, total = sum(group.moved for group in refound), sum(group.size for group in refound)
-        if candidates == means and moved <= SETTLED_SHARE * total:
-            break
-        centres, found = candidates, refound
+        centres = _split_largest(found, means) if len(found) < groups else means
     in_order = [group.centre_no for group in sorted(found, key=lambda group: group.mean)]
-    return points.withColumn(name, F.array_position(F.lit(in_order), _nearest(features, centres)).cast("int"))
+    return points.withColumn(name, F.array_position(F.lit(in_order), _nearest(features, tried[-1])).cast("int"))
 
 
 def _first_centres(points: DataFrame, features: Sequence[str], groups: int) -> list[Point]:
@@ -52,12 +46,10 @@ def _first_centres(points: DataFrame, features: Sequence[str], groups: int) -> l
     return [tuple(mean + offset * spread for mean, spread in zip(means, spreads)) for offset in offsets]
 
 
-def _assign(points: DataFrame, features: Sequence[str], centres: list[Point], earlier: list[Point]) -> list[Row]:
-    """Summarise the rows nearest to each centre, and count those that the earlier centres placed elsewhere."""
-    placed = points.withColumns({"centre_no": _nearest(features, centres), "earlier_no": _nearest(features, earlier)})
-    summaries = placed.groupBy("centre_no").agg(
+def _assign(points: DataFrame, features: Sequence[str], centres: list[Point]) -> list[Row]:
+    """Summarise the rows nearest to each centre."""
+    summaries = points.groupBy(_nearest(features, centres).alias("centre_no")).agg(
         F.count("*").alias("size"),
-        F.count_if(F.col("centre_no") != F.col("earlier_no")).alias("moved"),
         F.array(*(_mean(F.col(name)) for name in features)).alias("mean"),
         F.min(F.array(*features)).alias("lowest"),
         F.max(F.array(*features)).alias("highest"),

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.sources.scratch import materialize
+from wardhouse.operators.parallelism import salted_join
+from wardhouse.sources.scratch import discard, materialize
 
 
 def follow_parents(links: DataFrame) -> DataFrame:
@@ -14,7 +15,7 @@ def follow_parents(links: DataFrame) -> DataFrame:
 
     Each step jumps to the ancestor's ancestor, so a chain of n links takes about log2(n) joins.
     Every step ends at least the shortest open chain, so once a step ends none, only cycles
-    are left.
+    are left. The joins are salted, because a whole tree comes to point at its root.
     """
     chains = materialize(
         links.select(
@@ -26,14 +27,15 @@ def follow_parents(links: DataFrame) -> DataFrame:
     )
     open_before, open_now = None, chains.where(~F.col("has_ended")).count()
     while open_now not in (0, open_before):
-        chains = materialize(chains.where("has_ended").union(_jump(chains)))
+        previous, chains = chains, materialize(chains.where("has_ended").union(_jump(chains)))
+        discard(previous)
         open_before, open_now = open_now, chains.where(~F.col("has_ended")).count()
     return chains
 
 
 def _jump(chains: DataFrame) -> DataFrame:
     onward = chains.select(F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "has_ended").alias("next"))
-    joined = chains.where(~F.col("has_ended")).join(onward, "ancestor", "left")
+    joined = salted_join(chains.where(~F.col("has_ended")), onward, "ancestor", "node", "left")
     return joined.select(
         "node",
         F.when(F.isnull("next"), F.col("ancestor")).otherwise(F.col("next.ancestor")).alias("ancestor"),

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from wardhouse.sources.literals import small_frame
 from wardhouse.sources.scratch import materialize
 
+# Spark's increasing ids hold a row's position within its partition in this many lower bits.
+POSITION_BITS = 33
+
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in a new first column. The order must have no ties.
@@ -21,7 +24,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
         rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
     if len(ranges.inputFiles()) == 1:
-        return ranges.select((F.col("_id") + 1).alias(name), *rows.columns)
+        return ranges.select((F.col("_id") % 2**POSITION_BITS + 1).alias(name), *rows.columns)
     extents = sorted(ranges.groupBy("_range").agg(F.min("_id"), F.count("*")).collect())
     starts = accumulate((size for _, _, size in extents), initial=1)
     shifts = [(range_no, start - first_id) for (range_no, first_id, _), start in zip(extents, starts)]

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 FEW_ROWS = 500
 HEAVY_KEYS = 10_000
 
+SALTS_PER_TASK = 8
+
 
 def spread(scan: DataFrame, unique_column: str) -> DataFrame:
     """Deal a scan's rows out to all cores before costly work, if its splits would leave most of them idle.
@@ -30,6 +32,18 @@ def look_up(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     return rows.join(summary.hint("rebalance"), key, "left")
 
 
+def salted_join(rows: DataFrame, table: DataFrame, key: str, unique_column: str, how: str = "inner") -> DataFrame:
+    """Join rows, among which one key or null may be very common, to a table of any size with one row per key.
+
+    Each row of the table is copied once for every salt that its key's rows have, so a common key
+    spreads over all tasks, and a rare one costs no more than its rows.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(unique_column), F.lit(SALTS_PER_TASK * salts)))
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def join_group_value(
     rows: DataFrame, groups: DataFrame, key: Sequence[str], column: str, unique_column: str
 ) -> DataFrame:

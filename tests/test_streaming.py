@@ -107,3 +107,11 @@ def test_a_late_line_joins_spells_exactly_ten_days_away(deliver):
     assert len(deliver(flow, *(line(number, DAY, 5, fetched=time) for number, time in enumerate(times)))) == 3
     first, _ = sorted(deliver(flow, line(9, DAY, "NA", fetched="2021-06-11")))
     assert first == ("XAV", datetime(2021, 6, 1), datetime(2021, 6, 21), 3)
+
+
+def test_a_batch_writes_only_the_spells_that_it_changes(spark, deliver, store):
+    flow = flows.delivery_spells()
+    deliver(flow, *(line(number, DAY, 5, code=f"P{number}") for number in range(50)))
+    assert len(deliver(flow, line(50, DAY, 5, code="P7"))) == 50
+    [changes] = store.current().tables[flow.table].changes
+    assert spark.read.parquet(store.folder.path(changes)).count() == 1

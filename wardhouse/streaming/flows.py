@@ -8,7 +8,7 @@ pre-aggregated before its shuffle.
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.labels import COUNT_UNIT, RATE_UNIT, label_attributes
@@ -17,7 +17,8 @@ from wardhouse.functions.text import trim_to_null
 from wardhouse.incremental.maintenance import MONTHS, refresh_months
 from wardhouse.landing.provenance import MANIFEST_SCHEMA, parse_manifest
 from wardhouse.models.facts import FACT_KEY, of_unit
-from wardhouse.operators.changes import DELETED
+from wardhouse.operators.changes import DELETED, changes_between
+from wardhouse.sources.scratch import discard, materialize
 from wardhouse.sources.store import Draft
 from wardhouse.staging import activity
 from wardhouse.streaming.runner import Flow
@@ -125,23 +126,36 @@ def rate_alerts(population: DataFrame) -> Flow:
 
 
 def delivery_spells() -> Flow:
-    """Each place's spells of deliveries. A late line can fuse two, so the list is rewritten whole."""
-    table = "delivery_spells"
+    """Each place's spells of deliveries. A batch's spells are fused with the stored ones of its places only."""
+    table, code = "delivery_spells", "source_location_code"
+    key = [code, "first_fetched_at"]
 
     def prepare(raw: DataFrame) -> DataFrame:
-        return (
-            raw.select(trim_to_null(F.col("iso_code")).alias("source_location_code"), "fetched_at")
-            .where(F.isnotnull("source_location_code"))
-            .groupBy("source_location_code", F.session_window("fetched_at", SILENCE))
-            .agg(
-                F.min("fetched_at").alias("first_fetched_at"),
-                F.max("fetched_at").alias("last_fetched_at"),
-                F.count("*").alias("line_count"),
-            )
-            .drop("session_window")
+        return raw.select(trim_to_null(F.col("iso_code")).alias(code), "fetched_at").where(F.isnotnull(code))
+
+    def absorb(draft: Draft, lines: DataFrame) -> None:
+        # A day's lines always lie in one spell, so the calendar bounds what a place brings to the window.
+        days = lines.groupBy(code, F.to_date("fetched_at").alias("day")).agg(
+            F.min("fetched_at").alias("first_fetched_at"),
+            F.max("fetched_at").alias("last_fetched_at"),
+            F.count("*").alias("line_count"),
+        )
+        fresh = materialize(days.drop("day"))
+        stored = draft.read(table) if table in draft else fresh.limit(0)
+        held = stored.join(fresh.select(code).distinct(), code, "left_semi")
+        in_order = Window.partitionBy(code).orderBy("first_fetched_at")
+        reached = F.max("last_fetched_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        fused = (
+            held.union(fresh)
+            .withColumn("is_new", F.col("first_fetched_at") > reached + F.expr(f"INTERVAL {SILENCE}"))
+            .withColumn("spell", F.count_if("is_new").over(in_order))
+            .groupBy(code, "spell")
+            .agg(*(pick(name).alias(name) for pick, name in zip((F.min, F.max, F.sum), fresh.columns[1:])))
         )
+        draft.merge(table, changes_between(held, fused.drop("spell"), key), key)
+        discard(fresh)
 
-    return Flow(table, ACTIVITY_SCHEMA, prepare, lambda draft, spells: draft.replace(table, spells), "complete")
+    return Flow(table, ACTIVITY_SCHEMA, prepare, absorb, "append")
 
 
 def source_state() -> Flow:

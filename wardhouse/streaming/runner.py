@@ -52,11 +52,14 @@ def read_inbox(spark: SparkSession, flow: Flow, inbox: str, files_per_batch: int
     return spark.readStream.schema(flow.schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 
-def start(flow: Flow, lines: DataFrame, store: Store, **trigger) -> list[StreamingQuery]:
+def start(
+    flow: Flow, lines: DataFrame, store: Store, state_partitions: int | None = None, **trigger
+) -> list[StreamingQuery]:
     """Start a flow's queries, or resume them from their checkpoints. By default they stop once caught up.
 
     Each batch becomes one release, which records the batch's id. When Spark repeats a batch
-    after a failure, that id shows whether it was already applied.
+    after a failure, that id shows whether it was already applied. ``state_partitions`` is used
+    if the session sets no number of shuffle partitions; the first start fixes it for good.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -71,14 +74,12 @@ def start(flow: Flow, lines: DataFrame, store: Store, **trigger) -> list[Streami
         else:
             raise ConflictError(f"the checkpoint is at batch {batch_id}, but the table at batch {last_applied}")
 
-    spark, settings = store.spark, dict(STATE_SETTINGS)
-    if spark.sparkContext.master.startswith("local"):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     writers = {flow.table: flow.prepare(lines).writeStream.outputMode(flow.output_mode).foreachBatch(apply_once)}
     if flow.rejects:
         rejects = flow.rejects(lines).writeStream.format("parquet")
         writers[QUARANTINE] = rejects.option("path", store.folder.path(QUARANTINE))
-    with default_settings(spark, settings):
+    partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with default_settings(store.spark, STATE_SETTINGS | partitions):
         return [
             writer.trigger(**(trigger or {"availableNow": True})).start(
                 checkpointLocation=store.folder.path(f"checkpoints/{name}")
@@ -87,9 +88,9 @@ def start(flow: Flow, lines: DataFrame, store: Store, **trigger) -> list[Streami
         ]
 
 
-def catch_up(flow: Flow, lines: DataFrame, store: Store) -> None:
+def catch_up(flow: Flow, lines: DataFrame, store: Store, state_partitions: int | None = None) -> None:
     """Run a flow on the lines that have arrived since it last ran, and stop."""
-    queries = start(flow, lines, store)
+    queries = start(flow, lines, store, state_partitions)
     try:
         for query in queries:
             query.awaitTermination()
@@ -114,12 +115,12 @@ def replay(flow: Flow, log: DataFrame, store: Store) -> DataFrame:
     spark, inbox = store.spark, scratch_path(store.spark)
     size, middle = log.agg(F.count("*"), F.avg("line_no")).first()
     is_early = F.col("line_no") <= math.floor(middle or 0)
-    lines_per_file = math.ceil(size / (2 * _BATCHES_PER_HALF * spark.sparkContext.defaultParallelism))
-    delivered = 0
+    cores, delivered = spark.sparkContext.defaultParallelism, 0
+    lines_per_file = math.ceil(size / (2 * _BATCHES_PER_HALF * cores))
     for half in (log.where(is_early), log.where(~is_early)):
         writer = half.to(StructType.fromDDL(flow.schema)).write.mode("append")
         writer.option("maxRecordsPerFile", lines_per_file).parquet(inbox)
         arrived = Folder(spark, inbox).count("part-*") - delivered
         delivered += arrived
-        catch_up(flow, read_inbox(spark, flow, inbox, math.ceil(arrived / _BATCHES_PER_HALF)), store)
+        catch_up(flow, read_inbox(spark, flow, inbox, math.ceil(arrived / _BATCHES_PER_HALF)), store, cores)
     return store.read(flow.table)

@@ -97,7 +97,7 @@ def test_peer_groups_are_tight_ordered_and_repeatable(spark, outputs):
     assert list(centres.index) == [1, 2, 3, 4] and centres.log_mean.is_monotonic_increasing
     distances = ((points[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     own = distances[rows.index, rows.peer_group - 1]
-    assert (own <= distances.min(axis=1)).mean() >= 0.95
+    assert (own <= distances.min(axis=1)).all()
     assert own.sum() <= 0.4 * ((points - points.mean(axis=0)) ** 2).sum()
 
     reshuffled = with_clusters(spark.createDataFrame(table).repartition(5), features, 4, "again")
@@ -122,7 +122,24 @@ def test_the_nowcast_learns_how_much_comes_late(spark, tmp_path):
     assert [row.estimated_total for row in rows] == [3 * (159 - age) for age in range(8)]
 
 
-def test_past_nowcasts_hold_what_was_reported_later(spark, folders):
+def test_the_nowcast_returns_a_week_that_is_due_but_unreported(spark, tmp_path):
+    sundays = [str(START + timedelta(weeks=week, days=6)) for week in range(40)]
+    folder = tables.write(
+        tmp_path,
+        hospital_activity=[line(number, day, 70, ADMISSIONS, fetched=day) for number, day in enumerate(sundays)],
+        country_codes=tables.clean()["country_codes"],
+    )
+    monday = START + timedelta(weeks=40)
+    newest = jobs.nowcast_recent_totals(spark, folder, as_of=monday + timedelta(2)).orderBy("age_weeks").first()
+    assert (newest.week_start, newest.reported_total, newest.estimated_total) == (monday, 0, 70)
+    by_default = jobs.nowcast_recent_totals(spark, folder).orderBy("age_weeks").first()
+    assert (by_default.age_weeks, by_default.week_start) == (0, monday - timedelta(7))
+
+
+@pytest.mark.parametrize(
+    "as_of", [date(2021, 11, 9), date(2022, 6, 15), date(2022, 10, 21), date(2023, 4, 6), date(2023, 12, 17)]
+)
+def test_past_nowcasts_hold_what_was_reported_later(spark, folders, as_of):
     facts = specified("fct_hospital_activity", folders["larger"]).to_pandas()
     countries = specified("dim_location", folders["larger"]).to_pandas().dropna(subset="iso_alpha_3")
     facts = facts.merge(countries[["location_key", "region"]])
@@ -132,7 +149,7 @@ def test_past_nowcasts_hold_what_was_reported_later(spark, folders):
     )
     finals = facts.groupby(["region", "indicator_code", "week_start"], as_index=False).final.sum()
 
-    rows = jobs.nowcast_recent_totals(spark, folders["larger"], as_of=date(2022, 6, 15)).toPandas().merge(finals)
+    rows = jobs.nowcast_recent_totals(spark, folders["larger"], as_of).toPandas().merge(finals)
     assert len(rows) > 100
     assert rows.final.between(rows.low_total * 0.9999, rows.high_total * 1.0001).mean() >= 0.85
     error, naive = (

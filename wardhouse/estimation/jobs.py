@@ -12,7 +12,6 @@ from wardhouse.functions.labels import HOSPITAL_OCCUPANCY
 from wardhouse.models.dimensions import UNKNOWN_KEY
 from wardhouse.operators.clustering import with_clusters
 from wardhouse.plans.star import Star
-from wardhouse.sources.tables import read_table
 from wardhouse.sources.workspace import Workspace
 from wardhouse.staging.activity import read_lines, recognised_lines
 
@@ -45,8 +44,9 @@ def cluster_pressure_profiles(spark: SparkSession, data_dir: str, groups: int =
 
 
 def nowcast_recent_totals(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
-    """Estimate the final regional totals of the weeks before ``as_of``, by default the last delivery's day."""
-    day = as_of or read_table(spark, data_dir, "hospital_activity").agg(F.to_date(F.max("fetched_at"))).first()[0]
+    """Estimate the final regional totals of the weeks before ``as_of``, by default the last day reported on."""
+    lines = recognised_lines(read_lines(spark, data_dir))
+    day = as_of or lines.where(F.col("event_date") <= F.to_date("fetched_at")).agg(F.max("event_date")).first()[0]
     regions = country_regions(Star.open(spark, data_dir).places_by_code)
-    weeks = nowcast.place_weeks(recognised_lines(read_lines(spark, data_dir)), day)
-    return nowcast.nowcast(nowcast.regional_weeks(weeks, regions))
+    weeks = nowcast.place_weeks(lines, day)
+    return nowcast.nowcast(nowcast.regional_weeks(weeks, regions, day))

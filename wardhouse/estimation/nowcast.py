@@ -50,7 +50,6 @@ def place_weeks(lines: DataFrame, as_of: date) -> DataFrame:
         .agg(*(F.max(F.when(F.col(name) >= 0, F.col(name))).alias(name) for name in visible))
     )
     return facts.groupBy(*FACT_SERIES, age_now.alias("age_weeks")).agg(
-        F.trunc(F.min("event_date"), "week").alias("week_start"),
         F.sum("now").alias("reported"),
         F.array(*(F.sum(name) for name in then)).alias("sum_at"),
         F.array(*(F.count(f"at_{age}") for age in range(MATURE_WEEKS + 1))).alias("reports_at"),
@@ -58,28 +57,31 @@ def place_weeks(lines: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def regional_weeks(weeks: DataFrame, regions: DataFrame) -> DataFrame:
+def regional_weeks(weeks: DataFrame, regions: DataFrame, as_of: date) -> DataFrame:
     """Each region's reported total per measure and week, and its filled total at each early age.
 
-    Flows are summed over the week. Daily stocks are averaged over its seven days.
+    Flows are summed over the week. Daily stocks are averaged over its seven days. A week for which
+    reports are due but none has come has a reported total of 0.
     """
     # Each week is offered to the next ones, for which it was the latest mature week when they were young.
     offered = weeks.withColumn("ahead", F.explode(F.lit(list(range(MATURE_WEEKS + 1)))))
-    week = F.struct("week_start", "reported", "sum_at", "reports_at", "usual_value")
+    week = F.struct("reported", "sum_at", "reports_at", "usual_value")
     aligned = offered.groupBy(*FACT_SERIES, (F.col("age_weeks") - F.col("ahead")).alias("age_weeks")).agg(
         *(F.any_value(F.when(F.col("ahead") == n, week), True).alias(f"back_{n}") for n in range(MATURE_WEEKS + 1))
     )
     measure = F.col("indicator_code")
     days = F.when(is_daily(measure) & ~is_flow(measure), 7).otherwise(1)
     return (
-        aligned.join(regions, "source_location_code")
+        aligned.where(F.col("age_weeks") >= 0)
+        .join(regions, "source_location_code")
         .groupBy("region", "indicator_code", "age_weeks")
         .agg(
-            F.max("back_0.week_start").alias("week_start"),
             (F.sum("back_0.reported") / days).alias("reported_total"),
             F.array(*(F.sum(_filled(age)) / days for age in range(RECENT_WEEKS))).alias("filled_at"),
         )
-        .where(F.isnotnull("reported_total"))
+        .where(F.isnotnull("reported_total") | (F.array_max("filled_at") > 0))
+        .fillna(0.0, ["reported_total"])
+        .withColumn("week_start", F.date_sub(F.trunc(F.lit(as_of), "week"), 7 * F.col("age_weeks")))
     )
 
 
@@ -100,7 +102,7 @@ def nowcast(totals: DataFrame) -> DataFrame:
     # Eight measures by eight ages at most.
     pooled = settled.groupBy(*stage).agg(experience.alias("pooled"))
     return (
-        stages.where("age = age_weeks")
+        stages.where("age = age_weeks AND (reported_total > 0 OR filled > 0)")
         .join(own.where(F.col("own.weeks") >= MIN_SETTLED_WEEKS), ["region", *stage], "left")
         .join(F.broadcast(pooled), stage, "left")
         .selectExpr(

@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )
@@ -32,6 +32,7 @@ def folders(tmp_path_factory):
     return {
         "sample": str(given / "sf0.001"),
         "larger": str(given / "sf0.01"),
+        "largest": str(given / "sf0.1"),
         "awkward": tables.write(tmp_path_factory.mktemp("awkward"), **tables.awkward(), **declarations),
         "empty": tables.write(tmp_path_factory.mktemp("empty"), **declarations),
     }

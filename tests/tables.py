@@ -4,6 +4,7 @@ import json
 import random
 from datetime import date, datetime, timedelta
 from hashlib import sha256
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,11 +13,12 @@ import pyarrow.parquet as pq
 # The columns of each input table. Those not listed under TYPES are text.
 COLUMNS = {
     "hospital_activity": "line_no entity iso_code date indicator value fetched_at",
+    "republished_activity": "line_no entity iso_code date indicator value fetched_at",
     "country_codes": "line_no name alpha_2 alpha_3 country_code region sub_region intermediate_region",
     "location_overrides": "line_no source_code location_name location_type parent_iso_alpha_3 region sub_region "
     "has_population_data",
     "population_estimates": "line_no country_name country_code year value",
-    "source_registry": "source_name feed url enabled expected_columns min_rows",
+    "source_registry": "source_name feed url enabled expected_columns min_rows publisher format landing_file",
     "landing_files": "file_id run_id source_name fetched_at landing_path content",
     "ingestion_manifest": "line_no line",
     "quality_history": "result_no run_id executed_at test_name model test_type severity status failing_rows "
@@ -231,7 +233,8 @@ def _landing() -> tuple[list[tuple], list[tuple]]:
         for source, contents in payloads.items()
         for n, content in enumerate(contents)
     ]
-    return registry, numbered(files, 5)
+    settings = cycle([("Office", "csv", "a.csv"), (None, None, None), ("", "", ""), ("Office", "csv", None)])
+    return [(*source, *more) for source, more in zip(registry, settings)], numbered(files, 5)
 
 
 def _manifest(files: list[tuple]) -> list[str | None]:

@@ -15,9 +15,13 @@ import pytest
 from tests import tables
 from tests.comparison import specified
 from tests.tables import ACTIVITY_HEADINGS
+from wardhouse.cli import main
+from wardhouse.errors import ContractError
 from wardhouse.landing import jobs
+from wardhouse.landing.assembly import RAW_TABLES
 from wardhouse.landing.ingest import PAYLOADS
 from wardhouse.landing.provenance import Manifest, parse_manifest
+from wardhouse.plans.jobs import rebuild_from_landing
 from wardhouse.sources.workspace import Workspace
 
 
@@ -202,7 +206,7 @@ def test_only_a_newer_payload_with_content_replaces_the_landed_one(spark, tmp_pa
     for file_id, (day, content, held) in enumerate(fetches):
         folder = tables.write(
             tmp_path / str(file_id),
-            source_registry=[("s", "activity", "https://s.example", True, [], 0)],
+            source_registry=[("s", "activity", "https://s.example", True, [], 0, None, None, None)],
             landing_files=[(file_id, f"run-{file_id}", "s", datetime(2024, 7, day), "raw/s.csv", content)],
         )
         jobs.ingest_landing_files(spark, folder, workspace.root)
@@ -225,3 +229,70 @@ def test_an_offline_run_logs_cached_sources_and_fails_on_missing_ones(spark, fol
     assert {(row.from_cache, row.attempts, row.http_status) for row in logged} == {(True, 0, None)}
     assert workspace.landing.current().notes["status"] == "failed"
     assert PAYLOADS not in workspace.landing.current()
+
+
+def test_landing_again_changes_no_receipt_and_adds_no_line(spark, folders, tmp_path):
+    manifest = Manifest(Workspace(spark, str(tmp_path)), folders["awkward"])
+    first, second = (
+        (
+            sorted(jobs.ingest_landing_files(spark, folders["awkward"], str(tmp_path)).collect()),
+            manifest.lines().count(),
+        )
+        for _ in range(2)
+    )
+    assert first == second
+
+
+def test_offline_jobs_find_payloads_that_landed_earlier(spark, outputs, folders, tmp_path):
+    workspace = str(tmp_path / "workspace")
+    jobs.ingest_landing_files(spark, folders["awkward"], workspace)
+    emptied = tables.write(tmp_path / "later", source_registry=tables.awkward()["source_registry"])
+    for name in ("ingest_offline", "stage_landing_zone"):
+        found, expected = getattr(jobs, name)(spark, emptied, workspace).collect(), outputs.rows(name, "awkward")
+        assert Counter(row.sha256 for row in found) == Counter(row["sha256"] for row in expected)
+
+
+@pytest.mark.parametrize("name", ["ingest_offline", "validate_source_registry"])
+def test_a_failed_run_gives_its_rows_and_exits_with_1(spark, folders, tmp_path, name):
+    assert main(["run", name, "--data", folders["awkward"], "--output", str(tmp_path / "rows")]) == 1
+    assert spark.read.parquet(str(tmp_path / "rows")).count() > 0
+
+
+def test_a_rebuild_from_landed_files_equals_a_build_from_their_records(spark, folder, tmp_path):
+    files = sorted((file for file in current(payloads(folder, enabled=True))), key=lambda file: file.file_id)
+    feeds, origins = {name: [] for name in RAW_TABLES.values()}, []
+    for file in (file for file in files if file.verdict == "ok"):
+        name, headings = RAW_TABLES[file.source["feed"]], [snake(heading) for heading in file.headings]
+        for record_no, record in enumerate(file.records, 1):
+            fields = dict(reversed([*zip(headings, record + [""] * len(headings))]))
+            feeds[name].append(
+                (len(origins), *(fields.get(column) or None for column in tables.COLUMNS[name].split()[1:]))
+            )
+            origins.append({"file_id": file.file_id, "source_name": file.name, "record_no": record_no})
+    raw, key = tables.write(tmp_path / "raw", **feeds), ["source_location_code", "event_date", "indicator_code"]
+    staged = sorted(specified("stage_hospital_activity", raw).to_pylist(), key=lambda row: row["line_no"])
+    last = {
+        (row[key[0]], row[key[1]], row["base_indicator_code"]): row["line_no"]
+        for row in staged
+        if row["metric_value"] >= 0
+    }
+    regions = {row["location_key"]: row["region"] for row in specified("dim_location", raw).to_pylist()}
+
+    workspace = Workspace(spark, str(tmp_path / "workspace"))
+    rebuilt = {row[:3]: row.asDict() for row in rebuild_from_landing(spark, folder, workspace.root).collect()}
+    assert rebuilt and rebuilt.keys() == last.keys()
+    for fact in specified("fct_hospital_activity", raw).to_pylist():
+        identity = tuple(fact[name] for name in key)
+        found, expected = rebuilt[identity], fact | origins[last[identity]] | {"region": regions[fact["location_key"]]}
+        assert found == pytest.approx({name: expected.get(name, value) for name, value in found.items()})
+    logged = spark.read.json(workspace.path("manifest")).where("duration_seconds > 0")
+    assert sorted(row.file_id for row in logged.collect()) == [file.file_id for file in files]
+
+
+def test_a_rebuild_can_stop_on_refused_sources(spark, folders, tmp_path):
+    with pytest.raises(ContractError, match="refused_sources"):
+        rebuild_from_landing(spark, folders["awkward"], str(tmp_path), stop_on_refusals=True)
+    workspace = Workspace(spark, str(tmp_path))
+    verdicts = {row.source_name: row.verdict for row in workspace.audit.read("refused_sources").collect()}
+    assert verdicts.items() >= {"unfetched": "missing", "shrunk": "too_few_rows", "renamed": "missing_columns"}.items()
+    assert workspace.staged.current().version == 0

@@ -5,10 +5,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests import tables
 from tests.comparison import assert_same_table
 from wardhouse import catalog
+from wardhouse.incremental.revisions import versions
+from wardhouse.landing.ingest import current_files
 from wardhouse.operators import parallelism, sequences
-from wardhouse.operators.parallelism import join_group_value, look_up
+from wardhouse.operators.parallelism import join_group_value, look_up, salted_join
+from wardhouse.plans.star import Star
+from wardhouse.sources.tables import read_table
+from wardhouse.sources.workspace import Workspace
+from wardhouse.staging.activity import read_lines, usable_lines
+from wardhouse.staging.run import UNRECOGNISED, store_activity
 
 
 @pytest.fixture
@@ -104,3 +112,39 @@ def test_copies_and_null_keys_are_spread_over_the_tasks(large_scale, monkeypatch
     joined = join_group_value(rows, groups, ["key"], "last", "id").withColumn("task", F.spark_partition_id()).collect()
     assert sorted((row.id, row.last) for row in joined) == [(n, [8997, n, None][n % 3]) for n in range(9000)]
     assert max(sum(row.task == task for row in joined) for task in range(8)) < 1500
+
+
+def largest_share(rows, part=F.spark_partition_id) -> float:
+    sizes = [size for _, size in rows.groupBy(part()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_a_salted_join_spreads_a_common_key_and_null(large_scale):
+    rows = large_scale.range(9000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    joined = salted_join(rows, large_scale.range(100).selectExpr("id AS key", "-id AS value"), "key", "id", "left")
+    assert joined.agg(F.count("*"), F.count_if(F.col("value") == -F.col("key"))).first() == (9000, 3033)
+    assert largest_share(joined.where("value IS NULL OR id >= 0")) < 0.25
+
+
+def test_a_place_with_many_labels_is_spread_over_the_tasks(large_scale, tmp_path):
+    lines = [tables.line(n, "2021-03-01", n, f"{tables.BEDS if n % 2 else 'Other'} {n}") for n in range(200_000)]
+    folder = tables.write(tmp_path / "feeds", hospital_activity=lines)
+    draft = Workspace(large_scale, str(tmp_path / "workspace")).staged.draft()
+    store_activity(draft, read_table(large_scale, folder, "hospital_activity"))
+    assert all(largest_share(draft.read(name), F.input_file_name) < 0.2 for name in ("staged_activity", UNRECOGNISED))
+    readings = Star.open(large_scale, folder).readings
+    assert {"source_location_code"} not in shuffle_keys(readings._jdf.queryExecution().executedPlan().toString())
+
+
+def test_payloads_are_not_gathered_by_source(large_scale, executed_plan, folders):
+    plan = executed_plan(current_files(read_table(large_scale, folders["sample"], "landing_files")))
+    assert not re.search(r"Aggregate.*content", plan)
+
+
+def test_the_ranking_sorts_nothing(large_scale, executed_plan, folders):
+    plan = executed_plan(catalog.jobs()["report_peak_ranking"](large_scale, folders["sample"]))
+    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
+def test_revisions_do_not_parse_the_feed_again(large_scale, executed_plan, folders):
+    assert "iso_code" not in executed_plan(versions(usable_lines(read_lines(large_scale, folders["sample"]))))

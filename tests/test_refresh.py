@@ -2,7 +2,10 @@
 
 import json
 
+import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tests import tables
 from tests.comparison import assert_matches_sql, specified
@@ -12,10 +15,12 @@ from wardhouse.cli import main
 from wardhouse.errors import ContractError, MissingTableError
 from wardhouse.plans import jobs
 from wardhouse.plans.build import WarehouseBuild
-from wardhouse.plans.refresh import STEPS, Refresh, Status
+from wardhouse.plans.refresh import STEPS, Refresh
 from wardhouse.plans.star import BUILD_STAMP, DIMENSIONS, FACTS, TABLES, Star
+from wardhouse.sources.tables import HAND_WRITTEN
 from wardhouse.sources.workspace import Workspace
 from wardhouse.staging.run import read_feeds, stage_feeds
+from wardhouse.status import Status
 
 
 @pytest.fixture
@@ -35,6 +40,7 @@ def test_clean_feeds_are_published_and_bad_ones_leave_that_report(workspace, wri
     assert [main(["refresh", step, *options, clean]) for step in STEPS] == [0] * len(STEPS)
     assert workspace.report.read("report_headline").first().fact_rows == 10
     assert workspace.warehouse.read("fct_hospital_activity").first()[BUILD_STAMP] is not None
+    assert workspace.report.current().notes[BUILD_STAMP] == workspace.warehouse.current().notes["built_at"]
 
     with_stray = [*tables.clean()["hospital_activity"], line(99, "2021-03-01", 5, code="XZZ")]
     assert main(["refresh", *options, write_inputs("stray", hospital_activity=with_stray)]) == 1
@@ -138,3 +144,40 @@ def test_single_jobs_from_the_command_line(spark, write_inputs, tmp_path, capsys
     assert main(command) == 2, "an existing output folder is never overwritten"
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(catalog.jobs())
+
+
+def suite(**settings):
+    check = {"check_no": 1, "suite": "warehouse", "test_name": "never", "model": "dim_date", "test_type": "expression"}
+    check |= {"expression": "true", **settings}
+    schema = to_arrow_schema(StructType.fromDDL(HAND_WRITTEN["quality_checks"]))
+    return pa.Table.from_pylist([check], schema)
+
+
+@pytest.mark.parametrize("flaw", [{"suite": "other"}, {"severity": "Error"}, {"expression": "1 +* 2"}])
+def test_an_unfit_suite_breaks_the_run_before_anything_lands(workspace, write_inputs, flaw):
+    assert main(
+        ["refresh", "--workspace", workspace.root, "--data", write_inputs("a", quality_checks=suite(**flaw))]
+    ) == 2
+    assert workspace.landing.current().version == workspace.report.current().version == 0
+
+
+def test_a_malformed_check_is_an_error_and_keeps_the_report_back(workspace, write_inputs):
+    folder = write_inputs("misspelt", quality_checks=suite(severity="Error"))
+    assert jobs.full_refresh(workspace.spark, folder, workspace.root).count() == 23
+    assert workspace.report.current().version == 0
+    result = catalog.jobs()["run_quality_suite"](workspace.spark, folder, workspace.root).first()
+    assert (result.status, result.failing_rows, workspace.warehouse.current().version) == ("error", -1, 1)
+    assert main(["run", "run_quality_suite", "--data", folder, "--workspace", workspace.root]) == 1
+
+
+def test_a_workspace_is_reused_only_for_the_files_it_was_built_from(workspace, write_inputs):
+    def facts(folder):
+        entries = catalog.jobs()["data_dictionary"](workspace.spark, folder, workspace.root).collect()
+        sizes = {row.model: row.row_count for row in entries}
+        return sizes["fct_hospital_activity"], sizes["meta_ingestion_runs"], workspace.warehouse.current().version
+
+    folder = write_inputs("feeds", ingestion_manifest=[(1, "{}")])
+    catalog.jobs()["star_invariants"](workspace.spark, folder, workspace.root)
+    assert facts(folder) == (10, 1, 1)
+    assert facts(write_inputs("feeds", hospital_activity=[line(1, "2021-03-01", 5)])) == (1, 0, 2)
+    assert main(["run", "data_dictionary", "--data", folder, "--workspace", workspace.root]) == 1

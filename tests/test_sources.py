@@ -92,8 +92,10 @@ def test_landed_csv_gives_back_every_character(spark, tmp_path):
     texts = [None, "x" * 50_000, *map("".join, product(pieces, repeat=3))]
     rows = [(text, str(number), text) for number, text in enumerate(texts)]
     path = str(tmp_path / "landed")
-    assert csv_files.write_csv(small_frame(spark, rows, "first string, n string, last string"), path) == len(rows)
-    assert sorted(csv_files.read_csv(spark, path).collect(), key=lambda row: int(row.n)) == rows
+    assert csv_files.write_csv(
+        small_frame(spark, rows, "first string, n string, last string"), path
+    ).records == len(rows)
+    assert sorted(csv_files.read_csv(spark, path, ["first", "n", "last"]).collect(), key=lambda row: int(row.n)) == rows
 
 
 def test_publishers_csv_is_numbered_in_file_order(spark, tmp_path):
@@ -115,3 +117,28 @@ def test_the_overrides_file_may_have_comments(spark, tmp_path):
         read_table(spark, str(tmp_path), "location_overrides")
     with pytest.raises(MissingTableError):
         read_table(spark, str(tmp_path), "country_codes")
+
+
+@pytest.mark.parametrize("line_break", [" ", "\n", "\r\n"])
+def test_one_csv_file_is_read_by_many_tasks(session_with, tmp_path, line_break):
+    # Made-up fields: quoted ones, one longer than several splits, and a stray quote that opens nothing.
+    spellings = {'"a, ""b""\n# c"': 'a, "b"\n# c', '"\n\n"': "\n\n", '5" pipe': '5" pipe', '""': None, "plain": "plain"}
+    fields = [*spellings.items()] * 600
+    fields[1500] = ('"' + "x,y\n" * 4000 + '"', "x,y\n" * 4000)
+    records = "".join(f'{n},{raw.replace(chr(10), line_break)}\r\n# a,"note\n' for n, (raw, _) in enumerate(fields))
+    (tmp_path / "location_overrides.csv").write_bytes(f"n,text\n{records}".encode())
+    small_splits = session_with({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.adaptive.enabled": "false"})
+    table = open_table(small_splits, str(tmp_path), "location_overrides")
+    expected = [(n + 1, str(n), text and text.replace("\n", line_break)) for n, (_, text) in enumerate(fields)]
+    assert sorted(table.collect()) == expected
+    assert max(size for _, size in table.groupBy(F.spark_partition_id()).count().collect()) < len(fields) / 3
+
+
+def test_cut_off_and_mismatched_csv_files_are_refused(spark, tmp_path):
+    (tmp_path / "cut.csv").write_text('a,b\n1,"open\n')
+    (tmp_path / "mixed.csv").mkdir()
+    for name in ("a", "b"):
+        (tmp_path / "mixed.csv" / name).write_text(f"{name}\n1\n")
+    for name, complaint in (("cut", "inside a quoted field"), ("mixed", "other headings")):
+        with pytest.raises(ContractError, match=complaint):
+            open_table(spark, str(tmp_path), name)

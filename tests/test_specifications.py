@@ -10,6 +10,7 @@ SPECIFIED = [name for name in catalog.jobs() if name in specifications.statement
 # The jobs that return rows even from empty feeds, and how many.
 FIXED_ROWS = {
     "full_refresh": 23,
+    "enforce_feed_contracts": 12,
     "build_warehouse": 12,
     "resume_stopped_build": 9,
     "stage_all_feeds": 4,

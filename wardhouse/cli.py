@@ -1,4 +1,4 @@
-"""Refresh a warehouse, or run a single job. Exit codes: 0 fine, 1 blocked by a check, 2 broken."""
+"""Refresh a warehouse, or run a single job. Exit codes: 0 fine, 1 failed on the data, 2 broken."""
 
 import argparse
 import inspect
@@ -6,9 +6,10 @@ import logging
 from collections.abc import Sequence
 
 from wardhouse import catalog, defaults
-from wardhouse.plans.refresh import ALL_STEPS, STEPS, Refresh, Status
+from wardhouse.plans.refresh import ALL_STEPS, STEPS, Refresh
 from wardhouse.session import build_session
 from wardhouse.sources.workspace import Workspace
+from wardhouse.status import Status, watch_failures
 
 log = logging.getLogger(__name__)
 
@@ -40,12 +41,13 @@ def _refresh(options: argparse.Namespace) -> Status:
 def _run(options: argparse.Namespace) -> Status:
     job = catalog.jobs()[options.job]
     stores_tables = "out_dir" in inspect.signature(job).parameters
-    result = job(build_session(), options.data, **({"out_dir": options.workspace} if stores_tables else {}))
+    with watch_failures() as failures:
+        result = job(build_session(), options.data, **({"out_dir": options.workspace} if stores_tables else {}))
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=40)
-    return Status.FINE
+    return Status.BLOCKED if failures else Status.FINE
 
 
 def _list(_: argparse.Namespace) -> Status:
@@ -63,9 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--data", required=True, help="folder of input tables")
     refresh.add_argument("--workspace", required=True, help="folder that the refresh writes to")
     refresh.add_argument("--focus", default=defaults.FOCUS_PLACE, help="code of the place that the report leads with")
-    refresh.add_argument(
-        "--strict", action="store_true", help="stop on short feeds, unknown labels and malformed checks"
-    )
+    refresh.add_argument("--strict", action="store_true", help="also stop on unknown labels and built-in row floors")
     refresh.add_argument("--offline", action="store_true", help="reuse the feeds that landed last")
     refresh.add_argument(
         "--skip-volume-checks", action="store_true", help="leave out checks that assume the full feeds"

@@ -1,62 +1,107 @@
 """Landing the four main feeds, which are too large for one payload each, as folders of CSV files."""
 
+import time
 import uuid
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.errors import MissingTableError
-from wardhouse.landing.ingest import run_stamp
+from wardhouse.errors import ContractError, MissingTableError
 from wardhouse.landing.provenance import Manifest
-from wardhouse.session import concurrently
+from wardhouse.session import concurrently, run_together
 from wardhouse.sources import csv_files
-from wardhouse.sources.store import Release
-from wardhouse.sources.tables import open_table, require_columns
+from wardhouse.sources.folder import Folder
+from wardhouse.sources.store import Draft, Release
+from wardhouse.sources.tables import identify_tables, open_table, require_columns
 from wardhouse.sources.workspace import Workspace
-from wardhouse.staging.run import STAGED_TABLES
+from wardhouse.staging.contracts import FeedContract, check_contracts
+from wardhouse.staging.run import STAGED_TABLES, WAREHOUSE_INPUTS, stage_feeds
 
 FEED_FILES = "feed_files"
 
 
-def land_feeds(workspace: Workspace, data_dir: str, manifest: Manifest, offline: bool = False) -> dict[str, int]:
-    """Land all feeds or none, log every file, and return each feed's number of records.
+def land_feeds(
+    workspace: Workspace, data_dir: str, offline: bool = False, tables: Mapping[str, str] | None = None
+) -> dict[str, dict]:
+    """Land all feeds or none, log one line per feed, and return what is known of each.
+
+    ``tables`` names the table of a feed that doesn't come under its own name. A feed that is one
+    CSV file, small enough for one task, is measured and checksummed on the publisher's bytes. Any
+    other is measured on its records, so the way it is cut into files never counts as a change.
 
     Offline, nothing is read from ``data_dir``: the files that landed last are checksummed again.
     """
-    spark, store = workspace.spark, workspace.landing
-    draft = store.draft()
-
-    def land(feed: str) -> dict:
-        folder = f"files/{feed}/{uuid.uuid4().hex}"
-        records = csv_files.write_csv(open_table(spark, data_dir, feed), store.folder.path(folder))
-        return {"folder": folder, "records": records}
-
-    def fingerprints(feed: str) -> DataFrame:
-        files = csv_files.fingerprints(spark, store.folder.path(feeds[feed]["folder"]))
-        return files.withColumn("source_name", F.lit(feed))
-
-    feeds = _landed(draft) if offline else dict(zip(STAGED_TABLES, concurrently(spark, land, STAGED_TABLES)))
-    files = reduce(DataFrame.union, map(fingerprints, feeds))
-    earlier = draft.read(FEED_FILES) if FEED_FILES in draft else files.limit(0)
-    seen = earlier.select("source_name", "sha256", F.lit(True).alias("was_seen")).distinct()
-    compared = draft.replace(FEED_FILES, files).join(seen, ["source_name", "sha256"], "left")
-    draft.publish(feeds=feeds)
-    how = {"url": F.lit(str(data_dir)), "attempts": F.lit(0 if offline else 1), "from_cache": F.lit(offline)}
-    manifest.append(compared.withColumns({**run_stamp(), **how, "content_changed": F.isnull("was_seen")}))
-    return {feed: landed["records"] for feed, landed in feeds.items()}
-
-
-def landed_feeds(workspace: Workspace) -> dict[str, DataFrame]:
-    """The feeds as they landed last: text, with a typed ``line_no``."""
+    spark, draft, manifest = workspace.spark, workspace.landing.draft(), Manifest(workspace, data_dir)
+    tables = {name: name for name in WAREHOUSE_INPUTS} | dict(tables or {})
+    feeds, inputs, (last_line, last_checksums) = run_together(
+        spark,
+        lambda: _verify(draft) if offline else _land(draft, data_dir, tables),
+        lambda: draft.notes.get("inputs") if offline else identify_tables(spark, data_dir, tables.values()),
+        lambda: manifest.latest(STAGED_TABLES),
+    )
+    for feed, landed in feeds.items():
+        landed.update(attempts=int(not offline), from_cache=offline)
+        landed.update(source_name=feed, content_changed=landed["sha256"] != last_checksums[feed])
+    draft.publish(feeds=feeds, inputs=inputs)
+    manifest.append_run(feeds.values(), last_line)
+    return feeds
+
+
+def stage_landed_feeds(workspace: Workspace, contracts: Mapping[str, FeedContract], strict: bool = False) -> Release:
+    """Hold every feed that landed last to its contract, and only then stage them."""
     store = workspace.landing
-    feeds = _landed(store.current())
+    release = store.current()
+    landed = _landed(release)
+    check_contracts(contracts, {feed: (found["columns"], found["records"]) for feed, found in landed.items()})
 
     def read(feed: str) -> DataFrame:
-        text = csv_files.read_csv(workspace.spark, store.folder.path(feeds[feed]["folder"]))
+        text = csv_files.read_csv(workspace.spark, store.folder.path(landed[feed]["folder"]), landed[feed]["columns"])
         return require_columns(text, feed, ["line_no"]).withColumn("line_no", F.col("line_no").cast("long"))
 
-    return dict(zip(feeds, concurrently(workspace.spark, read, feeds)))
+    feeds = {feed: read(feed) for feed in landed}
+    return stage_feeds(workspace.staged, feeds, strict, floors={}, inputs=release.notes["inputs"])
+
+
+def _land(draft: Draft, data_dir: str, tables: Mapping[str, str]) -> dict[str, dict]:
+    spark, source = draft.store.spark, Folder(draft.store.spark, data_dir)
+
+    def land(feed: str) -> dict:
+        started, table = time.perf_counter(), open_table(spark, data_dir, tables[feed])
+        folder = f"files/{feed}/{uuid.uuid4().hex}"
+        records, n_bytes, _, sha256 = csv_files.write_csv(table, draft.store.folder.path(folder))
+        name = source.last_name(f"{tables[feed]}.{{csv,parquet}}")
+        if name.endswith(".csv") and source.is_file_within(name, csv_files.MAX_FILE_BYTES):
+            _, n_bytes, sha256 = csv_files.fingerprints(spark, source.path(name)).first()
+        return {
+            "folder": folder,
+            "columns": table.columns,
+            "records": records,
+            "url": source.path(name),
+            "landing_path": draft.store.folder.path(folder),
+            "bytes_downloaded": n_bytes,
+            "sha256": sha256,
+            "duration_seconds": time.perf_counter() - started,
+        }
+
+    feeds = dict(zip(STAGED_TABLES, concurrently(spark, land, STAGED_TABLES)))
+    draft.replace(FEED_FILES, _fingerprints(draft, feeds))
+    return feeds
+
+
+def _verify(draft: Draft) -> dict[str, dict]:
+    started, feeds = time.perf_counter(), _landed(draft)
+    now, then = _fingerprints(draft, feeds).select("sha256"), draft.read(FEED_FILES).select("sha256")
+    balance = now.withColumn("sign", F.lit(1)).union(then.withColumn("sign", F.lit(-1))).groupBy("sha256").sum("sign")
+    if not balance.where("`sum(sign)` != 0").isEmpty():
+        raise ContractError("landed files were changed or lost; run the ingest step online")
+    seconds = (time.perf_counter() - started) / len(feeds)
+    return {feed: landed | {"duration_seconds": seconds} for feed, landed in feeds.items()}
+
+
+def _fingerprints(draft: Draft, feeds: Mapping[str, dict]) -> DataFrame:
+    store = draft.store
+    return csv_files.fingerprints(store.spark, *(store.folder.path(landed["folder"]) for landed in feeds.values()))
 
 
 def _landed(release: Release) -> dict[str, dict]:

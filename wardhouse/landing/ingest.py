@@ -4,7 +4,7 @@ The landing zone is a table with one payload per source rather than a file per s
 any number of sources, and a reader sees a whole run's payloads or none of them.
 """
 
-import logging
+import time
 import uuid
 from datetime import UTC, datetime
 
@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.periods import moment
 from wardhouse.landing.provenance import Manifest, last_checksums
-from wardhouse.operators.dedupe import keep_last
+from wardhouse.operators.parallelism import salted_join
 from wardhouse.operators.sequences import OrderedGroups
+from wardhouse.session import concurrently, run_together
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.store import Store
 
-log = logging.getLogger(__name__)
-
 PAYLOADS = "payloads"
 RECEIPTS = "receipts"
 FETCH_ORDER = ["fetched_at", "file_id"]
@@ -41,8 +40,17 @@ def run_stamp() -> dict[str, Column]:
 
 
 def current_files(files: DataFrame) -> DataFrame:
-    """Each source's newest file that has content."""
-    return keep_last(files.where(has_content()), ["source_name"], FETCH_ORDER)
+    """Each source's newest file that has content. It is picked by its id, so no payload is sorted."""
+    fetches = files.where(has_content()).groupBy("source_name").agg(F.max(F.struct(*FETCH_ORDER)).alias("newest"))
+    return files.join(fetches.select("newest.file_id"), "file_id", "left_semi")
+
+
+def with_landed_files(files: DataFrame, store: Store) -> DataFrame:
+    """The fetched files, and the payloads that earlier runs landed and that are no longer among them."""
+    landed = store.current()
+    if PAYLOADS not in landed:
+        return files
+    return files.unionByName(landed.read(PAYLOADS).join(files, "file_id", "left_anti"), allowMissingColumns=True)
 
 
 def receipts(files: DataFrame, registry: DataFrame, runs: DataFrame) -> DataFrame:
@@ -62,10 +70,13 @@ def receipts(files: DataFrame, registry: DataFrame, runs: DataFrame) -> DataFram
     )
     enabled = registry.where("enabled").select("source_name", "url", "enabled")
     status = F.when(F.isnull("enabled"), "skipped").when(F.col("bytes_downloaded") > 0, "landed").otherwise("empty")
-    judged = materialize(measured.join(enabled, "source_name", "left").withColumn("status", status).drop("enabled"))
+    registered = salted_join(measured, enabled, "source_name", "file_id", "left")
+    judged, logged = concurrently(
+        files.sparkSession, materialize, [registered.withColumn("status", status).drop("enabled"), last_checksums(runs)]
+    )
 
     is_landed = F.col("status") == "landed"
-    history = judged.where(is_landed).unionByName(materialize(last_checksums(runs)), allowMissingColumns=True)
+    history = judged.where(is_landed).unionByName(logged, allowMissingColumns=True)
     landed = (
         OrderedGroups(history, ["source_name"], FETCH_ORDER)
         .with_neighbours("sha256")
@@ -76,23 +87,31 @@ def receipts(files: DataFrame, registry: DataFrame, runs: DataFrame) -> DataFram
 
 
 def land_files(store: Store, manifest: Manifest, files: DataFrame, registry: DataFrame) -> DataFrame:
-    """Keep each enabled source's newest payload, log every landed file, and return the receipts."""
+    """Keep each enabled source's newest payload, log every landed file, and return the receipts.
+
+    Running it again, after a crash or not, gives the same receipts and logs no file twice.
+    """
     draft = store.draft()
-    outcome = draft.replace(RECEIPTS, receipts(files, registry, manifest.runs()))
     newest = current_files(files).join(registry.where("enabled"), "source_name", "left_semi")
     if PAYLOADS in draft:
         held = draft.read(PAYLOADS).select("source_name", F.struct(*FETCH_ORDER).alias("held"))
         is_newer = F.isnull("held") | (F.struct(*FETCH_ORDER) > F.col("held"))
         newest = newest.join(held, "source_name", "left").where(is_newer).drop("held")
-    draft.merge(PAYLOADS, newest, ["source_name"])
+    outcome, _ = run_together(
+        store.spark,
+        lambda: draft.replace(RECEIPTS, receipts(files, registry, manifest.runs(without_files=files))),
+        lambda: draft.merge(PAYLOADS, newest, ["source_name"]),
+    )
     draft.publish(status="ok")
     how = {"fetched_at_utc": F.col("fetched_at"), "attempts": F.lit(1), "from_cache": F.lit(False)}
-    manifest.append(outcome.where("status = 'landed'").withColumns(how))
+    unlogged = outcome.where("status = 'landed'").join(manifest.landed_files(), "file_id", "left_anti")
+    manifest.append(unlogged.withColumns(how))
     return outcome
 
 
 def reuse_files(store: Store, manifest: Manifest, files: DataFrame, registry: DataFrame) -> DataFrame:
-    """Log each enabled source's current file again without fetching. A source without one fails the run."""
+    """Log each enabled source's current file again without fetching. The files share the run's time evenly."""
+    started = time.perf_counter()
     measured = files.withColumns({"bytes_downloaded": F.octet_length("content").cast("long"), "sha256": checksum()})
     logged = last_checksums(manifest.runs()).withColumnRenamed("sha256", "last_sha256")
     is_cached = F.isnotnull("file_id")
@@ -113,10 +132,9 @@ def reuse_files(store: Store, manifest: Manifest, files: DataFrame, registry: Da
             F.when(is_cached, ~F.col("sha256").eqNullSafe(F.col("last_sha256"))).alias("content_changed"),
         ),
     )
-    missing = outcome.where(~is_cached).count()
-    if missing:
-        log.error("offline ingestion failed: %d enabled sources have no landed file", missing)
-    draft.publish(status="failed" if missing else "ok")
-    how = {**run_stamp(), "attempts": F.lit(0), "from_cache": F.lit(True)}
+    cached, missing = outcome.agg(F.count_if(is_cached), F.count_if(~is_cached)).first()
+    draft.publish(status="failed" if missing else "ok", missing_sources=missing)
+    seconds = F.lit((time.perf_counter() - started) / max(cached, 1))
+    how = {**run_stamp(), "attempts": F.lit(0), "from_cache": F.lit(True), "duration_seconds": seconds}
     manifest.append(outcome.where(is_cached).withColumns(how))
     return outcome

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from wardhouse import defaults
 from wardhouse.functions.parsing import parse_flag
-from wardhouse.landing import drift, ingest, payloads, provenance
+from wardhouse.landing import drift, ingest, payloads, provenance, registry
 from wardhouse.operators.parallelism import spread
 from wardhouse.sources.scratch import materialize
-from wardhouse.sources.tables import read_table
+from wardhouse.sources.tables import read_table, require_columns
 from wardhouse.sources.workspace import Workspace
 from wardhouse.staging import activity, geography
+from wardhouse.status import mark_failed
 
 
 def ingest_landing_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -26,18 +27,32 @@ def ingest_landing_files(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def ingest_offline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Record a run from the files already fetched, and name the sources that have none."""
-    workspace = Workspace(spark, out_dir)
-    manifest = provenance.Manifest(workspace, data_dir)
-    return ingest.reuse_files(workspace.landing, manifest, *_files_and_registry(spark, data_dir))
+    """Record a run from the files already fetched or landed. A source that has none fails the run."""
+    workspace, (files, sources) = Workspace(spark, out_dir), _files_and_registry(spark, data_dir)
+    available = ingest.with_landed_files(files, workspace.landing)
+    receipts = ingest.reuse_files(workspace.landing, provenance.Manifest(workspace, data_dir), available, sources)
+    if missing := workspace.landing.current().notes["missing_sources"]:
+        mark_failed(f"offline ingestion failed: {missing:,} enabled sources have no landed file")
+    return receipts
+
+
+def validate_source_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find malformed source declarations and fill in defaults. A problem, or no source at all, fails the run."""
+    declared = read_table(spark, data_dir, "source_registry")
+    audited = registry.audit(require_columns(declared, "source_registry", ["publisher", "format", "landing_file"]))
+    sources, problems = audited.agg(F.count("*"), F.count("problem")).first()
+    if problems or not sources:
+        mark_failed(f"the registry has {sources:,} sources, of which {problems:,} are malformed")
+    return audited
 
 
 def stage_landing_zone(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage each activity source's current file if it meets its contract, and store the refusals."""
-    files, registry = _files_and_registry(spark, data_dir)
-    current = payloads.with_source(ingest.current_files(files), registry.where("enabled AND feed = 'activity'"))
+    workspace, (files, sources) = Workspace(spark, out_dir), _files_and_registry(spark, data_dir)
+    available = ingest.with_landed_files(spread(files, "file_id"), workspace.landing)
+    current = payloads.current_with_source(available, sources.where("enabled AND feed = 'activity'"))
     judged = materialize(payloads.with_verdict(current).withColumn("sha256", ingest.checksum()))
-    draft = Workspace(spark, out_dir).staged.draft()
+    draft = workspace.staged.draft()
     draft.replace("refused_files", payloads.verdicts(judged.where("verdict <> 'ok'")))
     staged = draft.replace("staged_landing_activity", payloads.stage_activity_files(judged.where("verdict = 'ok'")))
     draft.publish()
@@ -103,5 +118,5 @@ def _files_and_registry(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def _files_of(spark: SparkSession, data_dir: str, source_condition: str) -> DataFrame:
-    files, registry = _files_and_registry(spark, data_dir)
-    return payloads.with_source(spread(files, "file_id"), registry.where(source_condition))
+    files, sources = _files_and_registry(spark, data_dir)
+    return payloads.with_source(spread(files, "file_id"), sources.where(source_condition))

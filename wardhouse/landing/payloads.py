@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.landing.ingest import has_content
+from wardhouse.landing.ingest import current_files, has_content
 from wardhouse.operators.columns import evaluate_once
+from wardhouse.operators.parallelism import salted_join
 from wardhouse.sources import csv_text
 from wardhouse.staging import activity, geography
 
@@ -22,7 +23,17 @@ COMMENTED_FEED = "overrides"
 
 def with_source(files: DataFrame, sources: DataFrame) -> DataFrame:
     """The files of the given registry rows, each with its source's feed and contract."""
-    return files.join(sources.select("source_name", "feed", "expected_columns", "min_rows"), "source_name")
+    return salted_join(files, _contracts(sources), "source_name", "file_id")
+
+
+def current_with_source(files: DataFrame, sources: DataFrame) -> DataFrame:
+    """Like ``with_source``, for just the current file of each source."""
+    return current_files(files).join(_contracts(sources), "source_name")
+
+
+def is_handled() -> Column:
+    """Whether staging knows a source's feed."""
+    return F.coalesce(F.col("feed").isin(*FEED_RENAMES), F.lit(False))
 
 
 def with_headings(files: DataFrame) -> DataFrame:
@@ -57,9 +68,8 @@ def with_verdict(files: DataFrame) -> DataFrame:
         min_rows=F.zeroifnull("min_rows"),
         missing=F.coalesce(missing, F.array()),
     )
-    is_handled = F.coalesce(F.col("feed").isin(*FEED_RENAMES), F.lit(False))
     verdict = (
-        F.when(~is_handled, "no_handler")
+        F.when(~is_handled(), "no_handler")
         .when(F.isnull("content") | ~has_content(), "empty")
         .when(F.size("missing") > 0, "missing_columns")
         .when(F.col("record_count") < F.col("min_rows"), "too_few_rows")
@@ -91,5 +101,9 @@ def stage_activity_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _contracts(sources: DataFrame) -> DataFrame:
+    return sources.select("source_name", "feed", "expected_columns", "min_rows")
+
+
 def _has_comments() -> Column:
     return F.col("feed") == COMMENTED_FEED

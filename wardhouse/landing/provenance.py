@@ -1,8 +1,13 @@
 """The provenance log: one line of JSON per source and run."""
 
-from datetime import datetime
-
-from pyspark.sql import Column, DataFrame
+import json
+import re
+import uuid
+from collections.abc import Collection, Iterable, Mapping
+from datetime import UTC, datetime
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.errors import MissingTableError
@@ -49,31 +54,72 @@ class Manifest:
     """The log of a workspace: the earlier lines in ``data_dir``, if any, then those that its own runs append."""
 
     def __init__(self, workspace: Workspace, data_dir: str):
-        self._spark = spark = workspace.spark
-        self._folder = Folder(spark, workspace.path("manifest"))
-        try:
-            self._inherited = read_table(spark, data_dir, "ingestion_manifest").select("line_no", "line")
-        except MissingTableError:
-            self._inherited = small_frame(spark, [], MANIFEST_SCHEMA)
-
-    def lines(self) -> DataFrame:
-        """The whole log as it stands now, as ``line_no`` and ``line``."""
+        self._spark = workspace.spark
+        self._folder = Folder(workspace.spark, workspace.path("manifest"))
+        self._data_dir = data_dir
+
+    def lines(self, without_files: DataFrame | None = None) -> DataFrame:
+        """The log as it stands now, as ``line_no`` and ``line``, optionally without its own lines on some files."""
         if not self._folder.count("part-*"):
             return self._inherited
-        appended = self._spark.read.text(self._folder.root)
-        return self._inherited.union(appended.select(F.get_json_object("value", "$.line_no").cast("long"), "value"))
-
-    def runs(self) -> DataFrame:
-        """The whole log, typed."""
-        return parse_manifest(spread(self.lines(), "line_no"))
+        own = self._own() if without_files is None else self._own().join(without_files, "file_id", "left_anti")
+        return self._inherited.union(own.select("line_no", "line"))
+
+    def runs(self, without_files: DataFrame | None = None) -> DataFrame:
+        """The same lines, typed."""
+        return parse_manifest(spread(self.lines(without_files), "line_no"))
+
+    def landed_files(self) -> DataFrame:
+        """The ``file_id`` of every fetch that this workspace has logged."""
+        return self._own().where(~F.col("from_cache")).select("file_id")
+
+    def latest(self, sources: Collection[str]) -> tuple[int, dict[str, str | None]]:
+        """The last line's number, and the last checksum of each of a few sources."""
+        lines = self.lines()
+        named = parse_manifest(lines.where(F.col("line").rlike("|".join(map(re.escape, sources)))))
+        numbers = [F.when(F.col("source_name") == source, F.col("line_no")) for source in sources]
+        last_line, *checksums = (
+            named.unionByName(lines.select("line_no"), allowMissingColumns=True)
+            .agg(F.max("line_no"), *(F.max_by("sha256", number) for number in numbers))
+            .first()
+        )
+        return last_line or 0, dict(zip(sources, checksums))
+
+    def append_run(self, entries: Iterable[Mapping], last_line: int) -> None:
+        """Add the few lines of a run that ends now, all at once."""
+        run = {"run_id": str(uuid.uuid4()), "fetched_at_utc": datetime.now(UTC).isoformat(timespec="microseconds")}
+        lines = (
+            json.dumps({"line_no": number, **{name: entry.get(name) for name in FIELDS}, **run}) + "\n"
+            for number, entry in enumerate(entries, last_line + 1)
+        )
+        self._folder.create_text(f"part-{run['run_id']}.json", "".join(lines))
 
     def append(self, entries: DataFrame) -> None:
-        """Add a line per entry, in order of time. Fields that the entries lack are logged as null."""
+        """Add a line per entry, in order of time, with its ``file_id``. Fields that the entries lack are null."""
         last = self.lines().agg(F.max("line_no")).first()[0] or 0
-        numbered = number_rows(entries, ["fetched_at_utc", *entries.columns], "line_no")
+        numbered = number_rows(entries, ["fetched_at_utc", "file_id"], "line_no")
         absent = {name: F.lit(None).cast(kind) for name, kind in FIELDS.items() if name not in entries.columns}
-        logged = numbered.withColumns({"line_no": F.col("line_no") + last, **absent}).select("line_no", *FIELDS)
-        logged.write.mode("append").options(**_WRITTEN_JSON).json(self._folder.root)
+        logged = numbered.withColumns({"line_no": F.col("line_no") + last, **absent})
+        logged.select("line_no", *FIELDS, "file_id").write.options(**_WRITTEN_JSON).json(self._folder.root, "append")
+
+    @cached_property
+    def _inherited(self) -> DataFrame:
+        return inherited_lines(self._spark, self._data_dir)
+
+    def _own(self) -> DataFrame:
+        schema = "line_no bigint, file_id bigint, from_cache boolean"
+        if not self._folder.count("part-*"):
+            return small_frame(self._spark, [], f"{schema}, line string")
+        text = self._spark.read.text(self._folder.root)
+        return text.withColumn("entry", F.from_json("value", schema)).select("entry.*", F.col("value").alias("line"))
+
+
+def inherited_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log that comes with a folder of feeds; no lines if there is none."""
+    try:
+        return read_table(spark, data_dir, "ingestion_manifest").select("line_no", "line")
+    except MissingTableError:
+        return small_frame(spark, [], MANIFEST_SCHEMA)
 
 
 def parse_manifest(lines: DataFrame) -> DataFrame:

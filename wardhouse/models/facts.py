@@ -25,6 +25,12 @@ def accepted_activity(staged: DataFrame) -> DataFrame:
     return staged.where(~F.col("is_negative_value"))
 
 
+def series_ends(accepted: DataFrame) -> DataFrame:
+    """The first and the last day of each place and label. The dimensions need no other rows."""
+    series = accepted.groupBy("source_location_code", "source_indicator_label", "base_indicator_code", "unit")
+    return series.agg(F.explode(F.array(F.min("event_date"), F.max("event_date"))).alias("event_date"))
+
+
 def accepted_population(staged: DataFrame) -> DataFrame:
     """The plausible estimates for single countries; totals for groups would count people twice."""
     people = F.col("population")

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardhouse.landing.ingest import current_files
-from wardhouse.landing.payloads import with_source
+from wardhouse.landing.payloads import current_with_source
 from wardhouse.models import returns
 from wardhouse.plans.build import store_model
 from wardhouse.plans.star import Star
@@ -64,7 +63,7 @@ def add_yearly_returns(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Store the landed yearly returns as a second fact, and set their stays beside the weekly admissions."""
     star = Star.open(spark, data_dir)
     sources = read_table(spark, data_dir, "source_registry").where("enabled AND feed = 'returns'")
-    files = with_source(current_files(read_table(spark, data_dir, "landing_files")), sources)
+    files = current_with_source(read_table(spark, data_dir, "landing_files"), sources)
     store = Workspace(spark, out_dir).store("facts")
     stored = store.replace("fct_yearly_returns", returns.returns_facts(files, star.places))
     return returns.returns_beside_admissions(stored, star.readings)

@@ -3,18 +3,19 @@
 import logging
 import time
 from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.errors import MissingTableError
-from wardhouse.landing.provenance import INGESTION_RUNS, parse_manifest
+from wardhouse.landing.provenance import INGESTION_RUNS, inherited_lines, parse_manifest
 from wardhouse.plans.star import BUILD_STAMP, DIMENSIONS, FACTS, MARTS, VIEWS, Star
 from wardhouse.session import concurrently, run_together
 from wardhouse.sources.store import Draft
-from wardhouse.sources.tables import read_table
+from wardhouse.sources.tables import identify_tables, table_names
 from wardhouse.sources.workspace import Workspace
-from wardhouse.staging.run import STAGED_TABLES, read_feeds, stage_feeds
+from wardhouse.staging.run import STAGED_TABLES, WAREHOUSE_INPUTS, read_feeds, stage_feeds
 
 log = logging.getLogger(__name__)
 
@@ -47,56 +48,86 @@ class WarehouseBuild:
         self._draft = workspace.warehouse.draft(f"from-staged-{self._staged.version}")
         self.resumed: list[str] = []
 
-    def store_star(self) -> None:
-        """Store the dimensions, and then the facts that look them up."""
-        self._store(DIMENSIONS)
-        self._store(FACTS)
+    def store_star(self, and_marts: bool = False) -> None:
+        """Store the dimensions and the facts. Once places have their keys, only the marts wait for anything."""
+        missing, star = self._missing([*FACTS, *DIMENSIONS]), self._star()
+        if missing:
+            concurrently(self._spark, star.__getitem__, ["readings", "places"])
+
+        def store_facts_then_marts() -> None:
+            self._store(star, [name for name in missing if name == "fct_hospital_activity"])
+            if and_marts:
+                with_facts = self._star()
+                with_facts.places = star.places
+                self._store(with_facts, self._missing(MARTS))
+
+        others = [name for name in missing if name != "fct_hospital_activity"]
+        run_together(self._spark, store_facts_then_marts, lambda: self._store(star, others))
 
     def finish(self, manifest: DataFrame | None = None) -> Star:
         """Store whatever is still missing, load the provenance log if there is one, and publish."""
 
-        def store_models() -> None:
-            self.store_star()
-            self._store(MARTS)
-
         def store_provenance() -> None:
             if manifest is not None and not self._draft.resume(INGESTION_RUNS):
                 self._draft.replace(INGESTION_RUNS, parse_manifest(manifest))
 
-        run_together(self._spark, store_models, store_provenance)
-        star = Star(self._spark, [self._draft.publish(staged_version=self._staged.version), self._staged])
+        run_together(self._spark, lambda: self.store_star(and_marts=True), store_provenance)
+        origin = {"staged_version": self._staged.version, "inputs": self._staged.notes.get("inputs")}
+        star = Star(self._spark, [self._draft.publish(**origin, built_at=datetime.now(UTC).isoformat()), self._staged])
         for view in VIEWS:
             star[view].createOrReplaceTempView(view)
         return star
 
-    def _store(self, names: Sequence[str]) -> None:
-        concurrently(self._spark, self._store_one, [name for name in names if name not in self._draft])
+    def _star(self) -> Star:
+        return Star(self._spark, [self._draft, self._staged])
+
+    def _missing(self, names: Sequence[str]) -> list[str]:
+        for name in names:
+            if name not in self._draft and self._draft.resume(name):
+                self.resumed.append(name)
+                log.info("%s: kept from the stopped build", name)
+        return [name for name in names if name not in self._draft]
 
-    def _store_one(self, name: str) -> None:
-        if self._draft.resume(name):
-            self.resumed.append(name)
-            log.info("%s: kept from the stopped build", name)
-            return
-        started = time.perf_counter()
-        stored = store_model(self._draft, Star(self._spark, [self._draft, self._staged]), name)
-        if log.isEnabledFor(logging.INFO):
-            log.info("%s: %d rows in %.2f s", name, stored.count(), time.perf_counter() - started)
+    def _store(self, star: Star, names: Sequence[str]) -> None:
+        def store(name: str) -> None:
+            started = time.perf_counter()
+            stored = store_model(self._draft, star, name)
+            if log.isEnabledFor(logging.INFO):
+                log.info("%s: %d rows in %.2f s", name, stored.count(), time.perf_counter() - started)
 
+        concurrently(self._spark, store, names)
 
-def stage_and_build(workspace: Workspace, feeds: Mapping[str, DataFrame], manifest: DataFrame | None = None) -> Star:
+
+def stage_and_build(
+    workspace: Workspace, feeds: Mapping[str, DataFrame], manifest: DataFrame | None = None, inputs: str | None = None
+) -> Star:
     """Stage raw feeds and build the warehouse from them."""
-    stage_feeds(workspace.staged, feeds)
+    stage_feeds(workspace.staged, feeds, inputs=inputs)
     return WarehouseBuild(workspace).finish(manifest)
 
 
-def built_workspace(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, with_provenance: bool = False
-) -> Workspace:
-    """``out_dir`` or ``data_dir`` if it holds a warehouse; else ``out_dir``, built from the tables in ``data_dir``."""
-    workspace = Workspace(spark, out_dir)
-    for candidate in (workspace, Workspace(spark, data_dir)):
-        if candidate.warehouse.current().version:
-            return candidate
-    manifest = read_table(spark, data_dir, "ingestion_manifest") if with_provenance else None
-    stage_and_build(workspace, read_feeds(spark, data_dir), manifest)
+def build_from_folder(workspace: Workspace, data_dir: str) -> Star:
+    """Build the warehouse from a folder's feeds and its provenance log, and note which files those were."""
+    spark = workspace.spark
+    feeds, manifest, inputs = run_together(
+        spark,
+        lambda: read_feeds(spark, data_dir),
+        lambda: inherited_lines(spark, data_dir),
+        lambda: identify_tables(spark, data_dir, WAREHOUSE_INPUTS),
+    )
+    return stage_and_build(workspace, feeds, manifest, inputs)
+
+
+def built_workspace(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Workspace:
+    """A workspace whose warehouse stands for the feeds in ``data_dir`` as they are now.
+
+    That is ``out_dir``, which is built unless it was built from just these files. A ``data_dir``
+    without feeds must be a built workspace itself.
+    """
+    workspace, given = Workspace(spark, out_dir), Workspace(spark, data_dir)
+    if given.warehouse.current().version and "hospital_activity" not in table_names(spark, data_dir):
+        return given
+    built_from = workspace.warehouse.current().notes.get("inputs")
+    if built_from is None or built_from != identify_tables(spark, data_dir, WAREHOUSE_INPUTS):
+        build_from_folder(workspace, data_dir)
     return workspace

@@ -1,44 +1,119 @@
 """Jobs that build the whole warehouse in the workspace ``out_dir`` from the tables in ``data_dir``."""
 
+import logging
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse import defaults
+from wardhouse.errors import ConfigurationError, ContractError
 from wardhouse.functions.periods import moment
-from wardhouse.plans.build import WarehouseBuild, stage_and_build
-from wardhouse.plans.refresh import Refresh
+from wardhouse.landing import assembly, ingest, payloads
+from wardhouse.landing.feeds import land_feeds, stage_landed_feeds
+from wardhouse.landing.provenance import Manifest
+from wardhouse.operators.parallelism import spread
+from wardhouse.plans.build import WarehouseBuild, build_from_folder, stage_and_build
+from wardhouse.plans.refresh import Outcome, Refresh
 from wardhouse.plans.star import TABLES, VIEWS
-from wardhouse.session import concurrently
+from wardhouse.session import run_together
 from wardhouse.sources.literals import small_frame
-from wardhouse.sources.tables import read_table
+from wardhouse.sources.scratch import materialize
+from wardhouse.sources.store import count_rows
+from wardhouse.sources.tables import EXPECTED_COLUMNS, read_table
 from wardhouse.sources.workspace import Workspace
-from wardhouse.staging.run import read_feeds, stage_feeds
+from wardhouse.staging.contracts import FeedContract, declared_contracts
+from wardhouse.staging.run import ROW_FLOORS, STAGED_TABLES, read_feeds, stage_feeds
+from wardhouse.status import Status
+
+log = logging.getLogger(__name__)
 
 
 def full_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, focus: str = defaults.FOCUS_PLACE
 ) -> DataFrame:
     """Land, stage, build, check and, unless a check blocks, publish. Return each step's figures."""
-    outcome = Refresh(Workspace(spark, out_dir), data_dir, focus).run()
-    if outcome.error:
-        raise outcome.error
-    steps = {**outcome.figures, "publish": {"exit_code": outcome.status.value}}
+    outcome = Refresh(Workspace(spark, out_dir), data_dir, focus, fail_fast=False).run()
+    _raise_unless_refused(outcome)
+    steps = {**outcome.figures, "publish": {"exit_code": int(outcome.figures["quality"]["blocking"] > 0)}}
     rows = [(step, *figure) for step, figures in steps.items() for figure in figures.items()]
     return small_frame(spark, rows, "step string, item string, figure bigint")
 
 
+def rebuild_from_landing(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    reuse_landed: bool = True,
+    stop_on_refusals: bool = False,
+) -> DataFrame:
+    """Rebuild, check and publish the warehouse from the sources' current files, and trace each fact to its file.
+
+    Nothing is fetched. With ``reuse_landed``, payloads that earlier runs landed count as well.
+    Sources without a file, or whose file breaks its contract, are stored with the reason and left
+    out, or with ``stop_on_refusals`` stop the run.
+    """
+    workspace = Workspace(spark, out_dir)
+    manifest, sources = Manifest(workspace, data_dir), read_table(spark, data_dir, "source_registry")
+    files = spread(read_table(spark, data_dir, "landing_files"), "file_id")
+    files = ingest.with_landed_files(files, workspace.landing) if reuse_landed else files
+    receipts, judged = run_together(
+        spark,
+        lambda: ingest.reuse_files(workspace.landing, manifest, files, sources),
+        lambda: materialize(payloads.with_verdict(payloads.current_with_source(files, sources.where("enabled")))),
+    )
+    missing = receipts.where("status = 'missing'").selectExpr("source_name", "status AS verdict")
+    refused = payloads.verdicts(judged.where("verdict <> 'ok'")).unionByName(missing, allowMissingColumns=True)
+    refused = workspace.audit.replace("refused_sources", refused)
+    if stop_on_refusals and (count := refused.count()):
+        raise ContractError(f"{count:,} sources are missing or refused; the audit table refused_sources lists them")
+
+    origins = assembly.rank_files(receipts)
+    stage_feeds(workspace.staged, assembly.raw_feeds(judged.where("verdict = 'ok'"), origins), floors={})
+    star = WarehouseBuild(workspace).finish(manifest.lines())
+    _raise_unless_refused(Refresh(workspace, data_dir, full_volume=False, fail_fast=False).run("quality", "publish"))
+    return assembly.traced_facts(star.fct_hospital_activity, star.stg_hospital_activity, star.places_by_code, origins)
+
+
+def enforce_feed_contracts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, floors: Mapping[str, int] = ROW_FLOORS
+) -> DataFrame:
+    """Land and stage three downloads under row floors, and tell what each did to the staged tables.
+
+    The first is held to ``floors``. The second brings the republished activity and must be as long
+    as the first. The third brings it again with no floors, as someone who accepts it would.
+    """
+    workspace, republished, rows = Workspace(spark, out_dir), {"hospital_activity": "republished_activity"}, []
+    declared = {feed: FeedContract(EXPECTED_COLUMNS[feed]) for feed in STAGED_TABLES}
+    declared |= declared_contracts(spark, data_dir)
+    for run_no, tables in enumerate([{}, republished, republished], 1):
+        landed = land_feeds(workspace, data_dir, tables=tables)
+        contracts = {feed: contract._replace(min_rows=floors.get(feed, 0)) for feed, contract in declared.items()}
+        try:
+            staged, status = stage_landed_feeds(workspace, contracts), Status.FINE
+        except ContractError as refusal:
+            log.error("download %d is refused: %s", run_no, refusal)
+            staged, status = workspace.staged.current(), Status.BROKEN
+        sizes = staged.row_counts(name for name in STAGED_TABLES.values() if name in staged)
+        for feed, found in landed.items():
+            records, floor = found["records"], contracts[feed].min_rows
+            outcome = (found["content_changed"], status.value, sizes.get(STAGED_TABLES[feed]))
+            rows.append((run_no, feed, records, floor, records >= floor, *outcome))
+        floors = {feed: found["records"] for feed, found in landed.items() if run_no == 1}
+    return small_frame(
+        spark,
+        rows,
+        "run_no int, feed string, record_count bigint, min_rows bigint, meets_floor boolean, "
+        "content_changed boolean, exit_code int, staged_rows bigint",
+    )
+
+
 def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage the feeds, build the views, the star and the marts, and return each model's size."""
-    manifest = read_table(spark, data_dir, "ingestion_manifest")
-    star = stage_and_build(Workspace(spark, out_dir), read_feeds(spark, data_dir), manifest)
-    models = [*VIEWS, *TABLES]
-    sizes = concurrently(spark, lambda name: star[name].count(), models)
-    rows = [
-        (order, "staging" if name in VIEWS else "marts", name, size)
-        for order, (name, size) in enumerate(zip(models, sizes), 1)
-    ]
+    star = build_from_folder(Workspace(spark, out_dir), data_dir)
+    sizes = count_rows({name: star[name] for name in [*VIEWS, *TABLES]})
+    rows = [(order, "staging" if name in VIEWS else "marts", name, sizes[name]) for order, name in enumerate(sizes, 1)]
     return small_frame(spark, rows, "build_order int, layer string, model string, row_count bigint")
 
 
@@ -66,3 +141,9 @@ def resume_stopped_build(
         [(name, before[name], while_stopped[name], after[name]) for name in TABLES],
         "model string, rows_before bigint, rows_while_stopped bigint, rows_after bigint",
     )
+
+
+def _raise_unless_refused(outcome: Outcome) -> None:
+    """A run whose suite was unfit to guard the report has been marked as failed, and still has its figures."""
+    if outcome.error and not (isinstance(outcome.error, ConfigurationError) and "quality" in outcome.figures):
+        raise outcome.error

@@ -2,22 +2,24 @@
 
 import logging
 from dataclasses import dataclass, field
-from enum import IntEnum
+from functools import cached_property
 
 from wardhouse import defaults
 from wardhouse.errors import ConfigurationError
-from wardhouse.landing.feeds import land_feeds, landed_feeds
+from wardhouse.landing.feeds import land_feeds, stage_landed_feeds
 from wardhouse.landing.provenance import Manifest
 from wardhouse.plans.build import WarehouseBuild
 from wardhouse.plans.star import TABLES, Star
-from wardhouse.quality.declarations import load_suite
+from wardhouse.quality.declarations import Check, load_suite
 from wardhouse.quality.history import record_results
 from wardhouse.quality.runner import run_checks, summarise
 from wardhouse.quality.subjects import Subjects
 from wardhouse.reports.page import publish_page
 from wardhouse.sources.tables import read_table
 from wardhouse.sources.workspace import Workspace
-from wardhouse.staging.run import STAGED_TABLES, stage_feeds
+from wardhouse.staging.contracts import FeedContract, declared_contracts
+from wardhouse.staging.run import ROW_FLOORS, STAGED_TABLES
+from wardhouse.status import Status, mark_failed
 
 log = logging.getLogger(__name__)
 
@@ -25,14 +27,6 @@ STEPS = ("ingest", "stage", "transform", "quality", "publish")
 ALL_STEPS = "all"
 
 
-class Status(IntEnum):
-    """How a run ended. A scheduler can tell wrong data from a broken job by this exit code."""
-
-    FINE = 0
-    BLOCKED = 1
-    BROKEN = 2
-
-
 @dataclass
 class Outcome:
     """A run's status, the figures of each step that it completed, and the error that broke it, if any."""
@@ -44,7 +38,12 @@ class Outcome:
 
 @dataclass
 class Refresh:
-    """A refresh of one workspace from the tables in ``data_dir``. Steps hand over through the workspace only."""
+    """A refresh of one workspace from the tables in ``data_dir``. Steps hand over through the workspace only.
+
+    Declared feed contracts always hold. ``strict`` adds the built-in row floors for feeds without
+    one, and stops on unknown labels. An empty or malformed suite breaks the run before anything
+    lands, or without ``fail_fast`` just before the report.
+    """
 
     workspace: Workspace
     data_dir: str
@@ -52,33 +51,40 @@ class Refresh:
     strict: bool = False
     full_volume: bool = True
     offline: bool = False
-
-    def run(self, step: str = ALL_STEPS) -> Outcome:
-        """Run one step, or all in turn until one breaks or a check blocks the report."""
-        if step not in (*STEPS, ALL_STEPS):
-            raise ConfigurationError(f"{step} is no step of a refresh")
-        outcome = Outcome()
-        for name in STEPS if step == ALL_STEPS else [step]:
-            try:
+    fail_fast: bool = True
+
+    def run(self, *steps: str) -> Outcome:
+        """Run the given steps, by default all, in turn until one breaks or a check blocks the report."""
+        if unknown := set(steps) - {*STEPS, ALL_STEPS}:
+            raise ConfigurationError(f"{', '.join(unknown)} is no step of a refresh")
+        steps, outcome = STEPS if ALL_STEPS in steps or not steps else steps, Outcome()
+        try:
+            if "quality" in steps and self.fail_fast and self._suite[1]:
+                raise self._suite[1]
+            for name in steps:
                 figures = outcome.figures[name] = getattr(self, name)()
-            except Exception as error:
-                log.exception("step %s broke", name)
-                outcome.status, outcome.error = Status.BROKEN, error
-                break
-            log.info("step %s: %s", name, figures)
-            if figures.get("blocking"):
-                log.error("%d blocking checks failed; the earlier report stays", figures["blocking"])
-                outcome.status = Status.BLOCKED
-                break
+                log.info("step %s: %s", name, figures)
+                if name == "quality" and self._suite[1]:
+                    raise self._suite[1]
+                if figures.get("blocking"):
+                    mark_failed(f"{figures['blocking']} blocking checks failed; the earlier report stays")
+                    outcome.status = Status.BLOCKED
+                    break
+        except Exception as error:
+            log.exception("the refresh broke after these steps: %s", ", ".join(outcome.figures) or "none")
+            outcome.status, outcome.error = Status.BROKEN, error
         return outcome
 
     def ingest(self) -> dict[str, int]:
-        """Land the feeds as CSV, or offline reuse the landed ones, and log each file's size and checksum."""
-        return land_feeds(self.workspace, self.data_dir, Manifest(self.workspace, self.data_dir), self.offline)
+        """Land the feeds as CSV, or offline reuse the landed ones, and log each feed's size and checksum."""
+        landed = land_feeds(self.workspace, self.data_dir, self.offline)
+        return {feed: found["records"] for feed, found in landed.items()}
 
     def stage(self) -> dict[str, int]:
         """Check and clean the landed feeds."""
-        staged = stage_feeds(self.workspace.staged, landed_feeds(self.workspace), self.strict)
+        built_in = {feed: FeedContract(min_rows=floor) for feed, floor in ROW_FLOORS.items() if self.strict}
+        contracts = built_in | declared_contracts(self.workspace.spark, self.data_dir)
+        staged = stage_landed_feeds(self.workspace, contracts, self.strict)
         return dict(zip(STAGED_TABLES, staged.row_counts(STAGED_TABLES.values()).values()))
 
     def transform(self) -> dict[str, int]:
@@ -88,10 +94,8 @@ class Refresh:
 
     def quality(self) -> dict[str, int]:
         """Run the warehouse suite and add its results to the history."""
-        spark = self.workspace.spark
-        subjects = Subjects(spark).with_folder(self.data_dir).with_star(Star.published(self.workspace))
-        declarations = read_table(spark, self.data_dir, "quality_checks")
-        results = run_checks(load_suite(declarations, "warehouse", self.full_volume, self.strict), subjects)
+        subjects = Subjects(self.workspace.spark).with_folder(self.data_dir).with_star(Star.published(self.workspace))
+        results = run_checks(self._suite[0], subjects)
         record_results(self.workspace, results)
         return summarise(results)
 
@@ -99,3 +103,12 @@ class Refresh:
         """Replace the report."""
         publish_page(Star.published(self.workspace), self.workspace.report, self.focus)
         return {}
+
+    @cached_property
+    def _suite(self) -> tuple[list[Check], ConfigurationError | None]:
+        """The checks, and what makes them unfit to guard a report, if anything does."""
+        declarations = read_table(self.workspace.spark, self.data_dir, "quality_checks")
+        try:
+            return load_suite(declarations, "warehouse", self.full_volume, strict=True), None
+        except ConfigurationError as error:
+            return load_suite(declarations, "warehouse", self.full_volume), error

@@ -1,7 +1,8 @@
 """The warehouse's tables by name, read where they are stored and derived where they are not."""
 
 from collections.abc import Callable, Sequence
-from functools import cached_property, partial, wraps
+from datetime import UTC, datetime
+from functools import cache, cached_property, partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ class Star:
     def __init__(self, spark: SparkSession, releases: Sequence[Release] = (), data_dir: str | None = None):
         self.spark = spark
         self.releases = releases
-        self._feed = partial(read_table, spark, data_dir)
+        self._feed = cache(partial(read_table, spark, data_dir))
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> "Star":
@@ -67,6 +68,12 @@ class Star:
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    @property
+    def built_at(self) -> str:
+        """When the warehouse was published; for one that is derived on demand, now."""
+        noted = (release.notes["built_at"] for release in self.releases if "built_at" in release.notes)
+        return next(noted, datetime.now(UTC).isoformat())
+
     def is_stored(self, name: str) -> bool:
         return any(name in release for release in self.releases)
 
@@ -76,6 +83,13 @@ class Star:
             setattr(self, name, materialize(self[name]))
         return self
 
+    def with_activity(self, table: str) -> "Star":
+        """The star that these places and populations give with another table of the folder as the activity feed."""
+        other = Star(self.spark)
+        other.places, other.population = self.places, self.population
+        other._feed = lambda name: self._feed(table if name == "hospital_activity" else name)
+        return other
+
     def of_places(self, mart: str, codes: Sequence[str]) -> DataFrame:
         """The monthly or the peak mart for chosen places. When it has to be derived, the choice reaches the scan."""
         is_chosen = F.col("source_location_code").isin(list(codes))
@@ -131,9 +145,7 @@ class Star:
     @model
     def fct_hospital_activity(self) -> DataFrame:
         readings, places, population = concurrently(self.spark, self.__getitem__, ["readings", "places", "population"])
-        is_keyed = self.is_stored("dim_indicator")
-        measures = self.dim_indicator if is_keyed else dimensions.measure_keys(self._accepted_figures)
-        return facts.activity_facts(readings, places, measures, population)
+        return facts.activity_facts(readings, places, dimensions.measure_keys(self._accepted_figures), population)
 
     @model
     def mart_monthly_activity(self) -> DataFrame:
@@ -178,10 +190,12 @@ class Star:
         """The activity facts, for analyses that need neither keys nor population."""
         if self.is_stored("fct_hospital_activity"):
             return self.fct_hospital_activity
-        accepted = self.stg_hospital_activity
         if self.is_stored("staged_activity"):
-            accepted = accepted.repartition("source_location_code")
-        return facts.readings(accepted)
+            accepted = self.stg_hospital_activity
+            by_place = activity.places_have_few_labels(self._accepted_figures, *activity.SERIES_KEY)
+            return facts.readings(accepted.repartition("source_location_code") if by_place else accepted)
+        by_place = activity.places_have_few_labels(self._feed("hospital_activity"))
+        return facts.readings(facts.accepted_activity(activity.score_figures(self._figures, by_place=by_place)))
 
     @cached_property
     def _figures(self) -> DataFrame:
@@ -191,5 +205,5 @@ class Star:
     def _accepted_figures(self) -> DataFrame:
         """The accepted activity as the dimensions need it: without outlier flags and their shuffle."""
         if self.is_stored("staged_activity"):
-            return self.stg_hospital_activity
+            return materialize(facts.series_ends(self.stg_hospital_activity))
         return facts.accepted_activity(activity.describe_figures(self._figures))

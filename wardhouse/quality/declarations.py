@@ -1,15 +1,14 @@
 """Checks as data: a table with one declared check per row."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import ParseException
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardhouse.errors import ConfigurationError
-
-log = logging.getLogger(__name__)
+from wardhouse.status import mark_failed
 
 ERROR = "error"
 WARN = "warn"
@@ -48,6 +47,7 @@ class Check:
     requires_full_volume: bool = False
     description: str | None = None
     check_no: int | None = None
+    problem: str | None = None
 
 
 def with_problems(declarations: DataFrame) -> DataFrame:
@@ -72,19 +72,33 @@ def with_problems(declarations: DataFrame) -> DataFrame:
 def load_suite(declarations: DataFrame, suite: str, full_volume: bool = True, strict: bool = False) -> list[Check]:
     """The checks of one suite in declared order.
 
-    Malformed declarations are reported first: logged, or in strict mode raised. Without
-    ``full_volume``, checks whose thresholds assume the complete feeds are left out.
+    An empty suite, a malformed declaration or SQL that doesn't parse is reported first: raised in
+    strict mode, and otherwise marked as a failure of the run. Without ``full_volume``, checks
+    whose thresholds assume the complete feeds are left out.
     """
     rows = sorted(with_problems(declarations.where(F.col("suite") == suite)).collect(), key=lambda row: row.check_no)
-    malformed = ", ".join(f"check {row.check_no} ({row.problem})" for row in rows if row.problem)
+    problems = {row.check_no: row.problem or _syntax_problem(declarations.sparkSession, row) for row in rows}
+    malformed = ", ".join(f"check {check_no} ({problem})" for check_no, problem in problems.items() if problem)
     if malformed or not rows:
         complaint = f"suite {suite} has malformed declarations: {malformed}" if rows else f"suite {suite} has no checks"
         if strict:
             raise ConfigurationError(complaint)
-        log.warning(complaint)
+        mark_failed(complaint)
     settings = {setting.name for setting in fields(Check)}
     checks = [
         Check(**{name: value for name, value in row.asDict().items() if name in settings and value is not None})
         for row in rows
     ]
     return [check for check in checks if full_volume or not check.requires_full_volume]
+
+
+def _syntax_problem(spark: SparkSession, declaration: Row) -> str | None:
+    parser, texts = spark._jsparkSession.sessionState().sqlParser(), declaration.asDict()
+    try:
+        for condition in filter(None, [texts.get("expression"), texts.get("where_clause")]):
+            parser.parseExpression(condition)
+        if texts.get("sql_text"):
+            parser.parseQuery(texts["sql_text"].strip().rstrip(";"))
+    except ParseException:
+        return "bad_sql"
+    return None

@@ -1,6 +1,5 @@
-"""Quality jobs. Those that examine the warehouse build it first, unless ``out_dir`` already holds one."""
+"""Quality jobs. Those that examine the warehouse build it first, unless ``out_dir`` has it from the same files."""
 
-import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -9,17 +8,18 @@ from pyspark.sql import functions as F
 
 from wardhouse import defaults
 from wardhouse.models.dimensions import UNKNOWN_KEY
-from wardhouse.plans.build import built_workspace
+from wardhouse.plans.build import built_workspace, store_model
 from wardhouse.plans.star import BUILD_STAMP, Star
-from wardhouse.quality import audits, documentation, drill, gate, history
+from wardhouse.quality import audits, documentation, drill, gate, history, releases
 from wardhouse.quality.declarations import Check, load_suite, with_problems
 from wardhouse.quality.runner import results_frame, run_checks
 from wardhouse.quality.subjects import Subjects
+from wardhouse.session import concurrently
 from wardhouse.sources.literals import small_frame
+from wardhouse.sources.store import Release
 from wardhouse.sources.tables import read_table
 from wardhouse.sources.workspace import Workspace
-
-log = logging.getLogger(__name__)
+from wardhouse.status import mark_failed
 
 
 def validate_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def run_quality_suite(
 ) -> DataFrame:
     """Run the ``warehouse`` suite on the built models and add the results to the history."""
     checks = load_suite(read_table(spark, data_dir, "quality_checks"), "warehouse", full_volume)
-    workspace = built_workspace(spark, data_dir, out_dir, with_provenance=True)
+    workspace = built_workspace(spark, data_dir, out_dir)
     subjects = Subjects(spark).with_folder(data_dir).with_star(Star.published(workspace))
     return _run_and_record(workspace, checks, subjects)
 
@@ -71,6 +71,30 @@ def gated_publish(
     )
 
 
+def compare_releases(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    old: Release | str = "hospital_activity",
+    new: Release | str = "republished_activity",
+) -> DataFrame:
+    """Tell per series which facts a new release adds, loses and restates. Lost history blocks it.
+
+    Each release is a stored one, or the name of the activity table to build and store it from.
+    """
+    workspace, shared = Workspace(spark, out_dir), Star(spark, data_dir=data_dir)
+    sides = {"old": old, "new": new}
+    stars = {side: shared.with_activity(table) for side, table in sides.items() if isinstance(table, str)}
+
+    def store(side: str) -> Release:
+        draft = workspace.store(f"compared/{side}").draft()
+        store_model(draft, stars[side], releases.FACTS)
+        return draft.publish()
+
+    sides.update(zip(stars, concurrently(spark, store, stars)))
+    return releases.review(sides["old"], sides["new"], workspace.audit)
+
+
 def failing_fact_rows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = defaults.RUN_DATE
 ) -> DataFrame:
@@ -99,22 +123,22 @@ def quality_defect_drill(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def data_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the data dictionary. If the documentation has drifted, its release is marked as failed."""
+    """Store the data dictionary. If the documentation has drifted, the run is marked as failed."""
     docs = read_table(spark, data_dir, "model_docs")
-    workspace = built_workspace(spark, data_dir, out_dir, with_provenance=True)
+    workspace = built_workspace(spark, data_dir, out_dir)
     models = _live_models(workspace)
     draft = workspace.audit.draft()
     entries = draft.replace("data_dictionary", documentation.dictionary(models, docs))
     problems = draft.replace("documentation_drift", documentation.drift(models, docs)).count()
     if problems:
-        log.error("the documentation differs from the warehouse in %d places", problems)
+        mark_failed(f"the documentation differs from the warehouse in {problems:,} places")
     draft.publish(dictionary_status="failed" if problems else "ok")
     return entries
 
 
 def documentation_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find what the warehouse has and the documentation lacks, and the reverse."""
-    models = _live_models(built_workspace(spark, data_dir, out_dir, with_provenance=True))
+    models = _live_models(built_workspace(spark, data_dir, out_dir))
     return documentation.drift(models, read_table(spark, data_dir, "model_docs"))
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.errors import ConfigurationError, WardhouseError
@@ -21,6 +21,9 @@ COULD_NOT_RUN = -1
 # The types that need no shuffle. All such checks on one model share a single scan.
 _SCANNING_TYPES = ("not_null", "expression", "row_count")
 
+# The types that judge distinct values. All such checks on one model share a single aggregation.
+_GROUPING_TYPES = ("unique", "unique_combination", "accepted_values")
+
 
 @dataclass(frozen=True)
 class Result:
@@ -48,7 +51,8 @@ def run_checks(checks: Sequence[Check], subjects: Subjects) -> list[Result]:
     """Run checks side by side and return their results in order. A broken one doesn't stop the others."""
     batches = defaultdict(list)
     for position, check in enumerate(checks):
-        batches[check.model if check.test_type in _SCANNING_TYPES else position].append(position)
+        shares = not check.problem and check.test_type in _SCANNING_TYPES + _GROUPING_TYPES
+        batches[(check.model, check.test_type in _SCANNING_TYPES) if shares else position].append(position)
     outcomes = concurrently(subjects.spark, lambda batch: _run([checks[n] for n in batch], subjects), batches.values())
     by_position = {n: result for batch, results in zip(batches.values(), outcomes) for n, result in zip(batch, results)}
     return [by_position[position] for position in range(len(checks))]
@@ -67,17 +71,14 @@ def offenders(check: Check, subjects: Subjects) -> DataFrame:
     if kind in _SCANNING_TYPES:
         return _select(subjects, check, "*", f"WHERE {_is_violated(check)}")
 
-    columns = _setting(check, "column_names") if kind == "unique_combination" else [_setting(check, "column_name")]
-    if not columns:
-        raise ConfigurationError("column_names is empty")
-    values = [F.col(_quoted(name)) for name in columns]
+    values = [F.col(name) for name in _grouped_columns(check)]
     in_scope = _select(subjects, check, "*", f"WHERE {_is_in_scope(check)}")
     tally = in_scope.groupBy(*values).agg(F.count("*").alias("occurrences"))
     if kind in ("unique", "unique_combination"):
         return tally.where("occurrences > 1")
     present = tally.where(values[0].isNotNull())
     if kind == "accepted_values":
-        return present.where(~values[0].isin([v for v in _setting(check, "accepted_values") if v is not None]))
+        return present.where(_is_unlisted(check))
     if kind == "relationships":
         parent_key = F.col(_quoted(_setting(check, "to_column"))).alias("parent_key")
         parents = subjects.table(_setting(check, "to_model")).select(parent_key).distinct()
@@ -126,16 +127,50 @@ def _run(batch: Sequence[Check], subjects: Subjects) -> list[Result]:
 
 def _count_failures(batch: Sequence[Check], subjects: Subjects) -> Sequence[int]:
     first = batch[0]
+    if first.problem:
+        raise ConfigurationError(f"the declaration is malformed: {first.problem}")
     if first.test_type in _SCANNING_TYPES:
         counters = (
             f"int({_is_out_of_bounds(check)})" if check.test_type == "row_count" else f"count_if({_is_violated(check)})"
             for check in batch
         )
         return _select(subjects, first, f"array({', '.join(counters)})").first()[0]
+    if first.test_type in _GROUPING_TYPES and len(batch) > 1:
+        return _count_bad_values(batch, subjects)
     weight = F.col("occurrences") if first.test_type == "relationships" else F.lit(1)
     return offenders(first, subjects).agg(F.zeroifnull(F.sum(weight))).first()
 
 
+def _count_bad_values(batch: Sequence[Check], subjects: Subjects) -> Sequence[int]:
+    """Tally the values of several checks at once, with a grouping set for each choice of columns."""
+    choices = [tuple(sorted({name.lower() for name in _grouped_columns(check)})) for check in batch]
+    columns = sorted({name for choice in choices for name in choice})
+    scopes = ", ".join(f"{_is_in_scope(check)} AS _scope{n}" for n, check in enumerate(batch))
+    grouped = _select(subjects, batch[0], f"*, {scopes}").groupingSets(sorted(set(choices)), *columns)
+    in_scope = [F.count_if(f"_scope{n}").alias(f"_rows{n}") for n in range(len(batch))]
+    tally = grouped.agg(F.grouping_id().alias("_set"), *in_scope)
+    counters = []
+    for n, (check, choice) in enumerate(zip(batch, choices)):
+        is_own_set = F.col("_set") == int("".join("0" if name in choice else "1" for name in columns), 2)
+        rows = F.col(f"_rows{n}")
+        is_bad = (rows > 0) & _is_unlisted(check) if check.test_type == "accepted_values" else rows > 1
+        counters.append(F.count_if(is_own_set & is_bad))
+    return tally.agg(*counters).first()
+
+
+def _grouped_columns(check: Check) -> list[str]:
+    is_combination = check.test_type == "unique_combination"
+    columns = _setting(check, "column_names") if is_combination else [_setting(check, "column_name")]
+    if not columns:
+        raise ConfigurationError("column_names is empty")
+    return [_quoted(name) for name in columns]
+
+
+def _is_unlisted(check: Check) -> Column:
+    value = F.col(_grouped_columns(check)[0])
+    return value.isNotNull() & ~value.isin([text for text in _setting(check, "accepted_values") if text is not None])
+
+
 def _select(subjects: Subjects, check: Check, columns: str, clause: str = "") -> DataFrame:
     """Query the check's model through SQL, so that its conditions may have subqueries on other models."""
     model = _setting(check, "model")

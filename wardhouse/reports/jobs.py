@@ -8,6 +8,7 @@ from wardhouse import defaults
 from wardhouse.functions.labels import HOSPITAL_OCCUPANCY, ICU_OCCUPANCY, WEEKLY_ADMISSIONS
 from wardhouse.plans.star import Star
 from wardhouse.reports import explorer, page
+from wardhouse.sources.scratch import materialize
 from wardhouse.sources.workspace import Workspace
 
 
@@ -39,7 +40,7 @@ def report_focus_peaks(spark: SparkSession, data_dir: str, focus: str = defaults
 
 def report_peak_ranking(spark: SparkSession, data_dir: str, focus: str = defaults.FOCUS_PLACE) -> DataFrame:
     """Where intensive care was fullest per 100,000 people, and how the focus place compares."""
-    return page.peak_ranking(Star.open(spark, data_dir).mart_peak_pressure, focus)
+    return page.peak_ranking(materialize(page.rated_peaks(Star.open(spark, data_dir).mart_peak_pressure)), focus)
 
 
 def report_variance_bands(spark: SparkSession, data_dir: str) -> DataFrame:

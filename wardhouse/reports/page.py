@@ -9,7 +9,7 @@ from wardhouse.functions.formatting import shown_date, shown_number
 from wardhouse.functions.labels import HOSPITAL_OCCUPANCY, ICU_OCCUPANCY
 from wardhouse.functions.rates import ALIGNED, rounded_percentage
 from wardhouse.models.dimensions import first_place_per_code
-from wardhouse.operators.numbering import number_rows, top_rows
+from wardhouse.operators.numbering import top_rows
 from wardhouse.plans.star import Star
 from wardhouse.session import concurrently
 from wardhouse.sources.store import Release, Store
@@ -70,22 +70,27 @@ def focus_peaks(peaks: DataFrame, focus: str) -> DataFrame:
     return own.select("indicator_name", "care_setting", *span, *highs, "mean_per_100k")
 
 
-def peak_ranking(peaks: DataFrame, focus: str, count: int = RANKED_PLACES) -> DataFrame:
-    """The places with the highest intensive care peaks, and the focus wherever it ranks."""
-    rated = peaks.where((F.col("indicator_code") == ICU_OCCUPANCY) & F.isnotnull("peak_per_100k")).select(
-        "location_key",
-        "location_name",
-        "source_location_code",
-        "region",
-        "peak_per_100k",
-        "peak_per_100k_date",
-        "days_observed",
-    )
-    ranked = number_rows(rated, [F.desc("peak_per_100k"), "source_location_code", "location_key"], "peak_rank")
-    marked = ranked.withColumns(
-        {"ranked_total": ranked.agg(F.count("*")).scalar(), "is_focus": F.col("source_location_code") == focus}
-    )
-    return marked.where((F.col("peak_rank") <= count) | F.col("is_focus")).drop("location_key")
+def rated_peaks(peaks: DataFrame) -> DataFrame:
+    """The places that have a peak rate of intensive care occupancy."""
+    rated = peaks.where((F.col("indicator_code") == ICU_OCCUPANCY) & F.isnotnull("peak_per_100k"))
+    place = ["location_key", "location_name", "source_location_code", "region"]
+    return rated.select(*place, "peak_per_100k", "peak_per_100k_date", "days_observed")
+
+
+def peak_ranking(rated: DataFrame, focus: str, count: int = RANKED_PLACES) -> DataFrame:
+    """The places with the highest intensive care peaks, and the focus wherever it ranks.
+
+    Nothing is sorted: the focus's rank is the number of places that are not behind it.
+    """
+    order = F.struct((-F.col("peak_per_100k")).alias("fall"), "source_location_code", "location_key")
+    ordered = rated.withColumns({"order": order, "is_focus": F.col("source_location_code") == focus})
+    # A code leads to one place, but the Unknown member's code could be that of a real one as well.
+    own = ordered.where("is_focus").agg(F.collect_list(F.struct("*"))).scalar()
+    rivals = ordered.select(F.col("order").alias("rival"), own.alias("own")).select("rival", F.inline("own"))
+    behind = rivals.groupBy(*ordered.columns).agg(F.count_if(F.col("rival") <= F.col("order")).alias("peak_rank"))
+    shown = top_rows(ordered, ["order"], count, "peak_rank").unionByName(behind.where(F.col("peak_rank") > count))
+    total = rated.agg(F.count("*")).scalar().alias("ranked_total")
+    return shown.select("peak_rank", *rated.columns[1:], total, "is_focus")
 
 
 def variance_bands(facts: DataFrame) -> DataFrame:
@@ -145,10 +150,10 @@ def publish_page(star: Star, store: Store, focus: str) -> Release:
     datasets = {
         "report_headline": lambda: headline(star.fct_hospital_activity, star.places, [focus]),
         "report_focus_series": lambda: focus_series(star.of_places("mart_monthly_activity", [focus]), focus),
-        "report_peak_ranking": lambda: peak_ranking(star.mart_peak_pressure, focus),
+        "report_peak_ranking": lambda: peak_ranking(rated_peaks(star.mart_peak_pressure), focus),
         "report_variance_bands": lambda: variance_bands(star.fct_hospital_activity),
         "report_denominator_gaps": lambda: denominator_gaps(star.mart_rate_reconciliation),
     }
     concurrently(store.spark, lambda name: draft.replace(name, datasets[name]()), datasets)
     draft.replace(CELLS, text_cells(draft.read("report_headline"), star.mart_peak_pressure, focus))
-    return draft.publish(focus=focus)
+    return draft.publish(focus=focus, warehouse_built_at=star.built_at)

@@ -1,17 +1,18 @@
-"""CSV files: those that publishers offer, and landed ones that give back exactly what went in."""
+"""Landed CSV files, which give back exactly what went in, and checksums of files and of tables."""
 
+import hashlib
+import json
 import math
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.functions.text import snake_names
-from wardhouse.operators.numbering import number_rows
-
-# A file with quoted line breaks cannot be split among tasks, so files are kept to a moderate size.
-MIN_RECORDS_PER_FILE = 50_000
-MAX_RECORDS_PER_FILE = 1_000_000
+# A landed file is read and checksummed by one task. These bounds on its size change no result.
+MIN_FILE_BYTES = 2 << 20
+USUAL_FILE_BYTES = 128 << 20
+MAX_FILE_BYTES = 1 << 30
 
 _DIALECT = {
     "header": True,
@@ -23,39 +24,54 @@ _DIALECT = {
 }
 
 
-def read_published_csv(spark: SparkSession, path: str, has_comments: bool = False) -> DataFrame:
-    """Read a publisher's file, or a folder of them, as text under snake-case headings.
+class Contents(NamedTuple):
+    """A table's number of records, their bytes as unquoted text, those of the widest, and a checksum."""
+
+    records: int
+    n_bytes: int
+    widest: int
+    sha256: str
+
 
-    A later line corrects an earlier one, so ``line_no`` records the order: by file name, then
-    as in the file.
+def measure(table: DataFrame) -> Contents:
+    """Describe a table in a way that depends on its records, but not on their order or their files.
+
+    The checksum covers the column names and the sums of the records' hashes.
     """
-    reader = spark.read.options(header=True, escape='"', multiLine=True, enforceSchema=False)
-    text = (reader.option("comment", "#") if has_comments else reader).csv(path)
-    names = spark.range(1, numPartitions=1).select(snake_names(F.lit(text.columns))).first()[0]
-    located = text.select("*", "_metadata.file_path", F.monotonically_increasing_id()).toDF(*names, "_file", "_record")
-    return number_rows(located, ["_file", "_record"], "line_no").drop("_file", "_record")
+    texts = [table[f"`{name}`"].cast("string") for name in table.columns]
+    lengths = [F.coalesce(F.octet_length(text), F.lit(-1)) for text in texts]
+    records = table.select(
+        sum(F.greatest(length, F.lit(0)) + 1 for length in lengths).alias("width"),
+        F.xxhash64(*lengths, *texts).cast("decimal(19, 0)").alias("hash"),
+    )
+    count, n_bytes, widest, total = records.agg(F.count("*"), F.sum("width"), F.max("width"), F.sum("hash")).first()
+    summary = json.dumps([table.columns, count, n_bytes, str(total)])
+    return Contents(count, n_bytes or 0, widest or 0, hashlib.sha256(summary.encode()).hexdigest())
 
 
-def write_csv(table: DataFrame, path: str) -> int:
-    """Write a table to a new folder, and return its number of records."""
-    records = table.count()
-    per_core = math.ceil(records / table.sparkSession.sparkContext.defaultParallelism)
-    per_file = min(max(per_core, MIN_RECORDS_PER_FILE), MAX_RECORDS_PER_FILE)
-    table.write.options(**_DIALECT, maxRecordsPerFile=per_file).csv(path)
-    return records
+def write_csv(table: DataFrame, path: str) -> Contents:
+    """Write a table to a new folder, in enough files to keep the cores busy, and describe what was written."""
+    contents = measure(table)
+    per_core = contents.n_bytes / table.sparkSession.sparkContext.defaultParallelism
+    files = contents.n_bytes / min(max(per_core, MIN_FILE_BYTES), USUAL_FILE_BYTES)
+    # Quoting can make a record up to three times as wide.
+    per_file = min(math.ceil(contents.records / max(files, 1)), MAX_FILE_BYTES // max(3 * contents.widest, 1))
+    table.write.options(**_DIALECT, maxRecordsPerFile=max(per_file, 1)).csv(path)
+    return contents
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read what ``write_csv`` wrote, all columns as text. An empty field is null and ``""`` is empty text."""
+    schema = ", ".join(f"`{name}` string" for name in columns)
     # With Spark's default null marker, the empty string, the two could not be told apart.
-    return spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex).csv(path)
+    return spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex).csv(path, schema)
 
 
-def fingerprints(spark: SparkSession, path: str) -> DataFrame:
-    """The path, size and SHA-256 of each file in a folder."""
+def fingerprints(spark: SparkSession, *paths: str) -> DataFrame:
+    """The path, size and SHA-256 of each of the files, or of each file in the folders."""
     return (
         spark.read.format("binaryFile")
-        .load(path)
+        .load(list(paths))
         .select(
             F.col("path").alias("landing_path"),
             F.col("length").alias("bytes_downloaded"),

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_OPEN_FIELD = r'"(?:[^"]++|"")*+\z'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_OPEN_RECORD = rf'\A(?:(?!{_OPEN_FIELD}){_FIELD},)*+{_OPEN_FIELD}'
 _NEXT_RECORD = rf"(?:\r?\n)*+{_RECORD}"
 _NEXT_UNCOMMENTED_RECORD = rf"(?:\r?\n|#[^\n]*+)*+{_RECORD}"
 
@@ -36,6 +38,11 @@ def data_records(content: Column, has_comments: Column) -> Column:
     return F.coalesce(F.filter(found, lambda record, index: (index > 0) & (record != "")), F.array())
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that begins a record leaves a quoted field open."""
+    return line.contains('"') & line.rlike(_OPEN_RECORD)
+
+
 def fields(record: Column) -> Column:
     """The fields of a record, still with their quotes."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))

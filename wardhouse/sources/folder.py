@@ -21,6 +21,11 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._locate(name))
 
+    def is_file_within(self, name: str, max_bytes: int) -> bool:
+        """Whether this is a file, not a folder, with some content but no more than that."""
+        status = self._files.getFileStatus(self._locate(name))
+        return status.isFile() and 0 < status.getLen() <= max_bytes
+
     def names(self, pattern: str) -> list[str]:
         """The file names that match a glob pattern."""
         return [found.getPath().getName() for found in self._files.globStatus(self._locate(pattern)) or []]
@@ -43,7 +48,8 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all. An existing one is never replaced."""
-        target, pending = self._locate(name), self._locate(f"{name}.{uuid.uuid4().hex}.pending")
+        target = self._locate(name)
+        pending = self._hadoop_path(target.getParent(), f"_{uuid.uuid4().hex}.pending")
         stream = self._files.create(pending, False)
         try:
             stream.write(text.encode())

@@ -8,7 +8,7 @@ is overwritten or deleted. A store expects one writer at a time.
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 from wardhouse.errors import MissingTableError
 from wardhouse.operators.changes import DELETED, apply_changes
 from wardhouse.operators.dedupe import keep_last
-from wardhouse.session import concurrently
 from wardhouse.sources.folder import Folder
 from wardhouse.sources.literals import small_frame
 
@@ -64,7 +63,7 @@ class Release:
 
     def row_counts(self, names: Iterable[str]) -> dict[str, int]:
         """The number of rows that a reader finds in each table."""
-        return dict(concurrently(self.store.spark, lambda name: (name, self.read(name).count()), names))
+        return count_rows({name: self.read(name) for name in names})
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
@@ -186,5 +185,12 @@ class Store:
         return [self.folder.path(path) for path in present if path not in needed]
 
 
+def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The size of each table, from a single query."""
+    tagged = [rows.select(F.lit(number).alias("table")) for number, rows in enumerate(tables.values())]
+    counts = dict(reduce(DataFrame.union, tagged).groupBy("table").count().collect()) if tagged else {}
+    return {name: counts.get(number, 0) for number, name in enumerate(tables)}
+
+
 def _release_file(version: int) -> str:
     return f"releases/{version:010d}.json"

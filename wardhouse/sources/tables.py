@@ -3,14 +3,16 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardhouse.errors import ContractError, MissingTableError
-from wardhouse.sources.csv_files import read_published_csv
 from wardhouse.sources.folder import Folder
+from wardhouse.sources.published_csv import read_published_csv
 
 # The columns that each input table must have. It may have others.
 EXPECTED_COLUMNS = {
     "hospital_activity": ["line_no", "entity", "iso_code", "date", "indicator", "value"],
+    "republished_activity": ["line_no", "entity", "iso_code", "date", "indicator", "value"],
     "country_codes": [
         "line_no", "name", "alpha_2", "alpha_3", "country_code", "region", "sub_region", "intermediate_region",
     ],
@@ -22,6 +24,7 @@ EXPECTED_COLUMNS = {
     "source_registry": ["source_name", "feed", "url", "enabled", "expected_columns", "min_rows"],
     "landing_files": ["file_id", "run_id", "source_name", "fetched_at", "landing_path", "content"],
     "ingestion_manifest": ["line_no", "line"],
+    "feed_contracts": ["feed", "expected_columns", "min_rows"],
     "quality_checks": ["check_no", "suite", "test_name", "test_type"],
     "quality_history": [
         "result_no", "run_id", "executed_at", "test_name", "model", "test_type", "severity", "status",
@@ -39,8 +42,10 @@ HAND_WRITTEN = {
         "severity string, requires_full_volume boolean, description string"
     ),
     "source_registry": (
-        "source_name string, feed string, url string, enabled boolean, expected_columns array<string>, min_rows bigint"
+        "source_name string, feed string, url string, enabled boolean, expected_columns array<string>, "
+        "min_rows bigint, publisher string, format string, landing_file string"
     ),
+    "feed_contracts": "feed string, expected_columns array<string>, min_rows bigint",
     "model_docs": "doc_no bigint, model string, column_name string, layer string, description string",
 }
 
@@ -50,6 +55,16 @@ def table_names(spark: SparkSession, data_dir: str) -> list[str]:
     return [name.rsplit(".", 1)[0] for name in Folder(spark, data_dir).names("*.{parquet,csv,json}")]
 
 
+def identify_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
+    """A token that changes when any file of these tables is added, removed or rewritten. No content is read."""
+    folder = Folder(spark, data_dir)
+    paths = [folder.path(found) for found in folder.names(f"{{{','.join(names)}}}.{{parquet,csv}}")]
+    if not paths:
+        return "none"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
 def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet``, a publisher's ``<name>.csv`` or a hand-written ``<name>.json``; a file or a folder."""
     folder = Folder(spark, data_dir)

@@ -48,6 +48,8 @@ STAGED_COLUMNS = [
 # A line that arrives more than this many days after the day it describes is late.
 LATE_AFTER_DAYS = 14
 
+FEW_LABELS = 1000
+
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw activity feed of a folder, ready to be parsed on all cores."""
@@ -94,13 +96,19 @@ def describe_figures(figures: DataFrame) -> DataFrame:
     )
 
 
-def score_figures(figures: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def score_figures(figures: DataFrame, scope: Sequence[str] = (), by_place: bool = False) -> DataFrame:
     """Describe the figures and test each against its series.
 
-    They leave partitioned by place, which the pivot into facts, the place lookups and the
-    series windows all reuse without another shuffle.
+    With ``by_place`` they leave partitioned by place, which the pivot into facts, the place lookups
+    and the series windows all reuse without another shuffle. That needs ``places_have_few_labels``.
     """
-    by_place = figures.repartition(*scope, "source_location_code")
+    gathered = figures.repartition(*scope, "source_location_code") if by_place else figures
     # The meaning follows from the label. Naming it lets a filter on a measure pass below the windows.
     series = [*scope, "source_location_code", "meaning_no", "source_indicator_label"]
-    return describe_figures(score_outliers(by_place, series, "metric_value"))
+    return describe_figures(score_outliers(gathered, series, "metric_value"))
+
+
+def places_have_few_labels(rows: DataFrame, code: str = "iso_code", label: str = "indicator") -> bool:
+    """Whether each place has so few series that one task can take all its figures. Labels are free text."""
+    labels = rows.select(code, label).distinct().groupBy(trim_to_null(F.col(code))).count()
+    return labels.where(F.col("count") > FEW_LABELS).isEmpty()

@@ -25,6 +25,9 @@ STAGED_TABLES = {
 }
 UNRECOGNISED = "unrecognised_activity"
 
+# The input tables that a built warehouse depends on.
+WAREHOUSE_INPUTS = [*STAGED_TABLES, "ingestion_manifest"]
+
 # The fewest lines that a complete download of each feed has.
 ROW_FLOORS = {
     "hospital_activity": 100_000,
@@ -33,8 +36,6 @@ ROW_FLOORS = {
     "location_overrides": 0,
 }
 
-_LABELS_NAMED = 10
-
 
 def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The four raw feeds by name."""
@@ -50,20 +51,29 @@ def store_activity(draft: Draft, raw: DataFrame, strict: bool = False) -> None:
         activity.score_figures(figures).select(*activity.STAGED_COLUMNS, "times_sent"),
         F.when(F.isnull("indicator_code"), UNRECOGNISED).otherwise(staged),
     )
-    labels = draft.read(UNRECOGNISED).groupBy("source_indicator_label").count()
-    commonest = labels.orderBy(F.desc("count"), "source_indicator_label").take(_LABELS_NAMED)
-    if commonest:
-        named = ", ".join(f"{label!r} ({figures:,})" for label, figures in commonest)
-        _object(f"hospital_activity has unrecognised labels, most often {named}", strict)
+    if draft.tables[UNRECOGNISED].folders:
+        labels = draft.read(UNRECOGNISED).groupBy("source_indicator_label").count()
+        commonest = F.min_by("source_indicator_label", F.struct(-F.col("count"), "source_indicator_label"))
+        spellings, figures, example = labels.agg(F.count("*"), F.sum("count"), commonest).first()
+        _object(
+            f"hospital_activity has {spellings:,} unrecognised labels on {figures:,} figures, most often {example!r}; "
+            f"all are in {draft.store.folder.path(draft.tables[UNRECOGNISED].folders[0])}",
+            strict,
+        )
 
 
 def stage_feeds(
-    store: Store, feeds: Mapping[str, DataFrame], strict: bool = False, floors: Mapping[str, int] = ROW_FLOORS
+    store: Store,
+    feeds: Mapping[str, DataFrame],
+    strict: bool = False,
+    floors: Mapping[str, int] = ROW_FLOORS,
+    inputs: str | None = None,
 ) -> Release:
     """Stage the four feeds and publish them together.
 
     A missing column always stops the run. A feed under its row floor, or an unrecognised label,
     stops it in strict mode and is logged otherwise. A stopped run publishes nothing.
+    ``inputs`` is noted in the release, to tell later whether it still stands for the feeds.
     """
     for feed in STAGED_TABLES:
         require_columns(feeds[feed], feed, EXPECTED_COLUMNS[feed])
@@ -86,7 +96,7 @@ def stage_feeds(
         store_countries_then_population,
         lambda: draft.replace("staged_overrides", geography.stage_overrides(feeds["location_overrides"])),
     )
-    return draft.publish()
+    return draft.publish(inputs=inputs)
 
 
 def account_for_lines(

@@ -29,6 +29,9 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # How much of the word table, from its commonest words on, is sent to every task.
 COMMON_BYTES = 24 << 20
 
+# Decoding joins this many consecutive ids on one row, as a row costs far more than a lookup.
+IDS_PER_ROW = 8
+
 # The characters with Unicode's White_Space property.
 ASCII_SPACES = "\t\n\x0b\x0c\r "
 OTHER_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -71,6 +74,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, common_bytes: int = COMMON_BYT
 
     def common_rows(words: pa.ListArray) -> np.ndarray:
         """Each word's row in the common table, or -1. Only the batch's own words are put in a hash table."""
+        pa.default_memory_pool().release_unused()
         own = words.values.dictionary_encode()
         rows = np.full(len(own.dictionary) + 1, -1, np.int32)
         rows[pc.index_in(common.value["word"], own.dictionary).fill_null(-1).to_numpy()] = np.arange(len(common.value))
@@ -113,9 +117,9 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, common_bytes: int = COMMON_BYT
     )
     discard(table)
     rows = pack(docs, key=document_key(), packed_text=compressed("text"))
-    rows = rows.withColumn("row", F.col("row").dropFields("text")).join(rare_ids, "key", "left").drop("key")
+    rows = rows.withColumn("row", F.col("row").dropFields("text")).join(rare_ids.hint("merge"), "key", "left")
     results = StructType.fromDDL("token_ids array<int>, token_bytes binary")
-    encoded = rows.mapInArrow(assemble, StructType([rows.schema["row"], *results]))
+    encoded = rows.drop("key").mapInArrow(assemble, StructType([rows.schema["row"], *results]))
     return unpack(encoded, **{name: F.col(name) for name in results.names})
 
 
@@ -128,12 +132,18 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     Null or no ids give an empty text. Null and unknown ids are skipped, and bytes that are not
     UTF-8 become U+FFFD.
     """
-    rows = pack(encoded, ids=F.col("token_ids"), last=F.array_size("token_ids") - 1)
-    rows = rows.withColumn("row", F.col("row").withField("token_ids", F.lit(True)))
-    tokens = rows.select("row", "last", F.posexplode_outer("ids").alias("position", "id"))
-    pieces = tokens.join(F.broadcast(piece_table(encoded.sparkSession, tokenizer)), "id", "left").select(
-        F.when(F.col("position").isNull() | (F.col("position") == F.col("last")), F.col("row")).alias("row"), "piece"
+    limit_batches(encoded.sparkSession)
+    vocabulary = store(piece_table(encoded.sparkSession, tokenizer))
+    last_start = F.expr(f"greatest(size(token_ids) - 1, 0) DIV {IDS_PER_ROW} * {IDS_PER_ROW}").cast("int")
+    rows = pack(encoded, ids=F.col("token_ids"), last=last_start)
+    runs = rows.withColumn("start", F.explode(F.sequence(F.lit(0), "last", F.lit(IDS_PER_ROW)))).select(
+        F.when(F.col("start") == F.col("last"), F.col("row").withField("token_ids", F.lit(True))).alias("row"),
+        *(F.get("ids", F.col("start") + n).alias(f"id{n}") for n in range(IDS_PER_ROW)),
     )
+    for n in range(IDS_PER_ROW):
+        runs = runs.join(F.broadcast(vocabulary.toDF(f"id{n}", f"piece{n}")), f"id{n}", "left")
+    spelled = F.concat(*(F.coalesce(f"piece{n}", F.lit(b"")) for n in range(IDS_PER_ROW)))
+    pieces = runs.select("row", spelled.alias("piece"))
     texts = pieces.mapInArrow(_join_pieces, StructType([pieces.schema["row"], *StructType.fromDDL("text string")]))
     return unpack(texts, text=F.col("text")).drop("token_ids")
 
@@ -212,6 +222,7 @@ def _least_common_size(table: DataFrame, common_bytes: int) -> int:
 
 def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Concatenate pieces up to each one that carries its text's ``row``."""
+    pa.default_memory_pool().release_unused()
     pending = bytearray()
     for batch in batches:
         offsets, content = _buffers(batch["piece"])

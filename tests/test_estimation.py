@@ -136,10 +136,8 @@ def test_the_nowcast_returns_a_week_that_is_due_but_unreported(spark, tmp_path):
     assert (by_default.age_weeks, by_default.week_start) == (0, monday - timedelta(7))
 
 
-@pytest.mark.parametrize(
-    "as_of", [date(2021, 11, 9), date(2022, 6, 15), date(2022, 10, 21), date(2023, 4, 6), date(2023, 12, 17)]
-)
-def test_past_nowcasts_hold_what_was_reported_later(spark, folders, as_of):
+@pytest.fixture(scope="module")
+def finals(folders):
     facts = specified("fct_hospital_activity", folders["larger"]).to_pandas()
     countries = specified("dim_location", folders["larger"]).to_pandas().dropna(subset="iso_alpha_3")
     facts = facts.merge(countries[["location_key", "region"]])
@@ -147,12 +145,23 @@ def test_past_nowcasts_hold_what_was_reported_later(spark, folders, as_of):
     facts["final"] = facts.reported_value / np.where(
         facts.indicator_code.isin([HOSPITAL_OCCUPANCY, ICU_OCCUPANCY]), 7, 1
     )
-    finals = facts.groupby(["region", "indicator_code", "week_start"], as_index=False).final.sum()
+    return facts.groupby(["region", "indicator_code", "week_start"], as_index=False).final.sum()
 
-    rows = jobs.nowcast_recent_totals(spark, folders["larger"], as_of).toPandas().merge(finals)
+
+def test_past_nowcasts_hold_what_was_reported_later(spark, folders, finals):
+    rows = jobs.nowcast_recent_totals(spark, folders["larger"], as_of=date(2022, 6, 15)).toPandas().merge(finals)
     assert len(rows) > 100
     assert rows.final.between(rows.low_total * 0.9999, rows.high_total * 1.0001).mean() >= 0.85
     error, naive = (
         ((rows[name] - rows.final).abs() / rows.final).mean() for name in ("estimated_total", "reported_total")
     )
     assert error <= 0.8 * naive
+
+
+@pytest.mark.parametrize("as_of", ["2021-11-09", "2022-10-21", "2023-01-23", "2023-04-06", "2023-12-17"])
+def test_nowcasts_miss_fewer_patients_on_days_that_did_not_shape_the_method(spark, folders, finals, as_of):
+    estimates = jobs.nowcast_recent_totals(spark, folders["larger"], date.fromisoformat(as_of)).toPandas()
+    rows = estimates.merge(finals, how="left").fillna({"final": 0})
+    assert rows.final.between(rows.low_total * 0.9999, rows.high_total * 1.0001).mean() >= 0.85
+    error, naive = ((rows[name] - rows.final).abs().sum() for name in ("estimated_total", "reported_total"))
+    assert error <= 0.8 * naive

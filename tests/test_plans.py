@@ -141,8 +141,9 @@ def test_payloads_are_not_gathered_by_source(large_scale, executed_plan, folders
     assert not re.search(r"Aggregate.*content", plan)
 
 
-def test_the_ranking_sorts_nothing(large_scale, executed_plan, folders):
-    plan = executed_plan(catalog.jobs()["report_peak_ranking"](large_scale, folders["sample"]))
+def test_the_ranking_sorts_nothing(large_scale, capsys, folders):
+    catalog.jobs()["report_peak_ranking"](large_scale, folders["sample"]).explain()
+    plan = capsys.readouterr().out
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 

@@ -43,4 +43,5 @@ def test_the_mixture_decodes_to_the_original_texts(spark, folders):
     texts = dict(tuples(jobs.read(spark, folders["larger"], "documents"), "doc_id", "text"))
     result = rows(corpus_pipeline.run(spark, folders["larger"]))
     assert len(result) == pytest.approx(0.8 * len(texts), rel=0.15)
+    assert all(len(row["token_bytes"]) == 4 * row["n_tokens"] for row in result)
     assert all(row["decoded_sha256"] == hashlib.sha256(texts[row["doc_id"]].encode()).hexdigest() for row in result)

@@ -33,7 +33,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode and decode every row, copies too, and give its token count and the digests of both forms."""
+    """Give every row, copies too, its packed token ids, and digests of them and of the text they decode to.
+
+    The join to the word table does not keep the mixture's order, so draw these rows at random.
+    """
     return jobs.round_trip(docs)
 
 

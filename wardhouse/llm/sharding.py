@@ -1,6 +1,7 @@
 """Resharding a stored corpus while moving as few bytes as possible, without a shuffle of its texts."""
 
 import json
+import math
 import re
 from collections import Counter
 from collections.abc import Callable, Hashable, Sequence
@@ -24,9 +25,6 @@ MANIFEST = "_shards.json"
 # The bytes that a document takes beside its text.
 RECORD_OVERHEAD = 8
 
-# Byte offsets are summed within runs of this many rows, and then over the runs.
-RUN_ROWS = 256
-
 
 class ShardFile(NamedTuple):
     """A file of a shard. One without a ``slot`` column is a whole shard, in the order of its rows."""
@@ -127,7 +125,8 @@ def _blocks_in_rows(sizes: DataFrame, transfers: list[Transfer]) -> list[tuple[i
         ranges.append((source, taken[source], taken[source] + n_bytes, target))
         taken[source] += n_bytes
 
-    rows = sizes.withColumn("run", F.expr(f"slot DIV {RUN_ROWS}"))
+    # Offsets are summed within runs of rows and then over the runs, so no window exceeds the root of the rows.
+    rows = sizes.withColumn("run", F.expr(f"slot DIV {math.isqrt(sizes.count()) + 1}"))
     before = F.sum(F.sum("size")).over(Window.partitionBy("shard").orderBy("run")) - F.sum("size")
     runs = rows.groupBy("shard", "run").agg(before.alias("offset"))
     end = F.col("offset") + F.sum("size").over(Window.partitionBy("shard", "run").orderBy("slot"))

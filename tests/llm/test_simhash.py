@@ -56,16 +56,24 @@ def test_components_of_a_chain_a_hub_and_a_tangle(spark, either_join):
     assert tuples(found) == sorted((node, root) for node, root in expected.items() if node != root)
 
 
+def brute_force(texts):
+    prints = {doc_id: fingerprint(text) for doc_id, text in sorted(texts)}
+    links = (pair for pair in combinations(prints, 2) if distance(*map(prints.get, pair)) <= 2)
+    roots = smallest_reachable(prints, links)
+    return [(doc_id, f"{value:016x}", roots[doc_id]) for doc_id, value in prints.items()]
+
+
+def test_a_text_that_drifts_word_by_word_is_linked_step_by_step(spark):
+    passage = prose(700, 0)
+    texts = [" ".join(passage[start:start + 500]) for start in random.Random(0).sample(range(200), 150)]
+    expected = brute_force(enumerate(texts))
+    assert any(distance(int(own, 16), int(expected[root][1], 16)) > 2 for _, own, root in expected)
+    assert tuples(find_near_copies(documents(spark, texts))) == expected
+
+
 def test_job_matches_brute_force(spark, folders):
-    table = pq.read_table(f"{folders['larger']}/documents.parquet").to_pylist()
-    prints = {row["doc_id"]: fingerprint(row["text"]) for row in table}
-    roots = smallest_reachable(
-        prints, (p for p in combinations(prints, 2) if distance(prints[p[0]], prints[p[1]]) <= 2)
-    )
-    assert any(prints[doc_id] != prints[root] for doc_id, root in roots.items())
-    assert tuples(jobs.near_copies(spark, folders["larger"])) == [
-        (n, f"{prints[n]:016x}", roots[n]) for n in sorted(prints)
-    ]
+    table = pq.read_table(f"{folders['larger']}/documents.parquet").to_pydict()
+    assert tuples(jobs.near_copies(spark, folders["larger"])) == brute_force(zip(table["doc_id"], table["text"]))
 
 
 def test_odd_rows(spark):

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose, rows, tuples, with_clashes
-from wardhouse.llm import jobs, subsequences, svm
-from wardhouse.llm.toxicity import THRESHOLD, drop_toxic, toxicity, train
+from wardhouse.llm import jobs, subsequences
+from wardhouse.llm.toxicity import THRESHOLD, drop_toxic, toxicity, train, training_sample
 from wardhouse.sources.literals import small_frame
 
 # Mild insults, put into sentences that are made up for the test.
@@ -82,10 +82,9 @@ def test_the_model_does_not_depend_on_partitioning(examples, model):
     assert again.landmarks == model.landmarks and again.coefficients == pytest.approx(model.coefficients)
 
 
-def test_the_sample_keeps_its_bounds(examples, monkeypatch):
-    monkeypatch.setattr(svm, "fit", lambda texts, is_toxic, _: (len("".join(texts.to_pylist())), Counter(is_toxic)))
-    assert train(*examples, max_toxic=20, max_clean=30)[1] == {True: 20, False: 30}
-    assert 800 < train(*examples, max_bytes=1000)[0] <= 1000
+def test_the_sample_keeps_its_bounds(examples):
+    assert tuples(training_sample(*examples, 20, 30, 10**6).groupBy("toxic").count()) == [(False, 30), (True, 20)]
+    assert 800 < sum(len(row["text"]) for row in rows(training_sample(*examples, 999, 999, 1000))) <= 1000
 
 
 def test_odd_rows(spark, model):

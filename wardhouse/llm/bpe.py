@@ -4,7 +4,6 @@ Merges never cross a word boundary, so each distinct word is encoded once, and a
 those of its words in order. A corpus has far fewer distinct words than words.
 """
 
-import json
 import os
 import re
 from collections.abc import Iterator
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from wardhouse.errors import ConfigurationError
 from wardhouse.llm.rows import document_key, pack, store, unpack
@@ -45,14 +45,13 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
     tokenizer = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    definition = json.loads(tokenizer.to_str())
-    splitter = definition["pre_tokenizer"] or {}
+    splitter = tokenizer.pre_tokenizer
+    is_plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
     spans_words = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[\s.,]", token["content"])
-        for token in definition["added_tokens"]
+        token.lstrip or token.rstrip or token.single_word or re.search(r"[\s.,]", token.content)
+        for token in tokenizer.get_added_tokens_decoder().values()
     )
-    is_plain = [splitter.get(name) for name in ("type", "use_regex", "add_prefix_space")] == ["ByteLevel", True, False]
-    if not is_plain or spans_words or definition["normalizer"] or definition["model"].get("dropout"):
+    if not is_plain or spans_words or tokenizer.normalizer or getattr(tokenizer.model, "dropout", None):
         raise ConfigurationError("only a plain byte-level BPE tokenizer can encode a text word by word")
     return tokenizer
 
@@ -71,6 +70,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, common_bytes: int = COMMON_BYT
     table = store(word_table(docs, tokenizer))
     is_common = F.col("size") >= _least_common_size(table, common_bytes)
     common = docs.sparkSession.sparkContext.broadcast(table.where(is_common).drop("size").toArrow().combine_chunks())
+    pa.default_memory_pool().release_unused()
 
     def common_rows(words: pa.ListArray) -> np.ndarray:
         """Each word's row in the common table, or -1. Only the batch's own words are put in a hash table."""

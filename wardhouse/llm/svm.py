@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from wardhouse.llm.subsequences import Landmarks, Sentences, split_sentences
 
 STEM_LETTERS = 5
+TEXTS_AT_ONCE = 500
 MINING_PASSES = 2
 NEGATIVES_PER_PASS = 4000
 REGULARISATION = 0.1
@@ -38,6 +39,11 @@ class ToxicityModel:
         return _logistic(_evidence(sentences, margins, len(texts)) @ self.curve).round(6)
 
 
+def untrained() -> ToxicityModel:
+    """The model that has learnt nothing, and gives every text 0."""
+    return ToxicityModel(pa.array([], pa.string()), np.zeros(0), -1.0, np.array([-50.0, 0, 0, 0]))
+
+
 def fit(texts: pa.Array, is_toxic: np.ndarray, landmark_count: int) -> ToxicityModel:
     """Train on labelled sentences, or on longer texts whose labels are first passed down to sentences.
 
@@ -45,10 +51,11 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, landmark_count: int) -> ToxicityM
     like them. Clean sentences join the training set as the machine gets them wrong.
     """
     sentences = split_sentences(texts)
+    pa.default_memory_pool().release_unused()
     vocabulary, is_clean = sentences.vocabulary, ~is_toxic[sentences.text]
     positives, culprits = _toxic_sentences(sentences, is_toxic)
     if not len(positives) or not is_clean.any():
-        return ToxicityModel(vocabulary[:0], np.zeros(0), -1.0, np.array([-50.0, 0, 0, 0]))
+        return untrained()
 
     blame = np.bincount(culprits, minlength=len(vocabulary))
     insults = _largest(blame, (landmark_count + 1) // 2)
@@ -61,10 +68,8 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, landmark_count: int) -> ToxicityM
     whitening = (axes / np.sqrt(strengths.clip(1e-4))).astype(np.float32)
 
     random = np.random.default_rng(0)
-    toxic = _sentence_kernels(sentences, positives, index)
-    plain = vocabulary.take(culprits)
-    disguised = toxic - np.vstack([*index.kernel(plain)]) + np.vstack([*index.kernel(_disguise(plain, random))])
-    features = np.vstack([toxic, disguised]) @ whitening
+    features = _with_disguises(_sentence_kernels(sentences, positives, index), vocabulary.take(culprits), index, random)
+    features = features @ whitening
     weights = np.repeat([1.0, DISGUISED_WEIGHT], len(positives))
     labels = np.ones(len(features))
 
@@ -90,8 +95,10 @@ def _toxic_sentences(sentences: Sentences, is_toxic: np.ndarray) -> tuple[np.nda
     text = sentences.text[sentences.sentence]
     stems = pc.utf8_slice_codeunits(sentences.vocabulary, 0, STEM_LETTERS).dictionary_encode().indices.to_numpy()
     suspicion = np.maximum(*(_toxic_share(cue, text, is_toxic) for cue in (sentences.word, stems[sentences.word])))
-    order = np.lexsort((-suspicion, sentences.sentence))
-    worst = order[np.diff(sentences.sentence, prepend=-1) > 0]
+    highest = np.full(len(sentences.text), -1, np.float32)
+    np.maximum.at(highest, sentences.sentence, suspicion)
+    worst = np.flatnonzero(suspicion == highest[sentences.sentence])
+    worst = worst[np.diff(sentences.sentence[worst], prepend=-1) > 0]
     text, suspicion = text[worst], suspicion[worst]
     peak = np.zeros(len(is_toxic))
     np.maximum.at(peak, text, suspicion)
@@ -102,10 +109,15 @@ def _toxic_sentences(sentences: Sentences, is_toxic: np.ndarray) -> tuple[np.nda
 
 def _toxic_share(cue: np.ndarray, text: np.ndarray, is_toxic: np.ndarray, z: float = 3.0) -> np.ndarray:
     """For each occurrence, Wilson's lower bound on the share of the texts with its cue that are toxic."""
-    pairs = np.sort(cue.astype(np.int64) << 32 | text)
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    toxic, total = np.bincount(pairs >> 32, is_toxic[pairs & 0xFFFFFFFF]), np.bincount(pairs >> 32).clip(1)
-    return ((toxic + z * z / 2 - z * np.sqrt(toxic * (1 - toxic / total) + z * z / 4)) / (total + z * z))[cue]
+    toxic, total = np.zeros((2, cue.max(initial=0) + 1))
+    for start in range(0, len(is_toxic), TEXTS_AT_ONCE):
+        part = slice(*np.searchsorted(text, np.array([start, start + TEXTS_AT_ONCE], text.dtype)))
+        pairs = np.sort(cue[part].astype(np.int64) << 32 | text[part])
+        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+        toxic += np.bincount(pairs >> 32, is_toxic[pairs & 0xFFFFFFFF], len(toxic))
+        total += np.bincount(pairs >> 32, minlength=len(total))
+    bound = (toxic + z * z / 2 - z * np.sqrt(toxic * (1 - toxic / total.clip(1)) + z * z / 4)) / (total + z * z)
+    return bound.astype(np.float32)[cue]
 
 
 def _sentence_kernels(sentences: Sentences, chosen: np.ndarray, index: Landmarks) -> np.ndarray:
@@ -120,30 +132,31 @@ def _sentence_kernels(sentences: Sentences, chosen: np.ndarray, index: Landmarks
     return kernels
 
 
-def _disguise(words: pa.Array, random: np.random.Generator) -> pa.Array:
-    """Each word with one letter put in: a doubled one or any other."""
+def _with_disguises(kernels: np.ndarray, words: pa.Array, index: Landmarks, random: np.random.Generator) -> np.ndarray:
+    """The sentences' kernels, then those with a letter put into each one's given word: a doubled one or any other."""
     disguised = []
     for word in words.to_pylist():
         place = random.integers(len(word))
         extra = word[place] if random.random() < 0.5 else chr(random.integers(ord("a"), ord("z") + 1))
         disguised.append(word[:place] + extra + word[place:])
-    return pa.array(disguised, pa.string())
+    change = np.vstack([new - old for new, old in zip(index.kernel(pa.array(disguised)), index.kernel(words))])
+    return np.vstack([kernels, kernels + change])
 
 
 def _separating_plane(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
     """Minimise the squared hinge loss by Newton's method (Keerthi and DeCoste, 2005)."""
-    signed = np.column_stack([features, np.ones(len(labels))])
+    signed = np.column_stack([features, np.ones(len(labels), np.float32)])
     signed *= labels[:, None]
     plane, ridge = np.zeros(signed.shape[1]), REGULARISATION * np.eye(signed.shape[1])
 
     def loss(candidate: np.ndarray) -> float:
-        return REGULARISATION * candidate @ candidate + weights @ (1 - signed @ candidate).clip(0) ** 2
+        return REGULARISATION * candidate @ candidate + weights @ (1 - signed @ np.float32(candidate)).clip(0) ** 2
 
     while True:
-        pull = weights * (signed @ plane < 1)
+        pull = weights * (signed @ np.float32(plane) < 1)
         supports = np.array_split(np.flatnonzero(pull), 8)
         curvature = sum((signed[rows].T * pull[rows]) @ signed[rows] for rows in supports)
-        step = np.linalg.solve(curvature + ridge, pull @ signed) - plane
+        step = np.linalg.solve(curvature + ridge, np.float32(pull) @ signed) - plane
         better = min((plane + step / 2**halvings for halvings in range(6)), key=loss)
         if loss(better) > 0.999 * loss(plane):
             return better[:-1], float(better[-1])

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardhouse.llm import svm
 from wardhouse.llm.rows import pack, store, unpack
@@ -15,10 +16,16 @@ from wardhouse.llm.svm import ToxicityModel
 from wardhouse.llm.words import limit_batches, slices
 from wardhouse.operators.columns import evaluate_once
 from wardhouse.sources.literals import small_frame
-from wardhouse.sources.scratch import discard
 
 THRESHOLD = 0.3
 
+MODEL_SCHEMA = pa.schema({
+    "landmarks": pa.list_(pa.string()),
+    "coefficients": pa.list_(pa.float64()),
+    "bias": pa.float64(),
+    "curve": pa.list_(pa.float64()),
+})
+
 
 def train(
     docs: DataFrame,
@@ -30,12 +37,22 @@ def train(
 ) -> ToxicityModel:
     """Learn from the texts, single sentences or whole documents, that ``labels`` marks by ``doc_id`` as ``toxic``.
 
-    The machine is fitted on a sample chosen by a hash of the id: at most ``max_toxic`` and
+    An executor fits the machine on a sample chosen by a hash of the id: at most ``max_toxic`` and
     ``max_clean`` whole texts, of at most ``max_bytes`` together. Rows with a null id, label or text
     are not used. Equal texts count once, as toxic if any of them is. If the sample lacks either
     class, nothing is learnt and every text scores 0.
     """
     limit_batches(docs.sparkSession)
+    sample = training_sample(docs, labels, max_toxic, max_clean, max_bytes).groupBy()
+    fitted = sample.applyInArrow(lambda table: _fit(table, landmarks), from_arrow_schema(MODEL_SCHEMA)).collect()
+    if not fitted:
+        return svm.untrained()
+    words, coefficients, bias, curve = fitted[0]
+    return ToxicityModel(pa.array(words, pa.string()), np.array(coefficients), bias, np.array(curve))
+
+
+def training_sample(docs: DataFrame, labels: DataFrame, max_toxic: int, max_clean: int, max_bytes: int) -> DataFrame:
+    """Distinct labelled texts within the bounds: ``text``, ``toxic``, and a hash ``draw`` to order them by."""
     marks = labels.select("doc_id", F.col("toxic").cast("boolean").alias("toxic")).dropna()
     toxic, clean = (
         marks.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(limit)
@@ -51,10 +68,7 @@ def train(
     sizes = sorted(sample.select("draw", F.octet_length("text")).collect())
     totals = accumulate(size for _, size in sizes)
     fitting = [(draw,) for (draw, _), total in zip(sizes, totals) if total <= max_bytes]
-    chosen = sample.join(F.broadcast(small_frame(docs.sparkSession, fitting, "draw long")), "draw", "left_semi")
-    table = chosen.toArrow().sort_by("draw")
-    discard(sample)
-    return svm.fit(table["text"].combine_chunks(), table["toxic"].to_numpy(), landmarks)
+    return sample.join(F.broadcast(small_frame(docs.sparkSession, fitting, "draw long")), "draw", "left_semi")
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
@@ -73,3 +87,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     """The rows that score under the threshold, with all their columns. Each is judged by its text alone."""
     scored = evaluate_once(pack(docs), score=toxicity(F.col("row.text"), model))
     return unpack(scored.where(F.col("score") < threshold))
+
+
+def _fit(sample: pa.Table, landmarks: int) -> pa.Table:
+    ordered = sample.sort_by("draw")
+    model = svm.fit(ordered["text"].combine_chunks(), ordered["toxic"].to_numpy(), landmarks)
+    return pa.Table.from_pylist([vars(model) | {"landmarks": model.landmarks.to_pylist()}], MODEL_SCHEMA)

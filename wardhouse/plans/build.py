@@ -74,8 +74,7 @@ class WarehouseBuild:
         run_together(self._spark, lambda: self.store_star(and_marts=True), store_provenance)
         origin = {"staged_version": self._staged.version, "inputs": self._staged.notes.get("inputs")}
         star = Star(self._spark, [self._draft.publish(**origin, built_at=datetime.now(UTC).isoformat()), self._staged])
-        for view in VIEWS:
-            star[view].createOrReplaceTempView(view)
+        concurrently(self._spark, lambda view: star[view].createOrReplaceTempView(view), VIEWS)
         return star
 
     def _star(self) -> Star:

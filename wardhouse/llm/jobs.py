@@ -80,7 +80,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    return round_trip(spread(read(spark, data_dir, "documents"), "doc_id"), tokenizer_path).drop("token_bytes")
+    return round_trip(spread(read(spark, data_dir, "documents"), "doc_id"), tokenizer_path, keep_tokens=False)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = URL_RULES) -> DataFrame:
@@ -109,10 +109,11 @@ def judge_pages(pages: DataFrame, links: DataFrame | None = None, rules: Sequenc
     return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
 
 
-def round_trip(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+def round_trip(docs: DataFrame, tokenizer_path: str | None = None, keep_tokens: bool = True) -> DataFrame:
     """Encode and decode every row: ``doc_id``, ``n_tokens``, ``ids_sha256``, ``token_bytes``, ``decoded_sha256``."""
     tokenizer = bpe.load_tokenizer(tokenizer_path)
     encoded = bpe.encode(docs.select("doc_id", "text"), tokenizer).selectExpr(
         "doc_id", "bigint(size(token_ids)) AS n_tokens", "sha2(token_bytes, 256) AS ids_sha256", "* EXCEPT (doc_id)"
     )
-    return bpe.decode(encoded, tokenizer).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+    decoded = bpe.decode(encoded if keep_tokens else encoded.drop("token_bytes"), tokenizer)
+    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")

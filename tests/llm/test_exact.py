@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_table, connect
-from tests.llm.corpus import documents, tuples, with_clashes
+from tests.llm.corpus import documents, plan, tuples, with_clashes
 from wardhouse.llm import exact, jobs, specifications
 from wardhouse.llm.exact import drop_exact_copies, find_exact_copies
 
@@ -51,3 +51,8 @@ def test_odd_rows(spark):
 def test_job_matches_its_specification(spark, folders):
     expected = connect(folders["larger"]).sql(specifications.EXACT_COPIES).to_arrow_table()
     assert_same_table(jobs.exact_copies(spark, folders["larger"]).toArrow(), expected)
+
+
+def test_keeping_documents_shuffles_their_texts_once(session_with):
+    large_scale = session_with({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert plan(drop_exact_copies(documents(large_scale, ["a", "a"]))).count("Exchange hashpartitioning") == 2

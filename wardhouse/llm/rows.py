@@ -50,7 +50,9 @@ def unpack(packed: DataFrame, **results: Column) -> DataFrame:
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs`` for each document ``key`` in ``keys``. The other columns settle ties."""
     others = F.to_json(F.struct("*").dropFields("text"))
-    chosen = pack(docs, key=document_key(), others=F.xxhash64(others)).join(keys, "key", "left_semi")
+    # With exactly the type of the other side, the window can reuse the join's shuffle.
+    key = document_key().cast(keys.schema["key"].dataType)
+    chosen = pack(docs, key=key, others=F.xxhash64(others)).join(keys, "key", "left_semi")
     numbered = chosen.withColumn("number", F.row_number().over(Window.partitionBy("key").orderBy("others")))
     return unpack(numbered.where("number = 1"))
 

@@ -35,9 +35,13 @@ def look_up(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
 def salted_join(rows: DataFrame, table: DataFrame, key: str, unique_column: str, how: str = "inner") -> DataFrame:
     """Join rows, among which one key or null may be very common, to a table of any size with one row per key.
 
-    Each row of the table is copied once for every salt that its key's rows have, so a common key
-    spreads over all tasks, and a rare one costs no more than its rows.
+    Unless Spark knows the table to be small enough to broadcast, each of its rows is copied once
+    for every salt that its key's rows have. So a common key spreads over all tasks, and a rare one
+    costs no more than its rows.
     """
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold:
+        return rows.join(F.broadcast(table), key, how)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(unique_column), F.lit(SALTS_PER_TASK * salts)))
     copies = salted.select(key, "_salt").distinct().join(table, key)

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +9,7 @@ from tests.llm.corpus import CLASHING, documents, prose, rows, tuples, with_clas
 from wardhouse.llm import jobs, specifications, substrings
 from wardhouse.llm.rows import document_key
 from wardhouse.llm.substrings import COVERS, remove_repeated_passages
+from wardhouse.llm.words import BATCH_SETTING
 
 
 def brute_force(texts, window):
@@ -36,8 +38,9 @@ def test_fifty_words_are_found_at_every_pair_of_offsets_and_forty_nine_at_none(s
     assert tuples(remove_repeated_passages(documents(spark, texts, 8)), "doc_id", "removed_spans") == expected
 
 
-@pytest.mark.parametrize("window", [1, 5, 12, 50])
-def test_tangled_copies_match_brute_force(spark, window):
+@pytest.mark.parametrize(("window", "preview_every"), [(1, 128), (5, 128), (12, 128), (50, 128), (12, 1), (50, 3)])
+def test_tangled_copies_match_brute_force(spark, monkeypatch, window, preview_every):
+    monkeypatch.setattr(substrings, "PREVIEW_EVERY", preview_every)
     choose = random.Random(window)
     texts = [choose.choices("ab", k=200), ["a"] * 120, prose(300, 1)]
     for _ in range(80):
@@ -72,11 +75,21 @@ def test_odd_rows(spark):
 
 
 def test_a_passage_in_every_document_sends_one_row_per_batch_to_its_task(spark):
-    docs = documents(spark, [" ".join(prose(20, 0))] * 3000, partitions=4).select(document_key(), "text")
+    docs = documents(spark, [" ".join(prose(20, 0))] * 3000, partitions=4).select(document_key().alias("key"), "text")
     anchors = substrings._occurrences(docs, lambda count: substrings._cover_positions(count, 31), 20)
     assert anchors.groupBy("low").count().agg(F.max("count"), F.sum("count")).first() == (4, 3000)
 
 
+def test_a_passage_in_every_batch_does_not_gather_in_one_task(session_with, monkeypatch):
+    monkeypatch.setattr(substrings, "PREVIEW_EVERY", 8)
+    one_by_one = session_with({"spark.sql.execution.arrow.maxRecordsPerBatch": "1", BATCH_SETTING: "1"})
+    docs = documents(one_by_one, [f"{n} a b c" for n in range(600)])
+    runs = substrings._occurrences(docs.select(document_key().alias("key"), "text"), np.arange, 3)
+    assert runs.groupBy("low").count().agg(F.max("count")).first()[0] < 40
+    cut = remove_repeated_passages(docs, window=3, keep_layout=False)
+    assert tuples(cut, "doc_id", "kept_text") == [(0, "0 a b c"), *((n, str(n)) for n in range(1, 600))]
+
+
 def test_job_matches_its_specification(spark, folders):
     expected = connect(folders["larger"]).sql(specifications.REPEATED_PASSAGES).to_arrow_table()
     assert_same_table(jobs.repeated_passages(spark, folders["larger"]).toArrow(), expected)

@@ -34,6 +34,11 @@ COVERS = {
     73: (0, 1, 3, 7, 15, 31, 36, 54, 63),
 }
 
+# One document in so many is also read ahead, and at most so many of the runs that those share are
+# broadcast. Both only decide which task settles a row, never the result.
+PREVIEW_EVERY = 128
+COMMON_RUNS = 50_000
+
 OCCURRENCES = "low long, high long, doc_id long, text_hash long, position int, shared boolean, later boolean"
 CUT = "n_words long, n_removed long, removed_spans array<array<long>>, kept_text string"
 
@@ -114,30 +119,49 @@ def _occurrences(texts: DataFrame, choose: Callable[..., np.ndarray], length: in
                     halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
                     yield _combined(halves[:, 0], halves[:, 1], owners, np.concatenate(chosen))
 
-    return texts.mapInArrow(fingerprint, OCCURRENCES)
+    preview = texts.where(F.pmod(F.xxhash64("key.doc_id"), F.lit(PREVIEW_EVERY)) == 0)
+    return _dealt_out(texts.mapInArrow(fingerprint, OCCURRENCES), preview.mapInArrow(fingerprint, OCCURRENCES))
 
 
-def _combined(low: np.ndarray, high: np.ndarray, owners: pa.StructArray, positions: np.ndarray) -> pa.RecordBatch:
-    """Settle what a batch can tell alone: which runs are ``shared`` in it, and which are ``later`` copies.
+def _dealt_out(occurrences: DataFrame, preview: DataFrame) -> DataFrame:
+    """Let every copy that is known to be ``later`` travel under its document's id instead of its fingerprint.
 
-    A later copy needs no other row, so it travels under its document's id instead of its
-    fingerprint. However common a passage is, its task gets one document's copy per batch.
+    Such a copy needs no other row, and no row needs it. The earliest document of the preview that
+    has a common run proves all copies with larger ids to be later. So however common the run is,
+    only about ``PREVIEW_EVERY`` documents' copies of it still meet in one task.
     """
+    common = (
+        preview.groupBy("low", "high")
+        .agg(F.min("doc_id").alias("witness"), F.max("doc_id").alias("last"), F.count("*").alias("size"))
+        .where("witness < last")
+        .orderBy(F.desc("size"), "low", "high")
+        .limit(COMMON_RUNS)
+    )
+    later = F.col("later") | (F.col("witness") < F.col("doc_id")).eqNullSafe(True)
+    return occurrences.join(F.broadcast(common.select("low", "high", "witness")), ["low", "high"], "left").withColumns({
+        "low": F.when(later, F.col("doc_id")).otherwise(F.col("low")),
+        "high": F.when(later, 0).otherwise(F.col("high")),
+        "shared": F.col("shared") | F.col("witness").isNotNull(),
+        "later": later,
+    })
+
+
+def _combined(low: np.ndarray, high: np.ndarray, owners: pa.StructArray, positions: np.ndarray) -> pa.RecordBatch:
+    """Settle what a batch can tell alone: which runs are ``shared`` in it, and which are ``later`` copies."""
     doc_id = owners.field("doc_id").to_numpy()
     order = np.argsort(low)
     begins = np.concatenate(([True], (np.diff(low[order]) != 0) | (np.diff(high[order]) != 0)))
     group = np.empty_like(order)
     group[order] = np.cumsum(begins) - 1
     first, last = (pick.reduceat(doc_id[order], np.flatnonzero(begins))[group] for pick in (np.minimum, np.maximum))
-    later = doc_id > first
     return pa.record_batch({
-        "low": np.where(later, doc_id, low),
-        "high": np.where(later, 0, high),
+        "low": low,
+        "high": high,
         "doc_id": doc_id,
         "text_hash": owners.field("text_hash"),
         "position": positions.astype(np.int32),
         "shared": first < last,
-        "later": later,
+        "later": doc_id > first,
     })
 
 

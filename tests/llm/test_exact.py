@@ -56,3 +56,12 @@ def test_job_matches_its_specification(spark, folders):
 def test_keeping_documents_shuffles_their_texts_once(session_with):
     large_scale = session_with({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert plan(drop_exact_copies(documents(large_scale, ["a", "a"]))).count("Exchange hashpartitioning") == 2
+
+
+def test_a_third_of_the_rows_are_one_repeated_row(spark, either_join):
+    docs = spark.range(9000).selectExpr("if(id % 3 = 1, NULL, id) AS doc_id", "if(id % 3 = 1, '', string(id)) AS text")
+    found, kept = find_exact_copies(docs), drop_exact_copies(docs)
+    sizes = found.groupBy("group_size").agg(F.count("*"), F.count_if("kept"))
+    assert tuples(sizes) == [(1, 6000, 6000), (3000, 3000, 1)]
+    assert kept.count() == 6001
+    assert "Window" not in plan(found) and "row_number(), 1, Partial" in plan(kept)

@@ -2,12 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.llm.rows import document_key, join_groups, keep_documents, store
+from wardhouse.llm.rows import document_key, join_groups, keep_documents, row_no, store
 from wardhouse.llm.words import SPACE
 from wardhouse.operators.parallelism import HEAVY_KEYS
+from wardhouse.sources.scratch import discard
 
 Digest = Callable[[Column], Column]
 
@@ -23,13 +24,15 @@ def find_exact_copies(docs: DataFrame, salts: int = SALTS, digest: Digest = F.xx
     ignored. ``digest`` only routes texts: its collisions never merge different ones.
     """
     members, groups = _group_copies(docs, salts, digest)
-    outcomes = groups.withColumn("group", F.struct("winner", "size"))
-    is_first = F.row_number().over(Window.partitionBy("key").orderBy("digest")) == 1
-    return join_groups(members, outcomes, "text_sha256", "group", "key").select(
+    first_rows = members.groupBy(F.col("key").alias("winner"), "text_sha256").agg(F.min("row_no").alias("row_no"))
+    outcome = F.struct("winner.doc_id", "row_no", "size").alias("group")
+    outcomes = store(groups.join(first_rows, ["winner", "text_sha256"]).select("text_sha256", "size", outcome))
+    discard(groups)
+    return join_groups(members, outcomes, "text_sha256", "group", "row_no").select(
         F.col("key.doc_id"),
-        F.col("group.winner.doc_id").alias("keep_id"),
+        F.col("group.doc_id").alias("keep_id"),
         F.col("group.size").alias("group_size"),
-        ((F.col("key") == F.col("group.winner")) & is_first).alias("kept"),
+        (F.col("row_no") == F.col("group.row_no")).alias("kept"),
         "text_sha256",
     )
 
@@ -53,7 +56,7 @@ def _group_copies(docs: DataFrame, salts: int, digest: Digest) -> tuple[DataFram
         document_key().alias("key"), F.length(text).alias("length"), F.regexp_replace(text, SPACE, "").alias("content")
     ).withColumn("digest", digest(F.col("content")))
     sha256 = F.sha2("content", 256).alias("text_sha256")
-    members = store(rows.select("key", "digest", sha256))
+    members = store(rows.select("key", "digest", sha256, row_no()))
 
     repeated = members.groupBy("digest").count().where("count > 1")
     heavy = repeated.orderBy(F.desc("count"), "digest").limit(HEAVY_KEYS)

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.llm.rows import document_key, group_key, join_groups, let, pack, store, unpack
+from wardhouse.llm.rows import document_key, group_key, join_groups, let, pack, row_no, store, unpack
 from wardhouse.llm.words import WORD
 from wardhouse.operators.columns import evaluate_once
 
@@ -112,7 +112,7 @@ def _verdicts(docs: DataFrame, reach: float, min_documents: int) -> DataFrame:
     levels = {"group": group_key("lang", "source"), "language": group_key("lang")}
     rows = docs.select(document_key().alias("key"), *(key.alias(name) for name, key in levels.items()), "text")
     base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
-    counts = store(count_text(rows).withColumn("base_failed", base_failed))
+    counts = store(count_text(rows).select("*", base_failed.alias("base_failed"), row_no()))
     sketches = store(sketch(counts.where("NOT base_failed"), [*levels]))
 
     def own_limits(level: str) -> DataFrame:
@@ -127,7 +127,7 @@ def _verdicts(docs: DataFrame, reach: float, min_documents: int) -> DataFrame:
     groups = join_groups(groups, languages, "language", "inherited", "group").join(own_limits("group"), "group", "left")
     groups = store(groups.select("group", "size", F.coalesce("own", "inherited").alias("limits")))
 
-    judged = join_groups(counts, groups, "group", "limits", "key").withColumn("failed_signals", _failed_signals())
+    judged = join_groups(counts, groups, "group", "limits", "row_no").withColumn("failed_signals", _failed_signals())
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("failed_signals") == ""))
 
 

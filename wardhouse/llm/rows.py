@@ -29,6 +29,11 @@ def document_key(text_hash: Column | None = None) -> Column:
     return F.struct(doc_id.isNull().alias("unnumbered"), doc_id.alias("doc_id"), text_hash.alias("text_hash"))
 
 
+def row_no() -> Column:
+    """A number that rises with the rows' order and tells even repeated rows apart. Store it before using it twice."""
+    return F.monotonically_increasing_id().alias("row_no")
+
+
 def group_key(*columns: Column | str) -> Column:
     """Sixteen bytes that stand for a combination of values. Null is a value like any other."""
     return F.substring(F.unhex(F.sha2(F.to_json(F.array(*columns)), 256)), 1, 16)
@@ -48,13 +53,16 @@ def unpack(packed: DataFrame, **results: Column) -> DataFrame:
 
 
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each document ``key`` in ``keys``. The other columns settle ties."""
+    """One row of ``docs`` for each of the distinct document ``keys``. The other columns settle ties.
+
+    Rows are ranked before the join, so that each task sends on only one of its repeats of a row.
+    """
     others = F.to_json(F.struct("*").dropFields("text"))
-    # With exactly the type of the other side, the window can reuse the join's shuffle.
+    # With exactly the type of the other side, the join can reuse the window's shuffle.
     key = document_key().cast(keys.schema["key"].dataType)
-    chosen = pack(docs, key=key, others=F.xxhash64(others)).join(keys, "key", "left_semi")
-    numbered = chosen.withColumn("number", F.row_number().over(Window.partitionBy("key").orderBy("others")))
-    return unpack(numbered.where("number = 1"))
+    rows = pack(docs, key=key, others=F.xxhash64(others))
+    numbered = rows.withColumn("number", F.row_number().over(Window.partitionBy("key").orderBy("others")))
+    return unpack(numbered.where("number = 1").join(keys, "key"))
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, on: str, column: str, spread_by: str) -> DataFrame:

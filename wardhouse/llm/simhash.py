@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.errors import ConfigurationError
 from wardhouse.llm.components import connected_components
-from wardhouse.llm.rows import document_key, join_groups, keep_documents, store
+from wardhouse.llm.rows import document_key, join_groups, keep_documents, row_no, store
 from wardhouse.llm.words import Words, as_bytes
 from wardhouse.sources.scratch import discard
 
@@ -35,7 +35,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     Other columns are ignored.
     """
     members, classes = _classes(docs, shingle_words, max_distance)
-    return join_groups(members, classes, "fingerprint", "leader", "key").select(
+    return join_groups(members, classes, "fingerprint", "leader", "row_no").select(
         F.col("key.doc_id"),
         F.lpad(F.lower(F.hex("fingerprint")), BITS // 4, "0").alias("fingerprint"),
         F.col("leader.doc_id").alias("component_id"),
@@ -129,7 +129,7 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Da
     if shingle_words < 1 or not 0 <= max_distance <= 4:
         raise ConfigurationError("a shingle has at least one word, and the distance is 0 to 4 bits")
     fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
-    members = store(docs.select(document_key().alias("key"), fingerprint))
+    members = store(docs.select(document_key().alias("key"), fingerprint, row_no()))
     distinct = store(members.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("size")))
     links = near_fingerprints(distinct, max_distance)
     roots = connected_components(links).toDF("fingerprint", "root")

@@ -35,9 +35,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row, copies too, its packed token ids, and digests of them and of the text they decode to.
 
-    The join to the word table does not keep the mixture's order, so draw these rows at random.
+    The rows stay in the mixture's shuffled order. A null text has no tokens.
     """
-    return jobs.round_trip(docs)
+    return jobs.round_trip(docs, keep_order=True)
 
 
 STAGES = [

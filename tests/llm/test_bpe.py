@@ -83,3 +83,10 @@ def test_job_digests_match_the_tokenizer(spark, folders, tokenizer):
         forms = [struct.pack(f"<{len(ids)}I", *ids), tokenizer.decode(ids, skip_special_tokens=False).encode()]
         expected.append((row["doc_id"], len(ids), *(hashlib.sha256(form).hexdigest() for form in forms)))
     assert tuples(jobs.token_digests(spark, folders["sample"])) == sorted(expected)
+
+
+def test_rows_can_keep_their_order(spark, tokenizer):
+    numbers = random.Random(0).choices(range(40), k=300)
+    docs = small_frame(spark, [(n, " ".join(prose(5, n))) for n in numbers], "doc_id long, text string")
+    encoded = bpe.encode(docs, tokenizer, common_bytes=0, keep_order=True)
+    assert rows(bpe.decode(encoded, tokenizer).select("doc_id", "text")) == rows(docs)

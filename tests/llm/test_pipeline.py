@@ -30,7 +30,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folders):
     assert ids["exact_dedup"] == [1, 3, 4, 5, None]
     assert ids["simhash_near_dedup"] == [1, 3, 5, None]
     assert set(ids["mix_sources"]) <= {1, 3, 5, None} and ids["mix_sources"].count(5) > 1
-    assert ids["bpe"] == ids["mix_sources"]
+    assert rows(results["bpe"].select("doc_id")) == rows(results["mix_sources"].select("doc_id"))
     for name, _ in corpus_pipeline.STAGES[:-1]:
         assert results[name].dtypes == docs.dtypes
 

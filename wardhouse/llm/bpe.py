@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from wardhouse.errors import ConfigurationError
-from wardhouse.llm.rows import document_key, pack, store, unpack
+from wardhouse.llm.rows import document_key, pack, row_no, store, unpack
 from wardhouse.llm.words import as_bytes, limit_batches, slices
 from wardhouse.sources.literals import small_frame
 from wardhouse.sources.scratch import discard
@@ -56,12 +56,15 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
     return tokenizer
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer, common_bytes: int = COMMON_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer: Tokenizer, common_bytes: int = COMMON_BYTES, keep_order: bool = False
+) -> DataFrame:
     """Replace ``text`` by its ``token_ids``, and by ``token_bytes``, the same as little-endian 32-bit integers.
 
     Common words, which would be hot keys, get their ids from a broadcast part of the word table of
     at most ``common_bytes``. The rare ones are joined to the rest of it and return to their
-    document by position. Texts are compressed for that one shuffle.
+    document by position. Texts are compressed for that one shuffle, which brings a document's
+    copies together. With ``keep_order`` a second one restores the order in which the rows came.
 
     Every row comes back, repeated rows and null ids too, and the results replace columns of the
     same name. A null text has no tokens. A special token's spelling becomes that token.
@@ -116,10 +119,12 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, common_bytes: int = COMMON_BYT
         .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare_ids"))
     )
     discard(table)
-    rows = pack(docs, key=document_key(), packed_text=compressed("text"))
+    rows = pack(docs, key=document_key(), packed_text=compressed("text"), row_no=row_no())
     rows = rows.withColumn("row", F.col("row").dropFields("text")).join(rare_ids.hint("merge"), "key", "left")
+    if keep_order:
+        rows = rows.orderBy("row_no")
     results = StructType.fromDDL("token_ids array<int>, token_bytes binary")
-    encoded = rows.drop("key").mapInArrow(assemble, StructType([rows.schema["row"], *results]))
+    encoded = rows.drop("key", "row_no").mapInArrow(assemble, StructType([rows.schema["row"], *results]))
     return unpack(encoded, **{name: F.col(name) for name in results.names})
 
 

@@ -109,10 +109,12 @@ def judge_pages(pages: DataFrame, links: DataFrame | None = None, rules: Sequenc
     return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
 
 
-def round_trip(docs: DataFrame, tokenizer_path: str | None = None, keep_tokens: bool = True) -> DataFrame:
+def round_trip(
+    docs: DataFrame, tokenizer_path: str | None = None, keep_tokens: bool = True, keep_order: bool = False
+) -> DataFrame:
     """Encode and decode every row: ``doc_id``, ``n_tokens``, ``ids_sha256``, ``token_bytes``, ``decoded_sha256``."""
     tokenizer = bpe.load_tokenizer(tokenizer_path)
-    encoded = bpe.encode(docs.select("doc_id", "text"), tokenizer).selectExpr(
+    encoded = bpe.encode(docs.select("doc_id", "text"), tokenizer, keep_order=keep_order).selectExpr(
         "doc_id", "bigint(size(token_ids)) AS n_tokens", "sha2(token_bytes, 256) AS ids_sha256", "* EXCEPT (doc_id)"
     )
     decoded = bpe.decode(encoded if keep_tokens else encoded.drop("token_bytes"), tokenizer)

@@ -64,7 +64,8 @@ def encode(
     Common words, which would be hot keys, get their ids from a broadcast part of the word table of
     at most ``common_bytes``. The rare ones are joined to the rest of it and return to their
     document by position. Texts are compressed for that one shuffle, which brings a document's
-    copies together. With ``keep_order`` a second one restores the order in which the rows came.
+    copies together. With ``keep_order`` a second one restores the order in which the rows came,
+    which must be the same each time they are read, as that of a stored table is.
 
     Every row comes back, repeated rows and null ids too, and the results replace columns of the
     same name. A null text has no tokens. A special token's spelling becomes that token.

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from wardhouse.errors import ConfigurationError
 from wardhouse.llm.rows import document_key, pack, store, unpack
 from wardhouse.llm.words import Words, as_bytes, slices
+from wardhouse.operators.parallelism import HEAVY_KEYS
 from wardhouse.sources.scratch import discard
 
 # Perfect difference sets, the smallest difference covers there are, by period.
@@ -34,10 +35,10 @@ COVERS = {
     73: (0, 1, 3, 7, 15, 31, 36, 54, 63),
 }
 
-# One document in so many is also read ahead, and at most so many of the runs that those share are
-# broadcast. Both only decide which task settles a row, never the result.
+# One document in so many is also read ahead, and a run with so many copies among those is common.
+# Both only decide which task settles a row, never the result.
 PREVIEW_EVERY = 128
-COMMON_RUNS = 50_000
+COMMON_COPIES = 4
 
 OCCURRENCES = "low long, high long, doc_id long, text_hash long, position int, shared boolean, later boolean"
 CUT = "n_words long, n_removed long, removed_spans array<array<long>>, kept_text string"
@@ -128,14 +129,15 @@ def _dealt_out(occurrences: DataFrame, preview: DataFrame) -> DataFrame:
 
     Such a copy needs no other row, and no row needs it. The earliest document of the preview that
     has a common run proves all copies with larger ids to be later. So however common the run is,
-    only about ``PREVIEW_EVERY`` documents' copies of it still meet in one task.
+    only about ``PREVIEW_EVERY`` documents' copies of it still meet in one task. The ``HEAVY_KEYS``
+    commonest runs are broadcast; all copies of the others are compared after the shuffle.
     """
     common = (
         preview.groupBy("low", "high")
         .agg(F.min("doc_id").alias("witness"), F.max("doc_id").alias("last"), F.count("*").alias("size"))
-        .where("witness < last")
+        .where(f"witness < last AND size >= {COMMON_COPIES}")
         .orderBy(F.desc("size"), "low", "high")
-        .limit(COMMON_RUNS)
+        .limit(HEAVY_KEYS)
     )
     later = F.col("later") | (F.col("witness") < F.col("doc_id")).eqNullSafe(True)
     return occurrences.join(F.broadcast(common.select("low", "high", "witness")), ["low", "high"], "left").withColumns({

@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 import xxhash
 
-from tests.llm.corpus import documents, prose, tuples, with_clashes, words
-from wardhouse.llm import jobs
+from tests.llm.corpus import documents, plan, prose, tuples, with_clashes, words
+from wardhouse.llm import jobs, rows
 from wardhouse.llm.components import connected_components
 from wardhouse.llm.simhash import drop_near_copies, find_near_copies, near_fingerprints
 from wardhouse.sources.literals import small_frame
@@ -89,3 +89,18 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns
     assert tuples(kept, "doc_id") == [(1,), (3,), (5,), (6,), (None,)]
     assert find_near_copies(documents(spark, [])).count() == 0
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    plans, materialize = [], rows.materialize
+    monkeypatch.setattr(rows, "materialize", lambda frame: plans.append(plan(frame)) or materialize(frame))
+    return plans
+
+
+def test_dropping_near_copies_broadcasts_neither_variants_nor_kept_keys(spark, stored_plans):
+    kept = drop_near_copies(documents(spark, [" ".join(prose(30, seed)) for seed in range(20)]))
+    joins = [text for text in stored_plans if "wildcard" in text or "partner" in text]
+    assert len(joins) == 2
+    assert not any("BroadcastExchange" in text for text in [*joins, plan(kept)])
+    assert kept.count() == 20

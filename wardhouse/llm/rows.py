@@ -56,13 +56,14 @@ def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs`` for each of the distinct document ``keys``. The other columns settle ties.
 
     Rows are ranked before the join, so that each task sends on only one of its repeats of a row.
+    The keys are never broadcast: they grow with the corpus, and take far more memory than their files suggest.
     """
     others = F.to_json(F.struct("*").dropFields("text"))
     # With exactly the type of the other side, the join can reuse the window's shuffle.
     key = document_key().cast(keys.schema["key"].dataType)
     rows = pack(docs, key=key, others=F.xxhash64(others))
     numbered = rows.withColumn("number", F.row_number().over(Window.partitionBy("key").orderBy("others")))
-    return unpack(numbered.where("number = 1").join(keys, "key"))
+    return unpack(numbered.where("number = 1").join(keys.hint("merge"), "key"))
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, on: str, column: str, spread_by: str) -> DataFrame:

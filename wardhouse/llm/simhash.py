@@ -3,6 +3,9 @@
 Fingerprints that differ in at most k bits are cut into k // 2 + 1 segments, so that one segment
 differs in at most one bit. Two values of a segment differ in one bit exactly if they become equal
 when that bit is replaced by a wildcard, so an equality join on these variants finds all candidates.
+
+Spark sizes exploded rows by the table that they came from, and would gather millions of variants on
+the driver to broadcast them. So every join between tables that grow with the corpus is a merge join.
 """
 
 from itertools import combinations, pairwise
@@ -82,15 +85,15 @@ def near_fingerprints(fingerprints: DataFrame, max_distance: int = 2, crowd: int
 
     candidates = (
         matches.where(F.col("size") <= crowd)
-        .join(members.toDF("one", "segment", "value"), ["segment", "value"])
-        .join(members.toDF("other", "segment", "partner"), ["segment", "partner"])
+        .join(members.toDF("one", "segment", "value").hint("merge"), ["segment", "value"])
+        .join(members.toDF("other", "segment", "partner").hint("merge"), ["segment", "partner"])
         .where("value != partner OR one < other")
     )
     verified = candidates.where(F.bit_count(F.col("one").bitwiseXOR(F.col("other"))) <= max_distance)
     links = verified.select("one", "other")
     crowded = matches.where(F.col("size") > crowd).selectExpr("segment", "explode(array(value, partner)) AS value")
     if not crowded.isEmpty():
-        in_crowds = members.join(crowded.distinct().hint("rebalance"), ["segment", "value"], "left_semi")
+        in_crowds = members.join(crowded.distinct().hint("rebalance").hint("merge"), ["segment", "value"], "left_semi")
         links = links.union(_meet_halfway(in_crowds.select("fingerprint").distinct(), max_distance))
     links = store(links)
     discard(sizes, matches)
@@ -106,7 +109,7 @@ def _matching_values(sizes: DataFrame, spans: list[tuple[int, int]]) -> DataFram
     signature = ["wildcard", "variant"]
     unset = variants.where("value != variant").select(*signature, "segment", "size")
     was_set = variants.where("value = variant").select(*signature, F.col("size").alias("partner_size"))
-    one_bit = unset.join(was_set, signature).selectExpr(
+    one_bit = unset.join(was_set.hint("merge"), signature).selectExpr(
         "segment", "variant ^ wildcard AS value", "variant AS partner", "greatest(size, partner_size) AS size"
     )
     return one_bit.union(sizes.where("size > 1").select("segment", "value", "value", "size"))
@@ -120,7 +123,7 @@ def _meet_halfway(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         flipped = fingerprints.withColumn("flip", F.explode(flips))
         return flipped.selectExpr("fingerprint ^ flip AS halfway", f"fingerprint AS {name}")
 
-    pairs = within(max_distance // 2, "one").join(within((max_distance + 1) // 2, "other"), "halfway")
+    pairs = within(max_distance // 2, "one").join(within((max_distance + 1) // 2, "other").hint("merge"), "halfway")
     return pairs.where("one < other").select("one", "other")
 
 
@@ -132,7 +135,7 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Da
     members = store(docs.select(document_key().alias("key"), fingerprint, row_no()))
     distinct = store(members.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("size")))
     links = near_fingerprints(distinct, max_distance)
-    roots = connected_components(links).toDF("fingerprint", "root")
+    roots = connected_components(links).toDF("fingerprint", "root").hint("merge")
     rooted = store(distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
     leaders = store(rooted.groupBy("root").agg(F.min("first").alias("leader"), F.count("*").alias("size")))
     classes = store(join_groups(rooted, leaders, "root", "leader", "fingerprint"))

@@ -104,3 +104,11 @@ def test_dropping_near_copies_broadcasts_neither_variants_nor_kept_keys(spark, s
     assert len(joins) == 2
     assert not any("BroadcastExchange" in text for text in [*joins, plan(kept)])
     assert kept.count() == 20
+
+
+def test_crowded_fingerprints_are_linked_without_a_broadcast(spark, stored_plans):
+    fingerprints = rows.store(spark.range(32).toDF("fingerprint"))
+    links = near_fingerprints(fingerprints, crowd=2)
+    assert set(tuples(links)) == {pair for pair in combinations(range(32), 2) if distance(*pair) <= 2}
+    assert "halfway" in stored_plans[-1]
+    assert not any("BroadcastExchange" in text for text in stored_plans)

@@ -2,7 +2,8 @@
 
 Both operators are aggregations rather than windows: each task thins out its own rows before
 the shuffle, so a key with millions of copies costs one row per task. Columns that the caller
-doesn't use are pruned one by one.
+doesn't use are pruned one by one. Rows that already have the column ``count_as``, from an
+earlier pass, count that many times.
 """
 
 from collections.abc import Callable, Sequence
@@ -29,7 +30,8 @@ def _keep(
     count_as: str | None,
 ) -> DataFrame:
     rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    picked = [pick(name, rank).alias(name) for name in rows.columns if name not in key]
+    columns = [name for name in rows.columns if name != count_as]
+    picked = [pick(name, rank).alias(name) for name in columns if name not in key]
     counts = [count_as] if count_as else []
-    kept = rows.groupBy(*key).agg(*picked, *(F.count("*").alias(name) for name in counts))
-    return kept.select(*rows.columns, *counts)
+    count = F.sum(count_as) if count_as in rows.columns else F.count("*")
+    return rows.groupBy(*key).agg(*picked, *(count.alias(name) for name in counts)).select(*columns, *counts)

@@ -1,5 +1,6 @@
 """Keeping all cores busy, when a table has few splits or a key has many rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,9 @@ HEAVY_KEYS = 10_000
 
 SALTS_PER_TASK = 8
 
+# One task sorts or aggregates this many rows in a few hundred MB.
+TASK_ROWS = 600_000
+
 
 def spread(scan: DataFrame, unique_column: str) -> DataFrame:
     """Deal a scan's rows out to all cores before costly work, if its splits would leave most of them idle.
@@ -23,6 +27,16 @@ def spread(scan: DataFrame, unique_column: str) -> DataFrame:
     return scan.repartition(cores, unique_column) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
+def gather(rows: DataFrame, size: int, *key: str) -> DataFrame:
+    """Partition about ``size`` rows by a key without heavy values, so that more rows mean more tasks, not larger ones.
+
+    Spark itself goes by compressed bytes, which for repetitive rows are a small part of the memory that they take.
+    """
+    if size <= TASK_ROWS:
+        return rows.repartition(*key)
+    return rows.repartition(max(math.ceil(size / TASK_ROWS), rows.sparkSession.sparkContext.defaultParallelism), *key)
+
+
 def look_up(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     """Left-join rows, among which one key may be very common, to an aggregate with one row per key.
 

@@ -23,6 +23,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# As plain text, a feed takes over ten times the space of its Parquet table.
+_COMPRESSION = {"compression": "gzip", "zlib.compress.level": "FOUR"}
+
 
 class Contents(NamedTuple):
     """A table's number of records, their bytes as unquoted text, those of the widest, and a checksum."""
@@ -50,13 +53,13 @@ def measure(table: DataFrame) -> Contents:
 
 
 def write_csv(table: DataFrame, path: str) -> Contents:
-    """Write a table to a new folder, in enough files to keep the cores busy, and describe what was written."""
+    """Write a table to a new folder, in enough gzip files to keep the cores busy, and describe what was written."""
     contents = measure(table)
     per_core = contents.n_bytes / table.sparkSession.sparkContext.defaultParallelism
     files = contents.n_bytes / min(max(per_core, MIN_FILE_BYTES), USUAL_FILE_BYTES)
     # Quoting can make a record up to three times as wide.
     per_file = min(math.ceil(contents.records / max(files, 1)), MAX_FILE_BYTES // max(3 * contents.widest, 1))
-    table.write.options(**_DIALECT, maxRecordsPerFile=max(per_file, 1)).csv(path)
+    table.write.options(**_DIALECT, **_COMPRESSION, maxRecordsPerFile=max(per_file, 1)).csv(path)
     return contents
 
 

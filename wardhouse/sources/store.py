@@ -12,7 +12,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -91,7 +91,7 @@ class Draft(Release):
     def replace_split(self, names: Sequence[str], rows: DataFrame, destination: Column) -> None:
         """Replace several tables in one pass; ``destination`` gives each row's table."""
         parent = f"data/{names[0]}/{uuid.uuid4().hex}"
-        rows.withColumn("table", destination).write.partitionBy("table").parquet(self.store.folder.path(parent))
+        _writer(rows.withColumn("table", destination)).partitionBy("table").parquet(self.store.folder.path(parent))
         for name in names:
             folder = f"{parent}/table={name}"
             self._finish(name, Layout(rows.schema.jsonValue(), [folder] if self.store.folder.exists(folder) else []))
@@ -135,7 +135,7 @@ class Draft(Release):
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"data/{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(self.store.folder.path(folder))
+        _writer(rows).parquet(self.store.folder.path(folder))
         return folder
 
     def _finish(self, name: str, layout: Layout) -> None:
@@ -192,5 +192,10 @@ def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     return {name: counts.get(number, 0) for number, name in enumerate(tables)}
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """Every release is kept, so tables are compressed with zstd unless the session names a codec."""
+    return rows.write.option("compression", rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd"))
+
+
 def _release_file(version: int) -> str:
     return f"releases/{version:010d}.json"

@@ -4,8 +4,8 @@ A *line* is a row of the feed. A *figure* is what a place reports for one day an
 be sent any number of times, and the usable line with the highest ``line_no`` is its current
 value. A *series* is the figures of one place and label.
 
-Only lines can pile up under one key. They are reduced to figures by an aggregation, before
-anything is gathered by place; after that a series has at most one row per calendar day.
+Only lines can pile up under one key. Where they do, they are reduced to figures by an aggregation
+before anything is gathered by place; a series has at most one figure per calendar day.
 """
 
 from collections.abc import Sequence
@@ -21,6 +21,7 @@ from wardhouse.operators.dedupe import keep_last
 from wardhouse.operators.outliers import score_outliers
 from wardhouse.operators.parallelism import spread
 from wardhouse.sources.tables import read_table
+from wardhouse.staging.volume import Volume
 
 # The feed's columns and their names once staged.
 STAGED_NAMES = {
@@ -33,6 +34,8 @@ STAGED_NAMES = {
 
 FIGURE_KEY = ["source_location_code", "event_date", "source_indicator_label"]
 SERIES_KEY = ["source_location_code", "source_indicator_label"]
+# The meaning follows from the label. Naming it lets a filter on a measure pass below aggregations and windows.
+_SERIES = ["source_location_code", "meaning_no", "source_indicator_label"]
 STAGED_COLUMNS = [
     "line_no",
     "source_location_code",
@@ -89,6 +92,16 @@ def current_figures(lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return keep_last(lines, [*scope, *FIGURE_KEY, "meaning_no"], ["line_no"], count_as="times_sent")
 
 
+def gathered_figures(lines: DataFrame, volume: Volume, key: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """``current_figures``, partitioned by series or by place. Most lines take just one shuffle to get there."""
+
+    def winners(rows: DataFrame) -> DataFrame:
+        # With the keys in this order, a sort for the aggregation also serves the series windows.
+        return keep_last(rows, [*_SERIES, "event_date"], ["line_no"], count_as="times_sent")
+
+    return winners(volume.gather(lines.withColumn("times_sent", F.lit(1).cast("long")), winners, *key))
+
+
 def describe_figures(figures: DataFrame) -> DataFrame:
     """Spell out the label's attributes and flag negative values."""
     return figures.withColumns(
@@ -103,9 +116,7 @@ def score_figures(figures: DataFrame, scope: Sequence[str] = (), by_place: bool
     and the series windows all reuse without another shuffle. That needs ``places_have_few_labels``.
     """
     gathered = figures.repartition(*scope, "source_location_code") if by_place else figures
-    # The meaning follows from the label. Naming it lets a filter on a measure pass below the windows.
-    series = [*scope, "source_location_code", "meaning_no", "source_indicator_label"]
-    return describe_figures(score_outliers(gathered, series, "metric_value"))
+    return describe_figures(score_outliers(gathered, [*scope, *_SERIES], "metric_value"))
 
 
 def places_have_few_labels(rows: DataFrame, code: str = "iso_code", label: str = "indicator") -> bool:

@@ -13,6 +13,7 @@ from wardhouse.session import concurrently, run_together
 from wardhouse.sources.store import Draft, Release, Store
 from wardhouse.sources.tables import EXPECTED_COLUMNS, read_table, require_columns
 from wardhouse.staging import activity, geography
+from wardhouse.staging.volume import Volume
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +45,8 @@ def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def store_activity(draft: Draft, raw: DataFrame, strict: bool = False) -> None:
     """Stage the activity feed, quarantining in the same pass the figures with unrecognised labels."""
-    figures = activity.current_figures(activity.typed_lines(spread(raw, "line_no")).where(activity.is_usable()))
+    lines = activity.typed_lines(spread(raw, "line_no")).where(activity.is_usable())
+    figures = activity.gathered_figures(lines, Volume.of(raw))
     staged = STAGED_TABLES["hospital_activity"]
     draft.replace_split(
         [staged, UNRECOGNISED],

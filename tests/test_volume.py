@@ -64,3 +64,7 @@ def test_staging_keeps_tasks_small_and_counts_every_line(spark, resent, tmp_path
 
 def test_a_large_feed_is_staged_like_a_small_one(as_if_large):
     as_if_large("stage_hospital_activity")
+
+
+def test_rejects_of_quiet_and_busy_places(as_if_large):
+    as_if_large("activity_rejects")

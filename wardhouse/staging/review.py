@@ -15,11 +15,12 @@ from wardhouse.staging.activity import (
     FIGURE_KEY,
     SERIES_KEY,
     current_figures,
+    is_usable,
     recognised_lines,
     score_figures,
     typed_lines,
-    usable_lines,
 )
+from wardhouse.staging.volume import Volume
 
 
 def label_inventory(raw: DataFrame) -> DataFrame:
@@ -37,9 +38,18 @@ def label_inventory(raw: DataFrame) -> DataFrame:
 
 def rejected_lines(raw: DataFrame) -> DataFrame:
     """Every line that doesn't reach the warehouse, as it was sent, with the first reason that applies."""
-    # Only a figure that was sent more than once can have superseded lines.
-    figures = usable_lines(raw).groupBy(*FIGURE_KEY).agg(F.max("line_no").alias("winner"), F.count("*").alias("size"))
-    lines = join_group_value(typed_lines(raw), materialize(figures.where("size > 1")), FIGURE_KEY, "winner", "line_no")
+
+    def join_winners(lines: DataFrame) -> DataFrame:
+        usable = lines.where(is_usable())
+        figures = usable.groupBy(*FIGURE_KEY).agg(F.max("line_no").alias("winner"), F.count("*").alias("size"))
+        # Only a figure that was sent more than once can have superseded lines.
+        return join_group_value(lines, materialize(figures.where("size > 1")), FIGURE_KEY, "winner", "line_no")
+
+    def find_winners_in_task(lines: DataFrame) -> DataFrame:
+        last_usable = F.max(F.when(is_usable(), F.col("line_no")))
+        return lines.withColumn("winner", last_usable.over(Window.partitionBy(*FIGURE_KEY)))
+
+    lines = Volume.of(raw).per_place(typed_lines(raw), join_winners, find_winners_in_task)
     reason = (
         F.when(F.isnull("source_location_code"), "missing_code")
         .when(F.isnull("event_date"), "bad_date")

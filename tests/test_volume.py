@@ -9,6 +9,7 @@ from tests import tables
 from tests.comparison import assert_same_table
 from wardhouse import catalog
 from wardhouse.operators import parallelism
+from wardhouse.plans.star import Star
 from wardhouse.sources import csv_files
 from wardhouse.sources.tables import read_table
 from wardhouse.sources.workspace import Workspace
@@ -68,3 +69,11 @@ def test_a_large_feed_is_staged_like_a_small_one(as_if_large):
 
 def test_rejects_of_quiet_and_busy_places(as_if_large):
     as_if_large("activity_rejects")
+
+
+def test_stored_figures_are_pivoted_in_small_tasks(spark, resent, tmp_path):
+    draft = Workspace(spark, str(tmp_path / "out")).staged.draft()
+    store_activity(draft, read_table(spark, resent, "hospital_activity").where("line_no < 2000"))
+    tasks = Star(spark, [draft]).readings.groupBy(F.spark_partition_id()).count()
+    facts, largest = tasks.agg(F.sum("count"), F.max("count")).first()
+    assert facts == 1000 and largest <= 100

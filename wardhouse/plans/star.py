@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from wardhouse.errors import MissingTableError
 from wardhouse.models import dimensions, facts, marts
-from wardhouse.operators.parallelism import spread
+from wardhouse.operators.parallelism import gather, spread
 from wardhouse.session import concurrently
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.store import Release
 from wardhouse.sources.tables import read_table
 from wardhouse.sources.workspace import Workspace
 from wardhouse.staging import activity, geography
+from wardhouse.staging.volume import PLACE
 
 BUILD_STAMP = "warehouse_built_at"
 
@@ -193,7 +194,7 @@ class Star:
         if self.is_stored("staged_activity"):
             accepted = self.stg_hospital_activity
             by_place = activity.places_have_few_labels(self._accepted_figures, *activity.SERIES_KEY)
-            return facts.readings(accepted.repartition("source_location_code") if by_place else accepted)
+            return facts.readings(gather(accepted, self.staged_activity.count(), PLACE) if by_place else accepted)
         by_place = activity.places_have_few_labels(self._feed("hospital_activity"))
         return facts.readings(facts.accepted_activity(activity.score_figures(self._figures, by_place=by_place)))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests import tables
 from tests.comparison import assert_same_table
 from wardhouse import catalog
+from wardhouse.incremental import ledger
 from wardhouse.operators import parallelism
 from wardhouse.plans.star import Star
 from wardhouse.sources import csv_files
@@ -77,3 +78,8 @@ def test_stored_figures_are_pivoted_in_small_tasks(spark, resent, tmp_path):
     tasks = Star(spark, [draft]).readings.groupBy(F.spark_partition_id()).count()
     facts, largest = tasks.agg(F.sum("count"), F.max("count")).first()
     assert facts == 1000 and largest <= 100
+
+
+def test_merging_loads_that_touch_too_many_series_to_broadcast(as_if_large, monkeypatch):
+    monkeypatch.setattr(ledger, "BROADCAST_KEYS", -1)
+    as_if_large("merge_fact_increments")

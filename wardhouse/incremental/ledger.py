@@ -9,42 +9,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.labels import label_attributes
+from wardhouse.operators.parallelism import gather
 from wardhouse.sources.store import Draft
-from wardhouse.staging.activity import FIGURE_KEY, current_figures, recognised_lines
+from wardhouse.staging.activity import FIGURE_KEY, SERIES_KEY, current_figures, gathered_figures, recognised_lines
+from wardhouse.staging.volume import PLACE, Volume
 
 LEDGER = "ledger"
 
 # Once this many loads are stored side by side, they are rewritten without their beaten lines.
 MAX_LOADS = 16
 
+# The keys that a load touches are broadcast up to this many.
+BROADCAST_KEYS = 100_000
+
 
 def record_load(draft: Draft, raw: DataFrame) -> DataFrame:
     """Add a load of feed lines to the ledger, and return the entries that it contributed."""
     if LEDGER in draft and len(draft.tables[LEDGER].folders) >= MAX_LOADS:
-        draft.replace(LEDGER, _entries(draft.read(LEDGER)))
-    return draft.append(LEDGER, _entries(recognised_lines(raw)))
+        entries = draft.read(LEDGER)
+        draft.replace(LEDGER, _entries(current_figures(gather(entries, entries.count(), *SERIES_KEY))))
+    return draft.append(LEDGER, _entries(gathered_figures(recognised_lines(raw), Volume.of(raw))))
 
 
-def figures_of(entries: DataFrame, touched: DataFrame) -> DataFrame:
+def figures_of(entries: DataFrame, touched: DataFrame, size: int) -> DataFrame:
     """The current figures among the ledger's entries that match a row of ``touched``.
 
     A figure has one entry per load at most, so entries can be gathered by place straight away,
-    and that one shuffle serves everything up to the facts.
+    and that one shuffle serves everything up to the facts. ``size`` is the number of entries.
     """
-    return current_figures(entries.join(touched, touched.columns, "left_semi").repartition("source_location_code"))
-
-
-def _entries(lines: DataFrame) -> DataFrame:
-    """The winners among lines. Files are sorted by month, so that a read of some months skips the others."""
-    return (
-        current_figures(lines)
-        .select(
-            *FIGURE_KEY,
-            "meaning_no",
-            "line_no",
-            "metric_value",
-            label_attributes(F.col("meaning_no"))["base_indicator_code"].alias("base_indicator_code"),
-            F.trunc("event_date", "month").alias("month"),
-        )
-        .sortWithinPartitions("month")
-    )
+    return current_figures(touched_by_place(entries, touched, size))
+
+
+def touched_by_place(rows: DataFrame, touched: DataFrame, size: int) -> DataFrame:
+    """The rows that match a row of the stored table ``touched``, partitioned by place.
+
+    A short list is broadcast, so that only matching rows move. A long one joins the rows where they were gathered.
+    """
+    if touched.count() <= BROADCAST_KEYS:
+        return gather(rows.join(F.broadcast(touched), touched.columns, "left_semi"), size, PLACE)
+    # Spark would replace two shuffles that lead straight into a join by its own. The distinct keeps these.
+    keys = gather(touched, size, PLACE).distinct().hint("shuffle_hash")
+    return gather(rows, size, PLACE).join(keys, touched.columns, "left_semi")
+
+
+def _entries(figures: DataFrame) -> DataFrame:
+    """Figures as they are stored. Files are sorted by month, so that a read of some months skips the others."""
+    return figures.select(
+        *FIGURE_KEY,
+        "meaning_no",
+        "line_no",
+        "metric_value",
+        label_attributes(F.col("meaning_no"))["base_indicator_code"].alias("base_indicator_code"),
+        F.trunc("event_date", "month").alias("month"),
+    ).sortWithinPartitions("month")

@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from wardhouse.errors import ConflictError
 from wardhouse.functions.labels import over_time
 from wardhouse.functions.periods import year_month
-from wardhouse.incremental.ledger import LEDGER, figures_of, record_load
+from wardhouse.incremental.ledger import LEDGER, figures_of, record_load, touched_by_place
 from wardhouse.models.facts import FACT_KEY, FACT_SERIES, accepted_activity, readings
 from wardhouse.models.marts import at_peak
 from wardhouse.operators.changes import DELETED, changes_between
+from wardhouse.operators.parallelism import JOIN_IN_PLACE, gather
+from wardhouse.session import default_settings
+from wardhouse.sources.scratch import discard, materialize
 from wardhouse.sources.store import Draft
-from wardhouse.staging.activity import score_figures
+from wardhouse.staging.activity import SERIES_KEY, places_have_few_labels, score_figures
+from wardhouse.staging.volume import PLACE
 
 FACTS = "facts"
 MONTHS = "months"
@@ -28,12 +32,17 @@ def merge_facts(draft: Draft, raw: DataFrame) -> None:
     """
     load = record_load(draft, raw)
     if FACTS not in draft:
-        draft.replace(FACTS, _facts(load))
+        draft.replace(FACTS, _facts(_by_place(load)))
         return
-    touched = load.select("source_location_code", "base_indicator_code").distinct()
-    fresh = _facts(figures_of(draft.read(LEDGER), touched))
-    stored = draft.read(FACTS).join(touched.toDF(*FACT_SERIES), FACT_SERIES, "left_semi")
-    draft.merge(FACTS, changes_between(stored, fresh, FACT_KEY), FACT_KEY)
+    touched = materialize(load.select("source_location_code", "base_indicator_code").distinct())
+    entries = draft.read(LEDGER)
+    size = entries.count()
+    fresh = _facts(figures_of(entries, touched, size))
+    # Filtered before its pending changes are applied, the table is shuffled once, and only where it is touched.
+    stored = draft.read(FACTS, lambda rows: touched_by_place(rows, touched.toDF(*FACT_SERIES), size))
+    with default_settings(draft.store.spark, JOIN_IN_PLACE):
+        draft.merge(FACTS, changes_between(stored, fresh, FACT_KEY), FACT_KEY)
+    discard(touched)
 
 
 def refresh_months(draft: Draft, raw: DataFrame) -> None:
@@ -45,7 +54,9 @@ def refresh_months(draft: Draft, raw: DataFrame) -> None:
     # The calendar bounds this list, and as a plain filter it reaches the ledger's files.
     months = [row.month for row in load.select("month").distinct().collect()]
     touched = load.select("source_location_code", "base_indicator_code", "month").distinct()
-    figures = figures_of(draft.read(LEDGER).where(F.col("month").isin(months)), touched)
+    entries = draft.read(LEDGER).where(F.col("month").isin(months))
+    size = entries.count()
+    figures = figures_of(entries, touched, size)
     key = [*FACT_SERIES, "month"]
     fresh = _labelled(touched.toDF(*key).join(_months(figures), key, "left"))
     changes = fresh.withColumns({"was_refreshed": F.lit(True), DELETED: F.isnull("days_observed")})
@@ -68,6 +79,10 @@ def upsert_places(draft: Draft, places: DataFrame) -> None:
         raise ConflictError(f"{shared['count']} codes share the key {shared.location_key}")
 
 
+def _by_place(figures: DataFrame) -> DataFrame:
+    return gather(figures, figures.count(), PLACE) if places_have_few_labels(figures, *SERIES_KEY) else figures
+
+
 def _facts(figures: DataFrame) -> DataFrame:
     return readings(accepted_activity(score_figures(figures))).drop("reported_per_100k")
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DELETED = "_deleted"
@@ -20,3 +20,9 @@ def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> Da
     """The table after at most one change per key. If the changes are few, it is not shuffled."""
     untouched = rows.join(changes.select(*key), list(key), "left_anti")
     return untouched.select(*rows.columns).union(changes.where(~F.col(DELETED)).select(*rows.columns))
+
+
+def latest_changes(changes: DataFrame, key: Sequence[str], set_no: str) -> DataFrame:
+    """Each key's row from the last set that has one. The number of sets bounds the window."""
+    is_latest = F.lead(set_no).over(Window.partitionBy(*key).orderBy(set_no)).isNull()
+    return changes.withColumn("_is_latest", is_latest).where("_is_latest").drop("_is_latest", set_no)

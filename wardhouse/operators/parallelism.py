@@ -16,6 +16,9 @@ SALTS_PER_TASK = 8
 # One task sorts or aggregates this many rows in a few hundred MB.
 TASK_ROWS = 600_000
 
+# Lets two tables that were gathered alike be joined on a longer key without moving again.
+JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def spread(scan: DataFrame, unique_column: str) -> DataFrame:
     """Deal a scan's rows out to all cores before costly work, if its splits would leave most of them idle.

@@ -8,7 +8,7 @@ is overwritten or deleted. A store expects one writer at a time.
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardhouse.errors import MissingTableError
-from wardhouse.operators.changes import DELETED, apply_changes
+from wardhouse.operators.changes import DELETED, apply_changes, latest_changes
 from wardhouse.operators.dedupe import keep_last
 from wardhouse.sources.folder import Folder
 from wardhouse.sources.literals import small_frame
@@ -48,17 +48,21 @@ class Release:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """A table with its changes applied. ``narrow`` filters and partitions rows by their key before that."""
         if name not in self.tables:
             raise MissingTableError(f"{self.store.folder.root} has no table {name}")
         layout = self.tables[name]
         rows = self._scan(layout.folders, StructType.fromJson(layout.schema))
         if not layout.changes:
-            return rows
+            return narrow(rows) if narrow else rows
         schema = StructType.fromJson(layout.schema).add(DELETED, "boolean")
-        if len(layout.changes) == 1:
-            return apply_changes(rows, self._scan(layout.changes, schema), layout.key)
         sets = [self._scan([path], schema).withColumn("_set", F.lit(n)) for n, path in enumerate(layout.changes)]
+        if narrow:
+            stacked = reduce(DataFrame.union, sets, rows.withColumns({DELETED: F.lit(False), "_set": F.lit(-1)}))
+            return latest_changes(narrow(stacked), layout.key, "_set").where(~F.col(DELETED)).select(*rows.columns)
+        if len(sets) == 1:
+            return apply_changes(rows, sets[0], layout.key)
         return apply_changes(rows, keep_last(reduce(DataFrame.union, sets), layout.key, ["_set"]), layout.key)
 
     def row_counts(self, names: Iterable[str]) -> dict[str, int]:

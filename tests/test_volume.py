@@ -83,3 +83,8 @@ def test_stored_figures_are_pivoted_in_small_tasks(spark, resent, tmp_path):
 def test_merging_loads_that_touch_too_many_series_to_broadcast(as_if_large, monkeypatch):
     monkeypatch.setattr(ledger, "BROADCAST_KEYS", -1)
     as_if_large("merge_fact_increments")
+
+
+def test_refreshing_too_many_months_to_broadcast(as_if_large, monkeypatch):
+    monkeypatch.setattr(ledger, "BROADCAST_KEYS", -1)
+    as_if_large("refresh_changed_months")

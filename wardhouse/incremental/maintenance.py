@@ -49,18 +49,20 @@ def refresh_months(draft: Draft, raw: DataFrame) -> None:
     """Recompute the monthly figures that a load of feed lines touches, and delete those left without facts."""
     load = record_load(draft, raw)
     if MONTHS not in draft:
-        draft.replace(MONTHS, _labelled(_months(load)).withColumn("was_refreshed", F.lit(False)))
+        draft.replace(MONTHS, _labelled(_months(_by_place(load))).withColumn("was_refreshed", F.lit(False)))
         return
     # The calendar bounds this list, and as a plain filter it reaches the ledger's files.
     months = [row.month for row in load.select("month").distinct().collect()]
-    touched = load.select("source_location_code", "base_indicator_code", "month").distinct()
+    touched = materialize(load.select("source_location_code", "base_indicator_code", "month").distinct())
     entries = draft.read(LEDGER).where(F.col("month").isin(months))
     size = entries.count()
     figures = figures_of(entries, touched, size)
     key = [*FACT_SERIES, "month"]
-    fresh = _labelled(touched.toDF(*key).join(_months(figures), key, "left"))
+    fresh = _labelled(gather(touched.toDF(*key), size, PLACE).join(_months(figures).hint("merge"), key, "left"))
     changes = fresh.withColumns({"was_refreshed": F.lit(True), DELETED: F.isnull("days_observed")})
-    draft.merge(MONTHS, changes, MONTH_KEY)
+    with default_settings(draft.store.spark, JOIN_IN_PLACE):
+        draft.merge(MONTHS, changes, MONTH_KEY)
+    discard(touched)
 
 
 def place_key(code: Column) -> Column:

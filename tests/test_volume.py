@@ -88,3 +88,7 @@ def test_merging_loads_that_touch_too_many_series_to_broadcast(as_if_large, monk
 def test_refreshing_too_many_months_to_broadcast(as_if_large, monkeypatch):
     monkeypatch.setattr(ledger, "BROADCAST_KEYS", -1)
     as_if_large("refresh_changed_months")
+
+
+def test_comparing_large_releases(as_if_large):
+    as_if_large("compare_releases")

@@ -16,7 +16,7 @@ from wardhouse.sources.store import Release
 from wardhouse.sources.tables import read_table
 from wardhouse.sources.workspace import Workspace
 from wardhouse.staging import activity, geography
-from wardhouse.staging.volume import PLACE
+from wardhouse.staging.volume import PLACE, Volume
 
 BUILD_STAMP = "warehouse_built_at"
 
@@ -195,16 +195,18 @@ class Star:
             accepted = self.stg_hospital_activity
             by_place = activity.places_have_few_labels(self._accepted_figures, *activity.SERIES_KEY)
             return facts.readings(gather(accepted, self.staged_activity.count(), PLACE) if by_place else accepted)
-        by_place = activity.places_have_few_labels(self._feed("hospital_activity"))
-        return facts.readings(facts.accepted_activity(activity.score_figures(self._figures, by_place=by_place)))
+        return facts.readings(facts.accepted_activity(activity.score_figures(self._figures)))
 
     @cached_property
     def _figures(self) -> DataFrame:
-        return activity.current_figures(activity.recognised_lines(spread(self._feed("hospital_activity"), "line_no")))
+        raw = self._feed("hospital_activity")
+        volume, by_place = concurrently(self.spark, lambda ask: ask(raw), [Volume.of, activity.places_have_few_labels])
+        lines = activity.recognised_lines(spread(raw, "line_no"))
+        return activity.gathered_figures(lines, volume, [PLACE] if by_place else activity.SERIES_KEY)
 
     @cached_property
     def _accepted_figures(self) -> DataFrame:
-        """The accepted activity as the dimensions need it: without outlier flags and their shuffle."""
+        """The accepted activity as the dimensions need it: without outlier flags and their sort."""
         if self.is_stored("staged_activity"):
             return materialize(facts.series_ends(self.stg_hospital_activity))
         return facts.accepted_activity(activity.describe_figures(self._figures))

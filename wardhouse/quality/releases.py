@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.models.facts import FACT_KEY, FACT_SERIES
+from wardhouse.operators.parallelism import gather
 from wardhouse.sources.store import Release, Store
 from wardhouse.status import mark_failed
 
@@ -29,13 +30,16 @@ def review(old: Release, new: Release, audit: Store) -> DataFrame:
 def series_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per place code and measure: its facts and span in both releases, and those added, lost and restated.
 
-    Facts are matched by their natural key, since each build numbers its dimensions anew.
+    Facts are matched by their natural key, since each build numbers its dimensions anew. The calendar
+    bounds a series, so both releases are gathered by series, and matched and summed up after that one shuffle.
     """
     figures = F.struct("reported_value", "reported_per_million")
     before, after = old.select(*FACT_KEY, figures.alias("old")), new.select(*FACT_KEY, figures.alias("new"))
+    both = gather(before.unionByName(after, allowMissingColumns=True), old.count() + new.count(), *FACT_SERIES)
+    matched = both.groupBy(*FACT_KEY).agg(*(F.any_value(side, True).alias(side) for side in ("old", "new")))
     days = {side: F.when(F.isnotnull(side), F.col("event_date")) for side in ("old", "new")}
     ends = {"first": F.min, "last": F.max}
-    series = before.join(after, FACT_KEY, "full").groupBy(*FACT_SERIES).agg(
+    series = matched.groupBy(*FACT_SERIES).agg(
         *(F.count(day).alias(f"{side}_facts") for side, day in days.items()),
         *(ends[end](days[side]).alias(f"{side}_{end}_date") for side in days for end in ends),
         F.count_if(F.isnull("old")).alias("added_facts"),

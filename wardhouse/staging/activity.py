@@ -109,14 +109,13 @@ def describe_figures(figures: DataFrame) -> DataFrame:
     )
 
 
-def score_figures(figures: DataFrame, scope: Sequence[str] = (), by_place: bool = False) -> DataFrame:
+def score_figures(figures: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Describe the figures and test each against its series.
 
-    With ``by_place`` they leave partitioned by place, which the pivot into facts, the place lookups
+    Figures that were gathered by place stay so, which the pivot into facts, the place lookups
     and the series windows all reuse without another shuffle. That needs ``places_have_few_labels``.
     """
-    gathered = figures.repartition(*scope, "source_location_code") if by_place else figures
-    return describe_figures(score_outliers(gathered, [*scope, *_SERIES], "metric_value"))
+    return describe_figures(score_outliers(figures, [*scope, *_SERIES], "metric_value"))
 
 
 def places_have_few_labels(rows: DataFrame, code: str = "iso_code", label: str = "indicator") -> bool:

@@ -92,3 +92,7 @@ def test_refreshing_too_many_months_to_broadcast(as_if_large, monkeypatch):
 
 def test_comparing_large_releases(as_if_large):
     as_if_large("compare_releases")
+
+
+def test_the_nowcast_of_a_large_feed(as_if_large):
+    as_if_large("nowcast_recent_totals", "sample")

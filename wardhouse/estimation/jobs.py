@@ -14,6 +14,7 @@ from wardhouse.operators.clustering import with_clusters
 from wardhouse.plans.star import Star
 from wardhouse.sources.workspace import Workspace
 from wardhouse.staging.activity import read_lines, recognised_lines
+from wardhouse.staging.volume import Volume
 
 
 def forecast_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +46,9 @@ def cluster_pressure_profiles(spark: SparkSession, data_dir: str, groups: int =
 
 def nowcast_recent_totals(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Estimate the final regional totals of the weeks before ``as_of``, by default the last day reported on."""
-    lines = recognised_lines(read_lines(spark, data_dir))
+    raw = read_lines(spark, data_dir)
+    lines = recognised_lines(raw)
     day = as_of or lines.where(F.col("event_date") <= F.to_date("fetched_at")).agg(F.max("event_date")).first()[0]
     regions = country_regions(Star.open(spark, data_dir).places_by_code)
-    weeks = nowcast.place_weeks(lines, day)
+    weeks = nowcast.place_weeks(lines, day, Volume.of(raw))
     return nowcast.nowcast(nowcast.regional_weeks(weeks, regions, day))

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.labels import COUNT_UNIT, is_daily, is_flow, label_attributes
 from wardhouse.models.facts import FACT_KEY, FACT_SERIES
+from wardhouse.operators.dedupe import keep_last
 from wardhouse.sources.scratch import materialize
 from wardhouse.staging.activity import FIGURE_KEY
+from wardhouse.staging.volume import PLACE, Volume
 
 # The ages at which a week is mostly in, is no longer estimated, and is taken as final.
 MATURE_WEEKS = 2
@@ -31,24 +33,25 @@ MAX_RISE = 4
 QUANTILES = [0.05, 0.5, 0.95]
 
 
-def place_weeks(lines: DataFrame, as_of: date) -> DataFrame:
+def place_weeks(lines: DataFrame, as_of: date, volume: Volume | None = None) -> DataFrame:
     """Each series' counts by week as known on a day, and as they stood at each earlier age."""
     age_now = F.floor(F.datediff(F.lit(as_of), F.trunc("event_date", "week")) / 7).cast("int")
     weeks_known = F.floor(F.datediff(F.lit(as_of), F.to_date("fetched_at")) / 7)
     meaning = label_attributes(F.col("meaning_no"))
+    arrival_age = F.least(F.greatest(age_now - weeks_known, F.lit(0)), F.lit(RECENT_WEEKS))
     counts = lines.where((meaning["unit"] == COUNT_UNIT) & (weeks_known >= 0) & (age_now >= 0)).withColumns(
-        {"indicator_code": meaning["base_indicator_code"], "arrival_age": age_now - weeks_known}
+        {"indicator_code": meaning["base_indicator_code"], "arrival_age": arrival_age}
     )
+    # Of a figure's lines that arrived at one age, only the last is ever visible.
+    arrival = [*FIGURE_KEY, "indicator_code", "arrival_age"]
+    counts = (volume or Volume()).gather(counts, lambda rows: keep_last(rows, arrival, ["line_no"]), PLACE)
     then = {f"at_{age}": F.when(F.col("arrival_age") <= age, F.col("line_no")) for age in range(RECENT_WEEKS)}
     visible = {**then, "now": F.col("line_no")}
     figures = counts.groupBy(*FIGURE_KEY, "indicator_code").agg(
         *(F.max_by("metric_value", order).alias(name) for name, order in visible.items())
     )
-    facts = (
-        figures.repartition("source_location_code")
-        .groupBy(*FACT_KEY)
-        .agg(*(F.max(F.when(F.col(name) >= 0, F.col(name))).alias(name) for name in visible))
-    )
+    accepted = (F.max(F.when(F.col(name) >= 0, F.col(name))).alias(name) for name in visible)
+    facts = figures.groupBy(*FACT_KEY).agg(*accepted)
     return facts.groupBy(*FACT_SERIES, age_now.alias("age_weeks")).agg(
         F.sum("now").alias("reported"),
         F.array(*(F.sum(name) for name in then)).alias("sum_at"),

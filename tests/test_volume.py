@@ -96,3 +96,7 @@ def test_comparing_large_releases(as_if_large):
 
 def test_the_nowcast_of_a_large_feed(as_if_large):
     as_if_large("nowcast_recent_totals", "sample")
+
+
+def test_the_outlier_list_sizes_its_tasks_by_lines(as_if_large):
+    assert "REPARTITION_BY_COL" not in as_if_large("outlier_review_list")

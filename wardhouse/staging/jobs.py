@@ -7,6 +7,7 @@ from wardhouse.sources.tables import read_table
 from wardhouse.sources.workspace import Workspace
 from wardhouse.staging import activity, geography, review
 from wardhouse.staging.run import account_for_lines, read_feeds, stage_feeds, store_activity
+from wardhouse.staging.volume import Volume
 
 
 def stage_all_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
@@ -61,7 +62,8 @@ def outlier_review_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_outlier_screen(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """Repeat the outlier test on each series until it is clean, to find values that worse ones masked."""
-    figures = activity.current_figures(activity.recognised_lines(activity.read_lines(spark, data_dir)))
+    raw = activity.read_lines(spark, data_dir)
+    figures = activity.gathered_figures(activity.recognised_lines(raw), Volume.of(raw))
     return screen_repeatedly(figures, activity.SERIES_KEY, "metric_value", threshold)
 
 

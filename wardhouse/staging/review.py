@@ -14,7 +14,7 @@ from wardhouse.sources.scratch import materialize
 from wardhouse.staging.activity import (
     FIGURE_KEY,
     SERIES_KEY,
-    current_figures,
+    gathered_figures,
     is_usable,
     recognised_lines,
     score_figures,
@@ -75,7 +75,7 @@ def outliers_in_context(raw: DataFrame) -> DataFrame:
     """Each flagged value with its score, the level of its series and the reports on either side."""
     series = Window.partitionBy(*SERIES_KEY)
     in_time = series.orderBy("event_date")
-    scored = score_figures(current_figures(recognised_lines(raw)))
+    scored = score_figures(gathered_figures(recognised_lines(raw), Volume.of(raw)))
     return (
         scored.select(
             "line_no",

@@ -100,3 +100,7 @@ def test_the_nowcast_of_a_large_feed(as_if_large):
 
 def test_the_outlier_list_sizes_its_tasks_by_lines(as_if_large):
     assert "REPARTITION_BY_COL" not in as_if_large("outlier_review_list")
+
+
+def test_delays_of_quiet_and_busy_places(as_if_large):
+    assert "Union" in as_if_large("reporting_delay")

@@ -15,6 +15,7 @@ from wardhouse.plans.star import Star
 from wardhouse.sources.store import Draft, Store
 from wardhouse.sources.workspace import Workspace
 from wardhouse.staging.activity import read_lines, recognised_lines, usable_lines
+from wardhouse.staging.volume import Volume
 
 
 def merge_fact_increments(
@@ -73,7 +74,8 @@ def restated_facts(spark: SparkSession, data_dir: str, cutoff: date = defaults.E
 
 def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each place's lateness and corrections, to judge how far its recent figures can be trusted."""
-    return revisions.delays(usable_lines(read_lines(spark, data_dir)))
+    raw = read_lines(spark, data_dir)
+    return Volume.of(raw).per_place(usable_lines(raw), revisions.delays)
 
 
 def _loads(raw: DataFrame, cutoffs: Sequence[date]) -> list[DataFrame]:

@@ -104,3 +104,7 @@ def test_the_outlier_list_sizes_its_tasks_by_lines(as_if_large):
 
 def test_delays_of_quiet_and_busy_places(as_if_large):
     assert "Union" in as_if_large("reporting_delay")
+
+
+def test_the_daily_trend_sizes_its_tasks_by_lines(as_if_large):
+    assert "REPARTITION_BY_COL" not in as_if_large("filled_daily_trend", "sample")

@@ -108,3 +108,7 @@ def test_delays_of_quiet_and_busy_places(as_if_large):
 
 def test_the_daily_trend_sizes_its_tasks_by_lines(as_if_large):
     assert "REPARTITION_BY_COL" not in as_if_large("filled_daily_trend", "sample")
+
+
+def test_streaming_months_from_large_batches(as_if_large):
+    as_if_large("stream_monthly_activity")

@@ -112,3 +112,7 @@ def test_the_daily_trend_sizes_its_tasks_by_lines(as_if_large):
 
 def test_streaming_months_from_large_batches(as_if_large):
     as_if_large("stream_monthly_activity")
+
+
+def test_the_star_of_a_large_feed_has_the_same_invariants(as_if_large):
+    as_if_large("star_invariants")

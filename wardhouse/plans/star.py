@@ -200,13 +200,22 @@ class Star:
     @cached_property
     def _figures(self) -> DataFrame:
         raw = self._feed("hospital_activity")
-        volume, by_place = concurrently(self.spark, lambda ask: ask(raw), [Volume.of, activity.places_have_few_labels])
-        lines = activity.recognised_lines(spread(raw, "line_no"))
-        return activity.gathered_figures(lines, volume, [PLACE] if by_place else activity.SERIES_KEY)
+        key = [PLACE] if activity.places_have_few_labels(raw) else activity.SERIES_KEY
+        return activity.gathered_figures(self._lines, self._volume, key)
+
+    @cached_property
+    def _lines(self) -> DataFrame:
+        return activity.recognised_lines(spread(self._feed("hospital_activity"), "line_no"))
+
+    @cached_property
+    def _volume(self) -> Volume:
+        return Volume.of(self._feed("hospital_activity"))
 
     @cached_property
     def _accepted_figures(self) -> DataFrame:
         """The accepted activity as the dimensions need it: without outlier flags and their sort."""
         if self.is_stored("staged_activity"):
             return materialize(facts.series_ends(self.stg_hospital_activity))
-        return facts.accepted_activity(activity.describe_figures(self._figures))
+        # A small feed's figures are complete before they are gathered, so that shuffle is spared too.
+        figures = activity.current_figures(self._lines) if self._volume.is_small else self._figures
+        return facts.accepted_activity(activity.describe_figures(figures))

@@ -99,6 +99,8 @@ def gathered_figures(lines: DataFrame, volume: Volume, key: Sequence[str] = SERI
         # With the keys in this order, a sort for the aggregation also serves the series windows.
         return keep_last(rows, [*_SERIES, "event_date"], ["line_no"], count_as="times_sent")
 
+    if volume.is_small:
+        return current_figures(lines).repartition(*key)
     return winners(volume.gather(lines.withColumn("times_sent", F.lit(1).cast("long")), winners, *key))
 
 

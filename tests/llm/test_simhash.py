@@ -112,3 +112,11 @@ def test_crowded_fingerprints_are_linked_without_a_broadcast(spark, stored_plans
     assert set(tuples(links)) == {pair for pair in combinations(range(32), 2) if distance(*pair) <= 2}
     assert "halfway" in stored_plans[-1]
     assert not any("BroadcastExchange" in text for text in stored_plans)
+
+
+def test_a_long_table_of_classes_is_not_broadcast_whole(spark, monkeypatch):
+    monkeypatch.setattr(rows, "BROADCAST_ROWS", 5)
+    texts = [" ".join(prose(30, seed % 15)) for seed in range(20)]
+    found = find_near_copies(documents(spark, texts))
+    assert "SortMergeJoin" in plan(found)
+    assert tuples(found) == brute_force(enumerate(texts))

@@ -75,7 +75,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, on: str, column: str, spread
     """
     if groups.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(groups.select(on, column)), on, "left")
-    return join_group_value(rows, groups, [on], column, spread_by)
+    return join_group_value(rows, groups, [on], column, spread_by, is_long=True)
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: str, column: str, spread_by: str) -> DataFrame:

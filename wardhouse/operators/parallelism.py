@@ -66,13 +66,14 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, unique_column: str,
 
 
 def join_group_value(
-    rows: DataFrame, groups: DataFrame, key: Sequence[str], column: str, unique_column: str
+    rows: DataFrame, groups: DataFrame, key: Sequence[str], column: str, unique_column: str, is_long: bool = False
 ) -> DataFrame:
     """Give each row its group's non-null ``column``, or null. ``groups`` also has each group's ``size``.
 
     Spark detects skew by bytes, and overlooks copies, which compress to almost nothing. So the
     largest groups are served by a broadcast of fixed size. Their rows, and rows with a null in
-    the key, are salted for the join that serves the rest.
+    the key, are salted for the join that serves the rest. With ``is_long`` that join is never a
+    broadcast, however small the files of ``groups`` are.
     """
     largest = groups.where(F.col("size") > FEW_ROWS).orderBy(F.desc("size"), *key).limit(HEAVY_KEYS)
     needs_no_join = F.expr(" OR ".join(["_served IS NOT NULL", *(f"{name} IS NULL" for name in key)]))
@@ -81,6 +82,6 @@ def join_group_value(
     return (
         rows.join(F.broadcast(largest.select(*key, F.col(column).alias("_served"))), list(key), "left")
         .withColumn("_salt", F.when(needs_no_join, F.hash(unique_column)).otherwise(0))
-        .join(unsalted, [*key, "_salt"], "left")
+        .join(unsalted.hint("merge") if is_long else unsalted, [*key, "_salt"], "left")
         .select(*rows.columns, F.coalesce("_served", column).alias(column))
     )

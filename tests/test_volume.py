@@ -12,6 +12,7 @@ from wardhouse.incremental import ledger
 from wardhouse.operators import parallelism
 from wardhouse.plans.star import Star
 from wardhouse.sources import csv_files
+from wardhouse.sources.store import Draft
 from wardhouse.sources.tables import read_table
 from wardhouse.sources.workspace import Workspace
 from wardhouse.staging import volume
@@ -116,3 +117,45 @@ def test_streaming_months_from_large_batches(as_if_large):
 
 def test_the_star_of_a_large_feed_has_the_same_invariants(as_if_large):
     as_if_large("star_invariants")
+
+
+def shuffled_bytes(rows) -> int:
+    """The uncompressed size of the last shuffle that leads to the rows."""
+    rows.collect()
+    node = rows._jdf.queryExecution().executedPlan().executedPlan().plan()
+    while node.nodeName() != "ShuffleQueryStage":
+        node = node.children().head()
+    return node.plan().metrics().apply("dataSize").value()
+
+
+@pytest.fixture
+def wordy(tmp_path, monkeypatch):
+    """A made-up large feed: 400 places use one long label, and one of them also two others."""
+    monkeypatch.setattr(parallelism, "TASK_ROWS", 100)
+    monkeypatch.setattr(volume, "FEW_LINES", 10)
+    labels = [f"{tables.BEDS} {'x' * 1000}"] * 400 + [tables.BEDS, "Daily ventilator use"]
+    lines = [tables.line(n, "2021-03-01", n, label, code=f"P{min(n, 399)}") for n, label in enumerate(labels)]
+    return tables.write(tmp_path / "feeds", hospital_activity=lines), labels
+
+
+def test_staging_shuffles_no_usual_label_and_stores_every_spelling(spark, wordy, tmp_path, monkeypatch):
+    (folder, labels), stored, replace_split = wordy, [], Draft.replace_split
+    monkeypatch.setattr(Draft, "replace_split", lambda *args: stored.append(args[2]) or replace_split(*args))
+    draft = Workspace(spark, str(tmp_path / "out")).staged.draft()
+    store_activity(draft, read_table(spark, folder, "hospital_activity"))
+    figures = draft.read("staged_activity").union(draft.read("unrecognised_activity"))
+    assert sorted(figures.select("line_no", "source_indicator_label").collect()) == list(enumerate(labels))
+    assert shuffled_bytes(stored[0]) < 200 * len(labels)
+
+
+def test_a_padded_usual_label_corrects_its_figure(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parallelism, "TASK_ROWS", 2)
+    monkeypatch.setattr(volume, "FEW_LINES", 0)
+    labels = [tables.BEDS, tables.BEDS, f" {tables.BEDS}\t", tables.BEDS.upper(), "", " ", None]
+    lines = [tables.line(n, "2021-03-01", n, label) for n, label in enumerate(labels)]
+    raw = read_table(spark, tables.write(tmp_path / "feeds", hospital_activity=lines), "hospital_activity")
+    draft = Workspace(spark, str(tmp_path / "out")).staged.draft()
+    store_activity(draft, raw)
+    figures = draft.read("staged_activity").select("line_no", "source_indicator_label", "times_sent")
+    assert sorted(figures.collect()) == [(2, tables.BEDS, 3), (3, tables.BEDS.upper(), 1)]
+    assert draft.read("unrecognised_activity").isEmpty()

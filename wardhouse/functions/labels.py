@@ -74,6 +74,7 @@ _MEANINGS = [
 ]
 
 LABEL_ATTRIBUTES = list(_MEANINGS[0])
+MEANING_CODES = [meaning["indicator_code"] for meaning in _MEANINGS]
 
 
 def meaning_no(label: Column) -> Column:

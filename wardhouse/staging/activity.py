@@ -8,12 +8,13 @@ Only lines can pile up under one key. Where they do, they are reduced to figures
 before anything is gathered by place; a series has at most one figure per calendar day.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.functions.labels import LABEL_ATTRIBUTES, label_attributes, meaning_no
+from wardhouse.functions.labels import LABEL_ATTRIBUTES, MEANING_CODES, label_attributes, meaning_no
 from wardhouse.functions.parsing import parse_date, parse_number
 from wardhouse.functions.text import trim_to_null
 from wardhouse.operators.columns import evaluate_once
@@ -54,6 +55,54 @@ LATE_AFTER_DAYS = 14
 FEW_LABELS = 1000
 
 
+@dataclass(frozen=True)
+class UsualLabels:
+    """The commonest spelling of each meaning in a feed, by ``meaning_no``.
+
+    A label is the longest part of a line. Where it has its usual spelling, the meaning stands in
+    for it while lines are shuffled and sorted. Other spellings stay, so no two series are merged.
+    """
+
+    spellings: Sequence[str | None] = ()
+
+    @classmethod
+    def of(cls, raw: DataFrame, volume: Volume) -> "UsualLabels":
+        """Count the spellings of a raw feed, in one scan of its labels. A small feed is not worth that."""
+        if volume.is_small:
+            return cls()
+        counts = raw.groupBy("indicator").count().withColumn("label", trim_to_null(F.col("indicator")))
+        commonest = dict(counts.groupBy(meaning_no(F.col("label"))).agg(F.max_by("label", "count")).collect())
+        return cls([commonest.get(number) for number in range(len(MEANING_CODES))])
+
+    def usable_lines(self, raw: DataFrame) -> DataFrame:
+        """The usable lines, typed and with ``meaning_no``. A usual label is looked up, and left empty."""
+        if not self.spellings:
+            return typed_lines(raw).where(is_usable())
+        label, position = F.col("_label"), F.col("_position")
+        looked_up = (
+            raw.withColumn("_label", trim_to_null(F.col("indicator")))
+            .withColumn("_position", F.array_position(self._array(), label).cast("int"))
+            .withColumn("_label", F.when(position == 0, label))
+        )
+        decoded = evaluate_once(
+            looked_up,
+            meaning_no=F.coalesce(meaning_no(label), F.when(position > 0, position - 1)),
+            _label=F.when(position > 0, "").otherwise(label),
+        )
+        lines = typed_lines(decoded, decode_labels=False).withColumn("source_indicator_label", label)
+        return lines.where(is_usable()).drop("_label", "_position")
+
+    def restore(self, rows: DataFrame) -> DataFrame:
+        """Spell out the labels that were left empty."""
+        if not self.spellings:
+            return rows
+        label, usual = F.col("source_indicator_label"), F.get(self._array(), F.col("meaning_no"))
+        return rows.withColumn("source_indicator_label", F.when(label == "", usual).otherwise(label))
+
+    def _array(self) -> Column:
+        return F.lit(list(self.spellings)).cast("array<string>")
+
+
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw activity feed of a folder, ready to be parsed on all cores."""
     return spread(read_table(spark, data_dir, "hospital_activity"), "line_no")
@@ -101,7 +150,10 @@ def gathered_figures(lines: DataFrame, volume: Volume, key: Sequence[str] = SERI
 
     if volume.is_small:
         return current_figures(lines).repartition(*key)
-    return winners(volume.gather(lines.withColumn("times_sent", F.lit(1).cast("long")), winners, *key))
+    # A shuffle compresses better when the columns that differ between neighbouring lines lie side by side.
+    varying = ["event_date", "meaning_no", "metric_value", "line_no"]
+    counted = lines.select(F.lit(1).cast("long").alias("times_sent"), *lines.drop(*varying).columns, *varying)
+    return winners(volume.gather(counted, winners, *key)).select(*lines.columns, "times_sent")
 
 
 def describe_figures(figures: DataFrame) -> DataFrame:

@@ -45,12 +45,13 @@ def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def store_activity(draft: Draft, raw: DataFrame, strict: bool = False) -> None:
     """Stage the activity feed, quarantining in the same pass the figures with unrecognised labels."""
-    lines = activity.typed_lines(spread(raw, "line_no")).where(activity.is_usable())
-    figures = activity.gathered_figures(lines, Volume.of(raw))
+    volume = Volume.of(raw)
+    labels = activity.UsualLabels.of(raw, volume)
+    figures = activity.gathered_figures(labels.usable_lines(spread(raw, "line_no")), volume)
     staged = STAGED_TABLES["hospital_activity"]
     draft.replace_split(
         [staged, UNRECOGNISED],
-        activity.score_figures(figures).select(*activity.STAGED_COLUMNS, "times_sent"),
+        labels.restore(activity.score_figures(figures)).select(*activity.STAGED_COLUMNS, "times_sent"),
         F.when(F.isnull("indicator_code"), UNRECOGNISED).otherwise(staged),
     )
     if draft.tables[UNRECOGNISED].folders:

@@ -115,3 +115,14 @@ def test_a_batch_writes_only_the_spells_that_it_changes(spark, deliver, store):
     assert len(deliver(flow, line(50, DAY, 5, code="P7"))) == 50
     [changes] = store.current().tables[flow.table].changes
     assert spark.read.parquet(store.folder.path(changes)).count() == 1
+
+
+def test_only_corrected_figures_are_stored_as_changes(spark, deliver, store):
+    flow = flows.latest_values()
+    deliver(flow, line(1, DAY, 1), line(2, "2021-01-02", 2))
+    deliver(flow, line(3, DAY, 3), line(4, "2021-01-03", 4), line(5, DAY, 5, code="XZZ"))
+    [changes] = store.current().tables[flow.table].changes
+    assert [row.line_no for row in spark.read.parquet(store.folder.path(changes)).collect()] == [3]
+    figures = deliver(flow, line(6, f" {DAY} ", 6, code=" XAV"), line(0, "2021-01-03", 0))
+    assert sorted((row.line_no, row.times_sent) for row in figures) == [(2, 1), (4, 2), (5, 1), (6, 3)]
+    assert not store.folder.exists(f"checkpoints/{flow.table}/state")

@@ -159,3 +159,23 @@ def test_a_padded_usual_label_corrects_its_figure(spark, tmp_path, monkeypatch):
     figures = draft.read("staged_activity").select("line_no", "source_indicator_label", "times_sent")
     assert sorted(figures.collect()) == [(2, tables.BEDS, 3), (3, tables.BEDS.upper(), 1)]
     assert draft.read("unrecognised_activity").isEmpty()
+
+
+def test_streaming_latest_values_from_large_batches(as_if_large):
+    as_if_large("stream_latest_values")
+
+
+def test_a_bitmap_passes_every_match_and_few_other_rows(spark, monkeypatch):
+    rows, keys = spark.range(10_000), spark.range(0, 10_000, 100).selectExpr("int(id) AS id")
+    monkeypatch.setattr(parallelism, "BITMAP_BITS", 4096)
+    passed = {row.id for row in parallelism.possible_matches(rows, keys).collect()}
+    assert passed > set(range(0, 10_000, 100)) and len(passed) < 500
+
+
+def test_upserted_folders_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wardhouse.sources.store.MAX_CHANGE_SETS", 2)
+    draft = Workspace(spark, str(tmp_path / "out")).staged.draft()
+    for number in range(3):
+        draft.upsert("t", spark.range(number, number + 1).withColumn("is_new", F.lit(True)), ["id"], "is_new")
+    assert sorted(draft.read("t").collect()) == [(0,), (1,), (2,)]
+    assert len(draft.tables["t"].folders) == 1

@@ -12,9 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
-    """Keep each key's last row. ``order`` must be unique within a key; ``count_as`` counts its rows."""
-    return _keep(F.max_by, rows, key, order, count_as)
+def keep_last(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], count_as: str | None = None, **totals: Column
+) -> DataFrame:
+    """Keep each key's last row. ``order`` must be unique within a key; ``count_as`` counts its rows.
+
+    ``totals`` are further aggregates over all rows of the key.
+    """
+    return _keep(F.max_by, rows, key, order, count_as, **totals)
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
@@ -28,10 +33,12 @@ def _keep(
     key: Sequence[str],
     order: Sequence[str],
     count_as: str | None,
+    **totals: Column,
 ) -> DataFrame:
     rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     columns = [name for name in rows.columns if name != count_as]
     picked = [pick(name, rank).alias(name) for name in columns if name not in key]
-    counts = [count_as] if count_as else []
-    count = F.sum(count_as) if count_as in rows.columns else F.count("*")
-    return rows.groupBy(*key).agg(*picked, *(count.alias(name) for name in counts)).select(*columns, *counts)
+    if count_as:
+        totals[count_as] = F.sum(count_as) if count_as in rows.columns else F.count("*")
+    added = [total.alias(name) for name, total in totals.items()]
+    return rows.groupBy(*key).agg(*picked, *added).select(*columns, *totals)

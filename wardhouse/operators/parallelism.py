@@ -16,6 +16,9 @@ SALTS_PER_TASK = 8
 # One task sorts or aggregates this many rows in a few hundred MB.
 TASK_ROWS = 600_000
 
+# The bits of the bitmap that stands for a list of keys. It is broadcast as 524,288 rows at most.
+BITMAP_BITS = 2**25
+
 # Lets two tables that were gathered alike be joined on a longer key without moving again.
 JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
@@ -40,6 +43,21 @@ def gather(rows: DataFrame, size: int, *key: str) -> DataFrame:
     return rows.repartition(max(math.ceil(size / TASK_ROWS), rows.sparkSession.sparkContext.defaultParallelism), *key)
 
 
+def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that match a row of ``keys``, and a share of the others, without shuffling them.
+
+    However many keys there are, only a bitmap of their hashes is broadcast. The fuller it is, the
+    more other rows pass, so an exact step must follow.
+    """
+    typed = [F.col(name).cast(rows.schema[name].dataType) for name in keys.columns]
+    position = F.pmod(F.xxhash64(*typed), F.lit(BITMAP_BITS))
+    word = F.shiftright(position, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (position % 64).cast("int"))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def look_up(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     """Left-join rows, among which one key may be very common, to an aggregate with one row per key.
 

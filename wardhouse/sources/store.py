@@ -69,6 +69,12 @@ class Release:
         """The number of rows that a reader finds in each table."""
         return count_rows({name: self.read(name) for name in names})
 
+    def stored_rows(self, name: str) -> int:
+        """The number of rows in a table's files, superseded ones included. No changes are applied to tell."""
+        layout = self.tables[name]
+        schema = StructType.fromJson(layout.schema)
+        return self._scan(layout.folders + layout.changes, schema).count()
+
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return small_frame(self.store.spark, [], schema)
@@ -95,10 +101,8 @@ class Draft(Release):
     def replace_split(self, names: Sequence[str], rows: DataFrame, destination: Column) -> None:
         """Replace several tables in one pass; ``destination`` gives each row's table."""
         parent = f"data/{names[0]}/{uuid.uuid4().hex}"
-        _writer(rows.withColumn("table", destination)).partitionBy("table").parquet(self.store.folder.path(parent))
-        for name in names:
-            folder = f"{parent}/table={name}"
-            self._finish(name, Layout(rows.schema.jsonValue(), [folder] if self.store.folder.exists(folder) else []))
+        for name, folders in zip(names, self._write_split(parent, rows.withColumn("table", destination), names)):
+            self._finish(name, Layout(rows.schema.jsonValue(), folders))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table that has no key, and return the stored copy of just those."""
@@ -122,6 +126,21 @@ class Draft(Release):
         if len(self.tables[name].changes) >= MAX_CHANGE_SETS:
             self.replace(name, self.read(name))
 
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], is_new: str) -> DataFrame:
+        """Like ``merge``, for rows whose column ``is_new`` tells that their key has never been in the table.
+
+        Those are appended, so readers only have to apply the others as changes. Returns the stored copy of both.
+        """
+        schema, parent = rows.drop(is_new).schema, f"data/{name}/{uuid.uuid4().hex}"
+        parts = rows.withColumns({DELETED: F.lit(False), "table": F.when(F.col(is_new), "new").otherwise("changed")})
+        added, changed = self._write_split(parent, parts.drop(is_new), ["new", "changed"])
+        layout = self.tables.get(name, Layout(schema.jsonValue(), []))
+        layout = replace(layout, folders=layout.folders + added, key=list(key), changes=layout.changes + changed)
+        self._finish(name, layout)
+        if max(len(layout.changes), len(layout.folders) - 1) >= MAX_CHANGE_SETS:
+            self.replace(name, self.read(name))
+        return self._scan(added + changed, schema)
+
     def resume(self, name: str) -> bool:
         """Take over the table if an earlier attempt at this rebuild finished it."""
         record = f"{self._progress}/{name}.json"
@@ -142,6 +161,12 @@ class Draft(Release):
         _writer(rows).parquet(self.store.folder.path(folder))
         return folder
 
+    def _write_split(self, parent: str, rows: DataFrame, parts: Sequence[str]) -> list[list[str]]:
+        """Write rows by their column ``table``. Each part gets one folder, or none if it has no rows."""
+        _writer(rows).partitionBy("table").parquet(self.store.folder.path(parent))
+        folders = [f"{parent}/table={part}" for part in parts]
+        return [[folder] if self.store.folder.exists(folder) else [] for folder in folders]
+
     def _finish(self, name: str, layout: Layout) -> None:
         self.tables[name] = layout
         if self._progress:

@@ -92,6 +92,13 @@ class UsualLabels:
         lines = typed_lines(decoded, decode_labels=False).withColumn("source_indicator_label", label)
         return lines.where(is_usable()).drop("_label", "_position")
 
+    def omit(self, rows: DataFrame) -> DataFrame:
+        """Leave the usual labels of typed rows empty."""
+        if not self.spellings:
+            return rows
+        label, usual = F.col("source_indicator_label"), F.get(self._array(), F.col("meaning_no"))
+        return rows.withColumn("source_indicator_label", F.when(label == usual, "").otherwise(label))
+
     def restore(self, rows: DataFrame) -> DataFrame:
         """Spell out the labels that were left empty."""
         if not self.spellings:
@@ -131,14 +138,20 @@ def usable_lines(raw: DataFrame) -> DataFrame:
     return typed_lines(raw, decode_labels=False).where(is_usable())
 
 
-def recognised_lines(raw: DataFrame) -> DataFrame:
-    """The usable lines whose label is in the vocabulary."""
-    return typed_lines(raw).where(is_usable() & F.isnotnull("meaning_no"))
+def recognised_lines(raw: DataFrame, labels: UsualLabels | None = None) -> DataFrame:
+    """The usable lines whose label is in the vocabulary. With ``labels``, the usual ones are left empty."""
+    return (labels or UsualLabels()).usable_lines(raw).where(F.isnotnull("meaning_no"))
+
+
+def place_days(raw: DataFrame) -> DataFrame:
+    """The place and the day that each line reports on. Nothing else of it is read."""
+    day = parse_date(trim_to_null(F.col("date")))
+    return raw.select(trim_to_null(F.col("iso_code")).alias("source_location_code"), day.alias("event_date"))
 
 
-def current_figures(lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def current_figures(lines: DataFrame, scope: Sequence[str] = (), **totals: Column) -> DataFrame:
     """The winning line of each figure, with ``times_sent``. Each value of ``scope`` is a feed of its own."""
-    return keep_last(lines, [*scope, *FIGURE_KEY, "meaning_no"], ["line_no"], count_as="times_sent")
+    return keep_last(lines, [*scope, *FIGURE_KEY, "meaning_no"], ["line_no"], count_as="times_sent", **totals)
 
 
 def gathered_figures(lines: DataFrame, volume: Volume, key: Sequence[str] = SERIES_KEY) -> DataFrame:

@@ -46,10 +46,14 @@ class Volume:
 
     def gather(self, lines: DataFrame, thin_out: Step, *key: str) -> DataFrame:
         """Partition typed lines by a key. ``thin_out`` first drops those of a busy place that cannot count."""
+        return parallelism.gather(self.thin(lines, thin_out), self.size, *key)
+
+    def thin(self, lines: DataFrame, thin_out: Step) -> DataFrame:
+        """Typed lines, with ``thin_out`` applied to those that could overload a task."""
         if self.is_small:
-            return thin_out(lines).repartition(*key)
+            return thin_out(lines)
         quiet, busy = self._split(lines)
-        return parallelism.gather(quiet.unionByName(thin_out(busy)), self.size, *key)
+        return quiet.unionByName(thin_out(busy))
 
     def per_place(self, lines: DataFrame, work: Step, work_if_gathered: Step | None = None) -> DataFrame:
         """The result of ``work``, which treats each place on its own. Quiet places need one shuffle for all of it."""

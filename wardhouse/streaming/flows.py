@@ -1,17 +1,16 @@
 """The streaming jobs.
 
 None has a watermark, since corrections come months late and must count. All aggregates are
-sums, minima and maxima, so arrival order and batch sizes make no difference, and each batch is
-pre-aggregated before its shuffle.
+sums, minima and maxima, so arrival order and batch sizes make no difference, and lines that can
+pile up under one key are aggregated before their shuffle.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardhouse.functions.labels import COUNT_UNIT, RATE_UNIT, label_attributes
+from wardhouse.functions.labels import COUNT_UNIT, MEANING_CODES, RATE_UNIT, label_attributes
 from wardhouse.functions.rates import rate_per, variance_pct
 from wardhouse.functions.text import trim_to_null
 from wardhouse.incremental.maintenance import MONTHS, refresh_months
@@ -21,7 +20,9 @@ from wardhouse.operators.changes import DELETED, changes_between
 from wardhouse.sources.scratch import discard, materialize
 from wardhouse.sources.store import Draft
 from wardhouse.staging import activity
+from wardhouse.staging.volume import Volume
 from wardhouse.streaming.runner import Flow
+from wardhouse.streaming.totals import IS_NEW, updated_totals
 
 ACTIVITY_SCHEMA = (
     "line_no bigint, entity string, iso_code string, date string, indicator string, value string, "
@@ -34,19 +35,29 @@ SILENCE = "240 hours"
 
 def latest_values() -> Flow:
     """The current value of every figure. Unusable lines and unrecognised labels go to quarantine."""
+    table, key, kept = "latest_values", activity.FIGURE_KEY, ["line_no", "metric_value", "fetched_at", "times_sent"]
 
     def rejects(raw: DataFrame) -> DataFrame:
         reason = F.when(~activity.is_usable(), "unusable").when(F.isnull("meaning_no"), "unknown_label")
         return activity.typed_lines(raw).where(reason.isNotNull()).select(*raw.columns, reason.alias("reason"))
 
-    def prepare(raw: DataFrame) -> DataFrame:
-        lines = activity.recognised_lines(raw)
-        kept = ["line_no", "metric_value", "fetched_at"]
-        figures = activity.current_figures(lines.select(*activity.FIGURE_KEY, "meaning_no", *kept))
+    def absorb(draft: Draft, raw: DataFrame) -> None:
+        volume = Volume.of(raw)
+        labels = activity.UsualLabels.of(raw, volume)
+
+        def as_lines(stored: DataFrame) -> DataFrame:
+            position = F.array_position(F.lit(MEANING_CODES), F.col("indicator_code"))
+            return labels.omit(stored.withColumn("meaning_no", position.cast("int") - 1))
+
+        counted = activity.recognised_lines(raw, labels).withColumn("times_sent", F.lit(1).cast("long"))
+        lines = counted.select(*key, "meaning_no", *kept)
+        figures = labels.restore(
+            updated_totals(draft, table, raw, volume, lines, activity.current_figures, activity.SERIES_KEY, as_lines)
+        )
         code = label_attributes(F.col("meaning_no"))["indicator_code"].alias("indicator_code")
-        return figures.select(*activity.FIGURE_KEY, code, *kept, "times_sent")
+        draft.upsert(table, figures.select(*key, code, *kept, IS_NEW), key, IS_NEW)
 
-    return replace(_upserting("latest_values", ACTIVITY_SCHEMA, prepare, activity.FIGURE_KEY), rejects=rejects)
+    return Flow(table, ACTIVITY_SCHEMA, lambda raw: raw, absorb, rejects=rejects)
 
 
 def monthly_activity() -> Flow:

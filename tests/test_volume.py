@@ -1,8 +1,10 @@
 """Large feeds are divided among tasks of bounded size, with the results that small ones give."""
 
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import tables
@@ -11,6 +13,7 @@ from wardhouse import catalog
 from wardhouse.incremental import ledger
 from wardhouse.operators import parallelism
 from wardhouse.plans.star import Star
+from wardhouse.session import tuned
 from wardhouse.sources import csv_files
 from wardhouse.sources.store import Draft
 from wardhouse.sources.tables import read_table
@@ -179,3 +182,32 @@ def test_upserted_folders_are_compacted(spark, tmp_path, monkeypatch):
         draft.upsert("t", spark.range(number, number + 1).withColumn("is_new", F.lit(True)), ["id"], "is_new")
     assert sorted(draft.read("t").collect()) == [(0,), (1,), (2,)]
     assert len(draft.tables["t"].folders) == 1
+
+
+def test_a_split_keeps_a_file_open_for_each_table(session_with, tmp_path, monkeypatch):
+    spark, allowed, parquet = session_with({}), [], DataFrameWriter.parquet
+
+    def write(writer, path):
+        allowed.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    draft = Workspace(spark, str(tmp_path / "out")).staged.draft()
+    draft.replace_split(["even", "odd"], spark.range(101), F.when(F.col("id") % 2 == 0, "even").otherwise("odd"))
+    assert allowed == [3]
+    assert draft.row_counts(["even", "odd"]) == {"even": 51, "odd": 50}
+
+
+def test_a_tuned_setting_lasts_as_long_as_any_block_and_yields_to_the_session(session_with):
+    name = "spark.sql.files.openCostInBytes"
+    spark = session_with({})
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(tuned(spark, name, "1m"))
+        second.enter_context(tuned(spark, name, "1m"))
+        first.close()
+        assert spark.conf.get(name) == "1m"
+    assert spark.conf.get(name, None) is None
+    spark.conf.set(name, "2m")
+    with tuned(spark, name, "1m"):
+        assert spark.conf.get(name) == "2m"
+    assert spark.conf.get(name) == "2m"

@@ -1,9 +1,10 @@
 """Spark session helpers. The jobs run in any session; this one is tuned for them."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from threading import RLock
+from threading import Lock, RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,6 +32,10 @@ MAX_CONCURRENT_ACTIONS = 8
 
 _SETTINGS_LOCK = RLock()
 
+# How many running blocks rely on each tuned setting of a session.
+_TUNED: Counter[tuple[SparkSession, str]] = Counter()
+_TUNED_LOCK = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create or reuse a session. Without ``master``, spark-submit decides where it runs."""
@@ -52,6 +57,26 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
 
 
+@contextmanager
+def tuned(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Like ``default_settings``, for a setting that affects only speed and memory. Blocks may overlap in time."""
+    key = (spark, name)
+    with _TUNED_LOCK:
+        is_ours = key in _TUNED or spark.conf.get(name, None) is None
+        if is_ours:
+            spark.conf.set(name, value)
+            _TUNED[key] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _TUNED_LOCK:
+                _TUNED[key] -= 1
+                if not _TUNED[key]:
+                    del _TUNED[key]
+                    spark.conf.unset(name)
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one independent Spark action per item at once, and return the results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

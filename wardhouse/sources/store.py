@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from wardhouse.errors import MissingTableError
 from wardhouse.operators.changes import DELETED, apply_changes, latest_changes
 from wardhouse.operators.dedupe import keep_last
+from wardhouse.session import tuned
 from wardhouse.sources.folder import Folder
 from wardhouse.sources.literals import small_frame
 
@@ -163,7 +164,9 @@ class Draft(Release):
 
     def _write_split(self, parent: str, rows: DataFrame, parts: Sequence[str]) -> list[list[str]]:
         """Write rows by their column ``table``. Each part gets one folder, or none if it has no rows."""
-        _writer(rows).partitionBy("table").parquet(self.store.folder.path(parent))
+        # Unless a task may keep a file open for each part, it sorts all its rows by part first.
+        with tuned(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(len(parts) + 1)):
+            _writer(rows).partitionBy("table").parquet(self.store.folder.path(parent))
         folders = [f"{parent}/table={part}" for part in parts]
         return [[folder] if self.store.folder.exists(folder) else [] for folder in folders]
 

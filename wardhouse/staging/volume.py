@@ -63,5 +63,7 @@ class Volume:
         return (work_if_gathered or work)(parallelism.gather(quiet, self.size, PLACE)).unionByName(work(busy))
 
     def _split(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-        is_busy = F.isnull(PLACE) | F.col(PLACE).isin(list(self.busy_places))
+        # A filter trims the code anew for each mention of it.
+        is_listed = F.col(PLACE).isin(list(self.busy_places))
+        is_busy = F.coalesce(is_listed, F.lit(True)) if self.busy_places else F.isnull(PLACE)
         return lines.where(~is_busy), lines.where(is_busy)

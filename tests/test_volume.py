@@ -211,3 +211,12 @@ def test_a_tuned_setting_lasts_as_long_as_any_block_and_yields_to_the_session(se
     with tuned(spark, name, "1m"):
         assert spark.conf.get(name) == "2m"
     assert spark.conf.get(name) == "2m"
+
+
+def test_untouched_ledger_entries_are_not_gathered(spark, monkeypatch):
+    monkeypatch.setattr(ledger, "BROADCAST_KEYS", -1)
+    entries = spark.range(10_000).select(F.col("id").cast("string").alias(volume.PLACE), "id")
+    touched = spark.range(100).select(F.col("id").cast("string").alias(volume.PLACE))
+    found = ledger.touched_by_place(entries, touched, 10_000)
+    assert sorted(row.id for row in found.collect()) == list(range(100))
+    assert shuffled_bytes(found) < 10_000

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.labels import label_attributes
-from wardhouse.operators.parallelism import gather
+from wardhouse.operators.parallelism import gather, possible_matches
 from wardhouse.sources.store import Draft
 from wardhouse.staging.activity import FIGURE_KEY, SERIES_KEY, current_figures, gathered_figures, recognised_lines
 from wardhouse.staging.volume import PLACE, Volume
@@ -43,13 +43,14 @@ def figures_of(entries: DataFrame, touched: DataFrame, size: int) -> DataFrame:
 def touched_by_place(rows: DataFrame, touched: DataFrame, size: int) -> DataFrame:
     """The rows that match a row of the stored table ``touched``, partitioned by place.
 
-    A short list is broadcast, so that only matching rows move. A long one joins the rows where they were gathered.
+    A short list is broadcast, so that only matching rows move. Of a long one a bitmap is, which holds
+    back most other rows; the list then joins the rest where they were gathered.
     """
     if touched.count() <= BROADCAST_KEYS:
         return gather(rows.join(F.broadcast(touched), touched.columns, "left_semi"), size, PLACE)
     # Spark would replace two shuffles that lead straight into a join by its own. The distinct keeps these.
     keys = gather(touched, size, PLACE).distinct().hint("shuffle_hash")
-    return gather(rows, size, PLACE).join(keys, touched.columns, "left_semi")
+    return gather(possible_matches(rows, touched), size, PLACE).join(keys, touched.columns, "left_semi")
 
 
 def _entries(figures: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from tests.comparison import assert_same_table
 from wardhouse import catalog
 from wardhouse.incremental import ledger
 from wardhouse.operators import parallelism
+from wardhouse.plans import star
 from wardhouse.plans.star import Star
 from wardhouse.session import tuned
 from wardhouse.sources import csv_files
@@ -220,3 +221,17 @@ def test_untouched_ledger_entries_are_not_gathered(spark, monkeypatch):
     found = ledger.touched_by_place(entries, touched, 10_000)
     assert sorted(row.id for row in found.collect()) == list(range(100))
     assert shuffled_bytes(found) < 10_000
+
+
+def test_pinned_facts_take_no_second_pass_for_their_measures(spark, outputs, folders, monkeypatch):
+    plans, materialize = [], star.materialize
+
+    def note(rows):
+        if "derived_per_million" in rows.columns:
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr(star, "materialize", note)
+    pinned = Star.open(spark, folders["awkward"]).pin("fct_hospital_activity").fct_hospital_activity
+    assert plans and not any("collect_set" in plan for plan in plans)
+    assert_same_table(pinned.toArrow(), outputs.table("fct_hospital_activity", "awkward"))

@@ -87,22 +87,26 @@ def with_population_by_year(rows: DataFrame, population: DataFrame) -> DataFrame
     return rows.join(by_place, "source_location_code", "left")
 
 
+def with_measure_key(rows: DataFrame, measures: DataFrame) -> DataFrame:
+    """Add the key of each row's measure, or the Unknown key."""
+    keys = measures.groupBy("indicator_code").agg(F.min("indicator_key").alias("indicator_key"))
+    keyed = rows.join(F.broadcast(keys), "indicator_code", "left")
+    return keyed.withColumn("indicator_key", F.coalesce("indicator_key", F.lit(UNKNOWN_KEY)))
+
+
 def activity_facts(readings: DataFrame, places: DataFrame, measures: DataFrame, population: DataFrame) -> DataFrame:
     """Key the readings, and derive each rate again from the population as a check on the published one.
 
     Every lookup has one row per key, so Spark drops those whose columns a query doesn't use.
     """
-    measure_keys = measures.groupBy("indicator_code").agg(F.min("indicator_key").alias("indicator_key"))
     count, people = F.col("reported_value"), F.col("population")
-    keyed = (
-        with_population_by_year(with_location_key(readings, places), population)
-        .withColumn("population", F.try_element_at("population_by_year", F.year("event_date")))
-        .join(F.broadcast(measure_keys), "indicator_code", "left")
+    placed = with_population_by_year(with_location_key(readings, places), population).withColumn(
+        "population", F.try_element_at("population_by_year", F.year("event_date"))
     )
-    return keyed.select(
+    return with_measure_key(placed, measures).select(
         date_key(F.col("event_date")).alias("date_key"),
         "location_key",
-        F.coalesce("indicator_key", F.lit(UNKNOWN_KEY)).alias("indicator_key"),
+        "indicator_key",
         "source_location_code",
         "indicator_code",
         "event_date",

@@ -81,9 +81,16 @@ class Star:
     def pin(self, name: str) -> "Star":
         """Compute a model now, unless it is stored, because several actions are going to read it."""
         if not self.is_stored(name):
-            setattr(self, name, materialize(self[name]))
+            setattr(self, name, self._pinned_facts() if name == "fct_hospital_activity" else materialize(self[name]))
         return self
 
+    def _pinned_facts(self) -> DataFrame:
+        """The measures are numbered from the copy, because finding them in the feed means staging it once more."""
+        derived = self.fct_hospital_activity
+        copy = materialize(derived.drop("indicator_key"))
+        measures = dimensions.measure_keys(copy.select(F.col("indicator_code").alias("base_indicator_code")))
+        return facts.with_measure_key(copy, materialize(measures)).select(*derived.columns)
+
     def with_activity(self, table: str) -> "Star":
         """The star that these places and populations give with another table of the folder as the activity feed."""
         other = Star(self.spark)

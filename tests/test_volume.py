@@ -12,6 +12,7 @@ from tests.comparison import assert_same_table
 from wardhouse import catalog
 from wardhouse.incremental import ledger
 from wardhouse.operators import parallelism
+from wardhouse.operators.dedupe import keep_last
 from wardhouse.plans import star
 from wardhouse.plans.star import Star
 from wardhouse.session import tuned
@@ -235,3 +236,10 @@ def test_pinned_facts_take_no_second_pass_for_their_measures(spark, outputs, fol
     pinned = Star.open(spark, folders["awkward"]).pin("fct_hospital_activity").fct_hospital_activity
     assert plans and not any("collect_set" in plan for plan in plans)
     assert_same_table(pinned.toArrow(), outputs.table("fct_hospital_activity", "awkward"))
+
+
+def test_the_order_of_kept_rows_is_shuffled_once(spark):
+    rows = spark.range(1000).selectExpr("id % 1000 AS key", "-id AS line_no")
+    kept = keep_last(rows, ["key"], ["line_no"])
+    assert sorted(kept.collect()) == [(n, -n) for n in range(1000)]
+    assert shuffled_bytes(kept) == 1000 * 3 * 8

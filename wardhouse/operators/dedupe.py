@@ -19,16 +19,17 @@ def keep_last(
 
     ``totals`` are further aggregates over all rows of the key.
     """
-    return _keep(F.max_by, rows, key, order, count_as, **totals)
+    return _keep(F.max_by, F.max, rows, key, order, count_as, **totals)
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
     """Keep each key's first row. ``order`` must be unique within a key; ``count_as`` counts its rows."""
-    return _keep(F.min_by, rows, key, order, count_as)
+    return _keep(F.min_by, F.min, rows, key, order, count_as)
 
 
 def _keep(
     pick: Callable[[str, Column], Column],
+    extreme: Callable[[str], Column],
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
@@ -37,7 +38,9 @@ def _keep(
 ) -> DataFrame:
     rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     columns = [name for name in rows.columns if name != count_as]
-    picked = [pick(name, rank).alias(name) for name in columns if name not in key]
+    values = [name for name in columns if name not in key]
+    # A column that is picked by itself would go through the shuffle twice, as the value and as its rank.
+    picked = [(extreme(name) if list(order) == [name] else pick(name, rank)).alias(name) for name in values]
     if count_as:
         totals[count_as] = F.sum(count_as) if count_as in rows.columns else F.count("*")
     added = [total.alias(name) for name, total in totals.items()]

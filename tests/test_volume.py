@@ -14,7 +14,7 @@ from wardhouse.incremental import ledger
 from wardhouse.operators import parallelism
 from wardhouse.operators.dedupe import keep_last
 from wardhouse.plans import star
-from wardhouse.plans.star import Star
+from wardhouse.plans.star import MARTS, Star
 from wardhouse.session import tuned
 from wardhouse.sources import csv_files
 from wardhouse.sources.store import Draft
@@ -243,3 +243,21 @@ def test_the_order_of_kept_rows_is_shuffled_once(spark):
     kept = keep_last(rows, ["key"], ["line_no"])
     assert sorted(kept.collect()) == [(n, -n) for n in range(1000)]
     assert shuffled_bytes(kept) == 1000 * 3 * 8
+
+
+@pytest.fixture
+def split_sizes(monkeypatch):
+    """The size of file splits under which each table is stored, by name."""
+    sizes, replace = {}, Draft.replace
+
+    def note(draft, name, rows):
+        sizes[name] = rows.sparkSession.conf.get("spark.sql.files.maxPartitionBytes")
+        return replace(draft, name, rows)
+
+    monkeypatch.setattr(Draft, "replace", note)
+    return sizes
+
+
+def test_marts_aggregate_small_splits_of_the_facts(session_with, folders, split_sizes):
+    catalog.jobs()["build_warehouse"](session_with({}), folders["awkward"])
+    assert {split_sizes[name] for name in MARTS} == {str(parallelism.SPLIT_BYTES)}

@@ -2,10 +2,13 @@
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardhouse.session import tuned
+
 # The HEAVY_KEYS largest groups are broadcast, unless they have only FEW_ROWS. Every other group
 # is then that small, or holds at most 0.01% of the rows.
 FEW_ROWS = 500
@@ -16,6 +19,9 @@ SALTS_PER_TASK = 8
 # One task sorts or aggregates this many rows in a few hundred MB.
 TASK_ROWS = 600_000
 
+# Feeds and facts take 10 to 20 bytes a row on disk, and ten times that in a sort or a hash table.
+SPLIT_BYTES = 32 * 2**20
+
 # The bits of the bitmap that stands for a list of keys. It is broadcast as 524,288 rows at most.
 BITMAP_BITS = 2**25
 
@@ -33,6 +39,11 @@ def spread(scan: DataFrame, unique_column: str) -> DataFrame:
     return scan.repartition(cores, unique_column) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """For steps that sort or aggregate whole file splits: cut them small, unless the session names a size."""
+    return tuned(spark, "spark.sql.files.maxPartitionBytes", str(SPLIT_BYTES))
+
+
 def gather(rows: DataFrame, size: int, *key: str) -> DataFrame:
     """Partition about ``size`` rows by a key without heavy values, so that more rows mean more tasks, not larger ones.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.errors import MissingTableError
 from wardhouse.landing.provenance import INGESTION_RUNS, inherited_lines, parse_manifest
+from wardhouse.operators.parallelism import small_splits
 from wardhouse.plans.star import BUILD_STAMP, DIMENSIONS, FACTS, MARTS, VIEWS, Star
 from wardhouse.session import concurrently, run_together
 from wardhouse.sources.store import Draft
@@ -59,7 +60,8 @@ class WarehouseBuild:
             if and_marts:
                 with_facts = self._star()
                 with_facts.places = star.places
-                self._store(with_facts, self._missing(MARTS))
+                with small_splits(self._spark):
+                    self._store(with_facts, self._missing(MARTS))
 
         others = [name for name in missing if name != "fct_hospital_activity"]
         run_together(self._spark, store_facts_then_marts, lambda: self._store(star, others))

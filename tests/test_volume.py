@@ -261,3 +261,8 @@ def split_sizes(monkeypatch):
 def test_marts_aggregate_small_splits_of_the_facts(session_with, folders, split_sizes):
     catalog.jobs()["build_warehouse"](session_with({}), folders["awkward"])
     assert {split_sizes[name] for name in MARTS} == {str(parallelism.SPLIT_BYTES)}
+
+
+def test_population_is_staged_from_small_splits(session_with, folders, split_sizes):
+    catalog.jobs()["stage_all_feeds"](session_with({}), folders["awkward"])
+    assert split_sizes["staged_population"] == str(parallelism.SPLIT_BYTES)

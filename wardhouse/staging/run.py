@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.errors import ContractError
-from wardhouse.operators.parallelism import spread
+from wardhouse.operators.parallelism import small_splits, spread
 from wardhouse.session import concurrently, run_together
 from wardhouse.sources.store import Draft, Release, Store
 from wardhouse.sources.tables import EXPECTED_COLUMNS, read_table, require_columns
@@ -90,7 +90,8 @@ def stage_feeds(
 
     def store_countries_then_population() -> None:
         countries = draft.replace("staged_countries", geography.stage_countries(feeds["country_codes"]))
-        draft.replace("staged_population", geography.stage_estimates(feeds["population_estimates"], countries))
+        with small_splits(store.spark):
+            draft.replace("staged_population", geography.stage_estimates(feeds["population_estimates"], countries))
 
     run_together(
         store.spark,

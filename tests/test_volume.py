@@ -266,3 +266,10 @@ def test_marts_aggregate_small_splits_of_the_facts(session_with, folders, split_
 def test_population_is_staged_from_small_splits(session_with, folders, split_sizes):
     catalog.jobs()["stage_all_feeds"](session_with({}), folders["awkward"])
     assert split_sizes["staged_population"] == str(parallelism.SPLIT_BYTES)
+
+
+def test_the_daily_trend_gathers_lines_without_their_usual_label(spark, wordy):
+    folder, labels = wordy
+    trend = catalog.jobs()["filled_daily_trend"](spark, folder)
+    assert sorted(row.filled_value for row in trend.collect()) == [*range(399), 400]
+    assert shuffled_bytes(trend) < 200 * len(labels)

@@ -108,7 +108,7 @@ class Star:
 
     @model
     def staged_activity(self) -> DataFrame:
-        return activity.score_figures(self._figures).select(*activity.STAGED_COLUMNS)
+        return self._labels.restore(activity.score_figures(self._figures)).select(*activity.STAGED_COLUMNS)
 
     @model
     def staged_countries(self) -> DataFrame:
@@ -206,13 +206,18 @@ class Star:
 
     @cached_property
     def _figures(self) -> DataFrame:
+        """The current figures, with their usual labels left empty."""
         raw = self._feed("hospital_activity")
         key = [PLACE] if activity.places_have_few_labels(raw) else activity.SERIES_KEY
         return activity.gathered_figures(self._lines, self._volume, key)
 
+    @cached_property
+    def _labels(self) -> activity.UsualLabels:
+        return activity.UsualLabels.of(self._feed("hospital_activity"), self._volume)
+
     @cached_property
     def _lines(self) -> DataFrame:
-        return activity.recognised_lines(spread(self._feed("hospital_activity"), "line_no"))
+        return activity.recognised_lines(spread(self._feed("hospital_activity"), "line_no"), self._labels)
 
     @cached_property
     def _volume(self) -> Volume:
@@ -225,4 +230,4 @@ class Star:
             return materialize(facts.series_ends(self.stg_hospital_activity))
         # A small feed's figures are complete before they are gathered, so that shuffle is spared too.
         figures = activity.current_figures(self._lines) if self._volume.is_small else self._figures
-        return facts.accepted_activity(activity.describe_figures(figures))
+        return facts.accepted_activity(activity.describe_figures(self._labels.restore(figures)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests import tables
 from tests.comparison import assert_same_table
 from wardhouse import catalog
+from wardhouse.functions.labels import LABEL_ATTRIBUTES
 from wardhouse.incremental import ledger
 from wardhouse.operators import parallelism
 from wardhouse.plans.star import Star
@@ -220,3 +221,24 @@ def test_untouched_ledger_entries_are_not_gathered(spark, monkeypatch):
     found = ledger.touched_by_place(entries, touched, 10_000)
     assert sorted(row.id for row in found.collect()) == list(range(100))
     assert shuffled_bytes(found) < 10_000
+
+
+def test_a_large_feed_is_staged_without_windows_or_written_attributes(spark, wordy, tmp_path, monkeypatch):
+    (folder, _), stored, replace_split = wordy, [], Draft.replace_split
+    monkeypatch.setattr(Draft, "replace_split", lambda *args: stored.append(args[2]) or replace_split(*args))
+    store = Workspace(spark, str(tmp_path / "out")).staged
+    draft = store.draft()
+    store_activity(draft, read_table(spark, folder, "hospital_activity"))
+    [files] = draft.publish().tables["staged_activity"].folders
+    assert "Window" not in stored[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert set(LABEL_ATTRIBUTES).isdisjoint(spark.read.parquet(store.folder.path(files)).columns)
+    recognised = stored[0].where("indicator_code IS NOT NULL")
+    assert sorted(store.read("staged_activity").collect()) == sorted(recognised.collect())
+
+
+def test_a_staged_table_with_written_attributes_gives_the_same_readings(spark, folders, tmp_path):
+    draft = Workspace(spark, str(tmp_path / "out")).staged.draft()
+    store_activity(draft, read_table(spark, folders["awkward"], "hospital_activity"))
+    expected = Star(spark, [draft]).readings.toArrow()
+    draft.replace("staged_activity", draft.read("staged_activity").drop("meaning_no"))
+    assert_same_table(Star(spark, [draft]).readings.toArrow(), expected)

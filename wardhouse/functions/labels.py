@@ -87,6 +87,11 @@ def meaning_no(label: Column) -> Column:
     return number * 2 + lowered.contains(RATE_PHRASE).cast("int")
 
 
+def measure_no(number: Column) -> Column:
+    """One meaning's number for both units of a measure. It makes a far shorter key than the measure's code."""
+    return number.bitwiseOR(1)
+
+
 def label_attributes(number: Column) -> dict[str, Column]:
     """The seven attributes of a numbered meaning, by name; all null for a null number."""
     return {
@@ -95,6 +100,19 @@ def label_attributes(number: Column) -> dict[str, Column]:
     }
 
 
+def label_attributes_sql(number: str) -> dict[str, str]:
+    """``label_attributes`` as SQL text, which a stored table can keep whatever becomes of the vocabulary."""
+    return {
+        name: f"get(array({', '.join(repr(meaning[name]) for meaning in _MEANINGS)}), {number})"
+        for name in LABEL_ATTRIBUTES
+    }
+
+
+def meaning_no_of_code(indicator_code: Column) -> Column:
+    """The number of the meaning that has this code."""
+    return F.array_position(F.lit(MEANING_CODES), indicator_code).cast("int") - 1
+
+
 def is_flow(measure_code: Column) -> Column:
     """Whether the measure may be summed over time."""
     return measure_code.isin([measure.code for measure in MEASURES if measure.is_flow])

@@ -7,7 +7,7 @@ count and the published rate side by side.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.functions.labels import COUNT_UNIT, RATE_UNIT
+from wardhouse.functions.labels import COUNT_UNIT, RATE_UNIT, label_attributes, measure_no
 from wardhouse.functions.periods import date_key
 from wardhouse.functions.rates import rate_per, variance_pct
 from wardhouse.models.dimensions import UNKNOWN_KEY, with_location_key
@@ -27,8 +27,10 @@ def accepted_activity(staged: DataFrame) -> DataFrame:
 
 def series_ends(accepted: DataFrame) -> DataFrame:
     """The first and the last day of each place and label. The dimensions need no other rows."""
-    series = accepted.groupBy("source_location_code", "source_indicator_label", "base_indicator_code", "unit")
-    return series.agg(F.explode(F.array(F.min("event_date"), F.max("event_date"))).alias("event_date"))
+    series = accepted.groupBy("source_location_code", "source_indicator_label", "meaning_no")
+    ends = series.agg(F.explode(F.array(F.min("event_date"), F.max("event_date"))).alias("event_date"))
+    meaning = label_attributes(F.col("meaning_no"))
+    return ends.withColumns({name: meaning[name] for name in ("base_indicator_code", "unit")}).drop("meaning_no")
 
 
 def accepted_population(staged: DataFrame) -> DataFrame:
@@ -64,15 +66,15 @@ def of_unit(unit: str, value: str = "metric_value") -> Column:
 
 def readings(activity: DataFrame) -> DataFrame:
     """Pivot accepted rows into readings. Of several spellings of one label, the greatest value counts."""
-    pivoted = activity.groupBy(
-        "source_location_code", "event_date", F.col("base_indicator_code").alias("indicator_code")
-    ).agg(
+    measure = measure_no(F.col("meaning_no")).alias("indicator_code")
+    pivoted = activity.groupBy("source_location_code", "event_date", measure).agg(
         F.max(of_unit(COUNT_UNIT)).alias("reported_value"),
         F.max(of_unit(RATE_UNIT)).alias("reported_per_million"),
         F.bool_or("is_statistical_outlier").alias("is_statistical_outlier"),
         F.max("line_no").alias("last_line_no"),
     )
-    return pivoted.withColumn("reported_per_100k", F.col("reported_per_million") / 10)
+    code = label_attributes(F.col("indicator_code"))["base_indicator_code"]
+    return pivoted.withColumns({"indicator_code": code, "reported_per_100k": F.col("reported_per_million") / 10})
 
 
 def with_population_by_year(rows: DataFrame, population: DataFrame) -> DataFrame:

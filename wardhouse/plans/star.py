@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.errors import MissingTableError
+from wardhouse.functions.labels import meaning_no_of_code
 from wardhouse.models import dimensions, facts, marts
 from wardhouse.operators.parallelism import gather, spread
 from wardhouse.session import concurrently
@@ -199,11 +200,21 @@ class Star:
         if self.is_stored("fct_hospital_activity"):
             return self.fct_hospital_activity
         if self.is_stored("staged_activity"):
-            accepted = self.stg_hospital_activity
-            by_place = activity.places_have_few_labels(self._accepted_figures, *activity.SERIES_KEY)
-            return facts.readings(gather(accepted, self.staged_activity.count(), PLACE) if by_place else accepted)
+            accepted = self._stored_figures
+            if activity.places_have_few_labels(self._accepted_figures, *activity.SERIES_KEY):
+                # Described again, the figures are shuffled without their attributes.
+                accepted = activity.describe_figures(gather(accepted, self.staged_activity.count(), PLACE))
+            return facts.readings(accepted)
         return facts.readings(facts.accepted_activity(activity.score_figures(self._figures)))
 
+    @cached_property
+    def _stored_figures(self) -> DataFrame:
+        """The accepted rows of the staged table with ``meaning_no``, which older releases lack."""
+        accepted = self.stg_hospital_activity
+        if "meaning_no" in accepted.columns:
+            return accepted
+        return accepted.withColumn("meaning_no", meaning_no_of_code(F.col("indicator_code")))
+
     @cached_property
     def _figures(self) -> DataFrame:
         """The current figures, with their usual labels left empty."""
@@ -227,7 +238,7 @@ class Star:
     def _accepted_figures(self) -> DataFrame:
         """The accepted activity as the dimensions need it: without outlier flags and their sort."""
         if self.is_stored("staged_activity"):
-            return materialize(facts.series_ends(self.stg_hospital_activity))
+            return materialize(facts.series_ends(self._stored_figures))
         # A small feed's figures are complete before they are gathered, so that shuffle is spared too.
         figures = activity.current_figures(self._lines) if self._volume.is_small else self._figures
         return facts.accepted_activity(activity.describe_figures(self._labels.restore(figures)))

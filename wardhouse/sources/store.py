@@ -29,12 +29,16 @@ MAX_CHANGE_SETS = 8
 
 @dataclass(frozen=True)
 class Layout:
-    """Where a table lies: folders of rows, and folders of changes by key, oldest first."""
+    """Where a table lies: folders of rows, and folders of changes by key, oldest first.
+
+    ``generated`` has the SQL of those columns that follow from others, and so are left out of the files.
+    """
 
     schema: dict
     folders: list[str]
     key: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
+    generated: dict[str, str] = field(default_factory=dict)
 
 
 class Release:
@@ -55,6 +59,8 @@ class Release:
             raise MissingTableError(f"{self.store.folder.root} has no table {name}")
         layout = self.tables[name]
         rows = self._scan(layout.folders, StructType.fromJson(layout.schema))
+        if layout.generated:
+            rows = rows.withColumns({column: F.expr(text) for column, text in layout.generated.items()})
         if not layout.changes:
             return narrow(rows) if narrow else rows
         schema = StructType.fromJson(layout.schema).add(DELETED, "boolean")
@@ -99,11 +105,17 @@ class Draft(Release):
         self._finish(name, Layout(rows.schema.jsonValue(), [self._write(name, rows)]))
         return self.read(name)
 
-    def replace_split(self, names: Sequence[str], rows: DataFrame, destination: Column) -> None:
-        """Replace several tables in one pass; ``destination`` gives each row's table."""
-        parent = f"data/{names[0]}/{uuid.uuid4().hex}"
-        for name, folders in zip(names, self._write_split(parent, rows.withColumn("table", destination), names)):
-            self._finish(name, Layout(rows.schema.jsonValue(), folders))
+    def replace_split(
+        self, names: Sequence[str], rows: DataFrame, destination: Column, generated: Mapping[str, str] | None = None
+    ) -> None:
+        """Replace several tables in one pass; ``destination`` gives each row's table.
+
+        The ``generated`` columns of the rows are not written; readers get them from their SQL.
+        """
+        parent, generated = f"data/{names[0]}/{uuid.uuid4().hex}", dict(generated or {})
+        written = rows.withColumn("table", destination).drop(*generated)
+        for name, folders in zip(names, self._write_split(parent, written, names)):
+            self._finish(name, Layout(rows.schema.jsonValue(), folders, generated=generated))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table that has no key, and return the stored copy of just those."""
@@ -226,7 +238,10 @@ def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
     """Every release is kept, so tables are compressed with zstd unless the session names a codec."""
-    return rows.write.option("compression", rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd"))
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    # Measurements seldom repeat, so a dictionary of them costs time and saves no space.
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
+    return rows.write.options(compression=codec, **plain)
 
 
 def _release_file(version: int) -> str:

@@ -21,8 +21,9 @@ from wardhouse.operators.columns import evaluate_once
 from wardhouse.operators.dedupe import keep_last
 from wardhouse.operators.outliers import score_outliers
 from wardhouse.operators.parallelism import spread
+from wardhouse.operators.series import settle_series
 from wardhouse.sources.tables import read_table
-from wardhouse.staging.volume import Volume
+from wardhouse.staging.volume import Step, Volume
 
 # The feed's columns and their names once staged.
 STAGED_NAMES = {
@@ -156,17 +157,27 @@ def current_figures(lines: DataFrame, scope: Sequence[str] = (), **totals: Colum
 
 def gathered_figures(lines: DataFrame, volume: Volume, key: Sequence[str] = SERIES_KEY) -> DataFrame:
     """``current_figures``, partitioned by series or by place. Most lines take just one shuffle to get there."""
+    if volume.is_small:
+        return current_figures(lines).repartition(*key)
+    return _winners(_gathered_lines(lines, volume, _winners, key)).select(*lines.columns, "times_sent")
+
 
-    def winners(rows: DataFrame) -> DataFrame:
-        # With the keys in this order, a sort for the aggregation also serves the series windows.
-        return keep_last(rows, [*_SERIES, "event_date"], ["line_no"], count_as="times_sent")
+def flagged_figures(lines: DataFrame, volume: Volume) -> DataFrame:
+    """The current figures, described and tested against their series, for a caller that needs every staged column.
+
+    A large feed's tasks work on whole columns, which spares a sort of rows, an aggregation and two
+    windows. Spark can push no filter through that, so other callers are better off with ``score_figures``.
+    """
 
+    def thin_out(rows: DataFrame) -> DataFrame:
+        # With the name in the key only numbers are left to pick, so resent lines are dropped without a sort.
+        return _winners(keep_last(rows, [*_SERIES, "event_date", "location_name"], ["line_no"], count_as="times_sent"))
+
+    lines = lines.select("line_no", *STAGED_NAMES.values(), "meaning_no")
     if volume.is_small:
-        return current_figures(lines).repartition(*key)
-    # A shuffle compresses better when the columns that differ between neighbouring lines lie side by side.
-    varying = ["event_date", "meaning_no", "metric_value", "line_no"]
-    counted = lines.select(F.lit(1).cast("long").alias("times_sent"), *lines.drop(*varying).columns, *varying)
-    return winners(volume.gather(counted, winners, *key)).select(*lines.columns, "times_sent")
+        return score_figures(gathered_figures(lines, volume))
+    gathered = _gathered_lines(lines, volume, thin_out, SERIES_KEY)
+    return describe_figures(settle_series(gathered, _SERIES, "event_date", "line_no", "metric_value", "times_sent"))
 
 
 def describe_figures(figures: DataFrame) -> DataFrame:
@@ -189,3 +200,15 @@ def places_have_few_labels(rows: DataFrame, code: str = "iso_code", label: str =
     """Whether each place has so few series that one task can take all its figures. Labels are free text."""
     labels = rows.select(code, label).distinct().groupBy(trim_to_null(F.col(code))).count()
     return labels.where(F.col("count") > FEW_LABELS).isEmpty()
+
+
+def _winners(lines: DataFrame) -> DataFrame:
+    # With the keys in this order, a sort for the aggregation also serves the series windows.
+    return keep_last(lines, [*_SERIES, "event_date"], ["line_no"], count_as="times_sent")
+
+
+def _gathered_lines(lines: DataFrame, volume: Volume, thin_out: Step, key: Sequence[str]) -> DataFrame:
+    # A shuffle compresses better when the columns that differ between neighbouring lines lie side by side.
+    varying = ["event_date", "meaning_no", "metric_value", "line_no"]
+    counted = lines.select(F.lit(1).cast("long").alias("times_sent"), *lines.drop(*varying).columns, *varying)
+    return volume.gather(counted, thin_out, *key)

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.errors import ContractError
+from wardhouse.functions.labels import label_attributes_sql
 from wardhouse.operators.parallelism import small_splits, spread
+from wardhouse.operators.series import batches_by_rows
 from wardhouse.session import concurrently, run_together
 from wardhouse.sources.store import Draft, Release, Store
 from wardhouse.sources.tables import EXPECTED_COLUMNS, read_table, require_columns
@@ -47,13 +49,15 @@ def store_activity(draft: Draft, raw: DataFrame, strict: bool = False) -> None:
     """Stage the activity feed, quarantining in the same pass the figures with unrecognised labels."""
     volume = Volume.of(raw)
     labels = activity.UsualLabels.of(raw, volume)
-    figures = activity.gathered_figures(labels.usable_lines(spread(raw, "line_no")), volume)
+    figures = activity.flagged_figures(labels.usable_lines(spread(raw, "line_no")), volume)
     staged = STAGED_TABLES["hospital_activity"]
-    draft.replace_split(
-        [staged, UNRECOGNISED],
-        labels.restore(activity.score_figures(figures)).select(*activity.STAGED_COLUMNS, "times_sent"),
-        F.when(F.isnull("indicator_code"), UNRECOGNISED).otherwise(staged),
-    )
+    with small_splits(raw.sparkSession), batches_by_rows(raw.sparkSession):
+        draft.replace_split(
+            [staged, UNRECOGNISED],
+            labels.restore(figures).select(*activity.STAGED_COLUMNS, "times_sent", "meaning_no"),
+            F.when(F.isnull("meaning_no"), UNRECOGNISED).otherwise(staged),
+            label_attributes_sql("meaning_no"),
+        )
     if draft.tables[UNRECOGNISED].folders:
         labels = draft.read(UNRECOGNISED).groupBy("source_indicator_label").count()
         commonest = F.min_by("source_indicator_label", F.struct(-F.col("count"), "source_indicator_label"))

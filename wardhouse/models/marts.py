@@ -141,15 +141,15 @@ def rate_reconciliation(facts: DataFrame, places: DataFrame) -> DataFrame:
             _measure_key(),
             F.count("*").alias("rows_compared"),
             F.avg(variance).alias("mean_variance_pct"),
-            F.median(variance).alias("median_variance_pct"),
+            _median(variance).alias("median_variance_pct"),
             F.min(variance).alias("min_variance_pct"),
             F.max(variance).alias("max_variance_pct"),
             F.max(F.abs(variance)).alias("max_abs_variance_pct"),
             F.count_if(is_off).alias("rows_over_5pct"),
             rounded_percentage(F.count_if(~is_off), F.count("*")).alias("pct_within_5pct"),
-            F.round(F.median(implied)).alias("publisher_implied_population"),
-            F.round(F.median("population")).alias("reference_population"),
-            agreement_grade(F.median(variance)).alias("denominator_agreement"),
+            F.round(_median(implied)).alias("publisher_implied_population"),
+            F.round(_median(F.col("population"))).alias("reference_population"),
+            agreement_grade(_median(variance)).alias("denominator_agreement"),
         )
     )
     figures = compared.drop("source_location_code", *_SERIES, "indicator_key").columns
@@ -158,6 +158,16 @@ def rate_reconciliation(facts: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
+def _median(values: Column) -> Column:
+    """Aggregate: the exact median of a bounded group. Sorting a plain list costs less than Spark's tally of values."""
+
+    def middle(ranked: Column) -> Column:
+        low, high = (F.get(ranked, F.shiftright(F.size(ranked) - offset, 1)) for offset in (1, 0))
+        return F.when(low == high, low).otherwise(low / 2 + high / 2)
+
+    return F.transform(F.array(F.sort_array(F.collect_list(values.cast("double")))), middle)[0]
+
+
 def _measure_key() -> Column:
     """The key follows from the code. Carried as an aggregate, it is pruned when nobody reads it."""
     return F.max("indicator_key").alias("indicator_key")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.errors import ConfigurationError, WardhouseError
+from wardhouse.operators.parallelism import small_splits
 from wardhouse.quality.declarations import ERROR, WARN, Check
 from wardhouse.quality.subjects import Subjects
 from wardhouse.session import concurrently
@@ -116,7 +117,9 @@ def _run(batch: Sequence[Check], subjects: Subjects) -> list[Result]:
     """Run checks that share a scan. If that fails, run each alone, so the error lands on its cause."""
     started = time.perf_counter()
     try:
-        counts = _count_failures(batch, subjects)
+        # A tally of unique values has an entry for every row of its file split.
+        with small_splits(subjects.spark):
+            counts = _count_failures(batch, subjects)
     except (PySparkException, Py4JJavaError, WardhouseError) as error:
         if len(batch) > 1:
             return [result for check in batch for result in _run([check], subjects)]

@@ -126,3 +126,27 @@ def test_only_corrected_figures_are_stored_as_changes(spark, deliver, store):
     figures = deliver(flow, line(6, f" {DAY} ", 6, code=" XAV"), line(0, "2021-01-03", 0))
     assert sorted((row.line_no, row.times_sent) for row in figures) == [(2, 1), (4, 2), (5, 1), (6, 3)]
     assert not store.folder.exists(f"checkpoints/{flow.table}/state")
+
+
+@pytest.fixture
+def alerts(spark):
+    schema = "source_location_code string, calendar_year int, population bigint"
+    return flows.rate_alerts(small_frame(spark, [("XAV", 2021, 10**6)], schema))
+
+
+def test_halves_wait_in_a_compacted_table_and_only_touched_alerts_are_written(deliver, store, alerts, monkeypatch):
+    monkeypatch.setattr(flows, "MAX_CHANGE_SETS", 1, raising=False)
+    other = "2021-01-02"
+    deliver(alerts, line(5, DAY, 10), line(6, other, 30), line(7, other, 10, RATE))
+    assert not store.folder.exists(f"checkpoints/{alerts.table}/state")
+    raised = deliver(alerts, line(1, DAY, 5), line(2, DAY, 5, RATE))
+    assert sorted(alert.rate_variance_pct for alert in raised) == [100, 200]
+    assert store.current().stored_rows(alerts.table) == 2
+    assert sorted(row.line_no for row in store.read(flows.REPORT_LINES).collect()) == [2, 5, 6, 7]
+    assert [alert.rate_variance_pct for alert in deliver(alerts, line(8, DAY, -1))] == [200]
+
+
+def test_alerts_without_their_lines_are_not_continued(spark, deliver, store, alerts):
+    store.replace(alerts.table, spark.range(1))
+    with pytest.raises(StreamingQueryException, match="alerts without their lines"):
+        deliver(alerts, line(1, DAY, 5))

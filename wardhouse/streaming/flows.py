@@ -10,15 +10,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardhouse.functions.labels import COUNT_UNIT, MEANING_CODES, RATE_UNIT, label_attributes
+from wardhouse.errors import ConflictError
+from wardhouse.functions.labels import COUNT_UNIT, MEANING_CODES, RATE_UNIT, label_attributes, measure_no
 from wardhouse.functions.rates import rate_per, variance_pct
 from wardhouse.functions.text import trim_to_null
 from wardhouse.incremental.maintenance import MONTHS, refresh_months
 from wardhouse.landing.provenance import MANIFEST_SCHEMA, parse_manifest
 from wardhouse.models.facts import FACT_KEY, of_unit
 from wardhouse.operators.changes import DELETED, changes_between
+from wardhouse.operators.dedupe import keep_last
+from wardhouse.operators.parallelism import possible_matches, small_splits
 from wardhouse.sources.scratch import discard, materialize
-from wardhouse.sources.store import Draft
+from wardhouse.sources.store import MAX_CHANGE_SETS, Draft
 from wardhouse.staging import activity
 from wardhouse.staging.volume import Volume
 from wardhouse.streaming.runner import Flow
@@ -29,6 +32,8 @@ ACTIVITY_SCHEMA = (
     "fetched_at timestamp_ntz"
 )
 
+REPORT_LINES = "report_lines"
+
 ALERT_VARIANCE_PCT = 10
 SILENCE = "240 hours"
 
@@ -99,41 +104,71 @@ def feed_health(known_codes: DataFrame) -> Flow:
 
 
 def rate_alerts(population: DataFrame) -> Flow:
-    """Reports whose published rate is far from the derived one. A count waits in state for its rate."""
+    """Reports whose published rate is far from the derived one. A count waits in a stored table for its rate.
+
+    Nearly every report is a new key, which a state store would look up and write on its own. Here
+    a batch is appended whole, and is paired with just those earlier lines that it may complete.
+    """
     table, key = "rate_alerts", [*FACT_KEY, "fetched_at"]
+    half_key = ["source_location_code", "event_date", "fetched_at", "meaning_no"]
+    place_year = ["source_location_code", "calendar_year"]
+
+    def prepare(raw: DataFrame) -> DataFrame:
+        return activity.recognised_lines(raw).select(*half_key, "line_no", "metric_value")
+
+    def dated(lines: DataFrame) -> DataFrame:
+        return lines.withColumn("calendar_year", F.year("event_date"))
+
+    def with_earlier_lines(draft: Draft, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Store a batch. Returns it with the earlier lines that it may touch, and the deliveries that it covers."""
+        if table in draft and REPORT_LINES not in draft:
+            raise ConflictError(f"{draft.store.folder.root} has alerts without their lines; replay into an empty store")
+        earlier = draft.read(REPORT_LINES) if REPORT_LINES in draft else None
+        lines = draft.append(REPORT_LINES, batch).withColumn("is_earlier", F.lit(False))
+        # Far fewer than reports, so that their bitmap stays sparse.
+        month = F.trunc(F.to_date("fetched_at"), "month").alias("fetched_in")
+        deliveries = materialize(dated(lines).select(*place_year, month).distinct())
+        if earlier is not None:
+            touched = possible_matches(dated(earlier).select("*", month), deliveries)
+            lines = lines.union(touched.select(*batch.columns, F.lit(True)))
+        return lines, deliveries
 
     def last_value(unit: str) -> Column:
         return F.max_by("metric_value", of_unit(unit, "line_no"))
 
-    def prepare(raw: DataFrame) -> DataFrame:
-        meaning = label_attributes(F.col("meaning_no"))
+    def changed_reports(lines: DataFrame) -> DataFrame:
+        meaning = F.col("meaning_no")
         return (
-            activity.recognised_lines(raw)
-            .withColumns({"indicator_code": meaning["base_indicator_code"], "unit": meaning["unit"]})
+            lines.withColumns({"indicator_code": measure_no(meaning), "unit": label_attributes(meaning)["unit"]})
             .groupBy(*key)
             .agg(
                 last_value(COUNT_UNIT).alias("reported_value"),
                 last_value(RATE_UNIT).alias("reported_per_million"),
-                F.count("*").alias("lines"),
+                # It takes two lines to raise an alert.
+                (F.count_if("is_earlier") >= 2).alias("may_have_alerted"),
+                F.bool_and("is_earlier").alias("is_untouched"),
             )
+            .where(~F.col("is_untouched"))
+            .withColumn("indicator_code", label_attributes(F.col("indicator_code"))["base_indicator_code"])
         )
 
-    def absorb(draft: Draft, reports: DataFrame) -> None:
+    def absorb(draft: Draft, batch: DataFrame) -> None:
         count, rate = F.col("reported_value"), F.col("reported_per_million")
         variance = F.when(count >= 0, variance_pct(rate_per(1e6, count, F.col("population")), rate))
         is_alert = (F.abs(variance) > ALERT_VARIANCE_PCT).eqNullSafe(True)
-        # It takes two lines to raise an alert, so only a third can call one off.
-        may_have_alerted = F.col("lines") > 2
-        # The static side comes first, as its session can split a skewed join and the batch's cannot. The
-        # join is outer so that Spark never skips the batch, whose state is only saved if it is computed.
-        dated = reports.withColumn("calendar_year", F.year("event_date"))
-        compared = population.join(dated, ["source_location_code", "calendar_year"], "right")
-        changes = compared.where(is_alert | may_have_alerted).select(
+        lines, deliveries = with_earlier_lines(draft, batch)
+        estimates = possible_matches(population, deliveries.select(*place_year))
+        compared = dated(changed_reports(lines)).join(estimates, place_year, "left")
+        changes = compared.where(is_alert | F.col("may_have_alerted")).select(
             *key, count, rate, "population", variance.alias("rate_variance_pct"), (~is_alert).alias(DELETED)
         )
-        draft.merge(table, changes, key)
+        with small_splits(draft.store.spark):
+            draft.merge(table, changes, key)
+            if len(draft.tables[REPORT_LINES].folders) > MAX_CHANGE_SETS:
+                draft.replace(REPORT_LINES, keep_last(draft.read(REPORT_LINES), half_key, ["line_no"]))
+        discard(deliveries)
 
-    return Flow(table, ACTIVITY_SCHEMA, prepare, absorb)
+    return Flow(table, ACTIVITY_SCHEMA, prepare, absorb, "append")
 
 
 def delivery_spells() -> Flow:

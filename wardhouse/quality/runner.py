@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.errors import ConfigurationError, WardhouseError
 from wardhouse.operators.parallelism import small_splits
+from wardhouse.operators.repeats import possible_repeats
 from wardhouse.quality.declarations import ERROR, WARN, Check
 from wardhouse.quality.subjects import Subjects
 from wardhouse.session import concurrently
@@ -74,10 +75,10 @@ def offenders(check: Check, subjects: Subjects) -> DataFrame:
 
     values = [F.col(name) for name in _grouped_columns(check)]
     in_scope = _select(subjects, check, "*", f"WHERE {_is_in_scope(check)}")
-    tally = in_scope.groupBy(*values).agg(F.count("*").alias("occurrences"))
+    occurrences = F.count("*").alias("occurrences")
     if kind in ("unique", "unique_combination"):
-        return tally.where("occurrences > 1")
-    present = tally.where(values[0].isNotNull())
+        return possible_repeats(in_scope, values).groupBy(*values).agg(occurrences).where("occurrences > 1")
+    present = in_scope.groupBy(*values).agg(occurrences).where(values[0].isNotNull())
     if kind == "accepted_values":
         return present.where(_is_unlisted(check))
     if kind == "relationships":

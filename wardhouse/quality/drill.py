@@ -96,5 +96,7 @@ def run_drill(defects: Sequence[Defect], suite: Sequence[Check], subjects: Subje
 
 
 def _is_first(rows: DataFrame, key: Sequence[str]) -> Column:
-    first = rows.select(*key).orderBy(*key).first()
+    """Matches the least key, which has no nulls. A minimum costs less than ranking, so it narrows the rows first."""
+    least = rows.agg(F.min(key[0])).first()[0]
+    first = rows.where(F.col(key[0]) == least).select(*key).orderBy(*key).first()
     return F.lit(False) if first is None else reduce(and_, (F.col(name) == first[name] for name in key))

@@ -1,8 +1,10 @@
 """The flows delivery by delivery. Every delivery is a new start from the checkpoint."""
 
+import os
 from dataclasses import replace
 from datetime import datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +15,7 @@ from wardhouse.errors import ConflictError
 from wardhouse.sources.literals import small_frame
 from wardhouse.sources.store import Store
 from wardhouse.sources.tables import read_table
-from wardhouse.streaming import flows, runner
+from wardhouse.streaming import flows, jobs, runner
 
 DAY = "2021-01-01"
 RATE = f"{BEDS} per million"
@@ -150,3 +152,38 @@ def test_alerts_without_their_lines_are_not_continued(spark, deliver, store, ale
     store.replace(alerts.table, spark.range(1))
     with pytest.raises(StreamingQueryException, match="alerts without their lines"):
         deliver(alerts, line(1, DAY, 5))
+
+
+def write_log(spark, folder, rows_of) -> int:
+    """A log of many files, each a month older than the one before, whose names hold glob syntax."""
+    folder.mkdir()
+    files = 4 * spark.sparkContext.defaultParallelism
+    for number in range(files):
+        path = folder / f"{number:04d},(a)^.parquet"
+        pq.write_table(rows_of(number), path)
+        os.utime(path, (0, (files - number) * 30 * 86400))
+    return files
+
+
+@pytest.mark.parametrize(("line_type", "copies"), [(pa.int64(), 0), (pa.int32(), 1)])
+def test_a_log_of_many_files_is_copied_only_to_change_its_types(spark, tmp_path, monkeypatch, line_type, copies):
+    def entry(number):
+        return pa.table({"line_no": pa.array([number], line_type), "line": ['{"source_name": "beds"}']})
+
+    files = write_log(spark, tmp_path / "ingestion_manifest.parquet", entry)
+    monkeypatch.setattr(runner, "scratch_path", lambda _: str(tmp_path / "copy"))
+    [state] = jobs.stream_source_state(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert (state.line_count, state.last_line_no) == (files, files - 1)
+    assert Store(spark, str(tmp_path / "out/streams/source_state")).current().notes["batch_id"] == 3
+    assert len(list(tmp_path.glob("copy"))) == copies
+
+
+def test_an_alert_is_paired_across_the_restart_of_a_replay_in_place(spark, store, alerts, tmp_path):
+    def count_then_rates(number):
+        return tables.as_arrow("hospital_activity", [line(number, DAY, number, RATE) if number else line(0, DAY, 0)])
+
+    folder = tmp_path / "log"
+    files = write_log(spark, folder, count_then_rates)
+    [alert] = runner.replay(alerts, spark.read.parquet(str(folder)), store, str(folder)).collect()
+    assert (alert.reported_value, alert.reported_per_million, alert.rate_variance_pct) == (0, files - 1, -100)
+    assert sorted(row.line_no for row in store.read(flows.REPORT_LINES).collect()) == list(range(files))

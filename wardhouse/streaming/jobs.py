@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.plans.star import Star
+from wardhouse.sources.folder import Folder
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.tables import read_table
 from wardhouse.sources.workspace import Workspace
@@ -45,4 +46,5 @@ def stream_source_state(spark: SparkSession, data_dir: str, out_dir: str | None
 def _replay(
     spark: SparkSession, data_dir: str, out_dir: str | None, flow: Flow, log: str = "hospital_activity"
 ) -> DataFrame:
-    return replay(flow, read_table(spark, data_dir, log), Workspace(spark, out_dir).store(f"streams/{flow.table}"))
+    store = Workspace(spark, out_dir).store(f"streams/{flow.table}")
+    return replay(flow, read_table(spark, data_dir, log), store, Folder(spark, data_dir).path(f"{log}.parquet"))

@@ -1,7 +1,8 @@
 """Running a flow on a stream, and replaying a stored table through it."""
 
 import math
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,11 @@ QUARANTINE = "quarantine"
 
 _BATCHES_PER_HALF = 2
 
+# By default Spark passes over files that are a week older than the newest one that it has read.
+_ANY_AGE = "365000d"
+
+_GLOB_SYNTAX = re.compile(r"[\\*?\[\]{},^]")
+
 
 @dataclass(frozen=True)
 class Flow:
@@ -47,9 +53,9 @@ class Flow:
     rejects: Callable[[DataFrame], DataFrame] | None = None
 
 
-def read_inbox(spark: SparkSession, flow: Flow, inbox: str, files_per_batch: int) -> DataFrame:
+def read_inbox(spark: SparkSession, flow: Flow, inbox: str, files_per_batch: int, **options: str) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream."""
-    return spark.readStream.schema(flow.schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    return spark.readStream.schema(flow.schema).options(maxFilesPerTrigger=files_per_batch, **options).parquet(inbox)
 
 
 def start(
@@ -104,15 +110,41 @@ def quarantined(store: Store) -> DataFrame:
     return store.spark.read.parquet(store.folder.path(QUARANTINE))
 
 
-def replay(flow: Flow, log: DataFrame, store: Store) -> DataFrame:
+def replay(flow: Flow, log: DataFrame, store: Store, folder: str | None = None) -> DataFrame:
     """Stream a whole stored log through a flow into an empty store, and return the resulting table.
 
-    The log is delivered to an inbox in two halves, each read in several batches. The query
-    stops after the first half and is started again from its checkpoint for the second.
+    The log arrives in two halves, each read in several batches. The query stops after the first
+    half and is started again from its checkpoint for the second. If the log is just the Parquet
+    files in ``folder``, and they suit, they are read where they lie. Otherwise it is copied to an inbox.
     """
     if store.current().version:
         raise ConflictError(f"{store.folder.root} is in use; a replay would count its lines twice")
-    spark, inbox = store.spark, scratch_path(store.spark)
+    files = _streamable_files(flow, log, folder) if folder else []
+    for half in _halves_in_place(store.spark, flow, folder, files) if files else _copied_halves(store.spark, flow, log):
+        catch_up(flow, half, store, store.spark.sparkContext.defaultParallelism)
+    return store.read(flow.table)
+
+
+def _streamable_files(flow: Flow, log: DataFrame, folder: str) -> list[str]:
+    """The names of the log's files, if they have the declared types and each batch can keep half the cores busy."""
+    spark = log.sparkSession
+    names = sorted(Folder(spark, folder).names("[!._]*.parquet"))
+    declared = {(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(flow.schema)}
+    enough = _BATCHES_PER_HALF * max(spark.sparkContext.defaultParallelism, 2)
+    return names if declared <= set(log.dtypes) and enough <= len(names) == len(log.inputFiles()) else []
+
+
+def _halves_in_place(spark: SparkSession, flow: Flow, folder: str, files: Sequence[str]) -> Iterator[DataFrame]:
+    """A stream of half the files, and then one of all, among which the checkpoint tells those already read."""
+    files_per_batch = math.ceil(len(files) / (2 * _BATCHES_PER_HALF))
+    early = ",".join(_GLOB_SYNTAX.sub(r"\\\g<0>", name) for name in files[: files_per_batch * _BATCHES_PER_HALF])
+    for visible in (f"{{{early}}}", "*"):
+        yield read_inbox(spark, flow, folder, files_per_batch, pathGlobFilter=visible, maxFileAge=_ANY_AGE)
+
+
+def _copied_halves(spark: SparkSession, flow: Flow, log: DataFrame) -> Iterator[DataFrame]:
+    """The stream of an inbox once the earlier lines are delivered to it, and again after the later ones."""
+    inbox = scratch_path(spark)
     size, middle = log.agg(F.count("*"), F.avg("line_no")).first()
     is_early = F.col("line_no") <= math.floor(middle or 0)
     cores, delivered = spark.sparkContext.defaultParallelism, 0
@@ -122,5 +154,4 @@ def replay(flow: Flow, log: DataFrame, store: Store) -> DataFrame:
         writer.option("maxRecordsPerFile", lines_per_file).parquet(inbox)
         arrived = Folder(spark, inbox).count("part-*") - delivered
         delivered += arrived
-        catch_up(flow, read_inbox(spark, flow, inbox, math.ceil(arrived / _BATCHES_PER_HALF)), store, cores)
-    return store.read(flow.table)
+        yield read_inbox(spark, flow, inbox, math.ceil(arrived / _BATCHES_PER_HALF))
